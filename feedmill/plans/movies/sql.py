@@ -21,8 +21,9 @@ LATEST_RATINGS = f"""(
         PARTITION BY user_id, movie_id ORDER BY rated_second DESC, line_no DESC))"""
 
 TITLES = f"""(
-    SELECT {integer("f[1]")} AS movie_id, f[2] AS title, f[4] AS genres, line_no
-    FROM (SELECT line_no, {PIPE_FIELDS} AS f FROM movie_lines)
+    FROM (
+        SELECT {integer("f[1]")} AS movie_id, f[2] AS title, f[4] AS genres, line_no
+        FROM (SELECT line_no, {PIPE_FIELDS} AS f FROM movie_lines))
     WHERE movie_id IS NOT NULL AND title IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY movie_id))"""
 
