@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmill.functions.parsing import trim_white_space, without_suffix
+
 _MARK = '"'
 _END = "end"
 
-_SPACE = r"\p{IsWhite_Space}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -36,7 +37,7 @@ def parse_line(line: Column) -> Column:
     The line is parsed as the head of an array that ends in an object with an unmarked key, which
     no input can imitate. Anything after the line's first object displaces that end.
     """
-    body = F.regexp_extract(line, rf"(?s)\A{_SPACE}*+(\{{.*\}}){_SPACE}*+,?{_SPACE}*+\z", 1)
+    body = trim_white_space(without_suffix(trim_white_space(line), ","))
     array_text = F.concat(F.lit("["), _marked(body), F.lit(f',{{"{_END}":""}}]'))
     objects = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
     return F.from_json(array_text, objects, _STRICT_JSON)
@@ -52,7 +53,7 @@ def record_members(parsed: Column) -> Column:
     members = F.struct(
         F.reverse(F.map_keys(record)).alias("keys"), F.reverse(F.map_values(record)).alias("values")
     )
-    return F.when(F.map_contains_key(F.get(parsed, 1), _END), members)
+    return F.when(record.isNotNull() & F.map_contains_key(F.get(parsed, 1), _END), members)
 
 
 def member_names(members: Column) -> Column:

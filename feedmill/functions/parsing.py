@@ -10,19 +10,24 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode White_Space, as a pattern and as the characters themselves.
 _SPACE = r"\p{IsWhite_Space}"
+_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _INTEGER = r"[+-]?[0-9]{1,18}"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def without_final_cr(line: Column) -> Column:
-    """Drop the one CR that a CRLF ending leaves on a line."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def without_suffix(text: Column, suffix: str) -> Column:
+    """Drop a suffix, once, from the texts that have it."""
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
 def trim_white_space(text: Column) -> Column:
     """Strip Unicode white space, not only blanks, from both ends."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def comma_fields(line: Column) -> Column:

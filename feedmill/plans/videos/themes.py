@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.concurrency import on_all_cores
 from feedmill.functions.text import terms, words
 from feedmill.operators.ranking import top_k
 from feedmill.plans.videos.feed import read_chart
@@ -68,7 +69,7 @@ def video_description_topics(
     if not (known_terms := vocabulary.vocabulary):
         return literal_table(spark, [], _TOPIC_SCHEMA)
 
-    documents = vocabulary.transform(texts).select("video_id", "features")
+    documents = on_all_cores(vocabulary.transform(texts).select("video_id", "features"))
     model = LDA(
         k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0
     ).fit(documents)

@@ -6,7 +6,7 @@ A feed is either a set of text files or a *line table*, a Parquet table with the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.parsing import without_final_cr
+from feedmill.functions.parsing import without_suffix
 from feedmill.operators.joins import broadcast_if_small
 from feedmill.operators.running import with_preceding
 from feedmill.sources.tables import locate
@@ -76,4 +76,4 @@ def stream_lines(spark: SparkSession, landing: str, max_batch_bytes: int) -> Dat
 
 
 def _without_line_ends(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", without_final_cr(F.col("line")))
+    return lines.withColumn("line", without_suffix(F.col("line"), "\r"))
