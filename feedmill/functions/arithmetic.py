@@ -50,13 +50,15 @@ def money_total(parts: Column) -> Column:
 
 
 def _whole_cents(cents: Column, millionths: Column) -> Column:
-    return F.round(cents + millionths / _MILLION)
+    # Half a millionth breaks ties away from zero. `round` would build a BigDecimal for each row.
+    nudge = F.signum(cents + millionths / _MILLION) / 2
+    return cents + F.rint((millionths + nudge) / _MILLION)
 
 
 def magnitude_band(value: Column) -> Column:
     """Number the bands, each a thousandth of its values wide, that numbers fall in.
 
     A greater value never has a lower band. This cuts a sort order into ranges without looking at
-    the data; all 64-bit integers together make fewer than 90,000 bands.
+    the data; all sizes from a trillionth up to 2**63, of either sign, make under 150,000 bands.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e12) * _BANDS_PER_LOG_UNIT)

@@ -7,20 +7,32 @@ a text whose first character tells its JSON type, as it does in JSON itself. The
 turn marked values into typed columns.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmill.functions.parsing import trim_white_space, without_suffix
+from feedmill.functions.parsing import WHITE_SPACE
 
 _MARK = '"'
 _END = "end"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_PADDED_OBJECT = rf"(?s)\A{WHITE_SPACE}*+(\{{.*\}}){WHITE_SPACE}*+,?{WHITE_SPACE}*+\z"
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+class JsonColumn(NamedTuple):
+    """The column `name`, holding what `read` makes of the marked value of `key`."""
+
+    name: str
+    key: str
+    read: Callable[[Column], Column]
+
+
 def _marked(text: Column) -> Column:
     strings_marked = F.regexp_replace(text, f'"({_STRING_BODY}"?)', r'"\\"$1')
     next_number = rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -37,7 +49,7 @@ def parse_line(line: Column) -> Column:
     The line is parsed as the head of an array that ends in an object with an unmarked key, which
     no input can imitate. Anything after the line's first object displaces that end.
     """
-    body = trim_white_space(without_suffix(trim_white_space(line), ","))
+    body = F.regexp_extract(line, _PADDED_OBJECT, 1)
     array_text = F.concat(F.lit("["), _marked(body), F.lit(f',{{"{_END}":""}}]'))
     objects = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
     return F.from_json(array_text, objects, _STRICT_JSON)

@@ -10,12 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space, as a pattern and as the characters themselves.
-_SPACE = r"\p{IsWhite_Space}"
-_SPACE_CHARACTERS = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = r"\p{IsWhite_Space}"
 _INTEGER = r"[+-]?[0-9]{1,18}"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -27,7 +22,7 @@ def without_suffix(text: Column, suffix: str) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """Strip Unicode white space, not only blanks, from both ends."""
-    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
+    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])", 1)
 
 
 def comma_fields(line: Column) -> Column:
@@ -42,11 +37,22 @@ def pipe_fields(line: Column) -> Column:
 
 def white_space_fields(line: Column) -> Column:
     """Split at runs of Unicode white space, ignoring it at both ends."""
-    return F.regexp_extract_all(line, F.lit(f"[^{_SPACE}]+"), 0)
+    return F.regexp_extract_all(line, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+
+
+def white_space_integers(line: Column) -> Column:
+    """Split at runs of white space and read each field with `integer`.
+
+    The usual line, bare digits between tabs, is checked as a whole, which takes half the time.
+    """
+    is_usual = line.rlike(r"\A[0-9]{1,18}+(?:\t[0-9]{1,18}+)*+\z")
+    return F.when(is_usual, F.split(line, "\t").cast("array<bigint>")).otherwise(
+        F.transform(white_space_fields(line), integer)
+    )
 
 
 def _cast_matching(text: Column, form: str, data_type: str) -> Column:
-    padded = rf"\A{_SPACE}*+({form}){_SPACE}*+\z"
+    padded = rf"\A{WHITE_SPACE}*+({form}){WHITE_SPACE}*+\z"
     return F.when(text.rlike(rf"\A{form}\z"), text.cast(data_type)).when(
         text.rlike(padded), F.regexp_extract(text, padded, 1).cast(data_type)
     )

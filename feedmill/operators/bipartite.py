@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from feedmill import storage
-from feedmill.operators.joins import broadcast_if_small
+from feedmill.operators import joins
 
 
 @dataclass(frozen=True)
@@ -17,14 +17,28 @@ class Bipartite:
     edges: DataFrame
     user: str
     item: str
+    item_count: int
+
+    @property
+    def has_few_items(self) -> bool:
+        """Whether a row per item may be broadcast, which also bounds the edges of any user."""
+        return self.item_count <= joins.BROADCAST_ROWS
 
     def to_users(self, items: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Aggregate, per user, the edges together with the values of their items."""
-        return self.edges.join(items, self.item).groupBy(self.user).agg(*aggregates)
+        if self.has_few_items:
+            joined = self.edges.join(joins.broadcast_if_small(items, self.item_count), self.item)
+        else:
+            joined = joins.join_summary(self.edges, items, [self.item])
+        return joined.groupBy(self.user).agg(*aggregates)
 
     def to_items(self, users: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Aggregate, per item, the edges together with the values of their users."""
-        return self.edges.join(users, self.user).groupBy(self.item).agg(*aggregates)
+        if self.has_few_items:
+            joined = self.edges.join(users.hint("merge"), self.user)
+        else:
+            joined = joins.join_summary(self.edges, users, [self.user])
+        return joined.groupBy(self.item).agg(*aggregates)
 
     def sweep(
         self,
@@ -33,24 +47,27 @@ class Bipartite:
         item_step: Sequence[Column],
         times: int,
     ) -> DataFrame:
-        """Go from item values to user values and back, `times` times, checkpointing each result.
-
-        While the items are few enough to broadcast, a sweep shuffles only one partial sum per item
-        and task and the edges stay where they are. With more items the first join shuffles.
-        """
+        """Go from item values to user values and back, `times` times, checkpointing each result."""
         items = storage.checkpoint(items)
-        item_count = items.count()
         for _ in range(times):
-            users = self.to_users(broadcast_if_small(items, item_count), user_step)
-            items = storage.checkpoint(self.to_items(users, item_step))
+            items = storage.checkpoint(self.to_items(self.to_users(items, user_step), item_step))
         return items
 
 
 @contextmanager
 def bipartite(edges: DataFrame, user: str, item: str) -> Iterator[Bipartite]:
-    """Hold edges cached, partitioned and sorted by user. Lost partitions are recomputed."""
+    """Hold stored edges ready for many passes.
+
+    With few items the edges are cached, partitioned and sorted by user. They then stay where they
+    are, and a sweep shuffles only one partial sum per item and task. With more items one user could
+    outgrow a task, so each pass is a shuffled join that splits hot users and hot items alike.
+    """
+    graph = Bipartite(edges, user, item, edges.select(item).distinct().count())
+    if not graph.has_few_items:
+        yield graph
+        return
     cached = edges.repartition(user).sortWithinPartitions(user).persist()
     try:
-        yield Bipartite(cached, user, item)
+        yield Bipartite(cached, user, item, graph.item_count)
     finally:
         cached.unpersist()

@@ -1,24 +1,38 @@
 """Compare the columns of a tall sparse matrix over the rows that they share.
 
 Joining the cells to themselves by row would emit a pair for every two cells of a row. Instead the
-product of the matrix with itself is taken in blocks: columns are hashed into tiles and rows into
-shards, a task multiplies two tiles over one shard, and Spark adds the shards up. Neither a long
-row nor a long column makes a block large, and only sums ever leave a task.
+product of the matrix with itself is taken in blocks: columns are hashed into a few tiles and rows
+into as many shards as it takes, a task multiplies two tiles over one shard, and Spark adds the
+shards up. A long column is spread over all shards, and only sums ever leave a task.
 """
 
 import math
+from typing import Iterator, NamedTuple, Tuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMS = ["shared", "product", "one_squares", "other_squares"]
-_BLOCK_SCHEMA = "one bigint, other bigint, " + ", ".join(f"{name} double" for name in _SUMS)
+from feedmill.operators.joins import join_summary
+
+_SUMS = ("shared", "product", "one_squares", "other_squares")
+_BLOCK_SCHEMA = (
+    "one bigint, other bigint, shared bigint, product double, one_squares double,"
+    " other_squares double"
+)
+_PACKS_PER_SHARD = 16
+
+
+class _Cells(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 def column_products(
-    cells: DataFrame, min_shared: int, tile_width: int = 1024, block_cells: int = 4_000_000
+    cells: DataFrame, min_shared: int, tiles: int = 3, block_cells: int = 8_000_000
 ) -> DataFrame:
     """Give each two columns, `one` and `other`, with at least `min_shared` common rows, once.
 
@@ -27,54 +41,72 @@ def column_products(
     of the two values and each side's squares (`one_squares`, `other_squares`).
     """
     columns = cells.groupBy("column").count().where(F.col("count") >= min_shared)
-    width, total, longest = columns.agg(
-        F.count("*"), F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))
-    ).first()
-    tiles = max(1, math.ceil(width / tile_width))
-    shards = max(1, math.ceil(2 * (total / tiles + longest) / block_cells))
-
-    tiled = cells.join(columns, "column", "left_semi").withColumn(
-        "tile", F.pmod(F.hash("column"), F.lit(tiles))
-    )
-    reach = tiled.groupBy("row").agg(F.collect_set("tile").alias("row_tiles"))
+    total, longest = columns.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    shards = max(1, math.ceil((2 * total / tiles + longest) / block_cells))
+    blocks_per_shard = tiles * (tiles + 1) // 2
+    # The sums of a single shard are final, so the tasks can already leave out the small ones.
+    min_in_block = min_shared if shards == 1 else 1
+
+    # Spark streams a group only to a function annotated with these generics from `typing`.
+    def multiply(
+        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        _, left_tile, right_tile = (part.as_py() for part in key)
+        packs = pa.Table.from_batches(batches)
+        left, right = _unpack(packs, left_tile), _unpack(packs, right_tile)
+        return _multiply(left, right, left_tile == right_tile, min_in_block)
+
+    low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
+    block = F.col("pack") % shards * blocks_per_shard + high * (high + 1) / 2 + low
     return (
-        tiled.join(reach, "row")
-        .select(*tiled.columns, F.explode("row_tiles").alias("partner"))
-        .groupBy(
-            F.least("tile", "partner"),
-            F.greatest("tile", "partner"),
-            F.pmod(F.xxhash64("row"), F.lit(shards)),
-        )
-        .applyInPandas(_multiply_block, _BLOCK_SCHEMA)
+        _pack(join_summary(cells, columns, ["column"], "left_semi"), tiles, shards)
+        .withColumn("partner", F.explode(F.lit(list(range(tiles)))))
+        .withColumn("block", block.cast("int"))
+        .repartitionById(shards * blocks_per_shard, "block")
+        .groupBy("block", low, high)
+        .applyInArrow(multiply, _BLOCK_SCHEMA)
         .groupBy("one", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("shared") >= min_shared)
-        .withColumn("shared", F.col("shared").cast("bigint"))
     )
 
 
-def _multiply_block(block: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """Multiply two tiles, one left column at a time, so that memory stays linear in the block."""
-    left_tile, right_tile, _ = block
-    left = cells[cells["tile"] == left_tile]
-    right = cells[cells["tile"] == right_tile].sort_values("row")
-    left_values, right_values = left["value"].to_numpy(float), right["value"].to_numpy(float)
-    others, slots = np.unique(right["column"], return_inverse=True)
-    starts = np.searchsorted(right["row"], left["row"], "left")
-    lengths = np.searchsorted(right["row"], left["row"], "right") - starts
+def _pack(cells: DataFrame, tiles: int, shards: int) -> DataFrame:
+    """Gather cells into arrays, each a small part of a block, which are far cheaper to copy."""
+    return cells.groupBy(
+        F.pmod(F.hash("column"), F.lit(tiles)).alias("tile"),
+        F.pmod(F.xxhash64("row"), F.lit(shards * _PACKS_PER_SHARD)).alias("pack"),
+    ).agg(F.collect_list(F.struct("row", "column", F.col("value").cast("double"))).alias("cells"))
+
+
+def _unpack(packs: pa.Table, tile: int) -> _Cells:
+    """The cells of one tile, sorted by row."""
+    cells = pc.list_flatten(packs.filter(pc.field("tile") == tile)["cells"]).combine_chunks()
+    return _Cells(*(field.to_numpy() for field in cells.sort(by="row").flatten()))
+
+
+def _multiply(
+    left: _Cells, right: _Cells, is_same_tile: bool, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    """Multiply two tiles one left column at a time, so that memory stays linear in the block."""
+    others, slots = np.unique(right.columns, return_inverse=True)
+    starts = np.searchsorted(right.rows, left.rows, "left")
+    lengths = np.searchsorted(right.rows, left.rows, "right") - starts
+    by_column = np.argsort(left.columns, kind="stable")
+    ones, firsts = np.unique(left.columns[by_column], return_index=True)
 
-    cells_of = left.groupby("column").indices
-    sums = np.zeros((len(cells_of), len(others), len(_SUMS)))
-    for line, at in zip(sums, cells_of.values(), strict=True):
+    for one, at in zip(ones, np.split(by_column, firsts[1:])):
         spans = lengths[at]
         met = np.repeat(starts[at] - spans.cumsum() + spans, spans) + np.arange(spans.sum())
-        a, b, slot = np.repeat(left_values[at], spans), right_values[met], slots[met]
-        for index, weights in enumerate((None, a * b, a * a, b * b)):
-            line[:, index] = np.bincount(slot, weights, len(others))
-
-    ones = np.fromiter(cells_of, np.int64)
-    wanted = sums[:, :, 0] > 0
-    if left_tile == right_tile:
-        wanted &= ones[:, None] < others
-    one_at, other_at = wanted.nonzero()
-    return pd.DataFrame(sums[wanted], columns=_SUMS).assign(one=ones[one_at], other=others[other_at])
+        if len(met) < len(others):
+            partners, slot = np.unique(right.columns[met], return_inverse=True)
+        else:
+            partners, slot = others, slots[met]
+        a, b = np.repeat(left.values[at], spans), right.values[met]
+        sums = [np.bincount(slot, terms, len(partners)) for terms in (None, a * b, a * a, b * b)]
+        wanted = sums[0] >= max(1, min_shared)
+        if is_same_tile:
+            wanted &= partners > one
+        if wanted.any():
+            found = [column[wanted] for column in (np.full_like(partners, one), partners, *sums)]
+            yield pa.record_batch(found, names=["one", "other", *_SUMS])

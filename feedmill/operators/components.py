@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.custom import map_row_stream
+from feedmill.operators.joins import join_summary
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
@@ -65,7 +66,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(smallest, "low", "left").select(
+    return join_summary(links, smallest, ["low"], "left").select(
         "high", F.coalesce("smallest", "low").alias("low")
     )
 
@@ -74,7 +75,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     was_smallest = F.col("low") == F.col("smallest")
     return (
-        links.join(_smallest_neighbours(links), "high")
+        join_summary(links, _smallest_neighbours(links), ["high"])
         .select(
             F.when(was_smallest, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("smallest").alias("low"),

@@ -1,4 +1,6 @@
-"""Lookups in dimension tables."""
+"""Lookups in dimension tables, and joins that hold up when one key has most of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +27,15 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, strict: bool = Fals
     if strict and (missing := rows.join(dimension, key, "left_anti").first()):
         raise MissingKeyError(f"no entry for {key} {missing[key]}")
     return rows.join(dimension, key, "left")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate over the same `keys`, splitting a hot key over many tasks.
+
+    A plain join would run in the aggregate's own partitions, which adaptive execution can neither
+    measure nor split. Once rebalanced, the summary is broadcast if it turns out small, and is
+    otherwise shuffled by the join, whose oversized partitions are then split.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

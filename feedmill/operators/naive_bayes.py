@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.operators.joins import join_summary
 
 # Every document has this token; it carries the terms of a score that need no matching word.
 EVERY_DOCUMENT = ""
@@ -38,7 +39,8 @@ def classify(
     )
     model = gains.unionByName(priors, allowMissingColumns=True)
 
-    known = tokens.join(wanted, "document", "left_semi").join(vocabulary, "token", "left_semi")
+    asked = tokens.join(wanted, "document", "left_semi")
+    known = join_summary(asked, vocabulary, ["token"], "left_semi")
     lengths = known.groupBy("document").agg(F.count_if(is_word).alias("length"))
     score = F.col("gain") + F.col("length") * F.col("unseen")
     return (

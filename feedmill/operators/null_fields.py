@@ -14,7 +14,7 @@ from feedmill.functions.quoting import quote_name
 
 Leaf = tuple[str, ...]
 
-_PROBE_ROWS = 1_000
+_HEAD_ROWS = 1_000
 
 
 def leaves(data_type: T.DataType, path: Leaf = ()) -> list[Leaf]:
@@ -28,11 +28,7 @@ def leaves(data_type: T.DataType, path: Leaf = ()) -> list[Leaf]:
 
 def count_filled(rows: DataFrame, wanted: Sequence[Leaf]) -> tuple[int, dict[Leaf, int]]:
     """Count, in one pass, all rows and the rows in which each wanted leaf has a value."""
-    filled = [
-        F.count_if(_has_value(F.col(quote_name(name)), rows.schema[name].dataType, below))
-        for name, *below in wanted
-    ]
-    total, *counts = rows.agg(F.count("*"), *filled).first()
+    total, *counts = rows.agg(F.count("*"), *map(F.count_if, _filled(rows, wanted))).first()
     return total, dict(zip(wanted, counts, strict=True))
 
 
@@ -42,13 +38,13 @@ def null_leaves(rows: DataFrame) -> list[Leaf]:
     Most fields show a value within the first few rows. Only the others are then looked for in
     the whole table, so a columnar source reads little more than its empty columns.
     """
-    suspects = leaves(rows.schema)
-    for searched in (rows.limit(_PROBE_ROWS), rows):
-        total, filled = count_filled(searched, suspects)
-        suspects = [leaf for leaf in suspects if total and not filled[leaf]]
-        if not suspects or total < _PROBE_ROWS:
-            break
-    return suspects
+    every = leaves(rows.schema)
+    head = rows.select(_filled(rows, every)).take(_HEAD_ROWS)
+    suspects = [leaf for leaf, filled in zip(every, zip(*head)) if not any(filled)]
+    if not suspects or len(head) < _HEAD_ROWS:
+        return suspects
+    _, counts = count_filled(rows, suspects)
+    return [leaf for leaf in suspects if not counts[leaf]]
 
 
 def without_leaves(
@@ -71,6 +67,13 @@ def drop_null_fields(rows: DataFrame) -> DataFrame:
     return without_leaves(rows, null_leaves(rows))
 
 
+def _filled(rows: DataFrame, wanted: Sequence[Leaf]) -> list[Column]:
+    return [
+        _has_value(F.col(quote_name(name)), rows.schema[name].dataType, below)
+        for name, *below in wanted
+    ]
+
+
 def _has_value(column: Column, data_type: T.DataType, below: Sequence[str]) -> Column:
     if not below:
         return column.isNotNull()
@@ -91,5 +94,6 @@ def _narrowed(column: Column, data_type: T.DataType, path: Leaf, dropped: set[Le
     if dropped.isdisjoint(leaves(data_type, path)):
         return column
     if isinstance(data_type, T.ArrayType):
-        return F.transform(column, lambda item: _narrowed(item, data_type.elementType, path, dropped))
+        item_type = data_type.elementType
+        return F.transform(column, lambda item: _narrowed(item, item_type, path, dropped))
     return F.when(column.isNotNull(), F.struct(*_kept_fields(column, data_type, path, dropped)))

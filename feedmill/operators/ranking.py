@@ -23,38 +23,68 @@ def top_k(
     return candidates.withColumn("place", place).where(F.col("place") <= k)
 
 
-def rank_descending(rows: DataFrame, measure: str) -> DataFrame:
-    """Rank all rows by a whole-numbered, non-null measure, highest first.
+def rank_descending(rows: DataFrame, measure: str, per: Sequence[str] = ()) -> DataFrame:
+    """Rank all rows, overall or per group, by a non-null measure, highest first.
 
     Adds `rank`, 1 plus the number of rows with a higher measure, and `running_sum`, the sum of
     the measure over the rows that are at least as high. Both are worked out once per distinct
     value, so a large tie costs one row.
     """
-    value = F.col(measure)
-    levels = rows.groupBy(measure).agg(F.count("*").alias("ties"), F.sum(value).alias("subtotal"))
+    value, level = F.col(measure), [*per, measure]
+    levels = rows.groupBy(level).agg(F.count("*").alias("ties"), F.sum(value).alias("subtotal"))
     ranks = with_preceding(
         levels,
+        keys=per,
         block=magnitude_band(-value),
         order=-value,
         columns={"rows_above": "ties", "sum_above": "subtotal"},
     ).select(
-        measure,
+        *level,
         (F.zeroifnull("rows_above") + 1).alias("rank"),
         (F.zeroifnull("sum_above") + F.col("subtotal")).alias("running_sum"),
     )
-    return rows.join(ranks, measure)
+    return rows.join(ranks, level)
 
 
-def number_descending(rows: DataFrame, measure: str, key: str) -> DataFrame:
-    """Give all rows a `number` from 1 without gaps, highest measure first.
+def number_descending(
+    rows: DataFrame, measure: str, key: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Give all rows, overall or per group, a `number` from 1 without gaps, highest measure first.
 
     Ties are ordered by a hash of the unique `key`, which spreads a large tie over many tasks.
     """
-    tied = rank_descending(rows, measure).withColumn("_one", F.lit(1))
+    tied = rank_descending(rows, measure, per).withColumn("_one", F.lit(1))
     return with_preceding(
         tied,
-        keys=["rank"],
+        keys=[*per, "rank"],
         block=F.pmod(F.hash(key), F.lit(_TIE_BLOCKS)),
         order=F.col(key),
         columns={"_ties_before": "_one"},
     ).select(*rows.columns, (F.col("rank") + F.zeroifnull("_ties_before")).alias("number"))
+
+
+def first_unused(used: DataFrame, per: Sequence[str], k: int) -> DataFrame:
+    """Give the `k` lowest positive values of `number` that each group lacks, with their `place`.
+
+    A group has each number at most once. The answer is read off the gaps between its numbers.
+    """
+    in_order = Window.partitionBy(*per).orderBy("number")
+    number, nth, following = F.col("number"), F.col("_nth"), F.col("_following")
+
+    def gap(first: Column, last: Column, used_below: Column) -> Column:
+        last = F.least(last, used_below + k)
+        return F.struct(first.alias("first"), last.alias("last"), used_below.alias("used_below"))
+
+    leading = F.when(nth == 1, gap(F.lit(1), number - 1, F.lit(0)))
+    return (
+        used.select(
+            *per,
+            number,
+            F.row_number().over(in_order).alias("_nth"),
+            F.lead(number).over(in_order).alias("_following"),
+        )
+        .select(*per, F.inline(F.array(leading, gap(number + 1, following - 1, nth))))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("number", F.explode(F.sequence("first", "last")))
+        .select(*per, (number - F.col("used_below")).cast("int").alias("place"), number)
+    )

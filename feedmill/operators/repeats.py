@@ -1,0 +1,21 @@
+"""Thin out repeated rows ahead of a shuffle."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows within each Arrow batch; every distinct row survives.
+
+    On a stream `dropDuplicates` shuffles first, so all copies of a row meet in one task. After this
+    step only one in some thousands of them does.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

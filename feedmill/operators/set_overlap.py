@@ -5,6 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.joins import join_summary
+
 
 def overlapping_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """Find the sets `one` < `other` with two or more `shared` elements and enough Jaccard overlap.
@@ -18,12 +20,12 @@ def overlapping_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """
     popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
     sets = (
-        members.join(popularity, "element")
+        join_summary(members, popularity, ["element"])
         .groupBy("set")
         .agg(F.count("*").alias("size"), F.max(F.struct("popularity", "element")).alias("withheld"))
     )
     prefixes = (
-        members.join(sets, "set")
+        join_summary(members, sets, ["set"])
         .where(F.col("element") != F.col("withheld.element"))
         .select("element", F.struct("withheld", "set", "size").alias("side"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.arithmetic import magnitude_band, wide_sum
+from feedmill.operators.joins import join_summary
 from feedmill.operators.running import with_preceding
 
 
@@ -27,7 +28,7 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFram
 
     size = F.col("count")
     return (
-        placed.join(sizes, list(keys))
+        join_summary(placed, sizes, keys)
         .groupBy(*keys, "count")
         .agg(
             F.min(value).alias("min"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.bipartite import bipartite
+from feedmill.operators.joins import join_summary
 from feedmill.plans.movies.feed import STARS, is_held_out, read_latest_ratings
 
 
@@ -22,15 +23,14 @@ class Biases:
         """Add `predicted_stars` to user and movie pairs; an unseen user or movie has no bias."""
         fewest, most = (F.lit(float(stars)) for stars in STARS)
         stars = self.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
-        return (
-            pairs.join(self.movies, "movie_id", "left")
-            .join(self.users, "user_id", "left")
-            .select(*pairs.columns, F.least(F.greatest(stars, fewest), most).alias("predicted_stars"))
+        with_movies = pairs.join(self.movies, "movie_id", "left")
+        return join_summary(with_movies, self.users, ["user_id"], "left").select(
+            *pairs.columns, F.least(F.greatest(stars, fewest), most).alias("predicted_stars")
         )
 
 
 def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> Biases:
-    """Fit movie biases and user biases in turn, starting from users without any.
+    """Fit movie biases and user biases to stored ratings in turn, starting with the movies.
 
     A bias is the mean of what the other side leaves unexplained, as if `damping` more ratings had
     left nothing, which keeps movies and users with few ratings near the middle.
@@ -54,7 +54,7 @@ def movie_bias_adjusted_stars(
     spark: SparkSession, path: str, iterations: int = 10, damping: float = 5.0
 ) -> DataFrame:
     """Rate each movie fairly by correcting for users who rate harshly or generously."""
-    model = fit_biases(read_latest_ratings(spark, path), iterations, damping)
+    model = fit_biases(storage.materialize(read_latest_ratings(spark, path)), iterations, damping)
     return model.movies.select(
         "movie_id", "raters", (model.mean + F.col("movie_bias")).alias("adjusted_stars")
     )

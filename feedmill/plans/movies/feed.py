@@ -3,22 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.parsing import integer, pipe_fields, white_space_fields
+from feedmill.functions.parsing import integer, pipe_fields, white_space_integers
 from feedmill.operators.latest import latest_per_key
 from feedmill.sources.records import Field, Layout
 
 STARS = (1, 5)
 
 # Counting ratings needs only the movie, so it also takes lines that are otherwise faulty.
-RATED_MOVIES = Layout("rating_lines", white_space_fields, (Field("movie_id", 1, integer),))
+RATED_MOVIES = Layout("rating_lines", white_space_integers, (Field("movie_id", 1),))
 RATINGS = Layout(
     "rating_lines",
-    white_space_fields,
+    white_space_integers,
     (
-        Field("user_id", 0, integer),
-        Field("movie_id", 1, integer),
-        Field("stars", 2, lambda text: integer(text).try_cast("int"), STARS),
-        Field("rated_second", 3, integer, (0, 4_000_000_000)),
+        Field("user_id", 0),
+        Field("movie_id", 1),
+        Field("stars", 2, lambda stars: stars.try_cast("int"), STARS),
+        Field("rated_second", 3, bounds=(0, 4_000_000_000)),
     ),
     extra_fields_allowed=False,
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.operators.bipartite import bipartite
 from feedmill.plans.movies.feed import RATINGS
 
@@ -16,11 +17,11 @@ def movie_pagerank(
     scores before it, and theirs only on the movies' before that, so each iteration needs to be
     worked out for one side only.
     """
-    links = RATINGS.read(spark, path).select("user_id", "movie_id").distinct()
+    links = storage.materialize(RATINGS.read(spark, path).select("user_id", "movie_id").distinct())
     with bipartite(links, "user_id", "movie_id") as graph:
         movies = graph.edges.groupBy("movie_id").agg(F.count("*").alias("raters"))
         users = graph.edges.groupBy("user_id").agg(F.count("*").alias("rated"))
-        start = 1 / max(1, movies.count() + users.count())
+        start = 1 / max(1, graph.item_count + users.count())
 
         def new_score(share: Column) -> Column:
             return (1 - damping) * start + damping * F.sum(share)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill import storage
-from feedmill.operators.joins import look_up
+from feedmill.operators.joins import join_summary, look_up
 from feedmill.operators.ranking import rank_descending, top_k
 from feedmill.plans.movies.feed import RATED_MOVIES, RATINGS, TITLES, current_titles
 from feedmill.plans.people.feed import read_current_members
 
 
-def _rating_counts(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
+def _rating_counts(
+    spark: SparkSession, path: str, quarantine: str | None, strict: bool
+) -> DataFrame:
+    count = F.count("*").alias("rating_count")
+    return RATED_MOVIES.summarize(spark, path, quarantine, strict, by="movie_id", measures=[count])
 
 
 def most_rated(counts: DataFrame, k: int, per: tuple[str, ...] = ()) -> DataFrame:
@@ -23,7 +25,7 @@ def most_rated_movie(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Find the movie with the most ratings."""
-    counts = _rating_counts(RATED_MOVIES.read_screened(spark, path, quarantine, strict))
+    counts = _rating_counts(spark, path, quarantine, strict)
     return most_rated(counts, 1).select("rating_count", "movie_id")
 
 
@@ -38,11 +40,8 @@ def top_ten_movies_with_titles(
 
     A movie without a title keeps its place with a null title, or fails the job if `strict`.
     """
-    ratings = RATED_MOVIES.read_screened(spark, path, quarantine, strict)
+    top = most_rated(_rating_counts(spark, path, quarantine, strict), 10)
     titles = TITLES.read_screened(spark, titles_path or path, quarantine, strict)
-    top = most_rated(_rating_counts(ratings), 10)
-    if strict:
-        top = storage.checkpoint(top)
     titled = look_up(top, current_titles(titles), "movie_id", strict)
     return titled.select("place", "title", "rating_count").sort("place")
 
@@ -51,10 +50,11 @@ def movie_popularity_ranking(
     spark: SparkSession, path: str, titles_path: str | None = None
 ) -> DataFrame:
     """Rank all rated movies by their number of ratings; the title is null where none is known."""
-    ranked = rank_descending(_rating_counts(RATED_MOVIES.read(spark, path)), "rating_count")
+    ratings = RATED_MOVIES.read(spark, path)
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
     titles = current_titles(TITLES.read(spark, titles_path or path))
     return (
-        look_up(ranked, titles, "movie_id")
+        look_up(rank_descending(counts, "rating_count"), titles, "movie_id")
         .select("movie_id", "title", "rating_count", F.col("rank").alias("popularity_rank"))
         .sort("popularity_rank", "movie_id")
     )
@@ -72,11 +72,9 @@ def top_movies_per_age_group(
     groups = read_current_members(spark, members_path or path).select(
         F.col("id").alias("user_id"), (age - F.pmod(age, F.lit(10))).alias("age_group")
     )
+    rated = RATINGS.read(spark, path).groupBy("user_id", "movie_id").count()
     counts = (
-        RATINGS.read(spark, path)
-        .groupBy("user_id", "movie_id")
-        .count()
-        .join(groups, "user_id", "left")
+        join_summary(rated, groups, ["user_id"], "left")
         .groupBy("age_group", "movie_id")
         .agg(F.sum("count").alias("rating_count"))
     )

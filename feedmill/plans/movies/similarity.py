@@ -1,24 +1,12 @@
-"""Movies that the same users rate, and recommendations drawn from that."""
+"""Movies that the same users rate alike."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.column_products import column_products
-from feedmill.operators.ranking import number_descending, top_k
-from feedmill.plans.movies.feed import is_held_out, read_latest_ratings
-
-
-def _co_ratings(ratings: DataFrame, min_shared: int) -> DataFrame:
-    """Sums over the shared raters of `movie_id` and `other_id`, for both orders of the two."""
-    cells = ratings.select("user_id", "movie_id", "stars").toDF("row", "column", "value")
-    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("movie_id", "other_id")
-    return column_products(cells, min_shared).select(
-        both_ways,
-        "shared",
-        "product",
-        F.sqrt(F.col("one_squares") * F.col("other_squares")).alias("norm"),
-    )
+from feedmill.operators.ranking import top_k
+from feedmill.plans.movies.feed import read_latest_ratings
 
 
 def similar_movies(spark: SparkSession, path: str, k: int = 10, min_shared: int = 5) -> DataFrame:
@@ -27,83 +15,15 @@ def similar_movies(spark: SparkSession, path: str, k: int = 10, min_shared: int
     Every user counts, however active. Similarities that agree to nine decimals are a tie, which
     goes to more shared raters and then to the lower id.
     """
-    ratings = storage.materialize(read_latest_ratings(spark, path))
-    pairs = _co_ratings(ratings, min_shared).select(
-        "movie_id",
-        F.col("other_id").alias("similar_movie_id"),
+    cells = storage.materialize(read_latest_ratings(spark, path).toDF("row", "column", "value"))
+    pairs = column_products(cells, min_shared).select(
+        F.stack(F.lit(2), "one", "other", "other", "one").alias("movie_id", "similar_movie_id"),
         F.col("shared").alias("shared_raters"),
-        (F.col("product") / F.col("norm")).alias("similarity"),
+        (F.col("product") / F.sqrt(F.col("one_squares") * F.col("other_squares"))).alias(
+            "similarity"
+        ),
     )
     order = [F.round("similarity", 9).desc(), F.desc("shared_raters"), "similar_movie_id"]
     return top_k(pairs, k, order, per=["movie_id"]).select(
         "movie_id", "place", "similar_movie_id", "shared_raters", "similarity"
     )
-
-
-def movie_recommendations(
-    spark: SparkSession, path: str, k: int = 10, hold_out: bool = True
-) -> DataFrame:
-    """Recommend to every user the movies that they have not rated and are expected to like most.
-
-    With `hold_out` a fixed fifth of the ratings is not used, so that the lists can be scored on it.
-    """
-    ratings = read_latest_ratings(spark, path)
-    return recommend(storage.materialize(ratings.where(~is_held_out()) if hold_out else ratings), k)
-
-
-def recommend(
-    ratings: DataFrame, k: int, min_shared: int = 5, min_lift: float = 0.1, damping: float = 50.0
-) -> DataFrame:
-    """Give each user's `k` unrated movies of highest `score`; `ratings` is read several times.
-
-    The score is the stars that the user is expected to give, counting "never watched" as none:
-    the movie's stars per user overall, plus the mean lift that it gets from the user's own movies,
-    weighted by the user's stars. A movie lifts another if its raters give that one at least
-    `min_lift` more stars per head than all users do; `damping` stars are added to its total
-    so that a few raters cannot lift much.
-
-    A movie without lift scores its overall value, so only the lifted movies and the overall best
-    `k` that the user has not rated can make the list. Scoring those alone gives the exact answer.
-    """
-    users = storage.materialize(
-        ratings.groupBy("user_id").agg(F.count("*").alias("rated"), F.sum("stars").alias("given"))
-    )
-    movies = ratings.groupBy("movie_id").agg(F.sum("stars").alias("received"))
-    movies = storage.materialize(
-        number_descending(movies, "received", "movie_id").withColumn(
-            "overall", F.col("received") / max(1, users.count())
-        )
-    )
-    lifts = storage.materialize(
-        _co_ratings(ratings, min_shared)
-        .join(movies.select("movie_id", "received"), "movie_id")
-        .join(movies.select(F.col("movie_id").alias("other_id"), "overall"), "other_id")
-        .withColumn("lift", F.col("product") / (F.col("received") + damping) - F.col("overall"))
-        .where(F.col("lift") >= min_lift)
-        .select("movie_id", "other_id", "overall", "lift")
-    )
-
-    lifted = (
-        ratings.join(users, "user_id")
-        .join(lifts, "movie_id")
-        .select(
-            "user_id",
-            F.col("other_id").alias("movie_id"),
-            "overall",
-            (F.col("lift") * F.col("stars") / F.col("given")).alias("lift"),
-        )
-    )
-    overall_best = (
-        users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("rated") + k)).alias("number"))
-        .join(movies, "number")
-        .select("user_id", "movie_id", "overall", F.lit(0.0).alias("lift"))
-    )
-    scores = (
-        lifted.unionByName(overall_best)
-        .groupBy("user_id", "movie_id")
-        .agg((F.max("overall") + F.sum("lift")).alias("score"))
-        .join(ratings, ["user_id", "movie_id"], "left_anti")
-    )
-    return top_k(scores, k, [F.desc("score"), "movie_id"], per=["user_id"]).select(
-        "user_id", "place", "movie_id", "score"
-    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.functions.dates import month_label, utc_clock_time, utc_day
@@ -11,6 +12,8 @@ from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources import rejects
 from feedmill.sources.lines import read_lines
 
+_TITLE_SCHEMA = "movie_id bigint, title string, line_no bigint"
+
 
 def ratings_typed_table(
     spark: SparkSession,
@@ -41,22 +44,24 @@ def movie_title_upsert(
     folder: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
-    line_offset: int = 0,
+    max_batches: int = 16,
 ) -> DataFrame:
-    """Merge title files, one delivery at a time, into the table of current titles.
+    """Merge title files, a delivery at a time, into the table of current titles.
 
-    The highest `line_no` wins, so deliveries may be merged in any order or twice. Text files are
-    numbered from 1 in each run: for a later delivery, give a `line_offset` above all earlier lines.
+    The highest `line_no` wins, so deliveries may be merged in any order, twice or together; a long
+    backlog is dealt into `max_batches` merges. The lines of text files are numbered on from the
+    highest that the table holds.
     """
-    parsed = TITLES.parse(read_lines(spark, path, TITLES.feed, line_offset))
-    titles = storage.materialize(rejects.screen(parsed, TITLES.feed, quarantine, strict))
-    table = KeyedTable(
-        spark,
-        folder or storage.work_folder(spark, "titles"),
-        titles.select("movie_id", "title", "line_no").schema,
-        ["movie_id"],
-        precedence="line_no",
+    folder = folder or storage.work_folder(spark, "titles")
+    table = KeyedTable(spark, folder, T.StructType.fromDDL(_TITLE_SCHEMA), ["movie_id"], "line_no")
+    parsed = TITLES.parse(read_lines(spark, path, TITLES.feed, table.highest_precedence()))
+    batch = F.pmod(F.hash("file_name"), F.lit(max_batches)).alias("batch")
+    titles = rejects.screen_result(
+        parsed.select(*table.schema.names, batch, rejects.rejection()),
+        TITLES.feed,
+        quarantine,
+        strict,
     )
-    for (file_name,) in titles.select("file_name").distinct().toLocalIterator():
-        table.upsert(current_titles(titles.where(F.col("file_name") == file_name)))
+    for (number,) in titles.select("batch").distinct().take(max_batches):
+        table.upsert(current_titles(titles.where(F.col("batch") == number)))
     return table.read()

@@ -15,8 +15,8 @@ def customer_spend_totals(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Total what each customer spent."""
-    orders = ORDERS.read_screened(spark, path, quarantine, strict)
-    return orders.groupBy("customer_id").agg(money_sum(F.col("amount")).alias("total_spent"))
+    total = money_sum(F.col("amount")).alias("total_spent")
+    return ORDERS.summarize(spark, path, quarantine, strict, by="customer_id", measures=[total])
 
 
 def customer_spend_ranking(spark: SparkSession, path: str) -> DataFrame:

@@ -19,8 +19,8 @@ def average_friends_by_age(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Give each age's mean number of friends over all lines, rounded down to a whole number."""
-    lines = AGES_AND_FRIENDS.read_screened(spark, path, quarantine, strict)
-    return lines.groupBy("age").agg(floor_mean(F.col("friends")).alias("average_friends"))
+    average = floor_mean(F.col("friends")).alias("average_friends")
+    return AGES_AND_FRIENDS.summarize(spark, path, quarantine, strict, by="age", measures=[average])
 
 
 def people_count_by_age(
@@ -31,8 +31,9 @@ def people_count_by_age(
     show: bool = True,
 ) -> DataFrame:
     """Count member lines by age, youngest first, and print the first 20 ages if `show` is set."""
-    members = MEMBERS.read_screened(spark, path, quarantine, strict)
-    counts = members.groupBy("age").agg(F.count("*").alias("count")).sort("age")
+    counts = MEMBERS.summarize(
+        spark, path, quarantine, strict, by="age", measures=[F.count("*").alias("count")]
+    ).sort("age")
     if show:
         counts.show(20)
     return counts

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.functions.json_values import as_string, as_text
+from feedmill.functions.json_values import JsonColumn, as_string, as_text
 from feedmill.functions.parsing import integer
 from feedmill.operators.latest import latest_per_key
 from feedmill.plans.people.feed import PEOPLE_JSON_FEED, read_current_members
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources.json_lines import (
-    read_json_records,
-    read_screened_json_records,
-    select_members,
-)
+from feedmill.sources.json_lines import load_json_records, read_json_records, select_members
 
 _KEYS = ("age", "id", "name")
 
@@ -26,8 +22,8 @@ def people_json_load(
     show: bool = True,
 ) -> DataFrame:
     """Read each JSON record's age, id and name as text, and print 20 rows if `show` is set."""
-    records = read_screened_json_records(spark, path, PEOPLE_JSON_FEED, quarantine, strict)
-    people = select_members(records, _KEYS).select(*(as_text(F.col(k)).alias(k) for k in _KEYS))
+    columns = [JsonColumn(key, key, as_text) for key in _KEYS]
+    people = load_json_records(spark, path, PEOPLE_JSON_FEED, columns, quarantine, strict)
     if show:
         people.show(20)
     return people

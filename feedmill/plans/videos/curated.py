@@ -8,21 +8,12 @@ from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.functions.json_values import as_choice
-from feedmill.operators.mapping import FieldMapping, apply_json_mapping, apply_mapping
-from feedmill.operators.null_fields import (
-    count_filled,
-    drop_null_fields,
-    leaves,
-    without_leaves,
-)
+from feedmill.operators.mapping import FieldMapping, apply_mapping, json_column
+from feedmill.operators.null_fields import count_filled, drop_null_fields, leaves, without_leaves
 from feedmill.plans.videos.feed import CHART_COLUMNS, CHART_TABLE, VIDEO_JSON_FEED
 from feedmill.session import described_as
 from feedmill.sinks.files import read_files, write_files
-from feedmill.sources.json_lines import (
-    read_json_records,
-    read_screened_json_records,
-    select_members,
-)
+from feedmill.sources.json_lines import load_json_records, read_json_records, select_members
 from feedmill.sources.tables import literal_table, read_table
 
 _RENAMED = {"description": "custom_column"}
@@ -66,9 +57,8 @@ def video_records_curated_load(
     mapping: Sequence[FieldMapping] = CURATED_MAPPING,
 ) -> DataFrame:
     """Load JSON video records, whose types vary, into a curated folder of the mapped types."""
-    records = read_screened_json_records(spark, path, VIDEO_JSON_FEED, quarantine, strict)
-    # Kept as Parquet so that the search for empty fields does not parse the feed once more.
-    mapped = storage.materialize(apply_json_mapping(records, mapping))
+    columns = [json_column(field) for field in mapping]
+    mapped = load_json_records(spark, path, VIDEO_JSON_FEED, columns, quarantine, strict)
     return _write_curated(mapped, folder or storage.work_folder(spark, "curated"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.parsing import real_date
+from feedmill.functions.text import terms
 from feedmill.sources.tables import read_table
 
 CHART_TABLE = "trending_videos"
@@ -50,3 +51,9 @@ def video_tags(chart: DataFrame) -> DataFrame:
         .withColumn("tag", F.lower("tag"))
         .distinct()
     )
+
+
+def video_terms(chart: DataFrame, *columns: str) -> DataFrame:
+    """The `terms` of each distinct text that a video's rows have in the given columns."""
+    texts = chart.select("video_id", F.concat_ws(" ", *columns).alias("text")).distinct()
+    return texts.select("video_id", terms(F.col("text")).alias("terms"))

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.functions.text import terms
 from feedmill.operators.naive_bayes import EVERY_DOCUMENT, classify
-from feedmill.plans.videos.feed import read_chart
+from feedmill.plans.videos.feed import read_chart, video_terms
 
 _REACH_COUNTS = ("views", "dislikes", "comment_count")
 _CATEGORY_SLOTS = 256
@@ -25,10 +24,13 @@ def video_category_prediction(spark: SparkSession, path: str) -> DataFrame:
     A video's own category is the lowest that any of its rows has.
     """
     chart = read_chart(spark, path)
-    videos = storage.materialize(chart.groupBy("video_id").agg(F.min("category_id").alias("category_id")))
+    videos = storage.materialize(
+        chart.groupBy("video_id").agg(F.min("category_id").alias("category_id"))
+    )
     is_wanted = _is_held_out() | F.col("category_id").isNull()
-    text_terms = F.array_distinct(terms(F.concat_ws(" ", "title", "tags", "description")))
-    tokens = chart.select("video_id", F.explode(F.array_append(text_terms, EVERY_DOCUMENT)))
+    tokens = video_terms(chart, "title", "tags", "description").select(
+        "video_id", F.explode(F.array_append("terms", EVERY_DOCUMENT))
+    )
 
     predictions = classify(
         tokens=storage.materialize(tokens.toDF("document", "token").distinct()),
@@ -72,4 +74,6 @@ def video_likes_prediction(spark: SparkSession, path: str) -> DataFrame:
             LinearRegression(labelCol="log_likes", solver="normal", regParam=0.01),
         ]
         predicted = Pipeline(stages=stages).fit(training).transform(held_out)
-    return predicted.select("video_id", "log_likes", F.col("prediction").alias("predicted_log_likes"))
+    return predicted.select(
+        "video_id", "log_likes", F.col("prediction").alias("predicted_log_likes")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.components import connected_components
+from feedmill.operators.joins import join_summary
 from feedmill.operators.set_overlap import overlapping_sets
 from feedmill.plans.videos.feed import read_chart, video_tags
 
@@ -20,8 +21,7 @@ def video_tag_counts(spark: SparkSession, path: str) -> DataFrame:
     chart = read_chart(spark, path)
     views = chart.groupBy("video_id").agg(F.zeroifnull(F.max("views")).alias("views"))
     return (
-        video_tags(chart)
-        .join(views, "video_id")
+        join_summary(video_tags(chart), views, ["video_id"])
         .groupBy("tag")
         .agg(F.count("*").alias("videos"), F.sum("views").alias("total_views"))
     )
@@ -33,7 +33,8 @@ def tag_clusters(spark: SparkSession, path: str) -> DataFrame:
     Two tags are linked if at least two videos, and a quarter of those with either, have both.
     """
     tagged = storage.materialize(video_tags(read_chart(spark, path)))
-    links = overlapping_sets(tagged.select("tag", "video_id").toDF("set", "element"), _MIN_LINK_OVERLAP)
+    videos_of_tags = tagged.select("tag", "video_id").toDF("set", "element")
+    links = overlapping_sets(videos_of_tags, _MIN_LINK_OVERLAP)
     linked = connected_components(links.select("one", "other")).toDF("tag", "cluster_tag")
     tags = (
         tagged.select("tag", F.col("tag").alias("cluster_tag"))
@@ -42,7 +43,7 @@ def tag_clusters(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("cluster_tag").alias("cluster_tag"))
     )
     sizes = tags.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
-    return tags.join(sizes, "cluster_tag").select("tag", "cluster_tag", "cluster_size")
+    return join_summary(tags, sizes, ["cluster_tag"]).select("tag", "cluster_tag", "cluster_size")
 
 
 def frequent_tag_sets(
@@ -58,7 +59,7 @@ def frequent_tag_sets(
     tagged = video_tags(chart)
     common = tagged.groupBy("tag").count().where(F.col("count") >= needed)
     baskets = storage.materialize(
-        tagged.join(common, "tag")
+        join_summary(tagged, common, ["tag"])
         .groupBy("video_id")
         .agg(F.collect_list("tag").alias("items"))
         .where(F.size("items") > 1)

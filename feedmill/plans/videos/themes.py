@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.concurrency import on_all_cores
-from feedmill.functions.text import terms, words
+from feedmill.functions.text import words
 from feedmill.operators.ranking import top_k
-from feedmill.plans.videos.feed import read_chart
+from feedmill.plans.videos.feed import read_chart, video_terms
 from feedmill.sources.tables import literal_table
 
 _TOPIC_SCHEMA = "video_id string, topic_no int, weight double, topic_words string"
@@ -57,12 +57,7 @@ def video_description_topics(
     averaged. Words of a single text, or of over `max_text_share` of all, tell no themes apart and
     are ignored; a video without any other word has no rows.
     """
-    texts = storage.materialize(
-        read_chart(spark, path)
-        .select("video_id", F.concat_ws(" ", "title", "description").alias("text"))
-        .distinct()
-        .select("video_id", terms(F.col("text")).alias("terms"))
-    )
+    texts = storage.materialize(video_terms(read_chart(spark, path), "title", "description"))
     most_texts = max(2, int(max_text_share * texts.count()))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, maxDF=most_texts)
     vocabulary = vectorizer.fit(texts)

@@ -5,35 +5,20 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.dates import month_label
 from feedmill.operators.clustering import k_means
-from feedmill.plans.weather.feed import HIGH, LOW, PRECIPITATION, READINGS
-
-
-def _read_days(spark: SparkSession, path: str) -> DataFrame:
-    """One row per station and day, with the last value sent for its `low`, `high` and `rain`."""
-    kinds = {"low": LOW, "high": HIGH, "rain": PRECIPITATION}
-    last_values = [
-        F.max_by("reading_value", F.when(F.col("kind") == kind, F.col("line_no"))).alias(name)
-        for name, kind in kinds.items()
-    ]
-    return (
-        READINGS.read(spark, path)
-        .where(F.col("kind").isin(*kinds.values()))
-        .groupBy("station", "reading_date")
-        .agg(*last_values)
-    )
+from feedmill.plans.weather.feed import HIGH, LOW, PRECIPITATION, read_days
 
 
 def station_monthly_climate(spark: SparkSession, path: str) -> DataFrame:
     """Summarise each station's months: mean low and high, widest daily range and precipitation."""
     return (
-        _read_days(spark, path)
+        read_days(spark, path, LOW, HIGH, PRECIPITATION)
         .groupBy("station", month_label(F.col("reading_date")).alias("reading_month"))
         .agg(
             F.count("*").alias("days_reported"),
-            F.avg("low").alias("mean_low"),
-            F.avg("high").alias("mean_high"),
-            F.max(F.col("high") - F.col("low")).alias("widest_range"),
-            F.sum("rain").alias("precipitation"),
+            F.avg(LOW).alias("mean_low"),
+            F.avg(HIGH).alias("mean_high"),
+            F.max(F.col(HIGH) - F.col(LOW)).alias("widest_range"),
+            F.sum(PRECIPITATION).alias("precipitation"),
         )
     )
 
@@ -41,9 +26,9 @@ def station_monthly_climate(spark: SparkSession, path: str) -> DataFrame:
 def station_climate_clusters(spark: SparkSession, path: str, climates: int = 4) -> DataFrame:
     """Group the stations that report both temperatures by their mean low and mean high."""
     stations = (
-        _read_days(spark, path)
+        read_days(spark, path, LOW, HIGH)
         .groupBy("station")
-        .agg(F.avg("low").alias("mean_low"), F.avg("high").alias("mean_high"))
+        .agg(F.avg(LOW).alias("mean_low"), F.avg(HIGH).alias("mean_high"))
         .dropna()
     )
     return k_means(stations, ["mean_low", "mean_high"], climates)

@@ -1,6 +1,7 @@
 """The stored table of current readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.operators.batches import consecutive_batches
@@ -10,6 +11,8 @@ from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources import rejects
 from feedmill.sources.lines import read_lines
 
+_SCHEMA = "station string, reading_date date, kind string, reading_value double, line_no bigint"
+
 
 def weather_corrections_upsert(
     spark: SparkSession,
@@ -18,22 +21,16 @@ def weather_corrections_upsert(
     quarantine: str | None = None,
     strict: bool = False,
     batches: int = 2,
-    line_offset: int = 0,
 ) -> DataFrame:
     """Merge late and corrected lines into the table of current readings, a batch at a time.
 
-    The highest `line_no` wins, so a stopped merge is simply run again. Text files are numbered
-    from 1 in each run: for a later delivery, give a `line_offset` above all earlier lines.
+    The highest `line_no` wins, so a stopped merge is simply run again. The lines of text files are
+    numbered on from the highest that the table holds.
     """
-    lines = read_lines(spark, path, READINGS.feed, line_offset)
-    readings = rejects.screen(READINGS.parse(lines), READINGS.feed, quarantine, strict)
-    table = KeyedTable(
-        spark,
-        folder or storage.work_folder(spark, "readings"),
-        readings.select(*READING_KEY, "reading_value", "line_no").schema,
-        READING_KEY,
-        precedence="line_no",
-    )
+    folder = folder or storage.work_folder(spark, "readings")
+    table = KeyedTable(spark, folder, T.StructType.fromDDL(_SCHEMA), READING_KEY, "line_no")
+    lines = read_lines(spark, path, READINGS.feed, table.highest_precedence())
+    rejects.screen(READINGS.parse(lines), READINGS.feed, quarantine, strict)
     for batch in consecutive_batches(lines, "line_no", batches):
         table.upsert(latest_per_key(READINGS.records(batch), READING_KEY, ["line_no"]))
     return table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.parsing import number
-from feedmill.plans.weather.feed import HIGH, LOW, TEXT_VALUES, UNDATED_READINGS, read_corrected
+from feedmill.plans.weather.feed import HIGH, LOW, TEXT_VALUES, UNDATED_READINGS, read_days
 
 
 def min_temperature_by_station(
@@ -15,14 +15,10 @@ def min_temperature_by_station(
     Text order (`10` before `5`) is what older reports show; it is given so that they can be
     reconciled with the numeric minimum.
     """
-    return (
-        TEXT_VALUES.read_screened(spark, path, quarantine, strict)
-        .where(F.col("kind") == LOW)
-        .groupBy("station")
-        .agg(
-            F.min("value_text").alias("min_text"),
-            F.min(number(F.col("value_text"))).alias("min_value"),
-        )
+    text = F.col("value_text")
+    lowest = [F.min(text).alias("min_text"), F.min(number(text)).alias("min_value")]
+    return TEXT_VALUES.summarize(
+        spark, path, quarantine, strict, by="station", measures=lowest, where=F.col("kind") == LOW
     )
 
 
@@ -30,11 +26,9 @@ def max_temperature_by_station(
     spark: SparkSession, path: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Find each station's highest daily maximum, counting variants such as estimated ones."""
-    return (
-        UNDATED_READINGS.read_screened(spark, path, quarantine, strict)
-        .where(F.col("kind").contains(HIGH))
-        .groupBy("station")
-        .agg(F.max("reading_value").alias("max_value"))
+    highest, is_high = F.max("reading_value").alias("max_value"), F.col("kind").contains(HIGH)
+    return UNDATED_READINGS.summarize(
+        spark, path, quarantine, strict, by="station", measures=[highest], where=is_high
     )
 
 
@@ -46,15 +40,21 @@ def temperature_anomalies(
     tolerance: float = 150.0,
 ) -> DataFrame:
     """Flag temperatures more than `tolerance` from the station's mean of the days before."""
-    recent = (
-        Window.partitionBy("station", "kind")
-        .orderBy(F.unix_date("reading_date"))
-        .rangeBetween(-days_back, -1)
+    by_day = Window.partitionBy("station").orderBy(F.unix_date("reading_date"))
+    recent = by_day.rangeBetween(-days_back, -1)
+    kinds = (LOW, HIGH)
+    baselines = {
+        f"{kind}_baseline": F.when(
+            F.count(kind).over(recent) >= min_readings, F.avg(kind).over(recent)
+        )
+        for kind in kinds
+    }
+    readings = F.stack(
+        F.lit(len(kinds)), *(part for k in kinds for part in (F.lit(k), k, f"{k}_baseline"))
     )
-    value = F.col("reading_value")
-    baseline = F.when(F.count(value).over(recent) >= min_readings, F.avg(value).over(recent))
     return (
-        read_corrected(spark, path, LOW, HIGH)
-        .withColumn("baseline", baseline)
-        .where(F.abs(value - F.col("baseline")) > tolerance)
+        read_days(spark, path, *kinds)
+        .withColumns(baselines)
+        .select("station", "reading_date", readings.alias("kind", "reading_value", "baseline"))
+        .where(F.abs(F.col("reading_value") - F.col("baseline")) > tolerance)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.parsing import comma_fields, number, real_date
-from feedmill.operators.latest import latest_per_key
 from feedmill.sources.records import Field, Layout
 
 # The kinds of reading: the day's lowest and highest temperature and its precipitation.
@@ -22,11 +21,18 @@ READINGS = Layout("weather_lines", comma_fields, (_STATION, _DATE, _KIND, _VALUE
 READING_KEY = ["station", "reading_date", "kind"]
 
 
-def read_corrected(spark: SparkSession, path: str, *kinds: str) -> DataFrame:
-    """The readings of the given kinds, a later line correcting an earlier one of the same day.
+def read_days(spark: SparkSession, path: str, *kinds: str) -> DataFrame:
+    """One row per station and day, with a column per kind holding the last value sent for it.
 
-    A station then has one row per day and kind however many lines it sent, so windows over a
-    station are bounded by the calendar.
+    However many lines a station sent, a window over its rows is then bounded by the calendar.
     """
-    readings = READINGS.read(spark, path).where(F.col("kind").isin(*kinds))
-    return latest_per_key(readings, READING_KEY, ["line_no"]).select(*READING_KEY, "reading_value")
+    last_values = [
+        F.max_by("reading_value", F.when(F.col("kind") == kind, F.col("line_no"))).alias(kind)
+        for kind in kinds
+    ]
+    return (
+        READINGS.read(spark, path)
+        .where(F.col("kind").isin(*kinds))
+        .groupBy("station", "reading_date")
+        .agg(*last_values)
+    )

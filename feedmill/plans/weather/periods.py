@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.runs import with_run_start
-from feedmill.plans.weather.feed import LOW, READINGS, read_corrected
+from feedmill.plans.weather.feed import LOW, READINGS, read_days
 
 
 def station_frost_spells(spark: SparkSession, path: str, min_days: int = 3) -> DataFrame:
     """Find the runs of consecutive days with a minimum below zero; a day without one ends a run."""
-    frost_days = read_corrected(spark, path, LOW).where(F.col("reading_value") < 0)
+    frost_days = read_days(spark, path, LOW).where(F.col(LOW) < 0)
     day = F.unix_date("reading_date")
     return (
         with_run_start(frost_days, "station", day, day, max_gap=1)
@@ -18,7 +18,7 @@ def station_frost_spells(spark: SparkSession, path: str, min_days: int = 3) -> D
             F.min("reading_date").alias("first_day"),
             F.max("reading_date").alias("last_day"),
             F.count("*").cast("int").alias("spell_days"),
-            F.min("reading_value").alias("lowest"),
+            F.min(LOW).alias("lowest"),
         )
         .where(F.col("spell_days") >= min_days)
         .drop("run_start")

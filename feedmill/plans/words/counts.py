@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import pieces, words
 from feedmill.operators.frequent_items import frequent_items
+from feedmill.operators.joins import join_summary
 from feedmill.plans.words import TEXT_FEED
 from feedmill.sources.lines import read_lines
 
@@ -31,7 +32,7 @@ def word_pair_counts(spark: SparkSession, path: str) -> DataFrame:
     """Count which word follows which within a line, and its share of all that follow."""
     line_words = F.col("words")
     pair_count = F.greatest(F.size(line_words) - 1, F.lit(0))
-    neighbours = F.arrays_zip(F.slice(line_words, 1, pair_count), F.slice(line_words, 2, pair_count))
+    neighbours = F.arrays_zip(*(F.slice(line_words, start, pair_count) for start in (1, 2)))
     pairs = (
         read_lines(spark, path, TEXT_FEED)
         .select(words(F.col("line")).alias("words"))
@@ -41,7 +42,7 @@ def word_pair_counts(spark: SparkSession, path: str) -> DataFrame:
     )
     # A join, unlike a window, can split the followers of a very common word over several tasks.
     totals = pairs.groupBy("first_word").agg(F.sum("occurrences").alias("followers"))
-    return pairs.join(totals, "first_word").select(
+    return join_summary(pairs, totals, ["first_word"]).select(
         *pairs.columns, (F.col("occurrences") / F.col("followers")).alias("follow_share")
     )
 

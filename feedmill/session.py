@@ -1,33 +1,38 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs.
+
+Results never depend on these settings, and a value given at submit time always wins.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings, and any of them can be overridden at submit time.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partition of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streaming jobs drop nothing for lateness, so their state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, filling in the library's defaults where nothing else is set."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in _DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _DEFAULTS)
     return spark
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks, and take them out again afterwards."""
+    added = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def described_as(spark: SparkSession, description: str) -> Iterator[None]:
     """Label the Spark jobs started inside, so that they can be found in the event log."""
@@ -38,3 +43,10 @@ def described_as(spark: SparkSession, description: str) -> Iterator[None]:
         yield
     finally:
         context.setLocalProperty("spark.job.description", previous)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -43,6 +43,11 @@ class KeyedTable:
         """
         return self._winners(narrow).select(self.schema.names)
 
+    def highest_precedence(self) -> int:
+        """The highest `precedence` value ever stored, or 0 for a new table."""
+        stored = self._stored(self._live_folders())
+        return stored.agg(F.zeroifnull(F.max(self.precedence))).first()[0]
+
     def holds(self, batch_no: int) -> bool:
         """Whether a numbered batch has been stored already."""
         return batch_no < self._next_batch_no()
@@ -68,13 +73,15 @@ class KeyedTable:
         if len(self._live_folders()) > self.compact_every:
             self._write(self._winners(), batch_no, _FULL)
 
-    def _winners(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         schema = T.StructType([*self.schema]).add(_BATCH, "long").add(_DELETED, "boolean")
-        folders = [f"{self.folder}/{name}" for name in self._live_folders()]
-        if folders:
-            stored = self.spark.read.schema(schema).parquet(*folders)
-        else:
-            stored = self.spark.createDataFrame([], schema).where(F.lit(False))
+        if not folders:
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{n}" for n in folders))
+
+    def _winners(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        folders = self._live_folders()
+        stored = self._stored(folders)
         if narrow:
             stored = narrow(stored)
         if len(folders) > 1:

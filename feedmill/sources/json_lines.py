@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values
+from feedmill.functions.json_values import JsonColumn
 from feedmill.sources import rejects
 from feedmill.sources.lines import read_lines
 
@@ -32,11 +33,24 @@ def read_json_records(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return rejects.accepted(parse_json_lines(read_lines(spark, path, feed)))
 
 
-def read_screened_json_records(
-    spark: SparkSession, path: str, feed: str, quarantine: str | None, strict: bool
+def load_json_records(
+    spark: SparkSession,
+    path: str,
+    feed: str,
+    columns: Sequence[JsonColumn],
+    quarantine: str | None,
+    strict: bool,
 ) -> DataFrame:
-    """Read a feed's JSON records; other non-empty lines are quarantined or, if strict, fail."""
-    return rejects.screen(parse_json_lines(read_lines(spark, path, feed)), feed, quarantine, strict)
+    """Store a feed's records as typed columns, parsing each line once.
+
+    Other non-empty lines are quarantined or, if `strict`, fail the job.
+    """
+    members = F.col("members")
+    slots = {f"_value_{index}": column for index, column in enumerate(columns)}
+    marked = {slot: json_values.member(members, column.key) for slot, column in slots.items()}
+    typed = [column.read(F.col(slot)).alias(column.name) for slot, column in slots.items()]
+    parsed = parse_json_lines(read_lines(spark, path, feed)).withColumns(marked)
+    return rejects.screen_result(parsed.select(*typed, rejects.rejection()), feed, quarantine, strict)
 
 
 def select_members(records: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -14,27 +14,37 @@ from feedmill.sources.tables import locate
 LINE_SCHEMA = "line_no bigint, file_name string, line string"
 
 
+def is_line_table(path: str) -> bool:
+    """Whether a path is named `*.parquet`, as that of a line table must be."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str, feed: str, line_offset: int = 0) -> DataFrame:
     """Read a feed from text files, from a `.parquet` line table or from a dataset folder.
 
     A line table brings its own numbers; those of text files start after `line_offset`.
     """
     location = locate(spark, path, feed)
-    if location.rstrip("/").endswith(".parquet"):
-        return _without_line_ends(spark.read.schema(LINE_SCHEMA).parquet(location))
-    return read_text_lines(spark, location, line_offset)
+    if is_line_table(location):
+        return _without_line_ends(read_line_table(spark, location))
+    return _without_line_ends(number_text_lines(spark, [location], line_offset))
+
+
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a line table as it is stored; a line may still end in the CR of a CRLF."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
-def read_text_lines(spark: SparkSession, path: str, line_offset: int = 0) -> DataFrame:
-    """Read LF or CRLF text files in name order and number their lines from `line_offset` + 1.
+def number_text_lines(spark: SparkSession, paths: list[str], line_offset: int = 0) -> DataFrame:
+    """Cut text files at each LF and number their lines, in name order, from `line_offset` + 1.
 
     Large files are still read in parallel splits. Numbering costs one extra pass that counts the
     lines of each split, and Spark leaves that pass out when `line_no` is not used.
     """
-    text = spark.read.text(path, lineSep="\n")
+    text = spark.read.text(paths, lineSep="\n")
     files = text.inputFiles()
-    if any(name.endswith(".parquet") for name in files):
-        raise ValueError(f"{path} holds Parquet files where text files are expected")
+    if not files or any(map(is_line_table, files)):
+        raise FileNotFoundError(f"{paths[0]} is not a feed of text files")
 
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -57,10 +67,9 @@ def read_text_lines(spark: SparkSession, path: str, line_offset: int = 0) -> Dat
         .agg(F.min(F.zeroifnull("lines_before") - F.col("first_position") + 1).alias("shift"))
     )
     most_splits = len(files) + text.rdd.getNumPartitions()
-    numbered = lines.join(broadcast_if_small(shifts, most_splits), split_key, "left").select(
+    return lines.join(broadcast_if_small(shifts, most_splits), split_key, "left").select(
         (F.col("position") + F.col("shift") + line_offset).alias("line_no"), "file_name", "line"
     )
-    return _without_line_ends(numbered)
 
 
 def stream_lines(spark: SparkSession, landing: str, max_batch_bytes: int) -> DataFrame:
@@ -70,7 +79,7 @@ def stream_lines(spark: SparkSession, landing: str, max_batch_bytes: int) -> Dat
     stream has the column `line` only.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    if landing.rstrip("/").endswith(".parquet"):
+    if is_line_table(landing):
         return _without_line_ends(reader.schema(LINE_SCHEMA).parquet(landing))
     return _without_line_ends(reader.text(landing, lineSep="\n").toDF("line"))
 

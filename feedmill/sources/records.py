@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ EXTRA_FIELDS = "extra fields"
 class Field:
     """One field of a line, counted from 0.
 
-    It stays text unless `parse` is given. A line is rejected if it lacks a `required` field, or
-    if `parse` gives null or a value outside the inclusive `bounds` for one.
+    It stays as the layout's `split` gives it unless there is a `parse`. A line is rejected if a
+    `required` field is missing, null or outside the inclusive `bounds`.
     """
 
     name: str
@@ -29,8 +30,8 @@ class Field:
 
     def value(self, fields: Column) -> Column:
         """Pick this field from a split line and parse it."""
-        text = F.get(fields, self.position)
-        return (self.parse(text) if self.parse else text).alias(self.name)
+        raw = F.get(fields, self.position)
+        return (self.parse(raw) if self.parse else raw).alias(self.name)
 
     def is_bad(self) -> Column:
         """Whether the parsed column rejects its line."""
@@ -49,14 +50,12 @@ class Layout:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a `reason`, null if the line is accepted, to any lines."""
-        fields = F.col("_fields")
-        record = F.struct(F.size(fields).alias("_width"), *(f.value(fields) for f in self.fields))
-        # Filters cannot be pushed below `inline`. Below a plain projection each would get its own
-        # copy of the parsing expressions, which triples the cost of a scan.
-        typed = lines.withColumn("_fields", self.split(F.col("line"))).select(
-            *lines.columns, F.inline(F.array(record))
+        return (
+            lines.withColumn("_fields", self._split_line)
+            .select(*lines.columns, self._typed_fields)
+            .withColumn("reason", self._reason)
+            .drop("_width")
         )
-        return typed.withColumn("reason", self._reason(F.col("_width"))).drop("_width")
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The records in a table or stream of lines; other lines are skipped."""
@@ -73,13 +72,46 @@ class Layout:
         parsed = self.parse(read_lines(spark, path, self.feed))
         return rejects.screen(parsed, self.feed, quarantine, strict)
 
-    def _reason(self, width: Column) -> Column:
+    def summarize(
+        self,
+        spark: SparkSession,
+        path: str,
+        quarantine: str | None,
+        strict: bool,
+        *,
+        by: str,
+        measures: Sequence[Column],
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Aggregate the records of `read_screened` that meet `where`, reading the feed only once.
+
+        Each rejected line passes through the aggregation as a group of its own.
+        """
+        parsed = self.parse(read_lines(spark, path, self.feed))
+        if where is not None:
+            parsed = parsed.where(where | F.isnotnull("reason"))
+        groups = parsed.groupBy(by, rejects.rejection()).agg(*measures)
+        return rejects.screen_result(groups, self.feed, quarantine, strict)
+
+    @cached_property
+    def _split_line(self) -> Column:
+        return self.split(F.col("line"))
+
+    @cached_property
+    def _typed_fields(self) -> Column:
+        fields = F.col("_fields")
+        record = F.struct(F.size(fields).alias("_width"), *(f.value(fields) for f in self.fields))
+        # Filters cannot be pushed below `inline`. Below a plain projection each would get its own
+        # copy of the parsing expressions, which triples the cost of a scan.
+        return F.inline(F.array(record))
+
+    @cached_property
+    def _reason(self) -> Column:
         required = [field for field in self.fields if field.required]
-        needed = 1 + max(field.position for field in required)
+        width, needed = F.col("_width"), 1 + max(field.position for field in required)
         reason = F.when(width < needed, SHORT_LINE)
         if not self.extra_fields_allowed:
             reason = reason.when(width > needed, EXTRA_FIELDS)
         for field in required:
-            if field.parse:
-                reason = reason.when(field.is_bad(), f"bad {field.name}")
+            reason = reason.when(field.is_bad(), f"bad {field.name}")
         return reason

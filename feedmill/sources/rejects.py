@@ -5,7 +5,7 @@ The parsers give every line a `reason`, which is null for an accepted line.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
@@ -13,6 +13,9 @@ from feedmill.sinks.files import write_files
 
 _log = logging.getLogger(__name__)
 
+_REJECTION = "_rejection"
+_QUARANTINED = ("file_name", "line_no", "line", "reason")
+
 
 class RejectedLineError(ValueError):
     """A job in strict mode met a line that it cannot read."""
@@ -20,14 +23,12 @@ class RejectedLineError(ValueError):
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The records of the accepted lines."""
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    return parsed.where("reason IS NULL").drop("line", "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rejected lines as they came, each with its place and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
+    return parsed.where("reason IS NOT NULL").select(*_QUARANTINED)
 
 
 def write_quarantine(parsed: DataFrame, feed: str, quarantine: str | None) -> DataFrame:
@@ -41,9 +42,27 @@ def write_quarantine(parsed: DataFrame, feed: str, quarantine: str | None) -> Da
 
 
 def screen(parsed: DataFrame, feed: str, quarantine: str | None, strict: bool) -> DataFrame:
-    """Give the accepted records, after quarantining the rest or, if strict, failing on any."""
+    """Give the accepted records, after quarantining the rest or, if strict, failing on any.
+
+    This takes a pass over the lines of its own, which `screen_result` saves.
+    """
     if not strict:
         write_quarantine(parsed, feed, quarantine)
     elif bad := rejected(parsed).first():
         raise RejectedLineError(f"{feed} line {bad.line_no} in {bad.file_name}: {bad.reason}")
     return accepted(parsed)
+
+
+def rejection() -> Column:
+    """A rejected line with its place and reason, as one column; null for an accepted line."""
+    return F.when(F.isnotnull("reason"), F.struct(*_QUARANTINED)).alias(_REJECTION)
+
+
+def screen_result(result: DataFrame, feed: str, quarantine: str | None, strict: bool) -> DataFrame:
+    """Like `screen`, for a job's result into which `rejection()` has been carried along.
+
+    The result is stored and only then split, so the lines are read and parsed once.
+    """
+    stored = storage.materialize(result)
+    screen(stored.select(f"{_REJECTION}.*"), feed, quarantine, strict)
+    return stored.where(F.isnull(_REJECTION)).drop(_REJECTION)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.dates import monday_of, utc_day
 from feedmill.operators.joins import look_up
+from feedmill.operators.repeats import drop_nearby_repeats
 from feedmill.operators.runs import with_run_start
 from feedmill.plans.movies.feed import RATINGS, TITLES, current_titles
 from feedmill.plans.movies.popularity import most_rated
@@ -30,9 +31,10 @@ def stream_distinct_ratings(
 ) -> DataFrame:
     """Store each rating once, however often and however far apart it is sent.
 
-    The ratings seen so far are looked up in Spark's state store, so a batch does not read the table.
+    The ratings seen so far are looked up in Spark's state store, so no batch reads the table.
     """
-    return append_stream(_stream_ratings(spark, landing, max_batch_bytes).dropDuplicates(), folder)
+    ratings = drop_nearby_repeats(_stream_ratings(spark, landing, max_batch_bytes))
+    return append_stream(ratings.dropDuplicates(), folder)
 
 
 def stream_rating_sessions(

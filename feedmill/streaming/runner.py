@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.session import defaulting_to
 from feedmill.sinks.keyed_table import KeyedTable
 
 MAX_BATCH_BYTES = 256 * 2**30
 DELETE = "delete"
 
+# Nothing is dropped for lateness, so state keeps growing and has to live on disk, not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_table(spark: SparkSession, landing: str, schema: str, max_batch_bytes: int) -> DataFrame:
     """Read the Parquet files arriving under a folder as a stream with a declared schema."""
@@ -20,9 +30,9 @@ def stream_table(spark: SparkSession, landing: str, schema: str, max_batch_bytes
 
 def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream's rows to a Parquet table, whose readers see whole batches only."""
-    table = f"{folder}/table"
-    _drain(stream.writeStream.format("parquet").option("path", table), folder)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table)
+    spark, table = stream.sparkSession, f"{folder}/table"
+    _drain(spark, stream.writeStream.format("parquet").option("path", table), folder)
+    return spark.read.schema(stream.schema).parquet(table)
 
 
 def upsert_stream(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -65,12 +75,13 @@ def _store_batches(
         else:
             store(batch, batch_no)
 
-    _drain(stream.writeStream.outputMode("update").foreachBatch(store_once), folder)
+    _drain(table.spark, stream.writeStream.outputMode("update").foreachBatch(store_once), folder)
     return table.read()
 
 
-def _drain(writer: DataStreamWriter, folder: str) -> None:
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
+def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    with defaulting_to(spark, _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:
