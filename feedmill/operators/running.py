@@ -27,7 +27,8 @@ def with_preceding(
     sources = list(dict.fromkeys(columns.values()))
     earlier = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy("_is_row", order).rowsBetween(*earlier)
+    head_first = Window.partitionBy(*keys, "_block").orderBy("_is_row", order)
+    earlier_rows = head_first.rowsBetween(*earlier)
 
     blocked = rows.withColumns({"_block": block, "_is_row": F.lit(True)})
     heads = (

@@ -1 +1 @@
-"""Jobs that inspect delivered feeds before other jobs rely on them."""
+"""Jobs that archive and inspect delivered feeds before other jobs rely on them."""

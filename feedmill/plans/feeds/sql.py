@@ -1,7 +1,9 @@
 """The results of the feed inspections, stated in DuckDB SQL."""
 
+from feedmill.plans.movies.sql import RATINGS
 from feedmill.plans.sql_terms import (
     COMMA_FIELDS,
+    LINE,
     PIPE_FIELDS,
     WHITE_SPACE_FIELDS,
     integer,
@@ -14,7 +16,7 @@ def _checked(feed: str, fields: str, width: int, *values: str) -> str:
     is_good = " AND ".join(f"{value} IS NOT NULL" for value in values)
     return f"""
         SELECT '{feed}' AS feed, file_name, line_no,
-            CASE WHEN len(f) < {width} THEN 'short' WHEN {is_good} THEN 'good' ELSE 'bad' END AS state
+            if(len(f) < {width}, 'short', if({is_good}, 'good', 'bad')) AS state
         FROM (SELECT *, {fields} AS f FROM {feed})"""
 
 
@@ -42,3 +44,17 @@ JSON_SCHEMA_CENSUS = f"""
         SELECT 'people' AS feed, * FROM {json_members("people_json_lines")}
         UNION ALL SELECT 'videos', * FROM {json_members("video_json_lines")})
     GROUP BY feed, key, kind"""
+
+RESENT_LINES = f"""
+    SELECT file_name, count(*) AS lines, count(*) FILTER (nth > 1) AS resent_lines
+    FROM (
+        SELECT file_name, row_number() OVER (PARTITION BY {LINE} ORDER BY line_no) AS nth
+        FROM rating_lines WHERE {LINE} <> '')
+    GROUP BY file_name"""
+
+RATING_LATENESS = f"""
+    SELECT days_late, count(*) AS rating_count
+    FROM (
+        SELECT (max(rated_at::DATE) OVER (ORDER BY line_no) - rated_at::DATE)::INT AS days_late
+        FROM {RATINGS})
+    GROUP BY days_late"""

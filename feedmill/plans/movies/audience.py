@@ -47,5 +47,5 @@ def rolling_active_raters(daily: DataFrame) -> DataFrame:
         .groupBy(day)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users_30_days"))
     )
-    days = daily.select(day, "rating_count", F.hll_sketch_estimate("users").alias("approx_users_day"))
-    return days.join(windows, "rating_day")
+    users = F.hll_sketch_estimate("users").alias("approx_users_day")
+    return daily.select(day, "rating_count", users).join(windows, "rating_day")

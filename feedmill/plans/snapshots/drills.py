@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.reconcile import reconcile
 from feedmill.plans.snapshots.extracts import ACCOUNTS, accounts_copy, read_extracts
 from feedmill.plans.snapshots.loads import published_rows
 from feedmill.sinks.snapshot import Run, Snapshot
@@ -36,7 +37,7 @@ def snapshot_restart_after_failure(spark: SparkSession, path: str) -> DataFrame:
     """
     copy, extracts = accounts_copy(spark, None, None), read_extracts(spark, path)
     oldest, newest = extracts[min(extracts)], extracts[max(extracts)]
-    attempts = ((copy.write, oldest), (copy.load, oldest), (copy.write, newest), (copy.load, newest))
+    attempts = [(action, rows) for rows in (oldest, newest) for action in (copy.write, copy.load)]
 
     seen = []
     for attempt, (action, rows) in enumerate(attempts, start=1):
@@ -49,7 +50,7 @@ def snapshot_restart_after_failure(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshot_run_properties(spark: SparkSession, path: str) -> DataFrame:
-    """Create a CSV copy, refresh it, then update only its run details; give its record each time."""
+    """Create a CSV copy, refresh it, then update its run details; give its record each time."""
     copy = replace(accounts_copy(spark, None, None), file_format="CSV")
     extracts = read_extracts(spark, path)
 
@@ -62,6 +63,15 @@ def snapshot_run_properties(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, records)
 
 
+def snapshot_reconciliation(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """Publish the newest extract in a format, and report which columns came back unchanged."""
+    copy = replace(accounts_copy(spark, None, None), file_format=file_format)
+    extracts = read_extracts(spark, path)
+    source = extracts[max(extracts)]
+    copy.load(source, ACCOUNTS, Run("format_drill", file_format))
+    return reconcile(source, copy.read(), "account_id")
+
+
 def _record(copy: Snapshot, run_id: str) -> DataFrame:
     properties = copy.properties()
     return copy.read().agg(

@@ -1,10 +1,11 @@
-"""Tell from a catalog listing what the next snapshot run will do, without touching any table."""
+"""Tell from a catalog listing alone what state the copies are in and what the next run will do."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.parsing import integer
 from feedmill.plans.snapshots.naming import SOURCE_PREFIX, TARGET_PREFIX, sources, with_job_index
+from feedmill.sinks.files import FORMATS
 from feedmill.sinks.snapshot import TEMP_PREFIX
 from feedmill.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def catalog_schema_drift(
     """
     listing = read_table(spark, path, _LISTING)
     copies = listing.select("table_name", "column_list").toDF("target_table", "copied_list")
-    source_list, copied_list = (F.coalesce(name, F.array()) for name in ("column_list", "copied_list"))
+    source_list = F.coalesce("column_list", F.array())
+    copied_list = F.coalesce("copied_list", F.array())
     entries = (
         sources(listing, source_prefix, target_prefix)
         .join(copies, "target_table")
@@ -100,3 +102,37 @@ def catalog_schema_drift(
         )
         .where(F.col("change_kind").isNotNull())
     )
+
+
+def catalog_copy_faults(
+    spark: SparkSession,
+    path: str,
+    source_prefix: str = SOURCE_PREFIX,
+    target_prefix: str = TARGET_PREFIX,
+    temp_prefix: str = TEMP_PREFIX,
+) -> DataFrame:
+    """List the copies that need attention, with a row for each `fault`.
+
+    A copy with `no source` is never refreshed again. One with a `wrong folder` does not point at
+    its recorded version. An `unfinished load` has opened a later version but not published it.
+    """
+    listing = read_table(spark, path, _LISTING)
+    name, version = F.col("table_name"), integer(F.col("table_version"))
+    sourced = sources(listing, source_prefix, target_prefix).select("source_table", "target_table")
+    opened = listing.select(name.alias("temp_table"), version.alias("opened_version"))
+    faults = {
+        "no source": F.isnull("source_table"),
+        "unknown format": ~F.lower(F.coalesce("classification", F.lit(""))).isin(*FORMATS),
+        "unreadable version": version.isNull(),
+        "wrong folder": ~F.coalesce("storage_path", F.lit("")).endswith(
+            F.concat(F.lit("/version_"), version.cast("string"), F.lit("/"))
+        ),
+        "unfinished load": F.col("opened_version") > version,
+    }
+    found = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
+    return (
+        listing.where(name.startswith(target_prefix))
+        .join(sourced, name == F.col("target_table"), "left")
+        .join(opened, F.concat(F.lit(temp_prefix), name) == F.col("temp_table"), "left")
+        .select(name.alias("target_table"), F.explode(found).alias("fault"))
+    )

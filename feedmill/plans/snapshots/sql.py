@@ -3,13 +3,16 @@
 from feedmill.plans.sql_terms import integer, md5_shard
 
 OLDEST_EXTRACT = """(
-    SELECT * EXCLUDE extract_no FROM account_extracts QUALIFY extract_no = min(extract_no) OVER ())"""
+    SELECT * EXCLUDE extract_no FROM account_extracts
+    QUALIFY extract_no = min(extract_no) OVER ())"""
 
 NEWEST_EXTRACT = """(
-    SELECT * EXCLUDE extract_no FROM account_extracts QUALIFY extract_no = max(extract_no) OVER ())"""
+    SELECT * EXCLUDE extract_no FROM account_extracts
+    QUALIFY extract_no = max(extract_no) OVER ())"""
 
 _EXTRACT_STEPS = """(
-    SELECT extract_no, row_number() OVER in_order AS step, lead(extract_no) OVER in_order AS next_no
+    SELECT extract_no, row_number() OVER in_order AS step,
+        lead(extract_no) OVER in_order AS next_no
     FROM (SELECT DISTINCT extract_no FROM account_extracts)
     WINDOW in_order AS (ORDER BY extract_no))"""
 
@@ -94,5 +97,29 @@ SCHEMA_DRIFT = """
             END AS change_kind,
         s.col_type AS source_type, t.col_type AS target_type
     FROM (FROM pairs JOIN entries ON table_name = source_table) s
-    FULL JOIN (FROM pairs JOIN entries ON table_name = target_table) t USING (source_table, col_name)
+    FULL JOIN (FROM pairs JOIN entries ON table_name = target_table) t
+        USING (source_table, col_name)
     WHERE change_kind IS NOT NULL"""
+
+COPY_FAULTS = f"""
+    WITH
+    listing AS (SELECT *, {integer("table_version")} AS version FROM catalog_entries),
+    copies AS (SELECT table_name AS copy, * FROM listing WHERE starts_with(table_name, 'lake_'))
+    SELECT copy AS target_table, 'no source' AS fault FROM copies
+    WHERE 'src_' || copy[6:] NOT IN (SELECT table_name FROM listing)
+    UNION ALL SELECT copy, 'unknown format' FROM copies
+    WHERE (lower(classification) IN ('parquet', 'csv', 'json')) IS NOT TRUE
+    UNION ALL SELECT copy, 'unreadable version' FROM copies WHERE version IS NULL
+    UNION ALL SELECT copy, 'wrong folder' FROM copies
+    WHERE version IS NOT NULL AND ends_with(storage_path, '/version_' || version || '/') IS NOT TRUE
+    UNION ALL SELECT copy, 'unfinished load'
+    FROM copies JOIN listing t ON t.table_name = 'temp_' || copy AND t.version > copies.version"""
+
+CSV_RECONCILIATION = f"""
+    SELECT column_name, source_values, copy_values, source_values = copy_values AS is_equal
+    FROM (SELECT count(COLUMNS(*)) FROM {NEWEST_EXTRACT})
+        UNPIVOT (source_values FOR column_name IN (COLUMNS(*))) AS before
+    JOIN (
+        SELECT count(COLUMNS(*))
+        FROM (SELECT * REPLACE ({_EMPTY_TEXT_AS_NULL}) FROM {NEWEST_EXTRACT})
+    ) UNPIVOT (copy_values FOR column_name IN (COLUMNS(*))) AS after USING (column_name)"""

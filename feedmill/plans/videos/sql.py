@@ -17,7 +17,8 @@ _TAGS = f"""(
     WHERE tag <> '')"""
 
 _VIDEO_MEMBERS = f"""
-    {json_records("video_json_lines")} LEFT JOIN {json_members("video_json_lines")} USING (line_no)"""
+    {json_records("video_json_lines")}
+    LEFT JOIN {json_members("video_json_lines")} USING (line_no)"""
 
 _TEXT = "(value ->> '$')"
 _JSON_VALUE_AS = {

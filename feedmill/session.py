@@ -18,14 +18,22 @@ _DEFAULTS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, filling in the library's defaults where nothing else is set."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    _fill_in(spark, _DEFAULTS)
+    fill_in(spark, _DEFAULTS)
     return spark
 
 
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make those of the given settings that the session lacks, and give their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 @contextmanager
 def defaulting_to(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session lacks, and take them out again afterwards."""
-    added = _fill_in(spark, defaults)
+    added = fill_in(spark, defaults)
     try:
         yield
     finally:
@@ -43,10 +51,3 @@ def described_as(spark: SparkSession, description: str) -> Iterator[None]:
         yield
     finally:
         context.setLocalProperty("spark.job.description", previous)
-
-
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset

@@ -30,6 +30,7 @@ _FORMAT_OPTIONS = {
     },
     "json": _MICROSECONDS,
 }
+FORMATS = tuple(_FORMAT_OPTIONS)
 
 
 def format_options(file_format: str) -> dict[str, str]:
@@ -37,8 +38,8 @@ def format_options(file_format: str) -> dict[str, str]:
 
     CSV has one header line per file and cannot tell empty text from null.
     """
-    if file_format.lower() not in _FORMAT_OPTIONS:
-        raise ValueError(f"format must be one of {', '.join(_FORMAT_OPTIONS)}, not {file_format!r}")
+    if file_format.lower() not in FORMATS:
+        raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {file_format!r}")
     return dict(_FORMAT_OPTIONS[file_format.lower()])
 
 

@@ -49,8 +49,9 @@ def load_json_records(
     slots = {f"_value_{index}": column for index, column in enumerate(columns)}
     marked = {slot: json_values.member(members, column.key) for slot, column in slots.items()}
     typed = [column.read(F.col(slot)).alias(column.name) for slot, column in slots.items()]
-    parsed = parse_json_lines(read_lines(spark, path, feed)).withColumns(marked)
-    return rejects.screen_result(parsed.select(*typed, rejects.rejection()), feed, quarantine, strict)
+    parsed = parse_json_lines(read_lines(spark, path, feed))
+    result = parsed.withColumns(marked).select(*typed, rejects.rejection())
+    return rejects.screen_result(result, feed, quarantine, strict)
 
 
 def select_members(records: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,12 @@
 A feed is either a set of text files or a *line table*, a Parquet table with these three columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.parsing import without_suffix
 from feedmill.operators.joins import broadcast_if_small
-from feedmill.operators.running import with_preceding
+from feedmill.session import fill_in
 from feedmill.sources.tables import locate
 
 LINE_SCHEMA = "line_no bigint, file_name string, line string"
@@ -19,6 +19,11 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def line_block() -> Column:
+    """Number the stretches of consecutive lines that are short enough to be sorted in one task."""
+    return F.shiftright("line_no", 18)
+
+
 def read_lines(spark: SparkSession, path: str, feed: str, line_offset: int = 0) -> DataFrame:
     """Read a feed from text files, from a `.parquet` line table or from a dataset folder.
 
@@ -41,6 +46,8 @@ def number_text_lines(spark: SparkSession, paths: list[str], line_offset: int =
     Large files are still read in parallel splits. Numbering costs one extra pass that counts the
     lines of each split, and Spark leaves that pass out when `line_no` is not used.
     """
+    # Both passes must cut the files alike, even if executors come or go between them.
+    fill_in(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
     text = spark.read.text(paths, lineSep="\n")
     files = text.inputFiles()
     if not files or any(map(is_line_table, files)):
@@ -56,16 +63,9 @@ def number_text_lines(spark: SparkSession, paths: list[str], line_offset: int =
     splits = lines.groupBy(split_key).agg(
         F.count("*").alias("lines"), F.min("position").alias("first_position")
     )
-    shifts = (
-        with_preceding(
-            splits,
-            block=F.col("file_name"),
-            order=F.col("split_start"),
-            columns={"lines_before": "lines"},
-        )
-        .groupBy(split_key)
-        .agg(F.min(F.zeroifnull("lines_before") - F.col("first_position") + 1).alias("shift"))
-    )
+    # This window holds one row per split, however many lines there are.
+    lines_before = F.sum("lines").over(Window.orderBy(split_key)) - F.col("lines")
+    shifts = splits.select(*split_key, (lines_before - F.col("first_position") + 1).alias("shift"))
     most_splits = len(files) + text.rdd.getNumPartitions()
     return lines.join(broadcast_if_small(shifts, most_splits), split_key, "left").select(
         (F.col("position") + F.col("shift") + line_offset).alias("line_no"), "file_name", "line"

@@ -1,5 +1,6 @@
 """Folders on any Hadoop file system, and the shared work area that outlives lost executors."""
 
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """Escape a path, so that Spark's readers do not take any part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder in text order; a missing folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from feedmill.operators.running import with_preceding
 from feedmill.plans.weather.feed import HIGH, LOW, UNDATED_READINGS
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources.lines import stream_lines
+from feedmill.sources.lines import line_block, stream_lines
 from feedmill.streaming.runner import DELETE, MAX_BATCH_BYTES, revise_stream
 
 _SERIES = ["station", "kind"]
-_LINES_PER_BLOCK = 2**20
 _ALERT_SCHEMA = (
     "line_no bigint, station string, kind string, reading_value double, previous_record double"
 )
@@ -21,8 +20,9 @@ def stream_station_records(
 ) -> DataFrame:
     """Store an alert for each reading that beats its station's lowest or highest so far.
 
-    "So far" is by `line_no`, so the landing folder must receive line tables. While lines arrive in
-    that order alerts are only appended; a line that arrives out of turn corrects those after it.
+    "So far" is by `line_no`, so the landing folder must be a line table, such as one kept by
+    `archive_deliveries`. While lines arrive in that order alerts are only appended; a line that
+    arrives out of turn corrects those after it.
     """
     lines = stream_lines(spark, landing, max_batch_bytes)
     if "line_no" not in lines.columns:
@@ -46,7 +46,7 @@ def _revise_alerts(readings: DataFrame, alerts: KeyedTable) -> DataFrame:
         .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .withColumn("level", sign * F.col("reading_value")),
         keys=_SERIES,
-        block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
+        block=line_block(),
         order=F.col("line_no"),
         columns={"to_beat": "level"},
         fold=F.max,

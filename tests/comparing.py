@@ -1,12 +1,17 @@
-"""Compare a job's result with the same result worked out by DuckDB."""
+"""Look at a job's result, and compare it with the same result worked out by DuckDB."""
 
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedmill.sources.tables import literal_table
+
 
 def connect(dataset: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view over each Parquet table of a dataset folder."""
@@ -33,6 +38,20 @@ def tuples_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list[str]) -> list:
+    """What a column function makes of each text, in order."""
+    rows = literal_table(spark, [(text,) for text in texts], "text string")
+    return [row["result"] for row in rows_of(rows.select(function(rows.text).alias("result")))]
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a DataFrame and give the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Check for equal rows in any order; doubles may differ in their last digits only."""
     assert len(actual) == len(expected)

@@ -2,11 +2,13 @@
 
 import os
 import uuid
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from feedmill.session import build_session
+from feedmill.sources.tables import literal_table
 from tests import odd_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -27,12 +29,15 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the time zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
+    # Tests run many short jobs, for which the JVM's quick compiler is the faster one.
+    java_options = f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1"
+    java_options += " -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "feedmill-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -47,6 +52,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def table(spark):
+    """Make a DataFrame of a list of tuples and a schema."""
+    return partial(literal_table, spark)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

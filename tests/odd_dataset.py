@@ -86,7 +86,8 @@ def _spelled(rng: random.Random, value: int) -> str:
 
 def _orders(rng: random.Random) -> list[str]:
     customers = ["0"] * 12 + ["", "44", "044", " 44", "zz", "🌽", *map(str, range(1, 20))]
-    amounts = ["10", "-10", "0.005", "1.005", "-0.015", ".5", "7.", "1.25E2", " 3.10 ", "+1e-2", "-0"]
+    amounts = ["10", "-10", "0.005", "1.005", "-0.015"]
+    amounts += [".5", "7.", "1.25E2", " 3.10 ", "+1e-2", "-0"]
     lines = [
         ",".join(
             [rng.choice(customers), rng.choice(["", "9", "10", "é", "🌽", "￮"])]
@@ -182,7 +183,7 @@ def _titles(rng: random.Random) -> list[str]:
 
 
 def _video_json(rng: random.Random) -> list[str]:
-    keys = ["video_id", "title", "category_id", "views", "likes", "comments_disabled", "description"]
+    keys = "video_id title category_id views likes comments_disabled description".split()
     values = [0, -7, 2**63 - 1, 2**63, 12.0, -3.9, 1e30, True, False, None, [], {"total": [1, "é"]}]
     values += ["12", " 12 ", "12.0", "1.2K", "FALSE", " true", "tRue", *ODD_TEXTS]
     records = (
@@ -208,7 +209,9 @@ def _chart(rng: random.Random) -> pa.Table:
             "title": rng.choice([None, "", "Big. CAT  x", "big cat", "É dog!", "é b.ig", "🌽", "￮"]),
             "channel_title": rng.choice([None, "", "hot", "hot", "Hot"]),
             "category_id": rng.choice([None, 1, 1, 2, -3]),
-            "publish_time": rng.choice([None, "2023-12-30T01:02:03.000Z", "2024-03-01", "2023-02-30T"]),
+            "publish_time": rng.choice(
+                [None, "2023-12-30T01:02:03.000Z", "2024-03-01", "2023-02-30T"]
+            ),
             "tags": rng.choice(["|".join(spelled)] * 5 + ["||".join(spelled) + '|""', None]),
             **{name: count() for name in ("views", "likes")},
             "dislikes": None,
@@ -231,10 +234,11 @@ def _chart(rng: random.Random) -> pa.Table:
 
 
 def _extracts(rng: random.Random) -> pa.Table:
+    plans = [None, "", "free", "Free", " free ", "trial/30 days", "a=b", "100%", "007", "_x"]
     choices = {
         "org_id": [None, 1, 1, 2**40],
         "holder": ODD_TEXTS,
-        "plan_name": [None, "", "free", "Free", " free ", "trial/30 days", "a=b", "100%", "007", "_x"],
+        "plan_name": plans,
         "balance": [None, Decimal("0.00"), Decimal("-0.01"), Decimal("999999999999.99")],
         "is_active": [None, True, False],
         "opened_on": [None, date(2011, 12, 30), date(1900, 1, 1)],
@@ -259,16 +263,22 @@ def _extracts(rng: random.Random) -> pa.Table:
 
 def _listing(rng: random.Random) -> pa.Table:
     def entry() -> dict | None:
-        name, kind = rng.choice([None, "", "a", "A", "b"]), rng.choice([None, "int", "INT", "string"])
+        name = rng.choice([None, "", "a", "A", "b"])
+        kind = rng.choice([None, "int", "INT", "string"])
         return rng.choice([None] + [{"col_name": name, "col_type": kind}] * 9)
 
     stems = ["", "é", "src_a", "A", *map(str, range(40))]
-    names = [p + stem for stem in stems for p in ("src_", "lake_", "SRC_", "srcx") if rng.random() < 0.8]
+    prefixes = ("src_", "lake_", "temp_lake_", "SRC_", "srcx")
+    names = [prefix + stem for stem in stems for prefix in prefixes if rng.random() < 0.8]
     rows = [
         {
             "table_name": name,
             "table_version": rng.choice([None, "", "0", "9", " 007 ", "-1", "v3", "2.0", "9" * 18]),
-            "column_list": rng.choice([None, [entry() for _ in range(rng.randrange(7))]] * 2 + [[]]),
+            "classification": rng.choice([None, "parquet", "CSV", "orc"]),
+            "storage_path": rng.choice([None, "lake/x/", "lake/x/version_0/", "lake/x/version_9/"]),
+            "column_list": rng.choice(
+                [None, [entry() for _ in range(rng.randrange(7))]] * 2 + [[]]
+            ),
         }
         for name in names
     ]
@@ -277,4 +287,5 @@ def _listing(rng: random.Random) -> pa.Table:
 
 def _typed(rows: list[dict], types: dict[str, pa.DataType]) -> pa.Table:
     inferred = pa.Table.from_pylist(rows).schema
-    return pa.Table.from_pylist(rows, pa.schema({f.name: types.get(f.name, f.type) for f in inferred}))
+    schema = pa.schema({field.name: types.get(field.name, field.type) for field in inferred})
+    return pa.Table.from_pylist(rows, schema)
