@@ -1,10 +1,10 @@
-"""Keep the cluster busy when single jobs or their inputs are small."""
+"""Run independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def map_concurrently[Item, Result](
@@ -17,9 +17,3 @@ def map_concurrently[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
-
-
-def on_all_cores(stored: DataFrame) -> DataFrame:
-    """Spread stored rows that are costly to process over all cores, if they are not already."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored

@@ -41,7 +41,7 @@ def people_inferred_load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def video_records_inferred_load(spark: SparkSession, path: str) -> DataFrame:
-    """Load the JSON feed of videos with every key that it has, losing no value of any type."""
+    """Load the JSON feed of videos with every key that it has, and every type of each key."""
     return json_inferred_load(spark, path, VIDEO_JSON_FEED)
 
 

@@ -4,18 +4,16 @@ An audience needs only one ranking of all movies, so the work grows with the num
 never with users times movies.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.operators.bipartite import Bipartite, bipartite
+from feedmill.operators.bipartite import bipartite
+from feedmill.operators.mixtures import Mixture, fit_mixture
 from feedmill.operators.ranking import first_unused, number_descending
 from feedmill.plans.movies.feed import is_held_out, read_latest_ratings
 
-# A movie says little about taste until it has received this many stars.
-_DAMPING_STARS = 70
+_DAMPING_STARS = 70.0
 
 
 def movie_recommendations(
@@ -30,70 +28,29 @@ def movie_recommendations(
 
     With `hold_out` a fixed fifth of the ratings is not used, so that the lists can be scored on it.
     """
-    ratings = read_latest_ratings(spark, path)
+    ratings = read_latest_ratings(spark, path).withColumnRenamed("stars", "weight")
     ratings = storage.materialize(ratings.where(~is_held_out()) if hold_out else ratings)
     with bipartite(ratings, "user_id", "movie_id") as graph:
-        users, movies = fit_audiences(graph, audiences, iterations)
-    return recommend(ratings, users, movies, k)
-
-
-def fit_audiences(graph: Bipartite, audiences: int, iterations: int) -> tuple[DataFrame, DataFrame]:
-    """Give users an `audience`, and each movie its `share` of every audience's stars.
-
-    Movies start in an arbitrary audience. Then, in turn, each user joins the audience in which
-    their movies are most over-represented, and each movie's stars are tallied by audience.
-    """
-    if iterations < 1:
-        raise ValueError(f"the number of iterations must be positive, not {iterations}")
-    tallies = [f"stars_{audience}" for audience in range(audiences)]
-    movie_step = [F.sum("stars").alias("received")] + [
-        F.sum(F.when(F.col("audience") == audience, F.col("stars")).otherwise(0)).alias(name)
-        for audience, name in enumerate(tallies)
-    ]
-    pulls = F.array(*(F.sum(f"{name}_excess") for name in tallies))
-    strongest = F.array_position(pulls, F.array_max(pulls)).cast("int") - 1
-    user_step = [strongest.alias("audience"), F.sum("stars").alias("given")]
-
-    arbitrary = graph.edges.withColumn("audience", F.pmod(F.hash("movie_id"), F.lit(audiences)))
-    movies = storage.checkpoint(arbitrary.groupBy("movie_id").agg(*movie_step))
-    for _ in range(iterations):
-        users = graph.to_users(_over_representation(movies, tallies), user_step)
-        movies = storage.checkpoint(graph.to_items(users, movie_step))
+        tastes = fit_mixture(graph, audiences, iterations, _DAMPING_STARS)
+    return recommend(ratings, tastes, k)
 
-    # Half of a share is the movie's share among all users, which steadies small audiences.
-    totals = _totals(movies, tallies)
-    overall = F.col("received") / sum(totals.values())
-    shares = F.array(*((F.col(name) / totals[name] + overall) / 2 for name in tallies))
-    movies = movies.select("movie_id", F.posexplode(shares).alias("audience", "share"))
-    return storage.materialize(users), movies
 
+def recommend(ratings: DataFrame, tastes: Mixture, k: int) -> DataFrame:
+    """Give each user the `k` best movies of their main audience that they have not rated.
 
-def recommend(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
-    """Give each user the `k` movies of highest share in their audience that they have not rated.
-
-    The `score` is that share of all the stars which the user has given.
+    A movie's `appeal` is the mean of its shares of the audience's and of everyone's stars, which
+    steadies small audiences. The `score` is that part of all the stars which the user has given.
     """
-    ranking = storage.materialize(number_descending(movies, "share", "movie_id", per=["audience"]))
-    rated = ratings.join(users, "user_id").join(ranking, ["audience", "movie_id"])
+    main_group = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    users = tastes.users.select("user_id", main_group.alias("group"), "total_weight")
+    appeal = (F.col("share") + F.col("overall_share")) / 2
+    movies = tastes.items.select("group", "movie_id", appeal.alias("appeal"))
+    ranking = storage.materialize(number_descending(movies, "appeal", "movie_id", per=["group"]))
+
+    rated = ratings.join(users, "user_id").join(ranking, ["group", "movie_id"])
+    score = (F.col("appeal") * F.col("total_weight")).alias("score")
     return (
         first_unused(rated, users.columns, k)
-        .join(ranking, ["audience", "number"])
-        .select("user_id", "place", "movie_id", (F.col("share") * F.col("given")).alias("score"))
-    )
-
-
-def _over_representation(movies: DataFrame, tallies: Sequence[str]) -> DataFrame:
-    """How far each audience's part of a movie's stars exceeds its part of all stars."""
-    totals = _totals(movies, tallies)
-    excesses = (
-        f"({name} - received * {total / sum(totals.values())}D) / (received + {_DAMPING_STARS})"
-        f" AS {name}_excess"
-        for name, total in totals.items()
+        .join(ranking, ["group", "number"])
+        .select("user_id", "place", "movie_id", score)
     )
-    return movies.selectExpr("movie_id", *excesses)
-
-
-def _totals(movies: DataFrame, tallies: Sequence[str]) -> dict[str, int]:
-    """All the stars that each audience has given; an empty audience counts as 1."""
-    totals = movies.groupBy().sum(*tallies).first()
-    return {name: total or 1 for name, total in zip(tallies, totals, strict=True)}

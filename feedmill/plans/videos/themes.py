@@ -1,20 +1,18 @@
 """What videos are about, judging by their words."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.concurrency import on_all_cores
 from feedmill.functions.text import words
+from feedmill.operators.bipartite import bipartite
+from feedmill.operators.joins import broadcast_if_small, join_summary
+from feedmill.operators.mixtures import Mixture, fit_mixture
 from feedmill.operators.ranking import top_k
 from feedmill.plans.videos.feed import read_chart, video_terms
-from feedmill.sources.tables import literal_table
 
-_TOPIC_SCHEMA = "video_id string, topic_no int, weight double, topic_words string"
 _WORDS_PER_TOPIC = 8
+_DAMPING_VIDEOS = 20.0
 
 
 def top_title_words_per_category(
@@ -47,36 +45,40 @@ def video_description_topics(
     spark: SparkSession,
     path: str,
     topics: int = 12,
-    iterations: int = 12,
-    max_text_share: float = 0.15,
+    iterations: int = 10,
+    max_video_share: float = 0.15,
 ) -> DataFrame:
-    """Discover themes in titles and descriptions with LDA, and give each video's mix of them.
+    """Discover themes in titles and descriptions, and give each video's mix of them.
 
-    Gives a row per video and topic: its `weight`, which sums to 1 per video, and the topic's
-    leading words. Each distinct text of a video is a document of its own and their mixes are
-    averaged. Words of a single text, or of over `max_text_share` of all, tell no themes apart and
-    are ignored; a video without any other word has no rows.
+    Gives a row per video and topic: its `weight`, which sums to 1 per video, and the topic's most
+    telling words. Words of a single video, or of over `max_video_share` of all, tell no themes
+    apart and are ignored; a video without any other word gets the average mix.
     """
-    texts = storage.materialize(video_terms(read_chart(spark, path), "title", "description"))
-    most_texts = max(2, int(max_text_share * texts.count()))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, maxDF=most_texts)
-    vocabulary = vectorizer.fit(texts)
-    if not (known_terms := vocabulary.vocabulary):
-        return literal_table(spark, [], _TOPIC_SCHEMA)
+    chart = read_chart(spark, path)
+    videos = chart.select("video_id").distinct()
+    texts = video_terms(chart, "title", "description")
+    used = texts.select("video_id", F.explode("terms").alias("term")).distinct()
+    most_videos = max(2, int(max_video_share * videos.count()))
+    telling = used.groupBy("term").count().where(F.col("count").between(2, most_videos))
+    edges = storage.materialize(join_summary(used, telling, ["term"], "left_semi"))
 
-    documents = on_all_cores(vocabulary.transform(texts).select("video_id", "features"))
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=0
-    ).fit(documents)
-    topic_words = [
-        " ".join(known_terms[index] for index in topic.termIndices)
-        for topic in model.describeTopics(_WORDS_PER_TOPIC).sort("topic").collect()
-    ]
+    with bipartite(edges.withColumn("weight", F.lit(1)), "video_id", "term") as graph:
+        themes = fit_mixture(graph, topics, iterations, _DAMPING_VIDEOS)
+    mix = F.coalesce("mix", F.lit(themes.sizes))
     return (
-        model.transform(documents)
-        .select("video_id", F.posexplode(vector_to_array(F.col("topicDistribution"))))
-        .where(F.col("col") > 0)
-        .groupBy("video_id", F.col("pos").alias("topic_no"))
-        .agg(F.avg("col").alias("weight"))
-        .withColumn("topic_words", F.get(F.lit(topic_words), "topic_no"))
+        videos.join(themes.users, "video_id", "left")
+        .select("video_id", F.posexplode(mix).alias("topic_no", "weight"))
+        .join(broadcast_if_small(_topic_words(themes), topics), "topic_no", "left")
+        .select("video_id", "topic_no", "weight", "topic_words")
+    )
+
+
+def _topic_words(themes: Mixture) -> DataFrame:
+    """The words whose share in each topic lies furthest above their share overall."""
+    order = [F.col("overall_share") - F.col("share"), "term"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        top_k(themes.items, _WORDS_PER_TOPIC, order, per=["group"])
+        .groupBy(F.col("group").alias("topic_no"))
+        .agg(F.array_join(in_order, " ").alias("topic_words"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill import storage
 from feedmill.session import defaulting_to
 from feedmill.sinks.keyed_table import KeyedTable
 
@@ -20,6 +21,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted folder Spark's usual way of renaming starts several processes per checkpoint file.
+# A plain rename is atomic there too, and Hadoop already keeps a checksum of each file.
+_ON_MOUNTED_FOLDER = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def stream_table(spark: SparkSession, landing: str, schema: str, max_batch_bytes: int) -> DataFrame:
@@ -80,9 +90,10 @@ def _store_batches(
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    with defaulting_to(spark, _STATE_ON_DISK):
+    is_mounted = storage.absolute(spark, folder).startswith("file:")
+    with defaulting_to(spark, _STATE_ON_DISK | (_ON_MOUNTED_FOLDER if is_mounted else {})):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

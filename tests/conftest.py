@@ -13,6 +13,9 @@ from tests import odd_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# JVM options that favour many short jobs over peak speed.
+_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+
 # One example is a whole batch of rows and a Spark job, so a few go a long way.
 settings.register_profile(
     "spark",
@@ -29,15 +32,12 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the time zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
-    # Tests run many short jobs, for which the JVM's quick compiler is the faster one.
-    java_options = f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1"
-    java_options += " -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "feedmill-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_SHORT_JOBS}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

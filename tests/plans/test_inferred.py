@@ -16,6 +16,9 @@ FEEDS = {
 
 
 def sent(value):
+    """A value as a column holds it: nested ones as text, integers beyond 64 bits as doubles."""
+    if isinstance(value, int) and not -(2**63) <= value < 2**63:
+        return float(value)
     is_nested = isinstance(value, list | dict)
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False) if is_nested else value
 

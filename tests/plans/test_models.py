@@ -176,9 +176,10 @@ def test_topics(spark, dataset, sample):
         assert words
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
 
+    categories = {v["video_id"]: v["category_id"] for v in query(dataset, VIDEO_CATEGORIES)}
+    assert mixes.keys() == categories.keys()
     if dataset == sample:
         # The model never sees the categories, yet a video's main topic should give its own away.
-        categories = {v["video_id"]: v["category_id"] for v in query(dataset, VIDEO_CATEGORIES)}
         by_topic = defaultdict(Counter)
         for video, mix in mixes.items():
             by_topic[max(mix, key=mix.get)][categories[video]] += 1
