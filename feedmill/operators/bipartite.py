@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -63,11 +63,8 @@ def bipartite(edges: DataFrame, user: str, item: str) -> Iterator[Bipartite]:
     outgrow a task, so each pass is a shuffled join that splits hot users and hot items alike.
     """
     graph = Bipartite(edges, user, item, edges.select(item).distinct().count())
-    if not graph.has_few_items:
+    if graph.has_few_items:
+        with storage.cached(edges.repartition(user).sortWithinPartitions(user)) as by_user:
+            yield replace(graph, edges=by_user)
+    else:
         yield graph
-        return
-    cached = edges.repartition(user).sortWithinPartitions(user).persist()
-    try:
-        yield Bipartite(cached, user, item, graph.item_count)
-    finally:
-        cached.unpersist()

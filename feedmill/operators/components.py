@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> Da
             yield from _stars(chunk)
 
     while True:
-        links = storage.materialize(map_row_stream(links, flatten, links.schema).distinct())
+        # Sorted, so that a task which is run again after a lost executor cuts the same chunks.
+        flat = map_row_stream(links.sortWithinPartitions("high", "low"), flatten, links.schema)
+        links = storage.materialize(flat.distinct())
         if _are_stars(links):
             centres = links.select("low", "low").distinct()
             return links.union(centres).toDF("node", "component")

@@ -35,7 +35,7 @@ def join_summary(
     """Join rows to an aggregate over the same `keys`, splitting a hot key over many tasks.
 
     A plain join would run in the aggregate's own partitions, which adaptive execution can neither
-    measure nor split. Once rebalanced, the summary is broadcast if it turns out small, and is
+    measure nor split. Moved out of those, the summary is broadcast if it turns out small, and is
     otherwise shuffled by the join, whose oversized partitions are then split.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)

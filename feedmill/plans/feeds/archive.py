@@ -1,11 +1,10 @@
 """Keep delivered text files as a line table, which remembers the order in which they came."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.sinks.files import add_part
 from feedmill.sources.lines import is_line_table, number_text_lines, read_line_table
 
 
@@ -27,7 +26,6 @@ def archive_deliveries(spark: SparkSession, path: str, line_table: str) -> DataF
     )
     if new_files := [storage.literal(file.path) for file in new.collect()]:
         last_line_no = archived.agg(F.zeroifnull(F.max("line_no"))).first()[0]
-        hidden = f"{line_table}/_incoming-{uuid.uuid4().hex}"
-        number_text_lines(spark, new_files, last_line_no).write.parquet(hidden)
-        storage.move(spark, hidden, f"{line_table}/from-{last_line_no + 1}")
+        lines = number_text_lines(spark, new_files, last_line_no)
+        add_part(lines, line_table, f"from-{last_line_no + 1}")
     return read_line_table(spark, line_table)

@@ -1,5 +1,6 @@
 """Write rows as Parquet, CSV or JSON files from which every value can be read back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +71,10 @@ def write_files(
         rows = rows.hint("rebalance", *(F.col(quote_name(name)) for name in partition_by))
     rows.write.options(**options).save(folder, file_format.lower(), partitionBy=list(partition_by))
     return read_files(rows.sparkSession, folder, rows.schema, file_format)
+
+
+def add_part(rows: DataFrame, table: str, name: str) -> None:
+    """Add the subfolder `name` to a Parquet table. It is hidden from readers until complete."""
+    hidden = f"{table}/_incoming-{uuid.uuid4().hex}"
+    rows.write.parquet(hidden)
+    storage.move(rows.sparkSession, hidden, f"{table}/{name}")

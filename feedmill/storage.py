@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,3 +89,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = work_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. The lineage stays, so lost ones are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

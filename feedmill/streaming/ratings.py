@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.dates import monday_of, utc_day
 from feedmill.operators.joins import look_up
-from feedmill.operators.repeats import drop_nearby_repeats
 from feedmill.operators.runs import with_run_start
 from feedmill.plans.movies.feed import RATINGS, TITLES, current_titles
 from feedmill.plans.movies.popularity import most_rated
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.lines import stream_lines
-from feedmill.streaming.runner import DELETE, MAX_BATCH_BYTES, append_stream, revise_stream
+from feedmill.streaming.runner import DELETE, MAX_BATCH_BYTES, append_unseen, revise_stream
 
 _SESSION_GAP_SECONDS = 1800
 _SESSION_SCHEMA = "user_id bigint, first_second bigint, last_second bigint, rating_count bigint"
@@ -29,12 +28,8 @@ def _stream_ratings(spark: SparkSession, landing: str, max_batch_bytes: int) ->
 def stream_distinct_ratings(
     spark: SparkSession, landing: str, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Store each rating once, however often and however far apart it is sent.
-
-    The ratings seen so far are looked up in Spark's state store, so no batch reads the table.
-    """
-    ratings = drop_nearby_repeats(_stream_ratings(spark, landing, max_batch_bytes))
-    return append_stream(ratings.dropDuplicates(), folder)
+    """Store each rating once, however often and however far apart it is sent."""
+    return append_unseen(_stream_ratings(spark, landing, max_batch_bytes), folder, "rated_second")
 
 
 def stream_rating_sessions(

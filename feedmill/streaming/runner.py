@@ -3,11 +3,13 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill import storage
 from feedmill.session import defaulting_to
+from feedmill.sinks.files import add_part
 from feedmill.sinks.keyed_table import KeyedTable
 
 MAX_BATCH_BYTES = 256 * 2**30
@@ -45,6 +47,31 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(table)
 
 
+def append_unseen(stream: DataFrame, folder: str, time: str) -> DataFrame:
+    """Append to a Parquet table, once each, the rows that it lacks. `time` may not be null.
+
+    The table is its own record of what has been seen, so no second copy grows in a state store.
+    Its files are sorted by `time`, and a batch reads only the row groups of the span it covers.
+    """
+    spark, table = stream.sparkSession, f"{folder}/table"
+    storage.make_folder(spark, table)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(stream.schema).parquet(table, recursiveFileLookup=True)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        if storage.exists(spark, f"{table}/batch-{batch_no}"):
+            return
+        with storage.cached(batch):
+            earliest, latest = batch.agg(F.min(time), F.max(time)).first()
+            seen = stored().where(F.col(time).between(earliest, latest))
+            unseen = _without(batch, seen)
+            add_part(unseen.sortWithinPartitions(time), table, f"batch-{batch_no}")
+
+    _drain(spark, stream.writeStream.foreachBatch(store), folder)
+    return stored()
+
+
 def upsert_stream(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
@@ -65,16 +92,23 @@ def revise_stream(
     table = KeyedTable(stream.sparkSession, f"{folder}/table", T.StructType.fromDDL(schema), keys)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with storage.cached(batch):
             changes = revise(batch, table)
             table.upsert(changes, batch_no, DELETE if DELETE in changes.columns else None)
-        finally:
-            batch.unpersist()
 
     return _store_batches(stream, folder, table, store)
 
 
+def _without(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the seen ones.
+
+    Spark would do an anti-join before the `distinct`, and so send all copies of a row to one task.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).union(seen.withColumn("_seen", F.lit(True)))
+    groups = both.groupBy(rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return groups.where(~F.col("_seen")).drop("_seen")
+
+
 def _store_batches(
     stream: DataFrame, folder: str, table: KeyedTable, store: Callable[[DataFrame, int], None]
 ) -> DataFrame:

@@ -5,7 +5,6 @@ import operator
 from pyspark.sql import functions as F
 
 from feedmill.operators.custom import flat_map_rows, reduce_by_key
-from feedmill.operators.repeats import drop_nearby_repeats
 from tests.comparing import tuples_of
 
 
@@ -20,10 +19,3 @@ def test_reduce_by_key_with_a_hot_key_and_little_memory(spark):
     rows = spark.range(900).select(F.expr("if(id % 3 = 0, NULL, id % 50)").alias("key"), "id")
     reduced = reduce_by_key(rows, "key", "id", operator.add, keys_in_memory=4)
     assert tuples_of(reduced) == tuples_of(rows.groupBy("key").sum("id"))
-
-
-def test_thinning_keeps_every_distinct_row(spark):
-    rows = spark.range(0, 3_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS n", "'x' AS text")
-    thinned = tuples_of(drop_nearby_repeats(rows))
-    assert set(thinned) == set(tuples_of(rows))
-    assert thinned.count((None, "x")) == 2

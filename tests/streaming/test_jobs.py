@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedmill import storage
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.streaming import ratings, totals, videos, weather
 from tests.comparing import tuples_of
@@ -35,6 +36,15 @@ def run(spark, tmp_path):
     return deliver_and_run
 
 
+def stopping(step, is_done_first: bool):
+    def stop(*arguments):
+        if is_done_first:
+            step(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    return stop
+
+
 def test_word_counts_add_up_over_batches_and_runs(spark, run, tmp_path):
     run(partial(totals.stream_word_count, max_batch_bytes=1), "a b.\r\n", "a\n\n")
     assert tuples_of(run(totals.stream_word_count, "b a")) == [("", 1), ("a", 3), ("b", 2)]
@@ -46,15 +56,8 @@ def test_word_counts_add_up_over_batches_and_runs(spark, run, tmp_path):
 @pytest.mark.parametrize("is_stored", [False, True], ids=["before storing", "after storing"])
 def test_a_stopped_batch_is_counted_exactly_once(run, monkeypatch, is_stored):
     run(totals.stream_customer_spend, "a,1,0.004\n")
-    upsert = KeyedTable.upsert
-
-    def stop(*arguments):
-        if is_stored:
-            upsert(*arguments)
-        raise InterruptedError("stopped by the test")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(KeyedTable, "upsert", stopping(KeyedTable.upsert, is_stored))
         run(totals.stream_customer_spend, "a,1,0.004\nb,1,2\nb,1\n")
 
     stored = run(totals.stream_customer_spend, "a,1,1\n")
@@ -67,6 +70,15 @@ def test_a_rating_is_stored_once_however_it_is_written(run):
     assert tuples_of(stored) == [(1, 2, 3, 4), (1, 2, 4, 4)]
 
 
+@pytest.mark.parametrize("is_stored", [False, True], ids=["before storing", "after storing"])
+def test_a_stopped_batch_of_ratings_is_stored_exactly_once(run, monkeypatch, is_stored):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(storage, "move", stopping(storage.move, is_stored))
+        run(ratings.stream_distinct_ratings, "1 2 3 4\n")
+    stored = run(ratings.stream_distinct_ratings, "no rating in this batch\n")
+    assert tuples_of(stored) == [(1, 2, 3, 4)]
+
+
 def test_a_late_rating_extends_or_joins_stored_sessions(run):
     def rate(*seconds: int) -> list[tuple]:
         lines = "".join(f"7 1 5 {second}\n" for second in seconds)
