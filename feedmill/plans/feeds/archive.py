@@ -27,5 +27,5 @@ def archive_deliveries(spark: SparkSession, path: str, line_table: str) -> DataF
     if new_files := [storage.literal(file.path) for file in new.collect()]:
         last_line_no = archived.agg(F.zeroifnull(F.max("line_no"))).first()[0]
         lines = number_text_lines(spark, new_files, last_line_no)
-        add_part(lines, line_table, f"from-{last_line_no + 1}")
+        add_part(lines, line_table, f"first_line_no={last_line_no + 1}")
     return read_line_table(spark, line_table)

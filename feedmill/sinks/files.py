@@ -65,6 +65,9 @@ def write_files(
     Partitioned rows are rebalanced first: a rare value gets one file and a hot value many tasks.
     """
     options = format_options(file_format)
+    if file_format.lower() == "csv" and len(rows.columns) - len(partition_by) == 1:
+        # Unquoted, a null would be a blank line, which Spark neither writes nor reads.
+        options["quoteAll"] = "true"
     if replace:
         storage.set_aside(rows.sparkSession, folder)
     if partition_by:
@@ -74,7 +77,7 @@ def write_files(
 
 
 def add_part(rows: DataFrame, table: str, name: str) -> None:
-    """Add the subfolder `name` to a Parquet table. It is hidden from readers until complete."""
+    """Add the partition folder `name` to a Parquet table, hidden from readers until complete."""
     hidden = f"{table}/_incoming-{uuid.uuid4().hex}"
     rows.write.parquet(hidden)
     storage.move(rows.sparkSession, hidden, f"{table}/{name}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.parsing import without_suffix
 from feedmill.operators.joins import broadcast_if_small
 from feedmill.session import fill_in
-from feedmill.sources.tables import locate
+from feedmill.sources.tables import arriving_files, locate
 
 LINE_SCHEMA = "line_no bigint, file_name string, line string"
 
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, feed: str, line_offset: int = 0)
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table as it is stored; a line may still end in the CR of a CRLF."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
+    return spark.read.schema(LINE_SCHEMA).parquet(path).select("line_no", "file_name", "line")
 
 
 def number_text_lines(spark: SparkSession, paths: list[str], line_offset: int = 0) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_lines(spark: SparkSession, landing: str, max_batch_bytes: int) -> Dat
     A folder named `*.parquet` receives line tables. Any other folder receives text files, whose
     stream has the column `line` only.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    reader = arriving_files(spark, max_batch_bytes)
     if is_line_table(landing):
         return _without_line_ends(reader.schema(LINE_SCHEMA).parquet(landing))
     return _without_line_ends(reader.text(landing, lineSep="\n").toDF("line"))

@@ -1,4 +1,4 @@
-"""Parquet tables, found by their own path or by name in a dataset folder."""
+"""Parquet tables, stored under a path or in a dataset folder, or arriving file by file."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from feedmill import storage
 
@@ -23,6 +24,21 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(locate(spark, path, name))
 
 
+def arriving_files(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader of every file that arrives under a folder, in batches of bounded size.
+
+    Left to itself Spark would pass over files whose timestamp is a week older than the newest.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
+    )
+
+
+def stream_table(spark: SparkSession, landing: str, schema: str, max_batch_bytes: int) -> DataFrame:
+    """Read the Parquet files arriving under a folder as a stream with a declared schema."""
+    return arriving_files(spark, max_batch_bytes).schema(schema).parquet(landing)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Turn a short report about tables or columns into a DataFrame, without starting a task."""
     struct = T.StructType.fromDDL(schema)

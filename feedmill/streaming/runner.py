@@ -34,12 +34,6 @@ _ON_MOUNTED_FOLDER = {
 }
 
 
-def stream_table(spark: SparkSession, landing: str, schema: str, max_batch_bytes: int) -> DataFrame:
-    """Read the Parquet files arriving under a folder as a stream with a declared schema."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return reader.schema(schema).parquet(landing)
-
-
 def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Append a stream's rows to a Parquet table, whose readers see whole batches only."""
     spark, table = stream.sparkSession, f"{folder}/table"
@@ -57,16 +51,16 @@ def append_unseen(stream: DataFrame, folder: str, time: str) -> DataFrame:
     storage.make_folder(spark, table)
 
     def stored() -> DataFrame:
-        return spark.read.schema(stream.schema).parquet(table, recursiveFileLookup=True)
+        return spark.read.schema(stream.schema).parquet(table).select(stream.columns)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if storage.exists(spark, f"{table}/batch-{batch_no}"):
+        part = f"batch_no={batch_no}"
+        if storage.exists(spark, f"{table}/{part}"):
             return
         with storage.cached(batch):
             earliest, latest = batch.agg(F.min(time), F.max(time)).first()
             seen = stored().where(F.col(time).between(earliest, latest))
-            unseen = _without(batch, seen)
-            add_part(unseen.sortWithinPartitions(time), table, f"batch-{batch_no}")
+            add_part(_without(batch, seen).sortWithinPartitions(time), table, part)
 
     _drain(spark, stream.writeStream.foreachBatch(store), folder)
     return stored()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedmill.operators.mapping import apply_mapping
 from feedmill.plans.videos.curated import CURATED_MAPPING
 from feedmill.plans.videos.feed import CHART_SCHEMA, dated
-from feedmill.streaming.runner import MAX_BATCH_BYTES, append_stream, stream_table, upsert_stream
+from feedmill.sources.tables import stream_table
+from feedmill.streaming.runner import MAX_BATCH_BYTES, append_stream, upsert_stream
 
 
 def videos_resumable_load(

@@ -42,6 +42,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Apia",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -26,6 +26,12 @@ def test_every_csv_file_starts_with_one_header_line(spark, tmp_path):
     assert contents == ["id,b\n0,x\n", "id,b\n1,x\n"]
 
 
+@pytest.mark.parametrize(("kind", "value"), [("int", 1), ("string", " ")])
+def test_a_csv_of_one_column_keeps_its_null_rows(table, tmp_path, kind, value):
+    rows = [(None,), (None,), (value,)]
+    assert tuples_of(write_files(table(rows, f"alone {kind}"), f"{tmp_path}/out", "csv")) == rows
+
+
 def test_an_unknown_format_is_refused_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="orc"):
         write_files(spark.range(1), f"{tmp_path}/out", "orc")

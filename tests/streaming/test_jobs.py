@@ -1,5 +1,6 @@
 """Streaming jobs across runs: late, repeated and out-of-order deliveries, and stops."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -79,6 +80,14 @@ def test_a_stopped_batch_of_ratings_is_stored_exactly_once(run, monkeypatch, is_
     assert tuples_of(stored) == [(1, 2, 3, 4)]
 
 
+def test_a_file_is_taken_however_old_its_timestamp(run, tmp_path):
+    run(ratings.stream_distinct_ratings, "1 1 1 1\n")
+    restored = tmp_path / "landing" / "restored-from-backup"
+    restored.write_text("2 2 2 2\n")
+    os.utime(restored, (WEEK, WEEK))
+    assert tuples_of(run(ratings.stream_distinct_ratings, "")) == [(1, 1, 1, 1), (2, 2, 2, 2)]
+
+
 def test_a_late_rating_extends_or_joins_stored_sessions(run):
     def rate(*seconds: int) -> list[tuple]:
         lines = "".join(f"7 1 5 {second}\n" for second in seconds)
