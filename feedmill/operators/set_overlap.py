@@ -5,10 +5,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.operators.joins import join_summary
 
 
-def overlapping_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
+def overlapping_sets(
+    members: DataFrame, min_jaccard: Fraction, sets_per_block: int = 1000
+) -> DataFrame:
     """Find the sets `one` < `other` with two or more `shared` elements and enough Jaccard overlap.
 
     `members` holds distinct rows of `set` and `element`; it is read several times.
@@ -16,19 +19,18 @@ def overlapping_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
     This is a prefix filter. Two sets that share two elements still share one after each has
     withheld its most common element, so candidates come from the remaining elements only, and
     only between sets of comparable size. An element held by a third of all sets is withheld by
-    all of them and pairs nothing. One lookup per candidate then restores the withheld element.
+    all of them and pairs nothing. The sets of any other common element are compared in blocks of
+    `sets_per_block`, in separate tasks. One lookup per candidate then restores what was withheld.
     """
     popularity = members.groupBy("element").agg(F.count("*").alias("popularity"))
-    sets = (
-        join_summary(members, popularity, ["element"])
-        .groupBy("set")
-        .agg(F.count("*").alias("size"), F.max(F.struct("popularity", "element")).alias("withheld"))
-    )
-    prefixes = (
-        join_summary(members, sets, ["set"])
-        .where(F.col("element") != F.col("withheld.element"))
-        .select("element", F.struct("withheld", "set", "size").alias("side"))
+    weighed = storage.materialize(join_summary(members, popularity, ["element"]))
+    sets = weighed.groupBy("set").agg(
+        F.count("*").alias("size"), F.max(F.struct("popularity", "element")).alias("withheld")
     )
+    prefixes = join_summary(weighed, sets, ["set"]).where("element != withheld.element")
+    side, blocks = F.struct("withheld", "set", "size"), F.ceil(F.col("popularity") / sets_per_block)
+    in_own_block = prefixes.select("element", F.pmod(F.xxhash64("set"), blocks), side)
+    in_all_blocks = prefixes.select("element", F.explode(F.sequence(F.lit(0), blocks - 1)), side)
 
     def is_enough(shared: Column) -> Column:
         either = F.col("a.size") + F.col("b.size") - shared
@@ -36,8 +38,8 @@ def overlapping_sets(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
     # With a < b, whatever b withheld is either a's withheld element too or not in a at all.
     candidates = (
-        prefixes.toDF("element", "a")
-        .join(prefixes.toDF("element", "b"), "element")
+        in_own_block.toDF("element", "block", "a")
+        .join(in_all_blocks.toDF("element", "block", "b"), ["element", "block"])
         .where((F.col("a") < F.col("b")) & is_enough(F.least("a.size", "b.size")))
         .groupBy("a", "b")
         .agg(F.count("*").alias("seen"))

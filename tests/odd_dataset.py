@@ -75,6 +75,7 @@ def tables() -> dict[str, pa.Table]:
         "trending_videos": _chart(rng),
         "account_extracts": _extracts(rng),
         "catalog_entries": _listing(rng),
+        **_database_tables(),
     }
 
 
@@ -285,6 +286,16 @@ def _listing(rng: random.Random) -> pa.Table:
     return _typed(rows, {})
 
 
+def _database_tables() -> dict[str, pa.Table]:
+    """Tables to be copied as they are: with nulls and repeats, with a null column, without rows."""
+    filled = pa.table({"id": [1, 1, None], "name": ["", "", None]})
+    return {
+        **dict.fromkeys(["customer", "orders", "lineitem", "nation"], filled),
+        "part": filled.add_column(0, "unused", pa.nulls(3, pa.string())),
+        "supplier": filled.slice(0, 0),
+    }
+
+
 def _typed(rows: list[dict], types: dict[str, pa.DataType]) -> pa.Table:
     inferred = pa.Table.from_pylist(rows).schema
     schema = pa.schema({field.name: types.get(field.name, field.type) for field in inferred})

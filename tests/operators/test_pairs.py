@@ -35,8 +35,9 @@ def test_column_products(table, tiles, block_cells):
     assert sorted(found) == expected
 
 
+@pytest.mark.parametrize("sets_per_block", [3, 1000])
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(2, 3)])
-def test_overlapping_sets(table, threshold):
+def test_overlapping_sets(table, threshold, sets_per_block):
     rng = random.Random(4)
     sets = {n: {*rng.sample(range(14), rng.randrange(1, 6)), n % 2} for n in range(60)}
     expected = [
@@ -46,7 +47,7 @@ def test_overlapping_sets(table, threshold):
     ]
     members = [(n, item) for n, items in sets.items() for item in items]
     members = table(members, "set int, element int")
-    assert tuples_of(overlapping_sets(members, threshold)) == expected
+    assert tuples_of(overlapping_sets(members, threshold, sets_per_block)) == expected
 
 
 @pytest.mark.parametrize("edges_in_memory", [2, 1000])
