@@ -27,7 +27,9 @@ def ratings_typed_table(
     A run replaces the whole table, so running it again leaves the same rows.
     """
     second = F.col("rated_second")
-    ratings = RATINGS.read_screened(spark, path, quarantine, strict).select(
+    parsed = RATINGS.parse(read_lines(spark, path, RATINGS.feed))
+    typed = parsed.select("user_id", "movie_id", "stars", second, rejects.rejection())
+    ratings = rejects.screen_result(typed, RATINGS.feed, quarantine, strict).select(
         "user_id",
         "movie_id",
         "stars",
@@ -56,12 +58,8 @@ def movie_title_upsert(
     table = KeyedTable(spark, folder, T.StructType.fromDDL(_TITLE_SCHEMA), ["movie_id"], "line_no")
     parsed = TITLES.parse(read_lines(spark, path, TITLES.feed, table.highest_precedence()))
     batch = F.pmod(F.hash("file_name"), F.lit(max_batches)).alias("batch")
-    titles = rejects.screen_result(
-        parsed.select(*table.schema.names, batch, rejects.rejection()),
-        TITLES.feed,
-        quarantine,
-        strict,
-    )
+    typed = parsed.select(*table.schema.names, batch, rejects.rejection())
+    titles = rejects.screen_result(typed, TITLES.feed, quarantine, strict)
     for (number,) in titles.select("batch").distinct().take(max_batches):
         table.upsert(current_titles(titles.where(F.col("batch") == number)))
     return table.read()

@@ -29,8 +29,9 @@ def weather_corrections_upsert(
     """
     folder = folder or storage.work_folder(spark, "readings")
     table = KeyedTable(spark, folder, T.StructType.fromDDL(_SCHEMA), READING_KEY, "line_no")
-    lines = read_lines(spark, path, READINGS.feed, table.highest_precedence())
-    rejects.screen(READINGS.parse(lines), READINGS.feed, quarantine, strict)
-    for batch in consecutive_batches(lines, "line_no", batches):
-        table.upsert(latest_per_key(READINGS.records(batch), READING_KEY, ["line_no"]))
+    parsed = READINGS.parse(read_lines(spark, path, READINGS.feed, table.highest_precedence()))
+    typed = parsed.select(*table.schema.names, rejects.rejection())
+    readings = rejects.screen_result(typed, READINGS.feed, quarantine, strict)
+    for batch in consecutive_batches(readings, "line_no", batches):
+        table.upsert(latest_per_key(batch, READING_KEY, ["line_no"]))
     return table.read()
