@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.sinks.files import add_part
+from feedmill.sinks.files import add_partition
 from feedmill.sources.lines import is_line_table, number_text_lines, read_line_table
 
 
@@ -27,5 +27,5 @@ def archive_deliveries(spark: SparkSession, path: str, line_table: str) -> DataF
     if new_files := [storage.literal(file.path) for file in new.collect()]:
         last_line_no = archived.agg(F.zeroifnull(F.max("line_no"))).first()[0]
         lines = number_text_lines(spark, new_files, last_line_no)
-        add_part(lines, line_table, f"first_line_no={last_line_no + 1}")
+        add_partition(lines, f"{line_table}/first_line_no={last_line_no + 1}")
     return read_line_table(spark, line_table)

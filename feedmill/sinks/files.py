@@ -1,6 +1,5 @@
 """Write rows as Parquet, CSV or JSON files from which every value can be read back."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,9 @@ _FORMAT_OPTIONS = {
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
 
+# Readers pass over folders whose name starts with an underscore.
+_INCOMING = "_incoming"
+
 
 def format_options(file_format: str) -> dict[str, str]:
     """The reader and writer options of a format named in any case; others are refused.
@@ -61,23 +63,31 @@ def write_files(
 ) -> DataFrame:
     """Write rows to a folder, with a subfolder per value of `partition_by`, and read them back.
 
-    An existing folder is an error unless `replace` is set; it is then set aside, not deleted.
+    An existing folder is an error unless `replace` is set. It then stays in place until the new
+    files are complete, and is set aside rather than deleted.
+
     Partitioned rows are rebalanced first: a rare value gets one file and a hot value many tasks.
     """
-    options = format_options(file_format)
+    spark, options = rows.sparkSession, format_options(file_format)
     if file_format.lower() == "csv" and len(rows.columns) - len(partition_by) == 1:
         # Unquoted, a null would be a blank line, which Spark neither writes nor reads.
         options["quoteAll"] = "true"
-    if replace:
-        storage.set_aside(rows.sparkSession, folder)
     if partition_by:
         rows = rows.hint("rebalance", *(F.col(quote_name(name)) for name in partition_by))
-    rows.write.options(**options).save(folder, file_format.lower(), partitionBy=list(partition_by))
-    return read_files(rows.sparkSession, folder, rows.schema, file_format)
+    writer = rows.write.format(file_format.lower()).options(**options).partitionBy(*partition_by)
+
+    if replace and storage.exists(spark, folder):
+        incoming = storage.beside(spark, folder, _INCOMING)
+        writer.save(incoming)
+        storage.set_aside(spark, folder)
+        storage.move(spark, incoming, folder)
+    else:
+        writer.save(folder)
+    return read_files(spark, folder, rows.schema, file_format)
 
 
-def add_part(rows: DataFrame, table: str, name: str) -> None:
-    """Add the partition folder `name` to a Parquet table, hidden from readers until complete."""
-    hidden = f"{table}/_incoming-{uuid.uuid4().hex}"
-    rows.write.parquet(hidden)
-    storage.move(rows.sparkSession, hidden, f"{table}/{name}")
+def add_partition(rows: DataFrame, folder: str) -> None:
+    """Write a new partition folder of a Parquet table, hidden from readers until it is complete."""
+    incoming = storage.beside(rows.sparkSession, folder, _INCOMING)
+    rows.write.parquet(incoming)
+    storage.move(rows.sparkSession, incoming, folder)

@@ -44,7 +44,7 @@ def write_quarantine(parsed: DataFrame, feed: str, quarantine: str | None) -> Da
 def screen(parsed: DataFrame, feed: str, quarantine: str | None, strict: bool) -> DataFrame:
     """Give the accepted records, after quarantining the rest or, if strict, failing on any.
 
-    This takes a pass over the lines of its own, which `screen_result` saves.
+    This takes a pass over the lines of its own; `screen_result` stores rows instead.
     """
     if not strict:
         write_quarantine(parsed, feed, quarantine)

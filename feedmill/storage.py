@@ -8,8 +8,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_REPLACED = "_replaced"
-
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,11 +54,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def beside(spark: SparkSession, folder: str, area: str) -> str:
+    """Name a new, unused folder under `area`, which is a neighbour of the given folder."""
+    parent, _, name = absolute(spark, folder).rpartition("/")
+    return f"{parent}/{area}/{name}-{uuid.uuid4().hex}"
+
+
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Free a folder's name for new output. What it held is kept under `_replaced` beside it."""
     if exists(spark, folder):
-        parent, _, name = absolute(spark, folder).rpartition("/")
-        move(spark, folder, f"{parent}/{_REPLACED}/{name}-{uuid.uuid4().hex}")
+        move(spark, folder, beside(spark, folder, "_replaced"))
 
 
 def _work_area(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill import storage
 from feedmill.session import defaulting_to
-from feedmill.sinks.files import add_part
+from feedmill.sinks.files import add_partition
 from feedmill.sinks.keyed_table import KeyedTable
 
 MAX_BATCH_BYTES = 256 * 2**30
@@ -54,13 +54,13 @@ def append_unseen(stream: DataFrame, folder: str, time: str) -> DataFrame:
         return spark.read.schema(stream.schema).parquet(table).select(stream.columns)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        part = f"batch_no={batch_no}"
-        if storage.exists(spark, f"{table}/{part}"):
+        partition = f"{table}/batch_no={batch_no}"
+        if storage.exists(spark, partition):
             return
         with storage.cached(batch):
             earliest, latest = batch.agg(F.min(time), F.max(time)).first()
             seen = stored().where(F.col(time).between(earliest, latest))
-            add_part(_without(batch, seen).sortWithinPartitions(time), table, part)
+            add_partition(_without(batch, seen).sortWithinPartitions(time), partition)
 
     _drain(spark, stream.writeStream.foreachBatch(store), folder)
     return stored()

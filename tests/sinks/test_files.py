@@ -3,7 +3,7 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from feedmill.sinks.files import write_files
 from tests.comparing import tuples_of
@@ -47,3 +47,12 @@ def test_a_folder_is_replaced_only_on_request_and_never_deleted(spark, tmp_path)
 
     assert tuples_of(write_files(spark.range(5, 6), folder, replace=True)) == [(5,)]
     assert {file.name for file in tmp_path.glob("_replaced/*/part-*")} == first_files
+
+
+def test_a_failed_replacement_leaves_the_last_output_in_place(spark, tmp_path):
+    folder = f"{tmp_path}/out"
+    write_files(spark.range(1), folder)
+    failing = spark.range(9).where("assert_true(id < 8, 'stopped by the test') IS NULL")
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        write_files(failing, folder, replace=True)
+    assert tuples_of(spark.read.parquet(folder)) == [(0,)]

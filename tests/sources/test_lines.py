@@ -53,6 +53,6 @@ def test_the_archive_takes_each_file_once_in_order_of_arrival(spark, tmp_path):
     (landing / "z [1] 100%.txt").write_bytes(b"first\r\nsecond\r\n")
     assert archive() == archive() == [(1, "first"), (2, "second")]
 
-    spark.range(1).toDF("line_no").write.parquet(f"{line_table}/_incoming-stopped")
+    spark.range(1).toDF("line_no").write.parquet(f"{line_table}/_incoming/first_line_no=3-stopped")
     (landing / "a.txt").write_bytes(b"third\n")
     assert archive() == [(1, "first"), (2, "second"), (3, "third")]
