@@ -3,55 +3,23 @@
 The graph is reshaped, never changing what is connected, until every component is a star around
 its smallest node. The large-star and small-star steps (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014) get there in a number of passes that is polylogarithmic in the size.
-Before each pass every task also flattens the edges that it happens to hold, which saves passes.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.operators.custom import map_row_stream
 from feedmill.operators.joins import join_summary
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of a two-column edge list its `component`: the smallest node it reaches."""
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-
-    def flatten(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in batched(pairs, edges_in_memory):
-            yield from _stars(chunk)
-
-    while True:
-        # Sorted, so that a task which is run again after a lost executor cuts the same chunks.
-        flat = map_row_stream(links.sortWithinPartitions("high", "low"), flatten, links.schema)
-        links = storage.materialize(flat.distinct())
-        if _are_stars(links):
-            centres = links.select("low", "low").distinct()
-            return links.union(centres).toDF("node", "component")
-        links = _small_star(_large_star(links))
-
-
-def _stars(pairs: tuple[tuple, ...]) -> Iterator[tuple]:
-    """Link every node straight to the smallest node that it reaches through `pairs`."""
-    parent = {}
-
-    def root(node):
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
-
-    for pair in pairs:
-        low, high = sorted(map(root, pair))
-        if low != high:
-            parent[high] = low
-    return ((node, root(node)) for node in parent)
+    links = storage.materialize(links.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(links):
+        links = storage.materialize(_small_star(_large_star(links)))
+    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -50,11 +50,10 @@ def test_overlapping_sets(table, threshold, sets_per_block):
     assert tuples_of(overlapping_sets(members, threshold, sets_per_block)) == expected
 
 
-@pytest.mark.parametrize("edges_in_memory", [2, 1000])
-def test_components_of_a_long_chain_and_a_hub(table, edges_in_memory):
+def test_components_of_a_long_chain_and_a_hub(table):
     chain = random.Random(5).sample(range(100), 100)
     hub = [(999, leaf) for leaf in range(200, 260)]
     edges = table([*pairwise(chain), *hub, *hub[:5], (200, 200)], "a int, b int")
-    assert dict(connected_components(edges, edges_in_memory).collect()) == (
+    assert dict(connected_components(edges).collect()) == (
         dict.fromkeys(chain, 0) | dict.fromkeys([999, *range(200, 260)], 200)
     )
