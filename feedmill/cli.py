@@ -13,6 +13,8 @@ from feedmill.operators.mapping import FieldMapping
 from feedmill.session import build_session
 from feedmill.sinks.files import FORMATS, write_files
 
+type Job = Callable[..., DataFrame]
+
 # How parameters of each type are read; any other type is taken as text.
 _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -26,9 +28,9 @@ _OPTION_STYLES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run the job that the arguments name, then write its result or print its first rows."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedmill").setLevel(logging.INFO)
 
@@ -41,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
     shared = argparse.ArgumentParser(add_help=False)
     group = shared.add_argument_group("options of every job")
@@ -53,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("feedmill", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -68,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _inputs(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _inputs(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]
 
