@@ -4,10 +4,3 @@ Document operators take a DataFrame with `doc_id` and `text`. Unless one says ot
 every row back with all its columns and adds its own, which replace input columns of the same name.
 A task holds a bounded batch of texts, so its memory grows with the longest text alone.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,6 @@ its lane does.
 
 import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np

@@ -35,7 +35,6 @@ from feedmill.llm.frames import (
     whole_text,
 )
 from feedmill.llm.suffix_array import sort_suffixes
-from feedmill.operators.joins import join_summary
 
 _SPAN = "struct<start: int, end: int>"
 _PASSAGE = np.dtype([("minimiser", "<i4"), ("text_no", "<i8"), ("start", "<i4"), ("windows", "u1")])
