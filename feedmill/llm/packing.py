@@ -1,7 +1,7 @@
 """Pack documents into training sequences so that similar documents share a context.
 
-A document's tokens are hashed into a vector and projected to a few dimensions. Documents are then
-range-sorted by their position on a Hilbert curve through that space, and cut into sequences.
+The tokens of a document's words are hashed into a vector and projected to a few dimensions.
+Documents are range-sorted along a Hilbert curve through that space, and cut into sequences.
 """
 
 import os
@@ -81,13 +81,13 @@ def assemble_sequences(
     )
 
 
-def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each document's position on the curve, from the ids of its tokens alone."""
-    documents = len(offsets) - 1
-    feature_of = arrays.mix(np.arange(ids.max(initial=0) + 1, dtype=np.uint64)) % _FEATURES
-    slots = np.repeat(np.arange(documents) * _FEATURES, np.diff(offsets))
-    slots += feature_of.astype(np.uint8)[ids]
-    vectors = np.sqrt(np.bincount(slots, minlength=documents * _FEATURES)).reshape(-1, _FEATURES)
+def curve_keys(ids: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+    """Each document's position on the curve, from the tokens of its own words alone."""
+    documents, width = len(offsets) - 1, _FEATURES + 1
+    hashed = arrays.mix(np.arange(len(is_word), dtype=np.uint64)) % _FEATURES
+    slots = np.repeat(np.arange(documents) * width, np.diff(offsets))
+    slots += np.where(is_word, hashed, _FEATURES).astype(np.uint16).take(ids)
+    vectors = np.sqrt(np.bincount(slots, minlength=documents * width).reshape(-1, width)[:, :-1])
     vectors -= vectors.mean(axis=1, keepdims=True)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -110,7 +110,7 @@ def _encode(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "tie_break": batch["tie_break"],
-                    "curve_key": curve_keys(ids, offsets),
+                    "curve_key": curve_keys(ids, offsets, encoder.is_word),
                     "doc_tokens": counts,
                     "ids": texts.binary_array(ended, arrays.offsets_of(counts)),
                 }

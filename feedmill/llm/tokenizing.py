@@ -1,5 +1,7 @@
 """Token ids of many texts at once, encoding each distinct word only once."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,8 @@ from feedmill.llm import arrays, texts
 # The bytes that cannot begin a white-space character in UTF-8.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 _WORDS_PER_CALL = 64
+# A token without an ASCII letter, but with an ASCII digit or punctuation mark.
+_NO_WORD = re.compile(r"\A(?!.*[A-Za-z]).*[!-~]")
 
 
 class Encoder:
@@ -18,6 +22,8 @@ class Encoder:
     A byte-level tokenizer never merges across a blank that starts a word, so texts are cut there
     and the ids of up to about `remembered_words` words are kept. Any other tokenizer is given the
     whole texts. Truncation and padding are switched off.
+
+    `is_word` tells for each id whether it is part of a word, rather than punctuation or a number.
     """
 
     def __init__(self, definition: str, remembered_words: int = 1_000_000):
@@ -29,6 +35,8 @@ class Encoder:
         self._by_word = _splits_at_blanks(self._tokenizer, vocabulary)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.is_word = np.ones(len(self._token_bytes), bool)
+        self.is_word[[at for token, at in vocabulary.items() if _NO_WORD.search(token)]] = False
         self._forget()
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
