@@ -1,7 +1,7 @@
 """What is known about the lines of a growing corpus, kept as levelled sorted runs.
 
 A run is a bucketed Parquet table, sorted by line hash, that covers consecutive batches. Spark joins
-and merges runs bucket by bucket, so only a new batch is ever shuffled. Runs never change; one that
+them bucket by bucket, so a stored run is not shuffled to meet a batch. Runs never change; one that
 has been merged into a longer run is no longer read, and may be expired.
 """
 
@@ -96,11 +96,13 @@ class LineRuns:
             if len(newest) < max(self.fan_in, 2):
                 return
             level, first, _, buckets, _ = newest[0]
-            self._write(self._merge(newest), level + 1, first, newest[-1].last, buckets)
+            merged = self._merge(newest).repartition(buckets, "line_hash")
+            self._write(merged, level + 1, first, newest[-1].last, buckets)
 
     def _merge(self, runs: list[Run]) -> DataFrame:
+        """Fold the runs from the newest and smallest to the oldest, which stays where it is."""
         tables = [self._read(run) for run in runs] or [literal_table(self.spark, [], _ENTRY)]
-        return _total(reduce(DataFrame.union, tables))
+        return reduce(_merge_two, reversed(tables))
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int, buckets: int) -> None:
         table = _table_name()
@@ -132,11 +134,16 @@ def _table_name() -> str:
 def _entries(lines: DataFrame, buckets: int) -> DataFrame:
     """A batch's own entries, partitioned like a run. A hot line is counted by many tasks."""
     holders = lines.where(F.col("doc_id").isNotNull()).select("line_hash", "doc_id").distinct()
-    ones = holders.select("line_hash", F.lit(1).alias("n_docs"), F.col("doc_id").alias("keeper"))
-    return _total(ones).repartition(buckets, "line_hash")
-
-
-def _total(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("line_hash").agg(
-        F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
+    counted = F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")
+    return holders.groupBy("line_hash").agg(*counted).repartition(buckets, "line_hash")
+
+
+def _merge_two(one: DataFrame, other: DataFrame) -> DataFrame:
+    # Not a union and a grouping: Spark 4.1 takes a union of bucketed scans to be partitioned like
+    # them but only appends their partitions, so equal hashes would never meet.
+    other = other.toDF("line_hash", "more_docs", "rival").hint("merge")
+    return one.join(other, "line_hash", "full").select(
+        "line_hash",
+        (F.zeroifnull("n_docs") + F.zeroifnull("more_docs")).alias("n_docs"),
+        F.greatest("keeper", "rival").alias("keeper"),
     )

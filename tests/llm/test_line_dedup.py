@@ -67,6 +67,15 @@ def test_a_batch_adds_only_what_the_runs_have_not_settled(spark, table, tmp_path
     assert not [each for each in spark.catalog.listTables() if each.name.startswith("line_run")]
 
 
+@pytest.mark.parametrize("fan_in", [3, 4])
+def test_holders_add_up_across_runs_merged_or_not(spark, table, tmp_path, fan_in):
+    runs = LineRuns(spark, str(tmp_path), fan_in=fan_in)
+    for batch_no in range(3):
+        runs.add(table([(b"line", batch_no)], HOLDERS), batch_no)
+    assert bag(runs.repeated()) == {(b"line", 2): 1}
+    assert spark.read.parquet(f"{tmp_path}/{runs.runs()[0].name}").count() == 1
+
+
 def test_an_unfinished_run_is_ignored_and_a_gap_refused(spark, table, tmp_path):
     (tmp_path / "level-0_batches-0-0_buckets-8_stopped").mkdir()
     runs, lines = LineRuns(spark, str(tmp_path), min_docs=1), table([(b"a", 1)], HOLDERS)
