@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators import joins
@@ -18,16 +19,17 @@ class Bipartite:
     user: str
     item: str
     item_count: int
+    item_bytes: int
 
     @property
     def has_few_items(self) -> bool:
-        """Whether a row per item may be broadcast, which also bounds the edges of any user."""
-        return self.item_count <= joins.BROADCAST_ROWS
+        """Whether an edge to every item, the most that one user can have, fits in one task."""
+        return joins.fits_broadcast(self.edges.schema, self.item_count, self.item_bytes)
 
     def to_users(self, items: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """Aggregate, per user, the edges together with the values of their items."""
-        if self.has_few_items:
-            joined = self.edges.join(joins.broadcast_if_small(items, self.item_count), self.item)
+        """Aggregate, per user, the edges together with the numeric values of their items."""
+        if joins.fits_broadcast(items.schema, self.item_count, self.item_bytes):
+            joined = self.edges.join(F.broadcast(items), self.item)
         else:
             joined = joins.join_summary(self.edges, items, [self.item])
         return joined.groupBy(self.user).agg(*aggregates)
@@ -62,7 +64,9 @@ def bipartite(edges: DataFrame, user: str, item: str) -> Iterator[Bipartite]:
     are, and a sweep shuffles only one partial sum per item and task. With more items one user could
     outgrow a task, so each pass is a shuffled join that splits hot users and hot items alike.
     """
-    graph = Bipartite(edges, user, item, edges.select(item).distinct().count())
+    size = F.zeroifnull(F.sum(F.octet_length(F.col(item).cast("string")) + 8))
+    item_count, item_bytes = edges.select(item).distinct().agg(F.count("*"), size).first()
+    graph = Bipartite(edges, user, item, item_count, item_bytes)
     if graph.has_few_items:
         with storage.cached(edges.repartition(user).sortWithinPartitions(user)) as by_user:
             yield replace(graph, edges=by_user)

@@ -1,21 +1,41 @@
 """Lookups in dimension tables, and joins that hold up when one key has most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Narrow rows of this number make a broadcast of some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
+
+_OF_ANY_LENGTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.VariantType)
 
 
 class MissingKeyError(LookupError):
     """A strict lookup met a key that the dimension lacks."""
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their known upper bound allows; else the join shuffles."""
-    return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, most_rows: int, text_bytes: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if they are known to fit in `BROADCAST_BYTES`; else let Spark choose.
+
+    The size of rows with texts, arrays or maps is known only if `text_bytes` bounds all of those.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows.schema, most_rows, text_bytes) else rows
+
+
+def fits_broadcast(schema: T.StructType, most_rows: int, text_bytes: int | None = None) -> bool:
+    """Whether `broadcast_if_small` marks such rows."""
+    _, *types = _field_types(schema)
+    if text_bytes is None and any(isinstance(each, _OF_ANY_LENGTH) for each in types):
+        return False
+    words = 1 + sum(3 if isinstance(each, T.StructType | T.DecimalType) else 1 for each in types)
+    return 8 * words * most_rows + (text_bytes or 0) <= BROADCAST_BYTES
+
+
+def _field_types(data_type: T.DataType) -> Iterator[T.DataType]:
+    yield data_type
+    for field in data_type if isinstance(data_type, T.StructType) else ():
+        yield from _field_types(field.dataType)
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, strict: bool = False) -> DataFrame:

@@ -17,10 +17,17 @@ def test_a_missing_key_is_null_or_an_error(table):
 @pytest.mark.parametrize(("excess", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_only_rows_within_the_bound_are_broadcast(spark, configure, excess, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    side = joins.broadcast_if_small(spark.range(5), joins.BROADCAST_ROWS + excess)
+    side = joins.broadcast_if_small(spark.range(5), joins.BROADCAST_BYTES // 16 + excess)
     assert join in final_plan(spark.range(9).join(side, "id"))
 
 
+def test_texts_are_broadcast_only_if_their_bytes_are_bounded(table):
+    schema = table([], "word string, uses bigint").schema
+    assert joins.fits_broadcast(schema, 10, text_bytes=1000)
+    assert not joins.fits_broadcast(schema, 10)
+    assert not joins.fits_broadcast(schema, 10, text_bytes=joins.BROADCAST_BYTES)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, configure):
     configure(
         {
