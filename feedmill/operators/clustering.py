@@ -17,7 +17,7 @@ def k_means(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
     """Add `cluster_no`, from 0: one of `k` non-empty clusters, or each distinct point's own.
 
     The centres are moved until they stand still, so each point is nearest to its own cluster's
-    mean. A start that leaves a cluster empty is replaced by one with the next seed.
+    mean. A start that does not settle, or leaves a cluster empty, gives way to the next seed.
     """
     points, point = storage.materialize(points), F.array(*coordinates)
     few = [row[0] for row in points.select(point).distinct().take(k + 1)]
@@ -35,6 +35,6 @@ def k_means(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
             tol=1e-9,
             seed=seed,
         ).fit(points)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_STEPS:
             return model.transform(points).drop("_point")
-    raise RuntimeError(f"{_MAX_STARTS} starts of k-means all left one of {k} clusters empty")
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means settled on {k} clusters")

@@ -8,15 +8,12 @@ model is a table with a row per item, so the number of items needs no cap.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.bipartite import Bipartite
 
-# A user with more edges than this has the say of this many, shared among all of them.
-_FULL_SAY_EDGES = 20
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -25,12 +22,12 @@ class Mixture:
     * `users` has each user's `mix` of the groups, which sums to 1, and their `total_weight`.
     * `items` has, per item and `group`, the item's `share` of the group's weight and its
       `overall_share` of all weight.
-    * `sizes` are the groups' parts of all weight.
+    * `average_mix` is the mean of all users' mixes.
     """
 
     users: DataFrame
     items: DataFrame
-    sizes: Sequence[float]
+    average_mix: Sequence[float]
 
 
 def fit_mixture(graph: Bipartite, groups: int, iterations: int, damping: float) -> Mixture:
@@ -38,12 +35,11 @@ def fit_mixture(graph: Bipartite, groups: int, iterations: int, damping: float)
     if iterations < 1:
         raise ValueError(f"the number of iterations must be positive, not {iterations}")
     numbers = range(groups)
-    item_step = [F.expr(f"sum(weight * say * mix[{n}]) AS tally_{n}") for n in numbers]
-    user_step = [F.expr(f"greatest(sum(excess_{n}), 1e-9) AS lean_{n}") for n in numbers]
-    user_step += [F.count("*").alias("edges"), F.sum("weight").alias("total_weight")]
+    item_step = [F.expr(f"sum(weight * mix[{n}]) AS tally_{n}") for n in numbers]
+    user_step = [F.expr(f"greatest(sum(weight * excess_{n}), 1e-9) AS lean_{n}") for n in numbers]
+    user_step += [F.sum("weight").alias("total_weight")]
     leanings = F.expr(" + ".join(f"lean_{n}" for n in numbers))
     mix = F.array(*(F.expr(f"lean_{n} / leanings") for n in numbers)).alias("mix")
-    say = F.least(F.lit(1.0), _FULL_SAY_EDGES / F.col("edges")).alias("say")
 
     first_group = F.pmod(F.hash(graph.item), F.lit(groups))
     first_step = [
@@ -55,24 +51,28 @@ def fit_mixture(graph: Bipartite, groups: int, iterations: int, damping: float)
         users = (
             graph.to_users(_with_excess(items, totals, damping), user_step)
             .withColumn("leanings", leanings)
-            .select(graph.user, "total_weight", mix, say)
+            .select(graph.user, "total_weight", mix)
         )
         items, totals = _store(graph.to_items(users, item_step), groups)
 
     shares = F.array(*(F.col(f"tally_{n}") / total for n, total in enumerate(totals)))
     overall_share = (F.col("tally") / sum(totals)).alias("overall_share")
+    means = Observation()
+    users = users.observe(means, *(F.avg(F.col("mix")[n]).alias(f"mix_{n}") for n in numbers))
     return Mixture(
-        users=storage.materialize(users.drop("say")),
+        users=storage.materialize(users),
         items=items.select(graph.item, F.posexplode(shares).alias("group", "share"), overall_share),
-        sizes=[total / sum(totals) for total in totals],
+        average_mix=[means.get.get(f"mix_{n}") or 1 / groups for n in numbers],
     )
 
 
 def _store(items: DataFrame, groups: int) -> tuple[DataFrame, list[float]]:
-    """Checkpoint the tallies, and total them per item and per group; no total is zero."""
+    """Store the tallies, and total them per item and per group; no total is zero."""
     names = [f"tally_{n}" for n in range(groups)]
-    items = storage.checkpoint(items.withColumn("tally", F.expr(" + ".join(names))))
-    return items, [total or 1e-9 for total in items.groupBy().sum(*names).first()]
+    totals = Observation()
+    items = items.observe(totals, *(F.sum(name).alias(name) for name in names))
+    items = storage.materialize(items.withColumn("tally", F.expr(" + ".join(names))))
+    return items, [total or 1e-9 for total in map(totals.get.get, names)]
 
 
 def _with_excess(items: DataFrame, totals: Sequence[float], damping: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sort users into audiences of like taste, and recommend what a user's audience likes most.
+"""Sort users into audiences of like taste, and recommend what a user's audiences like most.
 
 An audience needs only one ranking of all movies, so the work grows with the number of ratings and
 never with users times movies.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.operators.bipartite import bipartite
 from feedmill.operators.mixtures import Mixture, fit_mixture
-from feedmill.operators.ranking import first_unused, number_descending
+from feedmill.operators.ranking import first_unused, number_descending, top_k
 from feedmill.plans.movies.feed import is_held_out, read_latest_ratings
 
 _DAMPING_STARS = 70.0
@@ -36,21 +36,32 @@ def movie_recommendations(
 
 
 def recommend(ratings: DataFrame, tastes: Mixture, k: int) -> DataFrame:
-    """Give each user the `k` best movies of their main audience that they have not rated.
+    """Give each user the `k` best movies, by their whole mix of tastes, that they have not rated.
 
-    A movie's `appeal` is the mean of its shares of the audience's and of everyone's stars, which
-    steadies small audiences. The `score` is that part of all the stars which the user has given.
+    A movie's `appeal` to an audience is its share of that audience's stars, pulled toward its share
+    of everyone's to steady small audiences. Each of a user's audiences proposes its `k` most
+    appealing. The `score` is their appeal over the user's mix, as a part of all the user's stars.
     """
-    main_group = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    users = tastes.users.select("user_id", main_group.alias("group"), "total_weight")
-    appeal = (F.col("share") + F.col("overall_share")) / 2
+    groups = len(tastes.average_mix)
+    appeal = (3 * F.col("share") + F.col("overall_share")) / 4
     movies = tastes.items.select("group", "movie_id", appeal.alias("appeal"))
     ranking = storage.materialize(number_descending(movies, "appeal", "movie_id", per=["group"]))
+    by_group = F.sort_array(F.collect_list(F.struct("group", "appeal")))["appeal"]
+    appeals = storage.materialize(movies.groupBy("movie_id").agg(by_group.alias("appeals")))
 
-    rated = ratings.join(users, "user_id").join(ranking, ["group", "movie_id"])
-    score = (F.col("appeal") * F.col("total_weight")).alias("score")
-    return (
-        first_unused(rated, users.columns, k)
-        .join(ranking, ["group", "number"])
-        .select("user_id", "place", "movie_id", score)
+    # A user belongs to the audiences that have at least half an even part of the mix.
+    parts = tastes.users.select("user_id", F.posexplode("mix").alias("group", "part"))
+    audiences = parts.where(F.col("part") >= 0.5 / groups)
+    rated = ratings.join(audiences, "user_id").join(ranking, ["group", "movie_id"])
+    proposed = first_unused(rated, ["user_id", "group"], k).join(ranking, ["group", "number"])
+
+    mixed = F.expr(" + ".join(f"mix[{n}] * appeals[{n}]" for n in range(groups)))
+    scored = (
+        proposed.select("user_id", "movie_id")
+        .distinct()
+        .join(appeals, "movie_id")
+        .join(tastes.users, "user_id")
+        .select("user_id", "movie_id", (mixed * F.col("total_weight")).alias("score"))
     )
+    best = top_k(scored, k, [F.desc("score"), "movie_id"], per=["user_id"])
+    return best.select("user_id", "place", "movie_id", "score")

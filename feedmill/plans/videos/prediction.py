@@ -1,7 +1,7 @@
 """Models of videos. About a fifth of the videos is held out, so that they can be scored on it."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from feedmill.operators.naive_bayes import EVERY_DOCUMENT, classify
 from feedmill.plans.videos.feed import read_chart, video_terms
 
 _REACH_COUNTS = ("views", "dislikes", "comment_count")
-_CATEGORY_SLOTS = 256
 
 
 def _is_held_out() -> Column:
@@ -53,7 +52,7 @@ def video_likes_prediction(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("video_id")
         .agg(
             F.log1p(F.max("likes")).alias("log_likes"),
-            F.min("category_id").cast("string").alias("category"),
+            F.coalesce(F.min("category_id").cast("string"), F.lit("none")).alias("category"),
             *(F.max(count).alias(count) for count in _REACH_COUNTS),
         )
     )
@@ -69,7 +68,8 @@ def video_likes_prediction(spark: SparkSession, path: str) -> DataFrame:
         predicted = held_out.withColumn("prediction", F.lit(0.0))
     else:
         stages = [
-            FeatureHasher(inputCols=["category"], outputCol="slots", numFeatures=_CATEGORY_SLOTS),
+            StringIndexer(inputCol="category", outputCol="slot", handleInvalid="keep"),
+            OneHotEncoder(inputCol="slot", outputCol="slots"),
             VectorAssembler(inputCols=[*reach, "slots"], outputCol="features"),
             LinearRegression(labelCol="log_likes", solver="normal", regParam=0.01),
         ]

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.text import words
 from feedmill.operators.bipartite import bipartite
-from feedmill.operators.joins import broadcast_if_small, join_summary
+from feedmill.operators.joins import join_summary
 from feedmill.operators.mixtures import Mixture, fit_mixture
 from feedmill.operators.ranking import top_k
 from feedmill.plans.videos.feed import read_chart, video_terms
 
 _WORDS_PER_TOPIC = 8
-_DAMPING_VIDEOS = 20.0
+_DAMPING_WEIGHT = 80.0
 
 
 def top_title_words_per_category(
@@ -42,33 +42,29 @@ def top_title_words_per_category(
 
 
 def video_description_topics(
-    spark: SparkSession,
-    path: str,
-    topics: int = 12,
-    iterations: int = 10,
-    max_video_share: float = 0.15,
+    spark: SparkSession, path: str, topics: int = 12, iterations: int = 10
 ) -> DataFrame:
     """Discover themes in titles and descriptions, and give each video's mix of them.
 
     Gives a row per video and topic: its `weight`, which sums to 1 per video, and the topic's most
-    telling words. Words of a single video, or of over `max_video_share` of all, tell no themes
-    apart and are ignored; a video without any other word gets the average mix.
+    telling words. Every word counts, by its rarity and by the number of videos that vouch for it,
+    so neither the commonest nor one-off words drown a theme. A video without words gets the average
+    mix.
     """
     chart = read_chart(spark, path)
     videos = chart.select("video_id").distinct()
     texts = video_terms(chart, "title", "description")
     used = texts.select("video_id", F.explode("terms").alias("term")).distinct()
-    most_videos = max(2, int(max_video_share * videos.count()))
-    telling = used.groupBy("term").count().where(F.col("count").between(2, most_videos))
-    edges = storage.materialize(join_summary(used, telling, ["term"], "left_semi"))
+    weight = (F.log1p(videos.count() / F.count("*")) * F.log1p(F.count("*"))).alias("weight")
+    edges = storage.materialize(join_summary(used, used.groupBy("term").agg(weight), ["term"]))
 
-    with bipartite(edges.withColumn("weight", F.lit(1)), "video_id", "term") as graph:
-        themes = fit_mixture(graph, topics, iterations, _DAMPING_VIDEOS)
-    mix = F.coalesce("mix", F.lit(themes.sizes))
+    with bipartite(edges, "video_id", "term") as graph:
+        themes = fit_mixture(graph, topics, iterations, _DAMPING_WEIGHT)
+    mix = F.coalesce("mix", F.lit(themes.average_mix))
     return (
         videos.join(themes.users, "video_id", "left")
         .select("video_id", F.posexplode(mix).alias("topic_no", "weight"))
-        .join(broadcast_if_small(_topic_words(themes), topics), "topic_no", "left")
+        .join(storage.materialize(_topic_words(themes)), "topic_no", "left")
         .select("video_id", "topic_no", "weight", "topic_words")
     )
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from feedmill.operators import joins
+from feedmill.operators.mixtures import Mixture
 from feedmill.plans.movies import biases, network, recommendations
 from feedmill.plans.movies.sql import LATEST_RATINGS
 from feedmill.plans.videos import prediction, themes
@@ -60,7 +61,7 @@ def test_pagerank(spark, dataset):
 
 def test_pagerank_with_too_many_movies_to_broadcast(spark, odd, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 3)
     check_pagerank(spark, odd, 3)
 
 
@@ -126,6 +127,20 @@ def test_recommendations_follow_taste_rather_than_popularity(spark, tmp_path):
     assert dict(best.select("user_id", "movie_id").collect()) == skipped
 
 
+def test_a_user_of_two_tastes_is_offered_the_best_of_both(table):
+    shares = {0: [0.5, 0.3, 0.2, 0.0, 0.0, 0.0], 1: [0.0, 0.0, 0.0, 0.1, 0.5, 0.4]}
+    items = [(movie, g, share, 1 / 6) for g in shares for movie, share in enumerate(shares[g])]
+    users = [(7, 8, [0.5, 0.5]), (8, 8, [1.0, 0.0])]
+    tastes = Mixture(
+        table(users, "user_id bigint, total_weight bigint, mix array<double>"),
+        table(items, "movie_id bigint, group int, share double, overall_share double"),
+        [0.75, 0.25],
+    )
+    ratings = table([(7, 0), (7, 5), (8, 0), (8, 5)], "user_id bigint, movie_id bigint")
+    listed = recommendations.recommend(ratings, tastes, k=2).drop("score")
+    assert tuples_of(listed) == [(7, 1, 4), (7, 2, 1), (8, 1, 1), (8, 2, 2)]
+
+
 def test_category_prediction(spark, dataset, sample):
     videos = query(dataset, VIDEO_CATEGORIES)
     wanted = {v["video_id"]: v for v in videos if v["is_held_out"] or v["category_id"] is None}

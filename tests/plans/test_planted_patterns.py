@@ -48,7 +48,7 @@ def test_categories_come_from_the_words_not_from_held_out_labels(spark, tmp_path
 
 def test_topics_separate_two_vocabularies(spark, tmp_path):
     dataset = write_chart(tmp_path, titled_videos())
-    rows = tuples_of(themes.video_description_topics(spark, dataset, 2, 3, max_video_share=0.5))
+    rows = tuples_of(themes.video_description_topics(spark, dataset, 2, 3))
     leading = {video: set(words.split()[:5]) for video, _, weight, words in rows if weight > 0.9}
     assert leading == {video: set(WORDS[theme].split()) for video, theme in VIDEOS.items()}
     assert [row[2] for row in rows if row[0] == "wordless"] == pytest.approx([0.5, 0.5])
