@@ -1,20 +1,21 @@
 """Compare the columns of a tall sparse matrix over the rows that they share.
 
 Joining the cells to themselves by row would emit a pair for every two cells of a row. Instead the
-product of the matrix with itself is taken in blocks: columns are hashed into a few tiles and rows
-into as many shards as it takes, a task multiplies two tiles over one shard, and Spark adds the
-shards up. A long column is spread over all shards, and only sums ever leave a task.
+columns are dealt to as many blocks as the data needs, and a block receives the rows in which its
+columns occur. It then has all that a column meets, so the column's sums are final in that task and
+only the wanted ones leave it. A column too long for one block is sharded by row; only its sums are
+added up afterwards. A row has at most one cell per column, which bounds it.
 """
 
 import math
-from typing import Iterator, NamedTuple, Tuple
+from typing import Iterator, Tuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.operators.joins import join_summary
 
 _SUMS = ("shared", "product", "one_squares", "other_squares")
@@ -22,91 +23,91 @@ _BLOCK_SCHEMA = (
     "one bigint, other bigint, shared bigint, product double, one_squares double,"
     " other_squares double"
 )
-_PACKS_PER_SHARD = 16
-
-
-class _Cells(NamedTuple):
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+# Cosines this close may count as a tie, so none of them is left out.
+_TIE = 1e-8
 
 
 def column_products(
-    cells: DataFrame, min_shared: int, tiles: int = 3, block_cells: int = 8_000_000
+    cells: DataFrame, min_shared: int, nearest: int | None = None, block_cells: int = 4_000_000
 ) -> DataFrame:
-    """Give each two columns, `one` and `other`, with at least `min_shared` common rows, once.
+    """Give each column, `one`, with each `other` that has at least `min_shared` rows in common.
 
-    `cells` has bigint `row` and `column`, together unique, and a numeric `value`; it is read
+    `cells` has bigint `row` and `column`, together unique, and a positive `value`; it is read
     several times. The result has the number of `shared` rows and, summed over those, the `product`
-    of the two values and each side's squares (`one_squares`, `other_squares`).
+    of the two values and each side's squares (`one_squares`, `other_squares`). With `nearest`,
+    others may be left out if that many have a higher cosine.
     """
-    columns = cells.groupBy("column").count().where(F.col("count") >= min_shared)
-    total, longest = columns.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    shards = max(1, math.ceil((2 * total / tiles + longest) / block_cells))
-    blocks_per_shard = tiles * (tiles + 1) // 2
-    # The sums of a single shard are final, so the tasks can already leave out the small ones.
-    min_in_block = min_shared if shards == 1 else 1
-
-    # Spark streams a group only to a function annotated with these generics from `typing`.
-    def multiply(
-        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        _, left_tile, right_tile = (part.as_py() for part in key)
-        packs = pa.Table.from_batches(batches)
-        left, right = _unpack(packs, left_tile), _unpack(packs, right_tile)
-        return _multiply(left, right, left_tile == right_tile, min_in_block)
-
-    low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
-    block = F.col("pack") % shards * blocks_per_shard + high * (high + 1) / 2 + low
     return (
-        _pack(join_summary(cells, columns, ["column"], "left_semi"), tiles, shards)
-        .withColumn("partner", F.explode(F.lit(list(range(tiles)))))
-        .withColumn("block", block.cast("int"))
-        .repartitionById(shards * blocks_per_shard, "block")
-        .groupBy("block", low, high)
-        .applyInArrow(multiply, _BLOCK_SCHEMA)
+        block_products(cells, min_shared, nearest, block_cells)
         .groupBy("one", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _pack(cells: DataFrame, tiles: int, shards: int) -> DataFrame:
-    """Gather cells into arrays, each a small part of a block, which are far cheaper to copy."""
-    return cells.groupBy(
-        F.pmod(F.hash("column"), F.lit(tiles)).alias("tile"),
-        F.pmod(F.xxhash64("row"), F.lit(shards * _PACKS_PER_SHARD)).alias("pack"),
-    ).agg(F.collect_list(F.struct("row", "column", F.col("value").cast("double"))).alias("cells"))
+def block_products(
+    cells: DataFrame, min_shared: int, nearest: int | None, block_cells: int
+) -> DataFrame:
+    """What the tasks of `column_products` emit: final sums, and partial ones of long columns."""
+    lengths = cells.groupBy("row").agg(F.count("*").alias("length"))
+    columns = storage.materialize(
+        join_summary(cells, lengths, ["row"])
+        .groupBy("column")
+        .agg(F.count("*").alias("cells"), F.sum("length").alias("met"))
+        .where(F.col("cells") >= min_shared)
+    )
+    needed = math.ceil(columns.agg(F.zeroifnull(F.sum("met"))).first()[0] / block_cells)
+    blocks = max(needed, cells.sparkSession.sparkContext.defaultParallelism)
 
+    # Spark streams a group only to a function annotated with these generics from `typing`.
+    def multiply(
+        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)["cells"].combine_chunks()
+        return _multiply(rows, key[0].as_py(), min_shared, nearest)
 
-def _unpack(packs: pa.Table, tile: int) -> _Cells:
-    """The cells of one tile, sorted by row."""
-    cells = pc.list_flatten(packs.filter(pc.field("tile") == tile)["cells"]).combine_chunks()
-    return _Cells(*(field.to_numpy() for field in cells.sort(by="row").flatten()))
+    shards = F.ceil(F.col("met") / block_cells)
+    block = F.pmod(F.hash("column") + F.pmod(F.xxhash64("row"), shards), F.lit(blocks))
+    value, is_whole = F.col("value").cast("double"), (shards == 1).alias("is_whole")
+    cell = F.struct("column", value, block.cast("int").alias("block"), is_whole)
+    return (
+        cells.join(columns, "column")
+        .groupBy("row")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select(F.explode(F.array_distinct("cells.block")).alias("block"), "cells")
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(multiply, _BLOCK_SCHEMA)
+    )
 
 
 def _multiply(
-    left: _Cells, right: _Cells, is_same_tile: bool, min_shared: int
+    rows: pa.ListArray, block: int, min_shared: int, nearest: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Multiply two tiles one left column at a time, so that memory stays linear in the block."""
-    others, slots = np.unique(right.columns, return_inverse=True)
-    starts = np.searchsorted(right.rows, left.rows, "left")
-    lengths = np.searchsorted(right.rows, left.rows, "right") - starts
-    by_column = np.argsort(left.columns, kind="stable")
-    ones, firsts = np.unique(left.columns[by_column], return_index=True)
-
-    for one, at in zip(ones, np.split(by_column, firsts[1:])):
+    """Take a block's own columns one at a time, so that memory stays linear in the block."""
+    columns, values, blocks, is_whole = (f.to_numpy(False) for f in rows.flatten().flatten())
+    row_lengths = rows.value_lengths().to_numpy()
+    own = np.flatnonzero(blocks == block)
+    own = own[np.argsort(columns[own], kind="stable")]
+    row_of = np.searchsorted(row_lengths.cumsum(), own, "right")
+    lengths, ends = row_lengths[row_of], row_lengths.cumsum()[row_of]
+    others, slots = np.unique(columns, return_inverse=True)
+    ones, firsts = np.unique(columns[own], return_index=True)
+
+    for one, at in zip(ones, np.split(np.arange(len(own)), firsts[1:])):
         spans = lengths[at]
-        met = np.repeat(starts[at] - spans.cumsum() + spans, spans) + np.arange(spans.sum())
+        met = np.repeat(ends[at] - spans.cumsum(), spans) + np.arange(spans.sum())
         if len(met) < len(others):
-            partners, slot = np.unique(right.columns[met], return_inverse=True)
+            partners, slot = np.unique(columns[met], return_inverse=True)
         else:
             partners, slot = others, slots[met]
-        a, b = np.repeat(left.values[at], spans), right.values[met]
+        a, b = np.repeat(values[own[at]], spans), values[met]
         sums = [np.bincount(slot, terms, len(partners)) for terms in (None, a * b, a * a, b * b)]
-        wanted = sums[0] >= max(1, min_shared)
-        if is_same_tile:
-            wanted &= partners > one
-        if wanted.any():
+        is_final = is_whole[own[at[0]]]
+        wanted = np.flatnonzero((sums[0] >= max(1, min_shared * is_final)) & (partners != one))
+        if is_final and nearest and len(wanted) > nearest:
+            cosines = sums[1][wanted] / np.sqrt(sums[2][wanted] * sums[3][wanted])
+            wanted = wanted[cosines >= np.partition(cosines, -nearest)[-nearest] - _TIE]
+        if len(wanted):
             found = [column[wanted] for column in (np.full_like(partners, one), partners, *sums)]
             yield pa.record_batch(found, names=["one", "other", *_SUMS])

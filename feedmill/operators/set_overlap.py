@@ -9,6 +9,22 @@ from feedmill import storage
 from feedmill.operators.joins import join_summary
 
 
+def spanning_overlaps(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Links `one` to `other` that connect the same sets as those of `overlapping_sets` do.
+
+    Equal sets, known by a 128-bit checksum, are tied to the first of them, and only that one is
+    compared further. So n sets of the same elements give n links, not n squared.
+    """
+    halves = [F.substring(F.md5(F.col("element").cast("string")), at, 16) for at in (1, 17)]
+    checksum = F.struct(F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(h)) for h in halves))
+    sets = members.groupBy("set").agg(checksum.alias("checksum")).where("checksum.size > 1")
+    firsts = sets.groupBy("checksum").agg(F.min("set").alias("one"))
+    twins = storage.materialize(join_summary(sets, firsts, ["checksum"]).select("one", "set"))
+    distinct = members.join(twins.where("one = set"), "set", "left_semi")
+    links = overlapping_sets(distinct, min_jaccard).select("one", "other")
+    return links.union(twins.where("one != set"))
+
+
 def overlapping_sets(
     members: DataFrame, min_jaccard: Fraction, sets_per_block: int = 1000
 ) -> DataFrame:

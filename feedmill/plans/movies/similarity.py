@@ -16,12 +16,12 @@ def similar_movies(spark: SparkSession, path: str, k: int = 10, min_shared: int
     goes to more shared raters and then to the lower id.
     """
     cells = storage.materialize(read_latest_ratings(spark, path).toDF("row", "column", "value"))
-    pairs = column_products(cells, min_shared).select(
-        F.stack(F.lit(2), "one", "other", "other", "one").alias("movie_id", "similar_movie_id"),
+    cosine = F.col("product") / F.sqrt(F.col("one_squares") * F.col("other_squares"))
+    pairs = column_products(cells, min_shared, nearest=k).select(
+        F.col("one").alias("movie_id"),
+        F.col("other").alias("similar_movie_id"),
         F.col("shared").alias("shared_raters"),
-        (F.col("product") / F.sqrt(F.col("one_squares") * F.col("other_squares"))).alias(
-            "similarity"
-        ),
+        cosine.alias("similarity"),
     )
     order = [F.round("similarity", 9).desc(), F.desc("shared_raters"), "similar_movie_id"]
     return top_k(pairs, k, order, per=["movie_id"]).select(

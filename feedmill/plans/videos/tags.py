@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.operators.components import connected_components
 from feedmill.operators.joins import join_summary
-from feedmill.operators.set_overlap import overlapping_sets
+from feedmill.operators.set_overlap import spanning_overlaps
 from feedmill.plans.videos.feed import read_chart, video_tags
 
 _MIN_LINK_OVERLAP = Fraction(1, 4)
@@ -34,8 +34,8 @@ def tag_clusters(spark: SparkSession, path: str) -> DataFrame:
     """
     tagged = storage.materialize(video_tags(read_chart(spark, path)))
     videos_of_tags = tagged.select("tag", "video_id").toDF("set", "element")
-    links = overlapping_sets(videos_of_tags, _MIN_LINK_OVERLAP)
-    linked = connected_components(links.select("one", "other")).toDF("tag", "cluster_tag")
+    links = spanning_overlaps(videos_of_tags, _MIN_LINK_OVERLAP)
+    linked = connected_components(links).toDF("tag", "cluster_tag")
     tags = (
         tagged.select("tag", F.col("tag").alias("cluster_tag"))
         .unionByName(linked)

@@ -2,25 +2,25 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from feedmill.operators.column_products import column_products
+from feedmill.operators.column_products import block_products, column_products
 from feedmill.operators.components import connected_components
-from feedmill.operators.set_overlap import overlapping_sets
+from feedmill.operators.set_overlap import overlapping_sets, spanning_overlaps
 from tests.comparing import tuples_of
 
 
-@pytest.mark.parametrize(("tiles", "block_cells"), [(1, 10**6), (4, 150)])
-def test_column_products(table, tiles, block_cells):
+@pytest.mark.parametrize("block_cells", [10**6, 150])
+def test_column_products(table, block_cells):
     rng = random.Random(3)
     columns = {
         column: {row: rng.randint(1, 5) for row in [-1, *rng.sample(range(60), size)]}
         for column, size in enumerate([60, 0, *(rng.randrange(20) for _ in range(30))], start=-5)
     }
     expected = []
-    for (one, left), (other, right) in combinations(columns.items(), 2):
+    for (one, left), (other, right) in permutations(columns.items(), 2):
         pairs = [(left[row], right[row]) for row in left.keys() & right.keys()]
         if len(pairs) >= 3:
             terms = [(1, a * b, a * a, b * b) for a, b in pairs]
@@ -28,11 +28,23 @@ def test_column_products(table, tiles, block_cells):
 
     cells = [(row, column, v) for column, values in columns.items() for row, v in values.items()]
     cells = table(cells, "row bigint, column bigint, value int")
-    found = [
-        (a, b, n, product, aa, bb) if a < b else (b, a, n, product, bb, aa)
-        for a, b, n, product, aa, bb in column_products(cells, 3, tiles, block_cells).collect()
-    ]
-    assert sorted(found) == expected
+    assert tuples_of(column_products(cells, 3, block_cells=block_cells)) == expected
+
+
+def test_small_blocks_still_send_on_only_the_nearest_columns(table):
+    rng = random.Random(7)
+    cells = [(row, c, 1 + rng.random()) for row in range(200) for c in rng.sample(range(40), 10)]
+    cells = table(cells, "row bigint, column bigint, value double")
+    every = sorted(tuples_of(column_products(cells, 5)), key=lambda r: r[4] * r[5] / r[3] ** 2)
+    nearest = [row[:2] for one in range(40) for row in [r for r in every if r[0] == one][:3]]
+    sent = block_products(cells, min_shared=5, nearest=3, block_cells=800)
+    assert tuples_of(sent.select("one", "other")) == sorted(nearest)
+
+
+def test_equal_sets_give_a_linear_number_of_links(table):
+    members = [(n, video) for n in range(5000) for video in "ab"] + [(-1, v) for v in "abc"]
+    links = spanning_overlaps(table(members, "set int, element string"), Fraction(1, 4))
+    assert tuples_of(links) == [(-1, 0), *((0, n) for n in range(1, 5000))]
 
 
 @pytest.mark.parametrize("sets_per_block", [3, 1000])
