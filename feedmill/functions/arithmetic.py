@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Makes a cent 1/128, which a double holds exactly, and makes no amount larger.
+MONEY_SCALE = 100 / 128
+
 _MILLION = 1e6
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -26,27 +29,35 @@ def money_parts(amount: Column) -> Column:
     """Sum amounts without rounding, as a struct of whole `cents` and `millionths` of a cent.
 
     Adding doubles in another order gives another result. Adding whole numbers does not (up to
-    2**53), so this is as repeatable as a decimal sum and as fast as a plain one.
+    2**53), so this is as repeatable as a decimal sum and as fast as a plain one. Amounts so `vast`
+    that they have no cents are summed apart, since in cents they could overflow.
     """
-    cents = F.rint(amount * 100)
-    millionths = F.rint((amount * 100 - cents) * _MILLION)
-    return F.struct(F.sum(cents).alias("cents"), F.sum(millionths).alias("millionths"))
-
-
-def cents_sum(amount: Column) -> Column:
-    """Sum amounts and give the result in whole cents, halves going away from zero."""
+    is_vast = F.abs(amount) >= 2.0**53
+    exact = F.when(is_vast, 0.0).otherwise(amount * 100)
+    millionths = F.rint((exact - F.rint(exact)) * _MILLION)
+    return F.struct(
+        F.sum(F.rint(exact)).alias("cents"),
+        F.sum(millionths).alias("millionths"),
+        F.sum(F.when(is_vast, amount).otherwise(0.0)).alias("vast"),
+    )
+
+
+def scaled_money_sum(amount: Column) -> Column:
+    """`money_sum` times `MONEY_SCALE`, in which form sums can be added further without rounding."""
     parts = money_parts(amount)
-    return _whole_cents(parts["cents"], parts["millionths"])
+    return _whole_cents(parts["cents"], parts["millionths"]) / 128 + parts["vast"] * MONEY_SCALE
 
 
 def money_sum(amount: Column) -> Column:
-    """Sum amounts, rounded to two decimals only at the end."""
-    return cents_sum(amount) / 100
+    """Sum amounts, rounded to two decimals only at the end, halves going away from zero."""
+    parts = money_parts(amount)
+    return _whole_cents(parts["cents"], parts["millionths"]) / 100 + parts["vast"]
 
 
 def money_total(parts: Column) -> Column:
     """Sum results of `money_parts`, rounded to two decimals only at the end."""
-    return _whole_cents(F.sum(parts["cents"]), F.sum(parts["millionths"])) / 100
+    cents = _whole_cents(F.sum(parts["cents"]), F.sum(parts["millionths"]))
+    return cents / 100 + F.sum(parts["vast"])
 
 
 def _whole_cents(cents: Column, millionths: Column) -> Column:

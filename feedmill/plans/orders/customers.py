@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.arithmetic import cents_sum, money_parts, money_sum, money_total
+from feedmill.functions.arithmetic import (
+    MONEY_SCALE,
+    money_parts,
+    money_sum,
+    money_total,
+    scaled_money_sum,
+)
 from feedmill.functions.parsing import integer
 from feedmill.operators.custom import reduce_by_key
 from feedmill.operators.ranking import rank_descending, top_k
@@ -25,12 +31,12 @@ def customer_spend_ranking(spark: SparkSession, path: str) -> DataFrame:
     Customers with equal totals share both their rank and their running total.
     """
     orders = ORDERS.read(spark, path)
-    totals = orders.groupBy("customer_id").agg(cents_sum(F.col("amount")).alias("cents"))
-    return rank_descending(totals, "cents").select(
+    totals = orders.groupBy("customer_id").agg(scaled_money_sum(F.col("amount")).alias("scaled"))
+    return rank_descending(totals, "scaled").select(
         "customer_id",
-        (F.col("cents") / 100).alias("total_spent"),
+        (F.col("scaled") / MONEY_SCALE).alias("total_spent"),
         F.col("rank").alias("spend_rank"),
-        (F.col("running_sum") / 100).alias("running_total"),
+        (F.col("running_sum") / MONEY_SCALE).alias("running_total"),
     )
 
 

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions import dates
-from feedmill.functions.arithmetic import floor_mean, magnitude_band, money_sum
+from feedmill.functions.arithmetic import (
+    MONEY_SCALE,
+    floor_mean,
+    magnitude_band,
+    money_sum,
+    scaled_money_sum,
+)
 from feedmill.functions.hashing import md5_shard
 from feedmill.functions.quoting import quote_name, quote_text
 from tests.comparing import evaluate, tuples_of
@@ -36,6 +42,13 @@ def test_money_sum_equals_the_decimal_sum(table):
     }
 
 
+def test_a_vast_amount_stays_finite(table):
+    amounts = table([(1e307,), (0.25,)], "amount double")
+    amount = F.col("amount")
+    sums = amounts.agg(money_sum(amount), scaled_money_sum(amount) / MONEY_SCALE).first()
+    assert list(sums) == pytest.approx([1e307, 1e307])
+
+
 def test_bands_follow_the_order_of_their_values(table):
     values = [-1e300, -1e18, -1.0, -1e-9, 0.0, 1e-9, 2e-9, 1.0, 1.01, 1e18, 1e300]
     banded = table([(v,) for v in values], "v double").select("v", magnitude_band(F.col("v")))
