@@ -1,5 +1,7 @@
 """Make names and values from outside safe to use in column lookups and SQL text."""
 
+from collections.abc import Sequence
+
 
 def quote_name(*parts: str) -> str:
     """Quote a name, or the parts of a dotted one, so that no character has a special meaning."""
@@ -9,3 +11,13 @@ def quote_name(*parts: str) -> str:
 def quote_text(value: str) -> str:
     """Write a text as a SQL string literal that Spark does not search for `${variables}`."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def range_number(value: str, bounds: Sequence, lowest: int = 0) -> str:
+    """Standard SQL that counts, by binary search, the ascending literals up to a value."""
+    if not bounds:
+        return str(lowest)
+    middle = len(bounds) // 2
+    below = range_number(value, bounds[:middle], lowest)
+    above = range_number(value, bounds[middle + 1 :], lowest + middle + 1)
+    return f"CASE WHEN {value} < {bounds[middle]} THEN {below} ELSE {above} END"
