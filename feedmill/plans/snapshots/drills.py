@@ -49,16 +49,18 @@ def snapshot_restart_after_failure(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def snapshot_run_properties(spark: SparkSession, path: str) -> DataFrame:
+def snapshot_run_properties(
+    spark: SparkSession, path: str, loading_job: str = "nightly", auditing_job: str = "audit"
+) -> DataFrame:
     """Create a CSV copy, refresh it, then update its run details; give its record each time."""
     copy = replace(accounts_copy(spark, None, None), file_format="CSV")
     extracts = read_extracts(spark, path)
 
     records = []
     for run_id, number in (("r1", min(extracts)), ("r2", max(extracts))):
-        copy.load(extracts[number], ACCOUNTS, Run("nightly", run_id))
+        copy.load(extracts[number], ACCOUNTS, Run(loading_job, run_id))
         records.append(_record(copy, run_id))
-    copy.record_run(Run("audit", "r3"), started_at=datetime.now(UTC))
+    copy.record_run(Run(auditing_job, "r3"), started_at=datetime.now(UTC))
     records.append(_record(copy, "r3"))
     return reduce(DataFrame.unionByName, records)
 
