@@ -49,29 +49,45 @@ def version_diff(
 
 
 def history_changes(
-    history: DataFrame, snapshot: DataFrame, version: int, key: str, state: Sequence[str]
+    history: DataFrame,
+    snapshot: DataFrame,
+    version: int,
+    following: int | None,
+    key: str,
+    state: Sequence[str],
 ) -> DataFrame:
-    """The history rows that a new snapshot closes or opens; unchanged keys give none.
+    """The history rows that a snapshot closes, opens or makes `obsolete`; unchanged keys give none.
 
     `history` has the key, `valid_from`, `valid_to` (null while the state holds) and the state.
+    For a snapshot that comes late, `following` is the next version that the history already has.
     """
-    held = history.where(F.col("valid_to").isNull()).select(
-        key, "valid_from", F.struct(*state).alias("old")
-    )
-    arrived = snapshot.select(key, F.struct(*state).alias("new"))
+    start, end, next_one = F.col("valid_from"), F.col("valid_to"), F.lit(following).cast("int")
 
-    def period(start, end, values):
-        return F.struct(
-            F.lit(start).alias("valid_from"),
-            F.lit(end).cast("int").alias("valid_to"),
-            F.col(values).alias("state"),
-        )
+    def holding_at(moment: int, name: str) -> DataFrame:
+        rows = history.where((start <= moment) & (end.isNull() | (end > moment)))
+        return rows.select(key, F.struct(start, end, F.struct(*state).alias("state")).alias(name))
 
-    closed, opened = period(F.col("valid_from"), version, "old"), period(version, None, "new")
+    def period(first, last, values, obsolete=False):
+        fields = {"valid_from": first, "valid_to": last, "state": values, "obsolete": obsolete}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    old, new, later = F.col("old"), F.col("new"), F.col("later")
+    arrived = snapshot.select(key, F.struct(*state).alias("new"))
+    compared = holding_at(version, "old").join(arrived, key, "full")
+    changed = compared.where(~old.state.eqNullSafe(new))
+    if following is None:
+        changed = changed.withColumn("later", F.lit(None).cast(changed.schema["old"].dataType))
+    else:
+        changed = changed.join(holding_at(following, "later"), key, "left")
+
+    goes_on = later.state.eqNullSafe(new)
+    periods = F.array(
+        period(old.valid_from, version, old.state),
+        period(version, F.when(goes_on, later.valid_to).otherwise(next_one), new),
+        period(next_one, later.valid_to, later.state, obsolete=goes_on),
+    )
     return (
-        held.join(arrived, key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(key, F.inline(F.array(closed, opened)))
+        changed.select(key, F.inline(periods))
         .where(F.col("state").isNotNull())
-        .select(key, "valid_from", "valid_to", "state.*")
+        .select(key, "valid_from", "valid_to", "state.*", "obsolete")
     )

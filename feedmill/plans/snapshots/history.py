@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.changes import history_changes, version_diff
-from feedmill.plans.snapshots.extracts import EXTRACT_TABLE, extract_numbers, read_extracts
+from feedmill.plans.snapshots.extracts import EXTRACT_TABLE, extract_numbers
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources.tables import read_table
 
@@ -23,9 +23,6 @@ _IN_EVERY_EXTRACT = (
 )
 _STATE = ("org_id", "plan_name", "balance", "is_active")
 
-# Batches are numbered from 0, while an extract number may be any 32-bit integer.
-_LOWEST_EXTRACT_NO = -(2**31)
-
 
 def snapshot_version_diff(spark: SparkSession, path: str) -> DataFrame:
     """List the accounts inserted, updated and deleted between consecutive extracts."""
@@ -37,17 +34,25 @@ def snapshot_row_history(spark: SparkSession, path: str, folder: str | None = No
     """Merge extracts one by one into a table of the periods in which an account's state held.
 
     A period runs from `valid_from` up to, not including, `valid_to`, which is null while it lasts.
-    Only changes are written, and extracts that the table already holds are passed over.
+    Only changes are written, and extracts that the table already holds are passed over. One that
+    comes late is fitted in between its neighbours, which need not be delivered again.
     """
-    extracts = read_extracts(spark, path)
+    extracts = read_table(spark, path, EXTRACT_TABLE)
     period = [F.lit(None).cast("int").alias(end) for end in ("valid_from", "valid_to")]
     history = KeyedTable(
         spark,
         folder or storage.work_folder(spark, "account-history"),
-        extracts[min(extracts)].select(_KEY, *period, *_STATE).schema,
+        extracts.select(_KEY, *period, *_STATE).schema,
         [_KEY, "valid_from"],
     )
-    for number, extract in extracts.items():
-        changes = history_changes(history.read(), extract, number, _KEY, _STATE)
-        history.upsert(changes, batch_no=number - _LOWEST_EXTRACT_NO)
+    merged = set(map(int, storage.children(spark, f"{history.folder}/_merged")))
+    # A run may have stopped between storing an extract and noting it.
+    ends = history.read().select(F.explode(F.array("valid_from", "valid_to")).alias("extract_no"))
+    merged.update(extract_numbers(ends.dropna()))
+    for number in sorted(set(extract_numbers(extracts)) - merged):
+        extract = extracts.where(F.col("extract_no") == number)
+        following = min((other for other in merged if other > number), default=None)
+        changes = history_changes(history.read(), extract, number, following, _KEY, _STATE)
+        history.upsert(changes, delete_if="obsolete")
+        storage.make_folder(spark, f"{history.folder}/_merged/{number}")
     return history.read()

@@ -123,3 +123,13 @@ CSV_RECONCILIATION = f"""
         SELECT count(COLUMNS(*))
         FROM (SELECT * REPLACE ({_EMPTY_TEXT_AS_NULL}) FROM {NEWEST_EXTRACT})
     ) UNPIVOT (copy_values FOR column_name IN (COLUMNS(*))) AS after USING (column_name)"""
+
+INCREMENTAL_COPY = """
+    SELECT * EXCLUDE (extract_no, bookmark), extract_no AS loaded_from
+    FROM account_extracts JOIN (
+        SELECT extract_no, max(max(updated_at)) OVER (
+            ORDER BY extract_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bookmark
+        FROM account_extracts GROUP BY extract_no
+    ) USING (extract_no)
+    WHERE coalesce(updated_at > bookmark, true)
+    QUALIFY extract_no = max(extract_no) OVER (PARTITION BY account_id)"""

@@ -1,9 +1,12 @@
 """Snapshot runs over many tables, and what copies record."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 
-from feedmill.plans.snapshots import drills, extracts, history, loads, sql
+from feedmill.plans.snapshots import drills, extracts, history, incremental, listing, loads, sql
+from feedmill.sinks.keyed_table import KeyedTable
 from tests.comparing import assert_matches_sql, query, rows_of, tuples_of
 
 
@@ -77,3 +80,60 @@ def test_merging_the_extracts_again_leaves_the_history_as_it_is(spark, odd, tmp_
     history.snapshot_row_history(spark, odd, str(tmp_path))
     again = history.snapshot_row_history(spark, odd, str(tmp_path))
     assert_matches_sql(again, sql.ROW_HISTORY, odd)
+
+
+@pytest.mark.parametrize("runs", [[[0, 2, 3], [0, 1, 2, 3]], [[3], [0], [2], [1]]])
+def test_a_late_extract_gives_the_history_of_a_timely_one(spark, table, tmp_path, runs):
+    # Every account has its own sequence of absence and two states.
+    rows = [(n, no, n // 3**no % 3, "plan", None, True) for n in range(81) for no in range(4)]
+    schema = "account_id bigint, extract_no int, org_id bigint, plan_name string, "
+    every = table([r for r in rows if r[2]], schema + "balance decimal(14,2), is_active boolean")
+    every.write.parquet(f"{tmp_path}/all/account_extracts.parquet")
+    for run_no, numbers in enumerate(runs):
+        every.where(every.extract_no.isin(numbers)).write.parquet(f"{tmp_path}/{run_no}")
+        merged = history.snapshot_row_history(spark, f"{tmp_path}/{run_no}", f"{tmp_path}/table")
+    assert_matches_sql(merged, sql.ROW_HISTORY, f"{tmp_path}/all")
+
+
+def test_an_increment_takes_later_and_unstamped_rows_and_survives_a_stop(
+    table, tmp_path, monkeypatch
+):
+    def load(*rows: tuple) -> list[tuple]:
+        stamped = [(*row, tick and datetime(2024, 1, 1, 0, 0, 0, tick)) for *row, tick in rows]
+        source = table(stamped, "id int, name string, changed timestamp_ntz")
+        copy = incremental.load_increment(source, "id", "changed", str(tmp_path))
+        return tuples_of(copy.drop("changed"))
+
+    load((1, "a", 5), (2, "b", 4), (3, "c", None), (4, "vanishes", 1))
+    second = (1, "same stamp", 5), (2, None, 6), (3, "unstamped", None), (5, "too old", 2)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        load(*second)
+    expected = [(1, "a"), (2, None), (3, "unstamped"), (4, "vanishes")]
+    assert load(*second) == load(*second) == expected
+
+
+def test_repeating_the_incremental_runs_changes_nothing(spark, odd, tmp_path):
+    incremental.accounts_incremental_load(spark, odd, str(tmp_path))
+    again = incremental.accounts_incremental_load(spark, odd, str(tmp_path))
+    assert_matches_sql(again, sql.INCREMENTAL_COPY, odd)
+
+
+def test_each_fault_of_a_copy_is_named(spark, table, tmp_path):
+    entries = [(f"src_{name}", None, None, None) for name in "abcd"] + [
+        ("lake_a", "CSV", "/lake_a/version_1/", "1"),
+        ("lake_b", "orc", "/lake_b/", "0"),
+        ("lake_c", "json", "/lake_c/version_2/", "two"),
+        ("lake_d", "json", "/lake_d/version_2/", "2"),
+        ("temp_lake_d", "json", "/lake_d/version_3/", "3"),
+        ("lake_e", "json", "/lake_e/version_0/", "0"),
+    ]
+    schema = "table_name string, classification string, storage_path string, table_version string"
+    table(entries, schema).write.parquet(f"{tmp_path}/listing")
+    assert tuples_of(listing.catalog_copy_faults(spark, f"{tmp_path}/listing")) == [
+        ("lake_b", "unknown format"),
+        ("lake_b", "wrong folder"),
+        ("lake_c", "unreadable version"),
+        ("lake_d", "unfinished load"),
+        ("lake_e", "no source"),
+    ]
