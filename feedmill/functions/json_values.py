@@ -22,15 +22,26 @@ _END = "end"
 _PADDED_OBJECT = rf"(?s)\A{WHITE_SPACE}*+(\{{.*\}}){WHITE_SPACE}*+,?{WHITE_SPACE}*+\z"
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_BRACKET_OR_REST = rf'[\[\]{{}}]|(?:"{_STRING_BODY}"|[^"\[\]{{}}]++)++'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class JsonColumn(NamedTuple):
-    """The column `name`, holding what `read` makes of the marked value of `key`."""
+    """The column `name`, holding what `read` makes of the marked value of `key`.
+
+    An array or object is compact unless it is wanted `as_written`.
+    """
 
     name: str
     key: str
     read: Callable[[Column], Column]
+    as_written: bool = False
+
+    def value(self, line: Column, members: Column) -> Column:
+        """The marked value in a line that has these members."""
+        if self.as_written:
+            return written_member(line, members, self.key)
+        return member(members, self.key)
 
 
 def _marked(text: Column) -> Column:
@@ -75,8 +86,44 @@ def member_names(members: Column) -> Column:
 
 def member(members: Column, name: Column | str) -> Column:
     """The marked value of a key; null for JSON null and for a missing key."""
-    position = F.array_position(members["keys"], F.concat(F.lit(_MARK), F.lit(name)))
-    return F.get(members["values"], position.cast("int") - 1)
+    return F.get(members["values"], _position(members, name) - 1)
+
+
+def written_member(line: Column, members: Column, name: str) -> Column:
+    """Like `member`, but an array or object keeps the white space and escapes of the line."""
+    value, values = member(members, name), members["values"]
+    up_to_it = F.slice(values, _position(members, name), F.size(values))
+    nth = F.size(F.filter(up_to_it, _is_nested))
+    return F.when(_is_nested(value), _marked(_nested_text(line, nth))).otherwise(value)
+
+
+def _position(members: Column, name: Column | str) -> Column:
+    return F.array_position(members["keys"], F.concat(F.lit(_MARK), F.lit(name))).cast("int")
+
+
+def _is_nested(value: Column) -> Column:
+    return value.startswith("[") | value.startswith("{")
+
+
+def _nested_text(line: Column, nth: Column) -> Column:
+    """Cut the nth array or object among its values out of a record, by counting brackets."""
+    tokens = F.regexp_extract_all(line, F.lit(_BRACKET_OR_REST), 0)
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth = so_far.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        at = so_far.at + F.length(token)
+        bounds = F.when(depth + so_far.depth == 3, F.array_append(so_far.bounds, at))
+        return _scan(depth, at, bounds.otherwise(so_far.bounds))
+
+    def cut(done: Column) -> Column:
+        first, last = (F.get(done.bounds, 2 * nth - back) for back in (2, 1))
+        return F.substr(line, first, last - first + 1)
+
+    return F.aggregate(tokens, _scan(F.lit(0), F.lit(0), F.array().cast("array<int>")), step, cut)
+
+
+def _scan(depth: Column, at: Column, bounds: Column) -> Column:
+    return F.struct(depth.alias("depth"), at.alias("at"), bounds.alias("bounds"))
 
 
 def as_string(value: Column) -> Column:
@@ -105,8 +152,8 @@ def as_boolean(value: Column) -> Column:
 
 
 def as_json(value: Column) -> Column:
-    """An array or object as compact JSON text; null for any other type."""
-    return F.when(value.startswith("[") | value.startswith("{"), _unmarked(value))
+    """An array or object as JSON text; null for any other type."""
+    return F.when(_is_nested(value), _unmarked(value))
 
 
 def as_text(value: Column) -> Column:

@@ -5,6 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.functions.quoting import quote_name, range_number
+
+_MOST_BLOCKS = 4096
+
 
 def with_preceding(
     rows: DataFrame,
@@ -43,3 +47,14 @@ def with_preceding(
         .where("_is_row")
         .drop("_block", "_is_row")
     )
+
+
+def quantile_block(rows: DataFrame, column: str) -> Column:
+    """Number ranges of a whole-numbered column that hold about equally many rows, gaps or not.
+
+    There are as many as the session has shuffle partitions, up to `_MOST_BLOCKS`.
+    """
+    count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_BLOCKS)
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(count))})")
+    starts = rows.agg(F.percentile_approx(column, shares, 10 * count)).first()[0] or []
+    return F.expr(range_number(quote_name(column), sorted(set(starts))[1:]))

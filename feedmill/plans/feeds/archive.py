@@ -4,28 +4,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.sinks.files import add_partition
-from feedmill.sources.lines import is_line_table, number_text_lines, read_line_table
+from feedmill.functions.decoding import UTF_8
+from feedmill.session import defaulting_to
+from feedmill.sinks.files import add_partition, write_files
+from feedmill.sources import lines, rejects
 
+_RUN_PREFIX = "first_line_no="
+_FILE_SCHEMA = "file_name string, last_line_no bigint"
 
-def archive_deliveries(spark: SparkSession, path: str, line_table: str) -> DataFrame:
+
+def archive_deliveries(
+    spark: SparkSession, path: str, line_table: str, files_at_once: int = 10_000
+) -> DataFrame:
     """Append the files under `path` that the line table lacks, numbering on from its last line.
 
-    A run's lines appear all at once, so a stopped run adds nothing and can be started again.
+    The lines of up to `files_at_once` files appear together, so a stopped run can be started again.
     Files are known by name and must be complete when they are put under `path`.
     """
-    if not is_line_table(line_table):
+    _check_name(line_table)
+    delivered = spark.read.load(path, "binaryFile").where("length > 0")
+    delivered = delivered.select(F.col("_metadata.file_path").alias("file_name"), "path")
+    while True:
+        known = _archived_files(spark, line_table)
+        new = delivered.join(known, "file_name", "left_anti").sort("file_name").take(files_at_once)
+        if new:
+            last_line_no = known.agg(F.zeroifnull(F.max("last_line_no"))).first()[0]
+            _append(spark, [storage.literal(file.path) for file in new], line_table, last_line_no)
+        if len(new) < files_at_once:
+            return lines.read_line_table(spark, line_table)
+
+
+def transcode_feed(
+    spark: SparkSession,
+    path: str,
+    line_table: str,
+    encoding: str = UTF_8,
+    feed: str = "text_lines",
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Store text files of a declared encoding as a line table, which every job can read.
+
+    A line that is not valid in the encoding is quarantined with its bytes or, if strict, fails the
+    job before anything is stored. No character is replaced or dropped.
+    """
+    _check_name(line_table)
+    text = lines.without_line_ends(lines.read_text_files(spark, [path], encoding))
+    parsed = text.withColumn("reason", rejects.decoding_fault(text))
+    screen = rejects.Screen(feed, quarantine, strict, encoding)
+    decoded = screen.select(parsed, ["line_no", "file_name", "line"])
+    return write_files(decoded, line_table, replace=True)
+
+
+def _check_name(line_table: str) -> None:
+    if not lines.is_line_table(line_table):
         raise ValueError(f"the name of a line table must end in .parquet, unlike {line_table}")
-    storage.make_folder(spark, line_table)
-    archived = read_line_table(spark, line_table)
 
-    delivered = spark.read.load(path, "binaryFile").where("length > 0")
-    is_archived = F.col("uri") == F.col("file_name")
-    new = delivered.select(F.col("_metadata.file_path").alias("uri"), "path").join(
-        archived.select("file_name").distinct(), is_archived, "left_anti"
-    )
-    if new_files := [storage.literal(file.path) for file in new.collect()]:
-        last_line_no = archived.agg(F.zeroifnull(F.max("line_no"))).first()[0]
-        lines = number_text_lines(spark, new_files, last_line_no)
-        add_partition(lines, f"{line_table}/first_line_no={last_line_no + 1}")
-    return read_line_table(spark, line_table)
+
+def _append(spark: SparkSession, files: list[str], line_table: str, last_line_no: int) -> None:
+    """Count the lines of each split, then write them with their numbers."""
+    # Both passes must cut the files alike, even if executors come or go between them.
+    alike = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with defaulting_to(spark, alike):
+        text = lines.read_text_files(spark, files).drop(lines.UNDECODABLE)
+        new = lines.number_places(text, lines.tally_splits(text))
+        new = new.withColumn("line_no", F.col("line_no") + last_line_no)
+        add_partition(new, f"{line_table}/{_RUN_PREFIX}{last_line_no + 1}")
+
+
+def _archived_files(spark: SparkSession, line_table: str) -> DataFrame:
+    """The archive's own list of its files. Only lines that it does not cover yet are read."""
+    listing = f"{line_table}/_files/list"
+    storage.make_folder(spark, listing)
+    runs = {name for name in storage.children(spark, line_table) if name.startswith(_RUN_PREFIX)}
+    for run in runs.difference(storage.children(spark, listing)):
+        by_file = lines.read_line_table(spark, f"{line_table}/{run}").groupBy("file_name")
+        add_partition(by_file.agg(F.max("line_no").alias("last_line_no")), f"{listing}/{run}")
+    return spark.read.schema(_FILE_SCHEMA).parquet(listing)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import utc_day
-from feedmill.operators.running import with_preceding
+from feedmill.operators.running import quantile_block, with_preceding
 from feedmill.plans.movies.feed import RATINGS
-from feedmill.sources.lines import line_block, read_lines
+from feedmill.sources.lines import numbered, read_lines
 
 
 def feed_resent_lines(spark: SparkSession, path: str, feed: str = RATINGS.feed) -> DataFrame:
@@ -29,9 +29,11 @@ def rating_lateness(spark: SparkSession, path: str) -> DataFrame:
 
     This tells for how long a day's figures keep changing, and what a cut-off would lose.
     """
-    days = RATINGS.read(spark, path).select("line_no", utc_day(F.col("rated_second")).alias("day"))
+    lines = numbered(RATINGS.lines(spark, path))
+    block = quantile_block(lines, "line_no")
+    days = RATINGS.records(lines).select("line_no", utc_day(F.col("rated_second")).alias("day"))
     arrivals = with_preceding(
-        days, block=line_block(), order=F.col("line_no"), columns={"newest": "day"}, fold=F.max
+        days, block=block, order=F.col("line_no"), columns={"newest": "day"}, fold=F.max
     )
     days_late = F.greatest(F.datediff("newest", "day"), F.lit(0)).alias("days_late")
     return arrivals.groupBy(days_late).agg(F.count("*").alias("rating_count"))

@@ -2,15 +2,20 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_values import JsonColumn, as_choice, member_names
+from feedmill import storage
+from feedmill.functions.json_values import JsonColumn, as_choice, member, member_names
 from feedmill.operators.choices import resolve_choices
 from feedmill.operators.null_fields import drop_null_fields
 from feedmill.plans.people.feed import PEOPLE_JSON_FEED
 from feedmill.plans.videos.feed import VIDEO_JSON_FEED
-from feedmill.sources.json_lines import load_json_records, read_json_records
+from feedmill.sources.json_lines import parse_json_lines, with_json_columns
+from feedmill.sources.lines import read_lines
+from feedmill.sources.rejects import Screen
+
+OTHER_MEMBERS = "other_members"
 
 
 def json_inferred_load(
@@ -19,19 +24,27 @@ def json_inferred_load(
     feed: str,
     quarantine: str | None = None,
     strict: bool = False,
-    max_columns: int = 1000,
+    max_columns: int = 100,
 ) -> DataFrame:
     """Load a JSON feed with a column per key, in text order, typed by what all its records hold.
 
     A key with one type gives a plain column, a key with several a struct with a field for each,
-    and a key that is always null none. More than `max_columns` keys are an error, since they
-    suggest that the keys are data.
+    and a key that is always null none. Keys beyond the `max_columns` most frequent are likely to be
+    data; they are kept, with their types, in the map `other_members`.
     """
-    names = read_json_records(spark, path, feed).select(F.explode(member_names(F.col("members"))))
-    keys = sorted(key for (key,) in names.distinct().take(max_columns + 1))
-    if len(keys) > max_columns:
-        raise ValueError(f"{feed} has more than {max_columns} different keys")
-    choices = load_json_records(spark, path, feed, _choice_columns(keys), quarantine, strict)
+    members = F.col("members")
+    parsed = parse_json_lines(read_lines(spark, path, feed))
+    records = Screen(feed, quarantine, strict).select(parsed, [members])
+    uses = records.select(F.explode(member_names(members)).alias("key")).groupBy("key").count()
+    keys = sorted(row.key for row in uses.sort(F.desc("count"), "key").take(max_columns))
+
+    def entry(key: Column) -> Column:
+        return F.struct(key, as_choice(member(members, key)))
+
+    others = F.array_except(member_names(members), F.lit(keys).cast("array<string>"))
+    rest = F.when(F.size(others) > 0, F.map_from_entries(F.transform(others, entry)))
+    looked_up, typed = with_json_columns(records, _choice_columns(keys))
+    choices = storage.materialize(looked_up.select(*typed, rest.alias(OTHER_MEMBERS)))
     return drop_null_fields(resolve_choices(choices))
 
 
@@ -47,7 +60,7 @@ def video_records_inferred_load(spark: SparkSession, path: str) -> DataFrame:
 
 def _choice_columns(keys: Iterable[str]) -> list[JsonColumn]:
     """Name columns after keys; column names ignore case, so a clash gets underscores appended."""
-    columns, taken = [], {""}
+    columns, taken = [], {"", OTHER_MEMBERS}
     for key in keys:
         name = key
         while name.lower() in taken:

@@ -11,9 +11,9 @@ from feedmill.plans.movies.feed import RATED_MOVIES, TITLES
 from feedmill.plans.orders.feed import ORDERS
 from feedmill.plans.people.feed import MEMBERS
 from feedmill.plans.weather.feed import UNDATED_READINGS
-from feedmill.sources.lines import read_lines
+from feedmill.sources.lines import numbered
 from feedmill.sources.records import SHORT_LINE, Layout
-from feedmill.sources.rejects import write_quarantine
+from feedmill.sources.rejects import rejected, write_quarantine
 
 _CHECKED = (ORDERS, MEMBERS, UNDATED_READINGS, RATED_MOVIES, TITLES)
 
@@ -25,7 +25,7 @@ def feed_validation_report(
     quarantine = quarantine or storage.work_folder(spark, "quarantine")
 
     def check(layout: Layout) -> DataFrame:
-        return validate(read_lines(spark, path, layout.feed), layout, quarantine)
+        return validate(numbered(layout.lines(spark, path), per_file=True), layout, quarantine)
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, check, _CHECKED, len(_CHECKED)))
 
@@ -37,7 +37,7 @@ def validate(lines: DataFrame, layout: Layout, quarantine: str) -> DataFrame:
     """
     is_short = F.col("reason") == SHORT_LINE
     failures = (
-        write_quarantine(layout.parse(lines), layout.feed, quarantine)
+        write_quarantine(rejected(layout.parse(lines)), layout.feed, quarantine)
         .groupBy("file_name")
         .agg(
             F.count_if(is_short).alias("short_lines"),

@@ -1,8 +1,11 @@
 """Which movies are rated most often. Repeated lines count and ties go to the lower id."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.decoding import UTF_8
 from feedmill.operators.joins import join_summary, look_up
 from feedmill.operators.ranking import rank_descending, top_k
 from feedmill.plans.movies.feed import RATED_MOVIES, RATINGS, TITLES, current_titles
@@ -35,24 +38,27 @@ def top_ten_movies_with_titles(
     titles_path: str | None = None,
     quarantine: str | None = None,
     strict: bool = False,
+    titles_encoding: str = UTF_8,
 ) -> DataFrame:
     """List the ten most rated movies by title.
 
     A movie without a title keeps its place with a null title, or fails the job if `strict`.
     """
     top = most_rated(_rating_counts(spark, path, quarantine, strict), 10)
-    titles = TITLES.read_screened(spark, titles_path or path, quarantine, strict)
+    layout = replace(TITLES, encoding=titles_encoding)
+    titles = layout.read_screened(spark, titles_path or path, quarantine, strict)
     titled = look_up(top, current_titles(titles), "movie_id", strict)
     return titled.select("place", "title", "rating_count").sort("place")
 
 
 def movie_popularity_ranking(
-    spark: SparkSession, path: str, titles_path: str | None = None
+    spark: SparkSession, path: str, titles_path: str | None = None, titles_encoding: str = UTF_8
 ) -> DataFrame:
     """Rank all rated movies by their number of ratings; the title is null where none is known."""
     ratings = RATED_MOVIES.read(spark, path)
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    titles = current_titles(TITLES.read(spark, titles_path or path))
+    layout = replace(TITLES, encoding=titles_encoding)
+    titles = current_titles(layout.read(spark, titles_path or path))
     return (
         look_up(rank_descending(counts, "rating_count"), titles, "movie_id")
         .select("movie_id", "title", "rating_count", F.col("rank").alias("popularity_rank"))

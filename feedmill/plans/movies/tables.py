@@ -6,10 +6,12 @@ from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.functions.dates import month_label, utc_clock_time, utc_day
+from feedmill.functions.decoding import UTF_8
 from feedmill.plans.movies.feed import RATINGS, TITLES, current_titles
 from feedmill.sinks.files import write_files
 from feedmill.sinks.keyed_table import KeyedTable
 from feedmill.sources import rejects
+from feedmill.sources.deliveries import in_delivery_order
 from feedmill.sources.lines import read_lines
 
 _TITLE_SCHEMA = "movie_id bigint, title string, line_no bigint"
@@ -45,19 +47,19 @@ def movie_title_upsert(
     quarantine: str | None = None,
     strict: bool = False,
     max_batches: int = 16,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Merge title files, a delivery at a time, into the table of current titles.
 
     The highest `line_no` wins, so deliveries may be merged in any order, twice or together; a long
-    backlog is dealt into `max_batches` merges. The lines of text files are numbered on from the
-    highest that the table holds.
+    backlog is dealt into `max_batches` merges. A text file ranks by when it was first merged.
     """
     folder = folder or storage.work_folder(spark, "titles")
     table = KeyedTable(spark, folder, T.StructType.fromDDL(_TITLE_SCHEMA), ["movie_id"], "line_no")
-    parsed = TITLES.parse(read_lines(spark, path, TITLES.feed, table.highest_precedence()))
+    lines = in_delivery_order(read_lines(spark, path, TITLES.feed, encoding), folder)
     batch = F.pmod(F.hash("file_name"), F.lit(max_batches)).alias("batch")
-    typed = parsed.select(*table.schema.names, batch, rejects.rejection())
-    titles = rejects.screen_result(typed, TITLES.feed, quarantine, strict)
+    screen = rejects.Screen(TITLES.feed, quarantine, strict)
+    titles = screen.select(TITLES.parse(lines), [*table.schema.names, batch])
     for (number,) in titles.select("batch").distinct().take(max_batches):
         table.upsert(current_titles(titles.where(F.col("batch") == number)))
     return table.read()

@@ -12,11 +12,19 @@ CURRENT_MEMBERS = f"""(
     SELECT id, name, age, friends FROM {_MEMBER_LINES} WHERE id IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY id))"""
 
+_UNBRACKETED = r"""(?:"(?:[^"\\]|\\.)*"|[^]["{}])"""
+# An array or object of up to two levels, which DuckDB itself would give compacted.
+_NESTED = rf"[\[{{](?:{_UNBRACKETED}|[\[{{]{_UNBRACKETED}*[]}}])*[]}}]"
+_AS_WRITTEN = rf"""if(
+    kind IN ('array', 'object'),
+    regexp_extract(record, '.*"' || key || '"\s*:\s*({_NESTED})', 1),
+    value ->> '$')"""
+
 _JSON_PEOPLE = f"""(
     SELECT line_no,
-        max(value ->> '$') FILTER (key = 'age') AS age,
-        max(value ->> '$') FILTER (key = 'id') AS id,
-        max(value ->> '$') FILTER (key = 'name') AS name,
+        max({_AS_WRITTEN}) FILTER (key = 'age') AS age,
+        max({_AS_WRITTEN}) FILTER (key = 'id') AS id,
+        max({_AS_WRITTEN}) FILTER (key = 'name') AS name,
         max(kind) FILTER (key = 'name') AS name_kind
     FROM {json_records("people_json_lines")}
     LEFT JOIN {json_members("people_json_lines")} USING (line_no)

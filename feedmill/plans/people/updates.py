@@ -1,5 +1,7 @@
 """The JSON feed of people, and its merge into the member table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from feedmill import storage
 from feedmill.functions.json_values import JsonColumn, as_string, as_text
 from feedmill.functions.parsing import integer
 from feedmill.operators.latest import latest_per_key
-from feedmill.plans.people.feed import PEOPLE_JSON_FEED, read_current_members
+from feedmill.plans.people.feed import MEMBER_COLUMNS, MEMBERS, PEOPLE_JSON_FEED
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources.json_lines import load_json_records, read_json_records, select_members
+from feedmill.sources.deliveries import in_delivery_order
+from feedmill.sources.json_lines import json_records, load_json_records, select_members
+from feedmill.sources.lines import read_lines
 
 _KEYS = ("age", "id", "name")
 
@@ -22,7 +26,7 @@ def people_json_load(
     show: bool = True,
 ) -> DataFrame:
     """Read each JSON record's age, id and name as text, and print 20 rows if `show` is set."""
-    columns = [JsonColumn(key, key, as_text) for key in _KEYS]
+    columns = [JsonColumn(key, key, as_text, as_written=True) for key in _KEYS]
     people = load_json_records(spark, path, PEOPLE_JSON_FEED, columns, quarantine, strict)
     if show:
         people.show(20)
@@ -35,30 +39,40 @@ def people_merge(
     """Store the member table, then merge the JSON feed into it.
 
     `origin` tells whether an id came from the member files (`csv`), the feed (`json`) or `both`.
+    A usable name or age of an id's last JSON record replaces the member's. The two are stored side
+    by side and combined on reading, so a later run undoes nothing that an earlier one merged.
     """
-    members = read_current_members(spark, path).withColumn("origin", F.lit("csv"))
     folder = folder or storage.work_folder(spark, "members")
-    table = KeyedTable(spark, folder, members.schema, ["id"])
-    table.upsert(members)
-    merge_updates(table, read_json_records(spark, updates_path or path, PEOPLE_JSON_FEED))
+    members = _merge(MEMBERS.lines(spark, path), _members, f"{folder}/members")
+    lines = read_lines(spark, updates_path or path, PEOPLE_JSON_FEED)
+    updates = _merge(lines, _updates, f"{folder}/updates").withColumnRenamed("line_no", "update_no")
+    origin = F.when(F.isnull("update_no"), "csv").when(F.isnull("line_no"), "json")
+    return members.join(updates, "id", "full").select(
+        "id",
+        F.coalesce("new_name", "name").alias("name"),
+        F.coalesce("new_age", "age").alias("age"),
+        "friends",
+        origin.otherwise("both").alias("origin"),
+    )
+
+
+def _merge(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Upsert each id's last record, and give all that the folder then holds."""
+    records = parse(in_delivery_order(lines, folder))
+    table = KeyedTable(lines.sparkSession, folder, records.schema, ["id"], "line_no")
+    table.upsert(latest_per_key(records, ["id"], ["line_no"]))
     return table.read()
 
 
-def merge_updates(members: KeyedTable, records: DataFrame) -> None:
-    """Apply each id's last JSON record: a usable name or age replaces the stored one."""
-    typed = select_members(records, _KEYS, keep=["line_no"]).select(
+def _members(lines: DataFrame) -> DataFrame:
+    return MEMBERS.records(lines).select("line_no", *MEMBER_COLUMNS)
+
+
+def _updates(lines: DataFrame) -> DataFrame:
+    typed = select_members(json_records(lines), _KEYS, keep=["line_no"]).select(
         "line_no",
         integer(as_text(F.col("id"))).alias("id"),
         as_string(F.col("name")).alias("new_name"),
         integer(as_text(F.col("age"))).alias("new_age"),
     )
-    updates = latest_per_key(typed.dropna(subset="id"), ["id"], ["line_no"])
-    members.upsert(
-        updates.join(members.read(), "id", "left").select(
-            "id",
-            F.coalesce("new_name", "name").alias("name"),
-            F.coalesce("new_age", "age").alias("age"),
-            "friends",
-            F.when(F.col("origin") != "json", "both").otherwise("json").alias("origin"),
-        )
-    )
+    return typed.dropna(subset="id")

@@ -13,7 +13,8 @@ from feedmill.operators.null_fields import count_filled, drop_null_fields, leave
 from feedmill.plans.videos.feed import CHART_COLUMNS, CHART_TABLE, VIDEO_JSON_FEED
 from feedmill.session import described_as
 from feedmill.sinks.files import read_files, write_files
-from feedmill.sources.json_lines import load_json_records, read_json_records, select_members
+from feedmill.sources.json_lines import json_records, load_json_records, select_members
+from feedmill.sources.lines import numbered, read_lines
 from feedmill.sources.tables import literal_table, read_table
 
 _RENAMED = {"description": "custom_column"}
@@ -73,7 +74,8 @@ def mixed_types_to_struct(
     spark: SparkSession, path: str, keys: Sequence[str] = _MIXED_KEYS
 ) -> DataFrame:
     """Keep JSON keys whose type varies without loss, as structs with one field per type."""
-    values = select_members(read_json_records(spark, path, VIDEO_JSON_FEED), keys, keep=["line_no"])
+    records = json_records(numbered(read_lines(spark, path, VIDEO_JSON_FEED)))
+    values = select_members(records, keys, keep=["line_no"])
     return values.withColumns({key: as_choice(F.col(key)) for key in keys})
 
 

@@ -8,8 +8,7 @@ from feedmill.operators.batches import consecutive_batches
 from feedmill.operators.latest import latest_per_key
 from feedmill.plans.weather.feed import READING_KEY, READINGS
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources import rejects
-from feedmill.sources.lines import read_lines
+from feedmill.sources.deliveries import in_delivery_order
 
 _SCHEMA = "station string, reading_date date, kind string, reading_value double, line_no bigint"
 
@@ -24,14 +23,14 @@ def weather_corrections_upsert(
 ) -> DataFrame:
     """Merge late and corrected lines into the table of current readings, a batch at a time.
 
-    The highest `line_no` wins, so a stopped merge is simply run again. The lines of text files are
-    numbered on from the highest that the table holds.
+    The highest `line_no` wins, so a stopped merge is simply run again. A text file ranks by when it
+    was first merged.
     """
     folder = folder or storage.work_folder(spark, "readings")
     table = KeyedTable(spark, folder, T.StructType.fromDDL(_SCHEMA), READING_KEY, "line_no")
-    parsed = READINGS.parse(read_lines(spark, path, READINGS.feed, table.highest_precedence()))
-    typed = parsed.select(*table.schema.names, rejects.rejection())
-    readings = rejects.screen_result(typed, READINGS.feed, quarantine, strict)
-    for batch in consecutive_batches(readings, "line_no", batches):
-        table.upsert(latest_per_key(batch, READING_KEY, ["line_no"]))
+    lines = in_delivery_order(READINGS.lines(spark, path), folder)
+    READINGS.screen(lines, quarantine, strict)
+    for batch in consecutive_batches(lines, "line_no", batches):
+        readings = READINGS.records(batch).select(table.schema.names)
+        table.upsert(latest_per_key(readings, READING_KEY, ["line_no"]))
     return table.read()

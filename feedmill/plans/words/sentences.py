@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.custom import flat_map_rows
 from feedmill.plans.words import TEXT_FEED
-from feedmill.sources.lines import read_lines
+from feedmill.sources.lines import numbered, read_lines
 
 _SENTENCE_SCHEMA = "line_no bigint, sentence_no int, sentence string, char_count int"
 
 
 def split_sentences(spark: SparkSession, path: str) -> DataFrame:
     """Give one row per sentence: a non-empty piece between full stops, without outer blanks."""
-    lines = read_lines(spark, path, TEXT_FEED).select("line_no", "line")
+    lines = numbered(read_lines(spark, path, TEXT_FEED).select("line_no", "line"))
     return flat_map_rows(lines, _sentences, _SENTENCE_SCHEMA)
 
 

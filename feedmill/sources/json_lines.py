@@ -5,7 +5,7 @@ Records carry a `members` column, which `feedmill.functions.json_values` takes a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values
@@ -17,20 +17,26 @@ NOT_AN_OBJECT = "not one JSON object"
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """Add `members` and a `reason`, null if the line is a record, to the non-empty lines."""
+    """Add `members` and a `reason`, null if the line is a record. Empty lines are passed over."""
     members = json_values.record_members(F.col("_parsed"))
+    fault = F.when(F.col("line") == "", rejects.PASSED_OVER).otherwise(NOT_AN_OBJECT)
+    reason = F.coalesce(rejects.decoding_fault(lines), F.when(F.isnull("members"), fault))
     return (
-        lines.where(F.col("line") != "")
-        .withColumn("_parsed", json_values.parse_line(F.col("line")))
+        lines.withColumn("_parsed", json_values.parse_line(F.col("line")))
         # Filters cannot be pushed below `explode`, so they never parse a line a second time.
         .select(*lines.columns, F.explode(F.array(members)).alias("members"))
-        .withColumn("reason", F.when(F.col("members").isNull(), NOT_AN_OBJECT))
+        .withColumn("reason", reason)
     )
 
 
+def json_records(lines: DataFrame) -> DataFrame:
+    """The JSON records among some lines."""
+    return rejects.accepted(parse_json_lines(lines))
+
+
 def read_json_records(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a feed's JSON records, skipping other lines."""
-    return rejects.accepted(parse_json_lines(read_lines(spark, path, feed)))
+    return json_records(read_lines(spark, path, feed))
 
 
 def load_json_records(
@@ -45,13 +51,18 @@ def load_json_records(
 
     Other non-empty lines are quarantined or, if `strict`, fail the job.
     """
-    members = F.col("members")
+    parsed = parse_json_lines(read_lines(spark, path, feed))
+    return rejects.Screen(feed, quarantine, strict).select(*with_json_columns(parsed, columns))
+
+
+def with_json_columns(
+    parsed: DataFrame, columns: Sequence[JsonColumn]
+) -> tuple[DataFrame, list[Column]]:
+    """Look each column's key up once, and give the expressions that make the typed columns."""
     slots = {f"_value_{index}": column for index, column in enumerate(columns)}
-    marked = {slot: json_values.member(members, column.key) for slot, column in slots.items()}
+    marked = {slot: column.value(F.col("line"), F.col("members")) for slot, column in slots.items()}
     typed = [column.read(F.col(slot)).alias(column.name) for slot, column in slots.items()]
-    parsed = parse_json_lines(read_lines(spark, path, feed))
-    result = parsed.withColumns(marked).select(*typed, rejects.rejection())
-    return rejects.screen_result(result, feed, quarantine, strict)
+    return parsed.withColumns(marked), typed
 
 
 def select_members(records: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,17 +1,24 @@
-"""Feeds as numbered lines: `line_no` (order of arrival), `file_name` and `line`.
+"""Feeds as ordered lines: `line_no` (order of arrival), `file_name` and `line`.
 
 A feed is either a set of text files or a *line table*, a Parquet table with these three columns.
+
+Large text files are read in parallel splits, so the number of a line is not known while it is read.
+Its `line_no` is therefore its *place*: the file, the split and a position, which sort as the number
+would. That serves every job in which the last line wins; `numbered` makes numbers of places.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmill import storage
+from feedmill.functions.decoding import UTF_8, try_decode
 from feedmill.functions.parsing import without_suffix
 from feedmill.operators.joins import broadcast_if_small
-from feedmill.session import fill_in
 from feedmill.sources.tables import arriving_files, locate
 
 LINE_SCHEMA = "line_no bigint, file_name string, line string"
+# Lines of text files also have this column. Where it is true, `line` holds the bytes as they came.
+UNDECODABLE = "is_undecodable"
 
 
 def is_line_table(path: str) -> bool:
@@ -19,20 +26,12 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def line_block() -> Column:
-    """Number the stretches of consecutive lines that are short enough to be sorted in one task."""
-    return F.shiftright("line_no", 18)
-
-
-def read_lines(spark: SparkSession, path: str, feed: str, line_offset: int = 0) -> DataFrame:
-    """Read a feed from text files, from a `.parquet` line table or from a dataset folder.
-
-    A line table brings its own numbers; those of text files start after `line_offset`.
-    """
+def read_lines(spark: SparkSession, path: str, feed: str, encoding: str = UTF_8) -> DataFrame:
+    """Read a feed from text files, from a `.parquet` line table or from a dataset folder."""
     location = locate(spark, path, feed)
     if is_line_table(location):
-        return _without_line_ends(read_line_table(spark, location))
-    return _without_line_ends(number_text_lines(spark, [location], line_offset))
+        return without_line_ends(read_line_table(spark, location))
+    return without_line_ends(read_text_files(spark, [location], encoding))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,35 +39,21 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path).select("line_no", "file_name", "line")
 
 
-def number_text_lines(spark: SparkSession, paths: list[str], line_offset: int = 0) -> DataFrame:
-    """Cut text files at each LF and number their lines, in name order, from `line_offset` + 1.
-
-    Large files are still read in parallel splits. Numbering costs one extra pass that counts the
-    lines of each split, and Spark leaves that pass out when `line_no` is not used.
-    """
-    # Both passes must cut the files alike, even if executors come or go between them.
-    fill_in(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+def read_text_files(spark: SparkSession, paths: list[str], encoding: str = UTF_8) -> DataFrame:
+    """Cut text files at each LF, and give every line its place."""
     text = spark.read.text(paths, lineSep="\n")
     files = text.inputFiles()
     if not files or any(map(is_line_table, files)):
         raise FileNotFoundError(f"{paths[0]} is not a feed of text files")
 
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    split_key = ["file_name", "split_start"]
-    splits = lines.groupBy(split_key).agg(
-        F.count("*").alias("lines"), F.min("position").alias("first_position")
-    )
-    # This window holds one row per split, however many lines there are.
-    lines_before = F.sum("lines").over(Window.orderBy(split_key)) - F.col("lines")
-    shifts = splits.select(*split_key, (lines_before - F.col("first_position") + 1).alias("shift"))
-    most_splits = len(files) + text.rdd.getNumPartitions()
-    return lines.join(broadcast_if_small(shifts, most_splits), split_key, "left").select(
-        (F.col("position") + F.col("shift") + line_offset).alias("line_no"), "file_name", "line"
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    split = F.struct(file_name, F.col("_metadata.file_block_start").alias("start")).alias("split")
+    decoded = try_decode(F.col("value"), encoding)
+    return text.select(
+        F.struct(split, F.monotonically_increasing_id().alias("position")).alias("line_no"),
+        file_name,
+        F.coalesce(decoded, "value").alias("line"),
+        decoded.isNull().alias(UNDECODABLE),
     )
 
 
@@ -76,13 +61,64 @@ def stream_lines(spark: SparkSession, landing: str, max_batch_bytes: int) -> Dat
     """Read the files arriving under a folder as a stream of lines.
 
     A folder named `*.parquet` receives line tables. Any other folder receives text files, whose
-    stream has the column `line` only.
+    stream has no `line_no`.
     """
     reader = arriving_files(spark, max_batch_bytes)
     if is_line_table(landing):
-        return _without_line_ends(reader.schema(LINE_SCHEMA).parquet(landing))
-    return _without_line_ends(reader.text(landing, lineSep="\n").toDF("line"))
+        return without_line_ends(reader.schema(LINE_SCHEMA).parquet(landing))
+    text = reader.text(landing, lineSep="\n")
+    lines = text.select("_metadata.file_path", "value", ~F.is_valid_utf8("value"))
+    return without_line_ends(lines.toDF("file_name", "line", UNDECODABLE))
 
 
-def _without_line_ends(lines: DataFrame) -> DataFrame:
+def without_line_ends(lines: DataFrame) -> DataFrame:
+    """Drop the CR that a CRLF leaves at the end of a line."""
     return lines.withColumn("line", without_suffix(F.col("line"), "\r"))
+
+
+def has_places(rows: DataFrame) -> bool:
+    """Whether `line_no` holds places in text files rather than numbers."""
+    return dict(rows.dtypes).get("line_no", "").startswith("struct<split:")
+
+
+def numbered(lines: DataFrame, per_file: bool = False) -> DataFrame:
+    """Give a feed's lines numbers from 1, in name order or in each file, unless they have some.
+
+    Text files are read once, into the work area.
+    """
+    if not has_places(lines):
+        return lines
+    stored = storage.materialize(lines)
+    return number_places(stored, tally_splits(stored), per_file)
+
+
+def split_measures(place: Column) -> list[Column]:
+    """The aggregates over all places of one split from which their numbers follow."""
+    return [F.min(place["position"]).alias("first_position"), F.count(place).alias("lines")]
+
+
+def tally_splits(lines: DataFrame) -> DataFrame:
+    """The `split_measures` of each `split` of some text files."""
+    place = F.col("line_no")
+    return lines.groupBy(place["split"].alias("split")).agg(*split_measures(place))
+
+
+def number_places(rows: DataFrame, splits: DataFrame, per_file: bool = False) -> DataFrame:
+    """Turn the places of some lines into numbers, given the tally of all splits."""
+    # This window holds one row per split, however many lines there are.
+    in_order = Window.partitionBy(*["split.file_name"] * per_file).orderBy("split")
+    shift = F.sum("lines").over(in_order) - F.col("lines") - F.col("first_position") + 1
+    shifts = storage.materialize(
+        splits.select(_split_id("split", "first_position").alias("_split"), shift.alias("_shift"))
+    )
+    return (
+        rows.withColumn("_split", _split_id("line_no.split", "line_no.position"))
+        .join(broadcast_if_small(shifts, shifts.count()), "_split")
+        .withColumn("line_no", F.col("line_no.position") + F.col("_shift"))
+        .drop("_split", "_shift")
+    )
+
+
+def _split_id(split: str, position: str) -> Column:
+    """A split in 16 bytes: the task that read it, and a hash to tell that task's few apart."""
+    return F.struct(F.shiftright(position, 33).alias("task"), F.xxhash64(split).alias("hash"))

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.decoding import UTF_8
 from feedmill.sources import rejects
 from feedmill.sources.lines import read_lines
 
@@ -47,13 +48,18 @@ class Layout:
     split: Callable[[Column], Column]
     fields: Sequence[Field]
     extra_fields_allowed: bool = True
+    encoding: str = UTF_8
+
+    def lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the feed's lines, decoding those of text files."""
+        return read_lines(spark, path, self.feed, self.encoding)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a `reason`, null if the line is accepted, to any lines."""
         return (
             lines.withColumn("_fields", self._split_line)
             .select(*lines.columns, self._typed_fields)
-            .withColumn("reason", self._reason)
+            .withColumn("reason", F.coalesce(rejects.decoding_fault(lines), self._reason))
             .drop("_width")
         )
 
@@ -63,14 +69,22 @@ class Layout:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the feed's records, skipping other lines."""
-        return self.records(read_lines(spark, path, self.feed))
+        return self.records(self.lines(spark, path))
 
     def read_screened(
         self, spark: SparkSession, path: str, quarantine: str | None, strict: bool
     ) -> DataFrame:
         """Read the feed's records; other lines are quarantined or, if strict, fail the job."""
-        parsed = self.parse(read_lines(spark, path, self.feed))
-        return rejects.screen(parsed, self.feed, quarantine, strict)
+        lines = self.lines(spark, path)
+        self.screen(lines, quarantine, strict)
+        return self.records(lines)
+
+    def screen(self, lines: DataFrame, quarantine: str | None, strict: bool) -> None:
+        """Quarantine or fail on the rejected lines, in a pass that keeps nothing else.
+
+        For a job that needs every record, that is cheaper than a copy in the work area.
+        """
+        self._screen(quarantine, strict).aggregate(self.parse(lines), [], [], where=F.lit(False))
 
     def summarize(
         self,
@@ -83,15 +97,13 @@ class Layout:
         measures: Sequence[Column],
         where: Column | None = None,
     ) -> DataFrame:
-        """Aggregate the records of `read_screened` that meet `where`, reading the feed only once.
+        """Aggregate the records of `read_screened` that meet `where`, reading the feed once."""
+        parsed = self.parse(self.lines(spark, path))
+        wanted = F.lit(True) if where is None else where
+        return self._screen(quarantine, strict).aggregate(parsed, [by], measures, wanted)
 
-        Each rejected line passes through the aggregation as a group of its own.
-        """
-        parsed = self.parse(read_lines(spark, path, self.feed))
-        if where is not None:
-            parsed = parsed.where(where | F.isnotnull("reason"))
-        groups = parsed.groupBy(by, rejects.rejection()).agg(*measures)
-        return rejects.screen_result(groups, self.feed, quarantine, strict)
+    def _screen(self, quarantine: str | None, strict: bool) -> rejects.Screen:
+        return rejects.Screen(self.feed, quarantine, strict, self.encoding)
 
     @cached_property
     def _split_line(self) -> Column:

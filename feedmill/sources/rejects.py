@@ -1,68 +1,164 @@
 """What happens to lines that do not parse: they are skipped, quarantined or fail the job.
 
-The parsers give every line a `reason`, which is null for an accepted line.
+The parsers give every line a `reason`, which is null for an accepted line. A rejected line of a
+text file is reported with its number in that file.
 """
 
+import json
 import logging
-
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.functions.decoding import UTF_8
 from feedmill.sinks.files import write_files
+from feedmill.sources import lines
 
 _log = logging.getLogger(__name__)
 
-_REJECTION = "_rejection"
-_QUARANTINED = ("file_name", "line_no", "line", "reason")
+NOT_DECODABLE = "not in the declared encoding"
+# The reason of a line that is no record but no fault either.
+PASSED_OVER = "passed over"
+
+_REJECTION, _PLACE, _SPLIT = "_rejection", "_place", "_split"
+_REFUSAL = "rejected line "
 
 
 class RejectedLineError(ValueError):
     """A job in strict mode met a line that it cannot read."""
 
 
+def decoding_fault(rows: DataFrame) -> Column:
+    """The reason of a line whose bytes could not be decoded; null for any other."""
+    return F.when(_is_undecodable(rows), NOT_DECODABLE)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The records of the accepted lines."""
-    return parsed.where("reason IS NULL").drop("line", "reason")
+    return parsed.where("reason IS NULL").drop("line", "reason", lines.UNDECODABLE)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected lines as they came, each with its place and reason."""
-    return parsed.where("reason IS NOT NULL").select(*_QUARANTINED)
+    """The rejected lines with place and reason; `raw` has the bytes of one that is no text."""
+    return parsed.where(_is_rejected()).select(_rejection(parsed)).select(f"{_REJECTION}.*")
 
 
-def write_quarantine(parsed: DataFrame, feed: str, quarantine: str | None) -> DataFrame:
-    """Store the rejected lines as Parquet under `quarantine/feed=<feed>` and read them back.
+def write_quarantine(rejects: DataFrame, feed: str, quarantine: str | None) -> DataFrame:
+    """Store rejected lines as Parquet under `quarantine/feed=<feed>` and read them back.
 
     Without a quarantine folder a new one is made in the work area.
     """
-    folder = f"{quarantine or storage.work_folder(parsed.sparkSession, 'quarantine')}/feed={feed}"
+    folder = f"{quarantine or storage.work_folder(rejects.sparkSession, 'quarantine')}/feed={feed}"
     _log.info("rejected lines of %s go to %s", feed, folder)
-    return write_files(rejected(parsed).hint("rebalance"), folder, replace=True)
+    return write_files(rejects.hint("rebalance"), folder, replace=True)
 
 
-def screen(parsed: DataFrame, feed: str, quarantine: str | None, strict: bool) -> DataFrame:
-    """Give the accepted records, after quarantining the rest or, if strict, failing on any.
+class Screen:
+    """Takes a job's result from parsed lines while they are read once.
 
-    This takes a pass over the lines of its own; `screen_result` stores rows instead.
+    Rejected lines ride along and end in the quarantine. If `strict`, the first that any task meets
+    stops the job instead, and nothing is stored.
     """
-    if not strict:
-        write_quarantine(parsed, feed, quarantine)
-    elif bad := rejected(parsed).first():
-        raise RejectedLineError(f"{feed} line {bad.line_no} in {bad.file_name}: {bad.reason}")
-    return accepted(parsed)
-
 
-def rejection() -> Column:
-    """A rejected line with its place and reason, as one column; null for an accepted line."""
-    return F.when(F.isnotnull("reason"), F.struct(*_QUARANTINED)).alias(_REJECTION)
-
-
-def screen_result(result: DataFrame, feed: str, quarantine: str | None, strict: bool) -> DataFrame:
-    """Like `screen`, for a job's result into which `rejection()` has been carried along.
-
-    The result is stored and only then split, so the lines are read and parsed once.
-    """
-    stored = storage.materialize(result)
-    screen(stored.select(f"{_REJECTION}.*"), feed, quarantine, strict)
-    return stored.where(F.isnull(_REJECTION)).drop(_REJECTION)
+    def __init__(self, feed: str, quarantine: str | None, strict: bool, encoding: str = UTF_8):
+        self._feed, self._quarantine, self._strict = feed, quarantine, strict
+        self._encoding = encoding
+
+    def select(self, parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+        """Store some columns of the accepted lines. A `line_no` among them becomes a number."""
+        carried = self._carried(parsed), F.col("line_no").alias(_PLACE)
+        stored = self._store(parsed.select(*columns, *carried))
+        places = stored.select(F.col(_PLACE).alias("line_no"))
+        splits = lines.tally_splits(places) if lines.has_places(places) else None
+        self._set_apart(stored, splits)
+        result = stored.where(F.isnull(_REJECTION)).drop(_REJECTION, _PLACE)
+        return lines.number_places(result, splits) if lines.has_places(result) else result
+
+    def aggregate(
+        self, parsed: DataFrame, by: Sequence[str], measures: Sequence[Column], where: Column
+    ) -> DataFrame:
+        """Aggregate the accepted lines that meet `where`.
+
+        Each rejected line passes through as a group of its own. So does each split of a text file,
+        to have its lines counted.
+        """
+        is_tally, is_text = F.col("_is_tally"), lines.has_places(parsed)
+        roles = F.explode(F.lit([False, True])) if is_text else F.lit(False)
+        rows = parsed.withColumn("_is_tally", roles).where(is_tally | where | _is_rejected())
+        keys = {name: F.col(name) for name in by} | {_REJECTION: self._carried(parsed)}
+        groups = [F.when(~is_tally, key).alias(name) for name, key in keys.items()]
+        if not is_text:
+            stored = self._store(rows.groupBy(groups).agg(*measures, F.count("*").alias(_PLACE)))
+            self._set_apart(stored, None)
+            return stored.where(F.isnull(_REJECTION)).drop(_REJECTION, _PLACE)
+
+        place = F.when(is_tally, F.col("line_no"))
+        tally = F.struct(*lines.split_measures(place)).alias(_PLACE)
+        grouped = rows.groupBy(*groups, place["split"].alias(_SPLIT))
+        stored = self._store(grouped.agg(*measures, tally))
+        splits = stored.select(F.col(_SPLIT).alias("split"), f"{_PLACE}.*").dropna()
+        self._set_apart(stored, splits)
+        is_result = F.isnull(_REJECTION) & F.isnull(_SPLIT)
+        return stored.where(is_result).drop(_REJECTION, _SPLIT, _PLACE)
+
+    def _carried(self, parsed: DataFrame) -> Column:
+        rejection = _rejection(parsed)
+        if self._strict:
+            facts = F.struct("file_name", "line_no", "reason", F.xxhash64("line").alias("hash"))
+            refusal = F.raise_error(F.concat(F.lit(_REFUSAL), F.hex(F.to_json(facts))))
+            rejection = F.when(_is_rejected(), refusal).otherwise(rejection)
+        return F.when(F.isnotnull("reason"), rejection).alias(_REJECTION)
+
+    def _store(self, result: DataFrame) -> DataFrame:
+        with self._naming_refusals(result.sparkSession):
+            return storage.materialize(result)
+
+    def _set_apart(self, stored: DataFrame, splits: DataFrame | None) -> None:
+        if not self._strict:
+            rejects = stored.select(f"{_REJECTION}.*").where(_is_rejected())
+            if splits is not None:
+                rejects = lines.number_places(rejects, splits, per_file=True)
+            write_quarantine(rejects, self._feed, self._quarantine)
+
+    @contextmanager
+    def _naming_refusals(self, spark: SparkSession) -> Iterator[None]:
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            if not (found := re.search(f"{_REFUSAL}([0-9A-F]+)", str(error))):
+                raise
+            bad = json.loads(bytes.fromhex(found[1]))
+            line_no, file_name = bad.get("line_no", "?"), bad.get("file_name")
+            if isinstance(line_no, dict):
+                line_no = self._first_line_like(spark, file_name, bad["hash"])
+            message = f"{self._feed} line {line_no} in {file_name}: {bad['reason']}"
+            raise RejectedLineError(message) from None
+
+    def _first_line_like(self, spark: SparkSession, file_name: str, line_hash: int) -> int:
+        """Count up to a refused line, reading nothing but its own file."""
+        text = lines.read_text_files(spark, [storage.literal(unquote(file_name))], self._encoding)
+        is_like = (F.xxhash64("line") == line_hash).alias("is_like")
+        marks = lines.numbered(lines.without_line_ends(text).select("line_no", is_like))
+        return marks.where("is_like").agg(F.min("line_no")).first()[0]
+
+
+def _is_rejected() -> Column:
+    return F.coalesce(F.col("reason") != PASSED_OVER, F.lit(False))
+
+
+def _is_undecodable(rows: DataFrame) -> Column:
+    return F.col(lines.UNDECODABLE) if lines.UNDECODABLE in rows.columns else F.lit(False)
+
+
+def _rejection(parsed: DataFrame) -> Column:
+    is_raw = _is_undecodable(parsed)
+    text, raw = F.when(~is_raw, F.col("line")), F.when(is_raw, F.col("line").cast("binary"))
+    fields = "file_name", "line_no", text.alias("line"), "reason", raw.alias("raw")
+    return F.struct(*fields).alias(_REJECTION)

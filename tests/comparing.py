@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedmill import storage
 from feedmill.sources.tables import literal_table
 
 
@@ -52,6 +53,18 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def watch_stored_plans(monkeypatch) -> list[str]:
+    """A list that gets the final plan of each step that is written to the work area from now on."""
+    plans, materialize = [], storage.materialize
+
+    def note(rows: DataFrame, **options: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(storage, "materialize", note)
+    return plans
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Check for equal rows in any order; doubles may differ in their last digits only."""
     assert len(actual) == len(expected)

@@ -88,6 +88,8 @@ def database(spark, tmp_path) -> str:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the sample dataset."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.batches import consecutive_batches
 from feedmill.operators.latest import latest_per_key
 from feedmill.operators.ranking import first_unused, number_descending, rank_descending, top_k
-from feedmill.operators.running import with_preceding
+from feedmill.operators.running import quantile_block, with_preceding
 from feedmill.operators.runs import with_run_start
 from feedmill.operators.spread import exact_spread
 from tests.comparing import tuples_of
@@ -109,3 +109,10 @@ def test_batches_cover_every_row_once_and_in_order(table):
     numbers = [(-(2**63),), (-1,), (0,), (2**63 - 1,)]
     batches = consecutive_batches(table(numbers, "n bigint"), "n", 3)
     assert [row for batch in batches for row in tuples_of(batch)] == numbers
+
+
+def test_blocks_are_few_and_even_whatever_the_gaps(spark):
+    rows = spark.range(4000).select((F.col("id") * F.col("id") * 10**6 - 10**9).alias("line_no"))
+    sizes = rows.groupBy(quantile_block(rows, "line_no")).agg(F.min("line_no"), F.count("*"))
+    blocks, firsts, counts = zip(*tuples_of(sizes))
+    assert blocks == tuple(range(8)) and list(firsts) == sorted(firsts) and max(counts) < 650

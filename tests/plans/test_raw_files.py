@@ -1,12 +1,13 @@
 """Jobs on delivered text files, and what they store. The faulty lines here are made up."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedmill.operators.joins import MissingKeyError
-from feedmill.plans.feeds import inferred, validation
+from feedmill.plans.feeds import arrival, inferred, validation
 from feedmill.plans.movies import popularity, tables
 from feedmill.plans.orders import customers, export
 from feedmill.plans.people import ages, updates
@@ -155,5 +156,64 @@ def test_an_inferred_load_has_a_column_per_key_and_a_field_per_type(spark, deliv
         (None, "a", None, 1, (5, None)),
         (1.5, None, "[]", None, (None, "5")),
     ]
-    with pytest.raises(ValueError, match="more than 5 different keys"):
-        inferred.json_inferred_load(spark, path, "feed", max_columns=5)
+
+
+def test_a_feed_with_very_many_keys_loads_without_loss(spark, deliver):
+    lines = [json.dumps({"id": n, f"key {n}": [n, str(n)][n % 2]}) for n in range(1500)]
+    records = []
+    for row in rows_of(inferred.json_inferred_load(spark, deliver("\n".join(lines)), "feed")):
+        for key, choice in (row.pop(inferred.OTHER_MEMBERS) or {}).items():
+            row[key] = choice["as_string"] or choice["as_long"]
+        records.append({key: value for key, value in row.items() if value is not None})
+    assert sorted(records, key=lambda record: record["id"]) == list(map(json.loads, lines))
+
+
+@pytest.mark.parametrize("names", ["aba", "zaz", "aaa"])
+@pytest.mark.parametrize(
+    ("job", "texts", "column", "value"),
+    [
+        (tables.movie_title_upsert, ["1|Draft", "1|Final"], "title", "Final"),
+        (
+            corrections.weather_corrections_upsert,
+            ["s,20240101,TMIN,5", "s,20240101,TMIN,-1"],
+            "reading_value",
+            -1.0,
+        ),
+    ],
+)
+def test_an_old_file_merged_again_does_not_win(
+    spark, deliver, tmp_path, names, job, texts, column, value
+):
+    for name, text in zip(names, [*texts, texts[0]]):
+        current = job(spark, deliver(text, name), f"{tmp_path}/table")
+    assert tuples_of(current.select(column)) == [(value,)]
+
+
+def test_the_updates_of_every_day_survive_later_merges(spark, deliver, tmp_path):
+    members = deliver("1,Ann,37,1\n2,Bo,20,2\n", "members")
+    days = ['{"id": 1, "name": "Anna"}', '{"id": "2", "age": 21}\n{"id": 3, "name": "Cy"}']
+    for text in (*days, days[0]):
+        merged = updates.people_merge(spark, members, deliver(text), f"{tmp_path}/table")
+    assert tuples_of(merged) == [
+        (1, "Anna", 37, 1, "both"),
+        (2, "Bo", 21, 2, "both"),
+        (3, "Cy", None, None, "json"),
+    ]
+
+
+def test_a_latin_1_title_survives_if_declared_and_is_refused_if_not(spark, deliver, tmp_path):
+    (tmp_path / "titles").write_bytes("7|Misérables".encode("latin-1"))
+    paths = deliver("1 7\n"), f"{tmp_path}/titles"
+    listed = popularity.top_ten_movies_with_titles(spark, *paths, titles_encoding="ISO-8859-1")
+    assert tuples_of(listed) == [(1, "Misérables", 1)]
+    with pytest.raises(RejectedLineError, match="declared encoding"):
+        popularity.top_ten_movies_with_titles(spark, *paths, strict=True)
+
+
+def test_resent_and_late_lines_are_counted_in_order_of_file_name(spark, deliver, tmp_path):
+    for name, days in {"a": [5, 3, 5], "b": [9, 3, 8]}.items():
+        deliver("".join(f"1 1 5 {day * 86_400}\n\n" for day in days), name)
+    resent = tuples_of(arrival.feed_resent_lines(spark, str(tmp_path)))
+    assert [(name[-1], *counts) for name, *counts in resent] == [("a", 3, 1), ("b", 3, 1)]
+    lateness = arrival.rating_lateness(spark, str(tmp_path))
+    assert tuples_of(lateness) == [(0, 3), (1, 1), (2, 1), (6, 1)]

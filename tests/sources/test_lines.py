@@ -1,16 +1,19 @@
 """Text files, their line numbers and their archive."""
 
 import gzip
+from functools import partial
 
 import pytest
 
-from feedmill.plans.feeds.archive import archive_deliveries
+from feedmill.plans.feeds.archive import archive_deliveries, transcode_feed
+from feedmill.sources import lines as line_source
 from feedmill.sources.lines import read_lines
+from feedmill.sources.rejects import NOT_DECODABLE, RejectedLineError
 from tests.comparing import final_plan, tuples_of
 
 
 def numbered(lines) -> list[tuple]:
-    return tuples_of(lines.select("line_no", "line"))
+    return tuples_of(line_source.numbered(lines).select("line_no", "line"))
 
 
 def test_lines_are_numbered_in_file_order_whatever_their_endings(spark, tmp_path):
@@ -18,7 +21,7 @@ def test_lines_are_numbered_in_file_order_whatever_their_endings(spark, tmp_path
     (tmp_path / "b.txt").write_bytes(b"")
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("é\nno ending".encode()))
     expected = ["crlf", "", "inner\rcr", "é", "no ending"]
-    assert numbered(read_lines(spark, str(tmp_path), "feed", 10)) == list(enumerate(expected, 11))
+    assert numbered(read_lines(spark, str(tmp_path), "feed")) == list(enumerate(expected, 1))
 
 
 def test_a_file_read_in_many_splits_is_numbered_in_order(spark, tmp_path, configure):
@@ -26,13 +29,16 @@ def test_a_file_read_in_many_splits_is_numbered_in_order(spark, tmp_path, config
     lines = [f"line {n}" for n in range(1_000)]
     for name, part in (("1", lines[:900]), ("2", lines[900:905]), ("3", lines[905:])):
         (tmp_path / name).write_text("\n".join(part))
-    assert numbered(read_lines(spark, str(tmp_path), "feed")) == list(enumerate(lines, 1))
+    feed = read_lines(spark, str(tmp_path), "feed")
+    assert [row.line for row in feed.sort("line_no").collect()] == lines
+    assert numbered(feed) == list(enumerate(lines, 1))
 
 
-def test_lines_are_not_counted_unless_their_numbers_are_used(spark, tmp_path):
+def test_lines_get_their_order_in_one_scan_that_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "a").write_text("one\n")
-    plan = final_plan(read_lines(spark, str(tmp_path), "feed").select("line"))
-    assert plan.count("FileScan") == 1
+    plan = final_plan(read_lines(spark, str(tmp_path), "feed"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
 def test_a_feed_missing_from_a_dataset_is_an_error(spark, odd, tmp_path):
@@ -56,3 +62,49 @@ def test_the_archive_takes_each_file_once_in_order_of_arrival(spark, tmp_path):
     spark.range(1).toDF("line_no").write.parquet(f"{line_table}/_incoming/first_line_no=3-stopped")
     (landing / "a.txt").write_bytes(b"third\n")
     assert archive() == [(1, "first"), (2, "second"), (3, "third")]
+
+
+def test_the_archive_takes_a_backlog_in_steps_and_never_rereads_its_lines(spark, tmp_path):
+    landing, line_table = tmp_path / "landing", tmp_path / "feed.parquet"
+    landing.mkdir()
+    for name in "abc":
+        (landing / name).write_text(name)
+    archived = archive_deliveries(spark, str(landing), str(line_table), files_at_once=2)
+    assert numbered(archived) == [(1, "a"), (2, "b"), (3, "c")]
+
+    for file in line_table.glob("first_line_no=1/part-*"):
+        file.write_text("made unreadable by the test")
+    (landing / "d").write_text("d")
+    archive_deliveries(spark, str(landing), str(line_table))
+    assert numbered(spark.read.parquet(f"{line_table}/first_line_no=4")) == [(4, "d")]
+
+
+@pytest.mark.parametrize(
+    ("encoding", "texts"),
+    [
+        ("latin-1", ["Misérables\x80", "ï¿½", "\x81"]),
+        ("cp1252", ["Misérables€", "ï¿½", None]),
+        ("UTF-8", [None, "\ufffd", None]),
+    ],
+)
+def test_lines_are_decoded_as_declared_or_quarantined(spark, tmp_path, encoding, texts):
+    # The bytes are made up to be valid in some encodings only.
+    raws = [b"Mis\xe9rables\x80", "\ufffd".encode(), b"\x81"]
+    (tmp_path / "titles").write_bytes(b"\r\n".join(raws))
+    job = partial(transcode_feed, spark, f"{tmp_path}/titles", encoding=encoding)
+    stored = job(f"{tmp_path}/lines.parquet", quarantine=f"{tmp_path}/rejected")
+    assert numbered(stored) == [(no, text) for no, text in enumerate(texts, 1) if text]
+    kept = spark.read.parquet(f"{tmp_path}/rejected").select("line_no", "line", "raw", "reason")
+    faulty = [no for no, text in enumerate(texts, 1) if text is None]
+    assert tuples_of(kept) == [(no, None, raws[no - 1], NOT_DECODABLE) for no in faulty]
+    if faulty:
+        with pytest.raises(RejectedLineError, match=f"line {faulty[0]} in"):
+            job(f"{tmp_path}/strict.parquet", strict=True)
+        assert not (tmp_path / "strict.parquet").exists()
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "cp037"])
+def test_an_encoding_whose_lines_cannot_be_cut_by_byte_is_refused(spark, tmp_path, encoding):
+    (tmp_path / "a").write_text("one")
+    with pytest.raises(ValueError, match="single-byte"):
+        read_lines(spark, str(tmp_path), "feed", encoding)
