@@ -13,10 +13,11 @@ from feedmill.plans.movies import (
 )
 from feedmill.plans.orders import customers, export, items
 from feedmill.plans.people import ages, updates
-from feedmill.plans.snapshots import drills, extracts, history, listing, loads
+from feedmill.plans.snapshots import drills, extracts, history, incremental, listing, loads
 from feedmill.plans.videos import chart, curated, prediction, tags, themes
 from feedmill.plans.weather import climate, corrections, extremes, periods
 from feedmill.plans.words import counts, sentences
+from feedmill.streaming import curated as curated_stream
 from feedmill.streaming import ratings, totals, videos, weather
 
 JOBS = (
@@ -85,6 +86,7 @@ JOBS = (
     prediction.video_likes_prediction,
     # Feeds
     archive.archive_deliveries,
+    archive.transcode_feed,
     validation.feed_validation_report,
     arrival.feed_resent_lines,
     arrival.rating_lateness,
@@ -100,6 +102,8 @@ JOBS = (
     extracts.snapshot_refresh,
     extracts.snapshot_in_each_format,
     extracts.snapshot_partitioned,
+    incremental.incremental_table_load,
+    incremental.accounts_incremental_load,
     history.snapshot_version_diff,
     history.snapshot_row_history,
     listing.snapshot_run_plan,
@@ -117,4 +121,5 @@ JOBS = (
     ratings.stream_weekly_top_movies,
     videos.stream_video_latest_state,
     videos.videos_resumable_load,
+    curated_stream.curated_resumable_load,
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.dates import monday_of, utc_day
-from feedmill.operators.joins import look_up
+from feedmill.operators.joins import broadcast_if_small, look_up
 from feedmill.operators.runs import with_run_start
 from feedmill.plans.movies.feed import RATINGS, TITLES, current_titles
 from feedmill.plans.movies.popularity import most_rated
@@ -55,11 +55,13 @@ def _revise_sessions(ratings: DataFrame, sessions: KeyedTable) -> DataFrame:
         )
         .drop("slot")
     )
-    earliest = ratings.agg(F.zeroifnull(F.min(second))).first()[0]
+    reach = F.zeroifnull(F.min(second)) - _SESSION_GAP_SECONDS
+    earliest, count = ratings.agg(reach, F.count("*")).first()
+    users = broadcast_if_small(ratings.groupBy("user_id").agg(reach).toDF("rater", "reach"), count)
 
     def within_reach(stored: DataFrame) -> DataFrame:
-        recent = stored.where(F.col("last_second") >= earliest - _SESSION_GAP_SECONDS)
-        return recent.join(ratings.select("user_id").distinct(), "user_id", "left_semi")
+        recent = stored.where(F.col("last_second") >= earliest)
+        return recent.join(users, F.expr("user_id = rater AND last_second >= reach"), "left_semi")
 
     spans = with_run_start(
         arrived.unionByName(sessions.read(within_reach).withColumn("is_new", F.lit(False))),

@@ -1,6 +1,9 @@
 """Run a stream into a stored table, exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +11,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill import storage
+from feedmill.operators.joins import fits_broadcast
 from feedmill.session import defaulting_to
-from feedmill.sinks.files import add_partition
+from feedmill.sinks.files import add_partition, read_files
 from feedmill.sinks.keyed_table import KeyedTable
 
 MAX_BATCH_BYTES = 256 * 2**30
 DELETE = "delete"
 
+_DAY_SECONDS = 86_400
+# A scan skips this many of the widest gaps between the days of a batch.
+_MOST_GAPS = 32
+
 # Nothing is dropped for lateness, so state keeps growing and has to live on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,31 +49,61 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(table)
 
 
+def append_batches(
+    stream: DataFrame, folder: str, prepare: Callable[[DataFrame, int], DataFrame]
+) -> str:
+    """Append what `prepare` makes of each numbered batch, once; give the table's folder."""
+    spark, table = stream.sparkSession, f"{folder}/table"
+    storage.make_folder(spark, table)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        partition = f"{table}/batch_no={batch_no}"
+        if not storage.exists(spark, partition):
+            with storage.cached(batch):
+                add_partition(prepare(batch, batch_no), partition)
+
+    _drain(spark, stream.writeStream.foreachBatch(store), folder)
+    return table
+
+
 def append_unseen(stream: DataFrame, folder: str, time: str) -> DataFrame:
-    """Append to a Parquet table, once each, the rows that it lacks. `time` may not be null.
+    """Append to a Parquet table, once each, the rows that it lacks. No value may be null.
 
     The table is its own record of what has been seen, so no second copy grows in a state store.
-    Its files are sorted by `time`, and a batch reads only the row groups of the span it covers.
     """
-    spark, table = stream.sparkSession, f"{folder}/table"
-    storage.make_folder(spark, table)
 
     def stored() -> DataFrame:
-        return spark.read.schema(stream.schema).parquet(table).select(stream.columns)
+        return read_files(stream.sparkSession, f"{folder}/table", stream.schema)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        partition = f"{table}/batch_no={batch_no}"
-        if storage.exists(spark, partition):
-            return
-        with storage.cached(batch):
-            earliest, latest = batch.agg(F.min(time), F.max(time)).first()
-            seen = stored().where(F.col(time).between(earliest, latest))
-            add_partition(_without(batch, seen).sortWithinPartitions(time), partition)
+    def unseen(batch: DataFrame, _: int) -> DataFrame:
+        return _without(batch, seen_among(stored(), batch, time)).sortWithinPartitions(time)
 
-    _drain(spark, stream.writeStream.foreachBatch(store), folder)
+    append_batches(stream, folder, unseen)
     return stored()
 
 
+def seen_among(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
+    """Narrow stored rows, without a shuffle, to some that include all those that a batch repeats.
+
+    Files are sorted by `time`, in seconds, and only the row groups of the days that the batch has
+    are read. A batch that is small enough to broadcast then picks out its own rows.
+    """
+    day = F.floor(F.col(time) / _DAY_SECONDS)
+    rows_by_day = dict(batch.groupBy(day).count().collect())
+    days = sorted(rows_by_day)
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS]
+    firsts = sorted(days[:1] + [after for before, after in gaps if after > before + 1])
+    lasts = sorted(days[-1:] + [before for before, after in gaps if after > before + 1])
+    spans = (
+        F.col(time).between(first * _DAY_SECONDS, (last + 1) * _DAY_SECONDS - 1)
+        for first, last in zip(firsts, lasts)
+    )
+    near, size = stored.where(reduce(or_, spans, F.lit(False))), sum(rows_by_day.values())
+    if fits_broadcast(batch.schema, size):
+        return near.join(F.broadcast(batch), batch.columns, "left_semi")
+    return near
+
+
 def upsert_stream(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)

@@ -1,9 +1,11 @@
 """Tables kept current from Parquet deliveries of the video chart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.mapping import apply_mapping
+from feedmill.operators.mapping import FieldMapping, apply_mapping
 from feedmill.plans.videos.curated import CURATED_MAPPING
 from feedmill.plans.videos.feed import CHART_SCHEMA, dated
 from feedmill.sources.tables import stream_table
@@ -17,15 +19,26 @@ def videos_resumable_load(
     job_name: str,
     load_run: int,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    schema: str = CHART_SCHEMA,
+    mapping: Sequence[FieldMapping] = CURATED_MAPPING,
 ) -> DataFrame:
-    """Append the deliveries that the named job has not loaded yet to its curated table."""
-    deliveries = stream_table(spark, landing, CHART_SCHEMA, max_batch_bytes)
-    return append_curated(deliveries, folder, job_name, load_run)
+    """Append the deliveries that the named job has not loaded yet to its curated table.
+
+    With its `schema` and a `mapping`, any other table of Parquet deliveries loads the same way.
+    """
+    deliveries = stream_table(spark, landing, schema, max_batch_bytes)
+    return append_curated(deliveries, folder, job_name, load_run, mapping)
 
 
-def append_curated(deliveries: DataFrame, folder: str, job_name: str, load_run: int) -> DataFrame:
-    """Map a stream of chart rows, mark them with `load_run` and store them in `folder/job_name`."""
-    curated = apply_mapping(deliveries, CURATED_MAPPING).withColumn("load_run", F.lit(load_run))
+def append_curated(
+    deliveries: DataFrame,
+    folder: str,
+    job_name: str,
+    load_run: int,
+    mapping: Sequence[FieldMapping] = CURATED_MAPPING,
+) -> DataFrame:
+    """Map a stream of rows, mark them with `load_run` and store them in `folder/job_name`."""
+    curated = apply_mapping(deliveries, mapping).withColumn("load_run", F.lit(load_run))
     return append_stream(curated, f"{folder}/{job_name}")
 
 

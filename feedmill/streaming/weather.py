@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.running import with_preceding
+from feedmill.operators.running import quantile_block, with_preceding
 from feedmill.plans.weather.feed import HIGH, LOW, UNDATED_READINGS
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.sources.lines import line_block, stream_lines
+from feedmill.sources.lines import stream_lines
 from feedmill.streaming.runner import DELETE, MAX_BATCH_BYTES, revise_stream
 
 _SERIES = ["station", "kind"]
@@ -46,7 +46,7 @@ def _revise_alerts(readings: DataFrame, alerts: KeyedTable) -> DataFrame:
         .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .withColumn("level", sign * F.col("reading_value")),
         keys=_SERIES,
-        block=line_block(),
+        block=quantile_block(readings, "line_no"),
         order=F.col("line_no"),
         columns={"to_beat": "level"},
         fold=F.max,

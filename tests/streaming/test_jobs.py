@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from feedmill import storage
 from feedmill.sinks.keyed_table import KeyedTable
-from feedmill.streaming import ratings, totals, videos, weather
-from tests.comparing import tuples_of
+from feedmill.streaming import curated, ratings, totals, videos, weather
+from feedmill.streaming.runner import seen_among
+from tests.comparing import final_plan, tuples_of
 
 MONDAY = 1_704_067_200
 WEEK = 7 * 86_400
@@ -145,3 +146,64 @@ def test_a_resumable_load_takes_each_file_once_and_shows_no_failed_run(run, tmp_
         load(3, [{"description": "sound"}], [{"views": "a text, made up to be unreadable"}])
     pq.write_table(pa.table({"description": ["mended"]}), tmp_path / "landing.parquet/delivery-2")
     assert load(3, []) == [("mended", 3), ("sound", 3), *first]
+
+
+def test_any_other_table_is_loaded_resumably_with_its_schema_and_mapping(run):
+    layout = {"schema": "id string, spare int", "mapping": [("id", "string", "meter", "long")]}
+    job = partial(videos.videos_resumable_load, job_name="meters", **layout)
+    run(partial(job, load_run=1), [{"id": "7"}])
+    assert tuples_of(run(partial(job, load_run=2), [{"id": "8"}])) == [(7, 1), (8, 2)]
+
+
+@pytest.mark.parametrize("is_stored", [False, True], ids=["before storing", "after storing"])
+@pytest.mark.parametrize("subject", ["sessions", "weeks", "alerts"])
+def test_a_stopped_revision_is_made_exactly_once(run, tmp_path, monkeypatch, subject, is_stored):
+    (tmp_path / "titles").write_text("1|One\n")
+    rated = [f"7 1 5 {MONDAY + second}\n" for second in (0, 3000, 1500)]
+    lows = [[{"line_no": no, "line": f"s,,TMIN,{low}"}] for no, low in ((2, 5), (1, 4), (3, 3))]
+    job, deliveries, expected = {
+        "sessions": (ratings.stream_rating_sessions, rated, [(7, MONDAY, MONDAY + 3000, 3)]),
+        "weeks": (
+            partial(ratings.stream_weekly_top_movies, titles_path=f"{tmp_path}/titles"),
+            rated,
+            [(date(2024, 1, 1), 1, 1, "One", 3)],
+        ),
+        "alerts": (
+            weather.stream_station_records,
+            lows,
+            [(1, "s", "TMIN", 4.0, None), (3, "s", "TMIN", 3.0, 4.0)],
+        ),
+    }[subject]
+
+    run(job, deliveries[0])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", stopping(KeyedTable.upsert, is_stored))
+        run(job, deliveries[1])
+    assert tuples_of(run(job, deliveries[2])) == expected
+
+
+def test_one_very_old_rating_does_not_shuffle_the_stored_ones(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(0, 100 * WEEK, 3600).toDF("second")
+    seen = seen_among(stored, table([(0,), (99 * WEEK,), (5,)], "second bigint"), "second")
+    assert tuples_of(seen) == [(0,), (99 * WEEK,)]
+    assert "hashpartitioning" not in final_plan(seen) and "<= 86399" in final_plan(seen)
+
+
+def test_the_curated_chain_resumes_and_each_run_stores_only_its_filled_fields(run, tmp_path):
+    mapping = [("id", "string", "name", "string"), ("n", "choice", "n", "choice")]
+    job = partial(curated.curated_resumable_load, job_name="daily", mapping=mapping)
+    run(job, '{"id": "a", "n": 1}\n\n')
+    # The second line is cut off on purpose.
+    with pytest.raises(StreamingQueryException, match="not one JSON object"):
+        run(partial(job, strict=True), '{"n": [1, 2]}\n{"id": "c\n')
+    assert len(list(tmp_path.glob("job/daily/table/batch_no=*"))) == 1
+
+    for _ in range(2):
+        assert tuples_of(run(job, "").drop("line_no")) == [
+            (1, "a", (1, None, None, None, None), "n.as_long,name"),
+            (2, None, (None, None, None, None, "[1, 2]"), "n.as_json"),
+        ]
+    second = pq.read_table(tmp_path / "job/daily/table/batch_no=1")
+    assert "name" not in second.column_names and second["n"].to_pylist() == [{"as_json": "[1, 2]"}]
+    assert pq.read_table(tmp_path / "job/daily/quarantine")["line"].to_pylist() == ['{"id": "c']
