@@ -100,7 +100,8 @@ def _shared_places(rows: DataFrame, originals: DataFrame, width: int) -> DataFra
     slots = max(total_bytes // _RECEIVED_BYTES, 4 * shuffle_partitions(rows))
     numbered = rows.join(hashed_side(originals), "key").select("text_no", "text")
     pack = partial(_pack, width=width, slots=slots)
-    packs = numbered.mapInArrow(pack, "slot bigint, pack binary")
+    # Sorted, so that a task which is run again after a lost executor makes the very same packs.
+    packs = numbered.sortWithinPartitions("text_no").mapInArrow(pack, "slot bigint, pack binary")
     schema = "minimiser int, text_no bigint, start int, windows int"
     shared = map_groups(packs, ["slot"], _keep_shared, schema).repartition("text_no")
     places = F.collect_list(F.struct("start", "windows", "minimiser"))
