@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.llm import arrays, texts
+from feedmill.operators.joins import is_broadcast_anyway
 from feedmill.operators.ranking import top_k
 from feedmill.session import defaulting_to
 
@@ -100,7 +101,7 @@ def with_text_columns(
 
 def hashed_side(narrow: DataFrame) -> DataFrame:
     """Mark the side of a join that is held in hash tables while the wide side streams past."""
-    return narrow.hint("shuffle_hash")
+    return narrow if is_broadcast_anyway(narrow) else narrow.hint("shuffle_hash")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.cli import main
 from feedmill.llm import queries
 from feedmill.llm.decontamination import find_contamination
+from feedmill.llm.frames import attach, keyed_texts, store
 from feedmill.llm.language_id import fit_languages, identify_languages
 from feedmill.llm.line_dedup import dedup_lines
 from feedmill.llm.near_dedup import find_near_copies
@@ -16,8 +17,8 @@ from feedmill.llm.quality_classifier import fit_quality_model, score_quality
 from feedmill.llm.quality_rules import apply_rules
 from feedmill.llm.sharding import assign_shards
 from feedmill.llm.substring_dedup import remove_repeats
-from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import odd_documents, read_documents
+from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.llm.corpus import bag, odd_documents, read_documents
 
 CLASHES = """
 key row size weight major range digest line score kept n_words shard slot class_id is_copy coverage
@@ -48,6 +49,18 @@ def test_columns_with_clashing_names_change_nothing(documents, name):
     assert_same_rows(*([dict(sorted(row.items())) for row in rows] for rows in (crowded, expected)))
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("1m", "BroadcastHash"), ("-1", "ShuffledHash")])
+def test_texts_are_shuffled_only_for_large_findings_and_never_sorted(
+    documents, configure, threshold, join
+):
+    docs = documents(odd_documents())
+    sizes = store(keyed_texts(docs).select("key", F.length("text").alias("size")).distinct())
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = final_plan(attach(docs, sizes))
+    assert join in plan and "Sort" not in plan
+    assert bag(attach(docs, sizes)) == Counter((*row, len(row[1] or "")) for row in odd_documents())
+
+
 @pytest.mark.parametrize("job", [queries.quality_scores, queries.languages])
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"], indirect=True)
 def test_models_score_every_row(spark, job, corpus):
