@@ -1,7 +1,8 @@
 """Group near copies: weighted MinHash proposes, exact similarity decides, components group.
 
 Two texts are *linked* if the weighted Jaccard similarity of their word shingles, each weighted by
-its count, reaches the threshold. Case and punctuation do not matter.
+its count, reaches the threshold. Words stand between white space; their case and punctuation do not
+matter.
 
 1. Equal texts are reduced to one, and each distinct text falls into one bucket per band of its
    DartMinHash signature.
@@ -101,7 +102,7 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
 
 def _weighted_shingles(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, hash and count of each distinct shingle of each text."""
-    return texts.tally(*texts.shingles(*texts.words(batch), width, pad=True))
+    return texts.tally(*texts.shingles(*texts.spaced_words(batch), width, pad=True))
 
 
 def _sign(rows: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:

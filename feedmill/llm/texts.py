@@ -63,26 +63,32 @@ def translate(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np
 
 
 def fold(character: str) -> int:
-    """The lower-case code point of a letter, mark or digit; 0 for what separates words."""
+    """The lower-case code point of a letter, mark or digit; 0 for any other character."""
     return ord(character.casefold()[0]) if unicodedata.category(character)[0] in "LMN" else 0
 
 
 def hash_words(folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash each run of non-zero characters, and give the texts' offsets among the runs."""
-    inside = folded != 0
-    starts = np.flatnonzero(arrays.changes(inside) & inside)
-    powers = np.cumprod(np.full(len(folded), arrays.base_power(1)))
-    placed = np.add.reduceat(folded * powers, starts)
-    unplaced = placed * powers[len(folded) - 1 - starts] * arrays.base_power(-len(folded))
-    return arrays.mix(unplaced), np.searchsorted(starts, offsets)
+    starts = _run_starts(folded != 0)
+    return _hash_stretches(folded, starts), np.searchsorted(starts, offsets)
 
 
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, blind to case and punctuation, and the texts' offsets among them."""
+    """A hash of every run of letters and digits, blind to case, and the texts' offsets."""
     points, offsets = code_points(texts)
     return hash_words(translate(points, fold, np.uint64), offsets)
 
 
+def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `words`, for whatever stands between white space. Its punctuation is not hashed."""
+    points, offsets = code_points(texts)
+    starts = _run_starts(~translate(points, str.isspace, bool))
+    folded = translate(points, fold, np.uint64)
+    letters = np.flatnonzero(folded != 0)
+    hashes = _hash_stretches(folded[letters], np.searchsorted(letters, starts))
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def shingles(
     hashes: np.ndarray, offsets: np.ndarray, width: int, pad: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +115,16 @@ def tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts, repeats = arrays.runs(arrays.changes(keys))
     distinct = keys[starts]
     return (distinct >> 48).astype(np.intp), distinct & (2**48 - 1), repeats
+
+
+def _run_starts(inside: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(arrays.changes(inside) & inside)
+
+
+def _hash_stretches(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash the values from each start up to the next; zeros at the end make no difference."""
+    powers = np.cumprod(np.full(len(values) + 1, arrays.base_power(1)))
+    so_far = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=so_far[1:])
+    placed = np.diff(so_far[np.append(starts, len(values))])
+    return arrays.mix(placed * powers[len(values) - starts] * arrays.base_power(-len(values)) + 1)

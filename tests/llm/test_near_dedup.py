@@ -19,7 +19,7 @@ def by_every_pair(rows: list[tuple]) -> Counter:
     """The id and class of each row."""
     shingles, holders = {}, defaultdict(list)
     for text in {text or "" for _, text in rows}:
-        words = re.findall(r"[^\W_]+", text.lower())
+        words = [re.sub(r"[\W_]", "", word) for word in text.lower().split()]
         starts = range(max(len(words) - 4, bool(words)))
         shingles[text] = Counter(tuple(words[start : start + 5]) for start in starts)
         for shingle in shingles[text]:
