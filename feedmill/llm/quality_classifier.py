@@ -20,7 +20,7 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Fit on at most `sample_rows` labelled documents, drawn by a hash of their id.
 
-    `labels` has `doc_id` and a column of 0 and 1. Only the sample's features reach the driver.
+    `labels` has `doc_id` and a column of 0 and 1. Only the sample's features are collected.
     A null label or id, or a label without a document, is passed over. Several labels of one id are
     averaged. Without any label the model scores every text 0.5.
     """

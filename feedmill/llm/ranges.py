@@ -1,6 +1,6 @@
 """Cut a key space into ranges of near-equal weight with sampled splitters, in built-in SQL.
 
-The driver holds only a sample and a summary whose sizes follow the number of ranges.
+Only a sample and a summary are collected, and their sizes follow the number of ranges.
 """
 
 import json

@@ -22,6 +22,8 @@ from feedmill.sources.tables import literal_table
 
 _ENTRY = "line_hash binary, n_docs bigint, keeper bigint"
 _RUN_NAME = re.compile(r"level-(\d+)_batches-(\d+)-(\d+)_buckets-(\d+)_\w+")
+# Spark allows a table no more.
+_MOST_BUCKETS = 100_000
 # Lets a merge join take a bucket's file as already sorted.
 _TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
@@ -60,7 +62,7 @@ class LineRuns:
             raise ValueError(f"batch {expected} must be added before batch {batch_no}")
         with defaulting_to(self.spark, _TRUST_ORDER):
             if batch_no == expected:
-                buckets = runs[0].buckets if runs else shuffle_partitions(lines)
+                buckets = runs[0].buckets if runs else min(shuffle_partitions(lines), _MOST_BUCKETS)
                 news = reduce(self._unsettled_by, runs, _entries(lines, buckets))
                 self._write(news, 0, batch_no, batch_no, buckets)
             self._compact()
