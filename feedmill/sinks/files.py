@@ -79,8 +79,7 @@ def write_files(
     if replace and storage.exists(spark, folder):
         incoming = storage.beside(spark, folder, _INCOMING)
         writer.save(incoming)
-        storage.set_aside(spark, folder)
-        storage.move(spark, incoming, folder)
+        storage.replace(spark, folder, incoming)
     else:
         writer.save(folder)
     return read_files(spark, folder, rows.schema, file_format)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REPLACED = "_replaced"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +65,19 @@ def beside(spark: SparkSession, folder: str, area: str) -> str:
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Free a folder's name for new output. What it held is kept under `_replaced` beside it."""
     if exists(spark, folder):
-        move(spark, folder, beside(spark, folder, "_replaced"))
+        move(spark, folder, beside(spark, folder, _REPLACED))
+
+
+def replace(spark: SparkSession, folder: str, successor: str) -> None:
+    """Put a complete folder in another's place, which is set aside; or back, should that fail."""
+    kept = beside(spark, folder, _REPLACED)
+    move(spark, folder, kept)
+    try:
+        move(spark, successor, folder)
+    except BaseException:
+        if not exists(spark, folder):
+            move(spark, kept, folder)
+        raise
 
 
 def _work_area(spark: SparkSession) -> str:

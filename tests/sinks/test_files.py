@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from feedmill import storage
 from feedmill.sinks.files import write_files
 from tests.comparing import tuples_of
 from tests.odd_dataset import ODD_TEXTS
@@ -56,3 +57,17 @@ def test_a_failed_replacement_leaves_the_last_output_in_place(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped by the test"):
         write_files(failing, folder, replace=True)
     assert tuples_of(spark.read.parquet(folder)) == [(0,)]
+
+
+def test_the_last_output_returns_if_its_successor_cannot_be_moved_in(spark, tmp_path, monkeypatch):
+    def move_unless_new(spark, source: str, target: str) -> None:
+        if "_incoming" in source:
+            raise OSError("stopped by the test")
+        move(spark, source, target)
+
+    folder, move = str(tmp_path / "out"), storage.move
+    write_files(spark.range(1), folder)
+    monkeypatch.setattr(storage, "move", move_unless_new)
+    with pytest.raises(OSError, match="stopped"):
+        write_files(spark.range(5), folder, replace=True)
+    assert spark.read.parquet(folder).count() == 1
