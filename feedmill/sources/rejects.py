@@ -9,6 +9,7 @@ import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -27,7 +28,7 @@ NOT_DECODABLE = "not in the declared encoding"
 # The reason of a line that is no record but no fault either.
 PASSED_OVER = "passed over"
 
-_REJECTION, _PLACE, _SPLIT = "_rejection", "_place", "_split"
+_REJECTION, _PLACE, _SPLIT, _TALLY = "_rejection", "_place", "_split", "_tally"
 _REFUSAL = "rejected line "
 
 
@@ -60,6 +61,7 @@ def write_quarantine(rejects: DataFrame, feed: str, quarantine: str | None) -> D
     return write_files(rejects.hint("rebalance"), folder, replace=True)
 
 
+@dataclass(frozen=True)
 class Screen:
     """Takes a job's result from parsed lines while they are read once.
 
@@ -67,9 +69,10 @@ class Screen:
     stops the job instead, and nothing is stored.
     """
 
-    def __init__(self, feed: str, quarantine: str | None, strict: bool, encoding: str = UTF_8):
-        self._feed, self._quarantine, self._strict = feed, quarantine, strict
-        self._encoding = encoding
+    feed: str
+    quarantine: str | None
+    strict: bool
+    encoding: str = UTF_8
 
     def select(self, parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
         """Store some columns of the accepted lines. A `line_no` among them becomes a number."""
@@ -94,23 +97,22 @@ class Screen:
         rows = parsed.withColumn("_is_tally", roles).where(is_tally | where | _is_rejected())
         keys = {name: F.col(name) for name in by} | {_REJECTION: self._carried(parsed)}
         groups = [F.when(~is_tally, key).alias(name) for name, key in keys.items()]
-        if not is_text:
-            stored = self._store(rows.groupBy(groups).agg(*measures, F.count("*").alias(_PLACE)))
-            self._set_apart(stored, None)
-            return stored.where(F.isnull(_REJECTION)).drop(_REJECTION, _PLACE)
-
-        place = F.when(is_tally, F.col("line_no"))
-        tally = F.struct(*lines.split_measures(place)).alias(_PLACE)
-        grouped = rows.groupBy(*groups, place["split"].alias(_SPLIT))
-        stored = self._store(grouped.agg(*measures, tally))
-        splits = stored.select(F.col(_SPLIT).alias("split"), f"{_PLACE}.*").dropna()
+        counts = [F.count("*")]
+        if is_text:
+            place = F.when(is_tally, F.col("line_no"))
+            groups, counts = [*groups, place["split"].alias(_SPLIT)], lines.split_measures(place)
+        stored = self._store(rows.groupBy(groups).agg(*measures, F.struct(counts).alias(_TALLY)))
+
+        splits = None
+        if is_text:
+            splits = stored.select(F.col(_SPLIT).alias("split"), f"{_TALLY}.*").dropna()
+            stored = stored.where(F.isnull(_SPLIT))
         self._set_apart(stored, splits)
-        is_result = F.isnull(_REJECTION) & F.isnull(_SPLIT)
-        return stored.where(is_result).drop(_REJECTION, _SPLIT, _PLACE)
+        return stored.where(F.isnull(_REJECTION)).drop(_REJECTION, _SPLIT, _TALLY)
 
     def _carried(self, parsed: DataFrame) -> Column:
         rejection = _rejection(parsed)
-        if self._strict:
+        if self.strict:
             facts = F.struct("file_name", "line_no", "reason", F.xxhash64("line").alias("hash"))
             refusal = F.raise_error(F.concat(F.lit(_REFUSAL), F.hex(F.to_json(facts))))
             rejection = F.when(_is_rejected(), refusal).otherwise(rejection)
@@ -121,11 +123,11 @@ class Screen:
             return storage.materialize(result)
 
     def _set_apart(self, stored: DataFrame, splits: DataFrame | None) -> None:
-        if not self._strict:
+        if not self.strict:
             rejects = stored.select(f"{_REJECTION}.*").where(_is_rejected())
             if splits is not None:
                 rejects = lines.number_places(rejects, splits, per_file=True)
-            write_quarantine(rejects, self._feed, self._quarantine)
+            write_quarantine(rejects, self.feed, self.quarantine)
 
     @contextmanager
     def _naming_refusals(self, spark: SparkSession) -> Iterator[None]:
@@ -138,12 +140,12 @@ class Screen:
             line_no, file_name = bad.get("line_no", "?"), bad.get("file_name")
             if isinstance(line_no, dict):
                 line_no = self._first_line_like(spark, file_name, bad["hash"])
-            message = f"{self._feed} line {line_no} in {file_name}: {bad['reason']}"
+            message = f"{self.feed} line {line_no} in {file_name}: {bad['reason']}"
             raise RejectedLineError(message) from None
 
     def _first_line_like(self, spark: SparkSession, file_name: str, line_hash: int) -> int:
         """Count up to a refused line, reading nothing but its own file."""
-        text = lines.read_text_files(spark, [storage.literal(unquote(file_name))], self._encoding)
+        text = lines.read_text_files(spark, [storage.literal(unquote(file_name))], self.encoding)
         is_like = (F.xxhash64("line") == line_hash).alias("is_like")
         marks = lines.numbered(lines.without_line_ends(text).select("line_no", is_like))
         return marks.where("is_like").agg(F.min("line_no")).first()[0]
