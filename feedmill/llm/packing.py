@@ -23,7 +23,7 @@ _ID_BYTES = 4
 _FEATURES, _DIMENSIONS, _AXIS_BITS = 256, 9, 7
 _RANGES_PER_PARTITION = 8
 # Large enough that most words of a slice are repeats, which are looked up once.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 22
 
 
 def pack_documents(
@@ -100,8 +100,13 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> np.
 
 
 def _encode(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in texts.slices(batches, _SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             counts = np.diff(offsets) + 1

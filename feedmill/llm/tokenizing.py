@@ -20,24 +20,26 @@ class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     A byte-level tokenizer never merges across a blank that starts a word, so texts are cut there
-    and the ids of up to about `remembered_words` words are kept. Any other tokenizer is given the
+    and words are kept, up to about `remembered_ids` ids in all. Any other tokenizer is given the
     whole texts. Truncation and padding are switched off.
 
     `is_word` tells for each id whether it is part of a word, rather than punctuation or a number.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 1_000_000):
+    def __init__(self, definition: str, remembered_ids: int = 5_000_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
+        self._remembered_ids = remembered_ids
         vocabulary = self._tokenizer.get_vocab()
         self._by_word = _splits_at_blanks(self._tokenizer, vocabulary)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.is_word = np.ones(len(self._token_bytes), bool)
         self.is_word[[at for token, at in vocabulary.items() if _NO_WORD.search(token)]] = False
-        self._forget()
+        self._known = pa.array([], pa.binary())
+        self._known_ids = np.zeros(0, np.uint32)
+        self._offsets = np.zeros(1, np.int64)
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the texts' offsets among them."""
@@ -59,13 +61,14 @@ class Encoder:
         return ids, arrays.offsets_of(counts[used])[np.searchsorted(cuts, offsets)]
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._known_ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        """Make room, keeping the words that were met first, which tend to be the common ones."""
+        kept = np.searchsorted(self._offsets, self._remembered_ids * 3 // 4, "right") - 1
+        self._known, self._offsets = self._known[:kept], self._offsets[: kept + 1]
+        self._known_ids = self._known_ids[: self._offsets[-1]]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words stands among the known ones, learning the new ones."""
-        if len(self._known) > self._remembered_words:
+        if len(self._known_ids) > self._remembered_ids:
             self._forget()
         places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
@@ -92,7 +95,8 @@ class Encoder:
         self._known_ids = np.concatenate((self._known_ids, ids))
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
 
 def _splits_at_blanks(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
