@@ -49,15 +49,11 @@ def test_columns_with_clashing_names_change_nothing(documents, name):
     assert_same_rows(*([dict(sorted(row.items())) for row in rows] for rows in (crowded, expected)))
 
 
-@pytest.mark.parametrize(("threshold", "join"), [("1m", "BroadcastHash"), ("-1", "ShuffledHash")])
-def test_texts_are_shuffled_only_for_large_findings_and_never_sorted(
-    documents, configure, threshold, join
-):
+def test_texts_are_never_sorted_to_meet_their_findings(documents):
     docs = documents(odd_documents())
     sizes = store(keyed_texts(docs).select("key", F.length("text").alias("size")).distinct())
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     plan = final_plan(attach(docs, sizes))
-    assert join in plan and "Sort" not in plan
+    assert "ShuffledHash" in plan and "Sort" not in plan
     assert bag(attach(docs, sizes)) == Counter((*row, len(row[1] or "")) for row in odd_documents())
 
 
