@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from feedmill import storage
 from feedmill.llm import arrays, texts
+from feedmill.operators.joins import is_broadcast_anyway
 from feedmill.operators.ranking import top_k
 from feedmill.session import defaulting_to
 
@@ -30,7 +31,7 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """What tells rows apart even where ids are null or repeated. Keys sort as `doc_id` does."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return F.struct(doc_id, F.xxhash64(whole_text())).cast(KEY_TYPE)
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def store(rows: DataFrame, **options: str) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has each `key` once; null where it lacks a row's key.
 
-    The texts are never sorted. Findings grow with the corpus, so they are never broadcast.
+    The texts are never sorted, and are not shuffled if the findings are small enough to broadcast.
     """
     added = [name for name in findings.columns if name != "key"]
     rows, own = set_aside(docs.drop(*added))
@@ -100,7 +101,7 @@ def with_text_columns(
 
 def hashed_side(narrow: DataFrame) -> DataFrame:
     """Mark the side of a join that is held in hash tables while the wide side streams past."""
-    return narrow.hint("shuffle_hash")
+    return narrow if is_broadcast_anyway(narrow) else narrow.hint("shuffle_hash")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -138,5 +139,8 @@ def map_groups(
             if result.num_rows:
                 yield result
 
-    dealt = rows.repartition(shuffle_partitions(rows), *keys)
+    # Groups with consecutive keys go to consecutive tasks, which is more even than hashing.
+    tasks = F.lit(shuffle_partitions(rows))
+    task = F.pmod(sum(F.pmod(key, tasks) for key in keys), tasks).cast("int")
+    dealt = rows.repartitionById(shuffle_partitions(rows), task)
     return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -97,7 +97,7 @@ def _shared_places(rows: DataFrame, originals: DataFrame, width: int) -> DataFra
     There is a passage for about every tenth byte of the corpus, so they are shuffled in packs.
     """
     total_bytes = originals.agg(F.sum("size")).first()[0] or 0
-    slots = max(total_bytes // _RECEIVED_BYTES, 4 * shuffle_partitions(rows))
+    slots = max(total_bytes // _RECEIVED_BYTES, shuffle_partitions(rows))
     numbered = rows.join(hashed_side(originals), "key").select("text_no", "text")
     pack = partial(_pack, width=width, slots=slots)
     # Sorted, so that a task which is run again after a lost executor makes the very same packs.
