@@ -10,8 +10,8 @@ matter.
    *neighbourhood*, so a text is compared once however many bands it shares.
 3. A neighbourhood is compared exactly, in bounded blocks that each include the anchor. A block
    gives a spanning forest of its links, never its pairs.
-4. Where a neighbourhood of several blocks is still in several components, each member that could
-   have a further link is compared with the other blocks. No candidate is left out.
+4. That settles all neighbourhoods of one block, and ties together the bulk of a large group of
+   copies. Any link that is still missing between blocks is found by an exact prefix filter.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, darts, texts
@@ -67,9 +67,11 @@ def find_near_copies(
     rows = keyed_texts(docs)
     signed = store(_sign(rows, shingle_words, bands, band_size))
     originals = store(first_of(signed, "digest"))
-    members = store(_neighbourhoods(originals, block_shingles))
-    wanted = hashed_side(store(members.select("key").distinct()))
-    candidates = store(first_of(rows.join(wanted, "key", "left_semi"), "key"))
+    banded = originals.where("size > 0").select("key", "size", F.explode("buckets").alias("bucket"))
+    members = _neighbourhoods(banded)
+    candidates = store(first_of(rows.join(hashed_side(members), "key", "left_semi"), "key"))
+    blocks = _blocks_for(F.lit(True), block_shingles).alias("blocks")
+    members = store(join_summary(members, members.groupBy("anchor").agg(blocks), ["anchor"]))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, threshold=threshold, width=shingle_words)
@@ -79,9 +81,9 @@ def find_near_copies(
     components = connected_components(links_in(_anchored_blocks(members)))
     crowd = members.where(F.col("blocks") > 1)
     if not crowd.isEmpty():
-        crowd = store(_with_component(crowd, components))
-        still_open = _may_link_further(crowd, candidates, threshold, shingle_words)
-        tiles = _stray_tiles(store(crowd.join(still_open, "key")), block_shingles)
+        crowd = _with_component(candidates.join(crowd, "key", "left_semi"), components)
+        still_open = _neighbourhoods(_prefix_buckets(crowd, threshold, shingle_words))
+        tiles = _stray_tiles(still_open, block_shingles)
         components = connected_components(components.union(links_in(tiles)))
 
     classes = _with_component(originals.select("key", "digest"), components).drop("key")
@@ -130,18 +132,15 @@ def _blocks_for(is_counted: Column, block_shingles: int) -> Column:
     return F.ceil(F.sum(F.when(is_counted, cost).otherwise(0)) / block_shingles)
 
 
-def _neighbourhoods(originals: DataFrame, block_shingles: int) -> DataFrame:
-    """A row of `anchor`, `key`, `size` and the anchor's number of `blocks` for each member."""
-    in_buckets = originals.where("size > 0").withColumn("bucket", F.explode("buckets"))
+def _neighbourhoods(in_buckets: DataFrame) -> DataFrame:
+    """Replace each `bucket` of two or more members by its `anchor`, and merge equal rows."""
     anchors = store(
         in_buckets.groupBy("bucket")
         .agg(F.min(F.xxhash64("key")).alias("anchor"), F.count("*").alias("members"))
         .where("members > 1")
+        .drop("members")
     )
-    anchored = in_buckets.join(hashed_side(anchors), "bucket")
-    members = store(anchored.select("anchor", "key", "size").distinct())
-    blocks = _blocks_for(F.lit(True), block_shingles).alias("blocks")
-    return join_summary(members, members.groupBy("anchor").agg(blocks), ["anchor"])
+    return store(in_buckets.join(hashed_side(anchors), "bucket").drop("bucket").distinct())
 
 
 def _anchored_blocks(members: DataFrame) -> DataFrame:
@@ -157,31 +156,37 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return linked.withColumn("component", F.coalesce("component", "key"))
 
 
-def _may_link_further(
-    crowd: DataFrame, candidates: DataFrame, threshold: float, width: int
-) -> DataFrame:
-    """The keys of the texts that have enough of their weight in shingles of other components.
+def _prefix_buckets(crowd: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Put a text into a `bucket` for each shingle that may be the rarest one it shares in a link.
 
-    This rules out, in linear time, texts that met only because they share boilerplate.
+    That shingle and the commoner ones of a text bound the overlap, which must reach the threshold
+    with the bucket's shortest text (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). So texts that share only boilerplate, or only the common core of their
+    family, do not meet again. Buckets within one component are left out.
     """
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
             text, shingle, weight = _weighted_shingles(batch["text"], width)
-            share = weight / np.bincount(text, weight)[text]
-            owner = {name: batch[name].take(text) for name in ("key", "label")}
-            yield pa.record_batch(owner | {"shingle": shingle.view(np.int64), "share": share})
-
-    labelled = crowd.select("key", F.xxhash64("component").alias("label")).distinct()
-    schema = f"key {KEY_TYPE}, label bigint, shingle bigint, share double"
-    shingles = store(labelled.join(candidates, "key").mapInArrow(spell_out, schema))
-    common = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common"))
+            owner = {name: batch[name].take(text) for name in ("key", "component")}
+            yield pa.record_batch(owner | {"bucket": shingle.view(np.int64), "weight": weight})
+
+    schema = f"key {KEY_TYPE}, component {KEY_TYPE}, bucket bigint, weight bigint"
+    shingles = store(crowd.mapInArrow(spell_out, schema))
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "bucket")
+    least, size, reach = threshold - _SLACK, F.col("size"), F.col("reach")
+    prefixes = store(
+        join_summary(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+        .withColumn("reach", F.sum("weight").over(commonest_first))
+        .withColumn("size", F.sum("weight").over(Window.partitionBy("key")))
+        .where((F.col("count") > 1) & (reach >= least * size))
+    )
+    label = F.xxhash64("component")
+    shortest = F.when(F.min(label) < F.max(label), F.min(size)).alias("shortest")
     return (
-        join_summary(shingles, common.where("is_common"), ["shingle"])
-        .groupBy("key")
-        .agg(F.sum("share").alias("share"))
-        .where(F.col("share") >= threshold - _SLACK)
-        .select("key")
+        join_summary(prefixes, prefixes.groupBy("bucket").agg(shortest), ["bucket"])
+        .where(reach * (1 + least) >= least * (size + F.col("shortest")))
+        .select("key", "size", "component", "bucket")
     )
 
 

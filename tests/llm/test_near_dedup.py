@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, near_dedup
 from feedmill.llm.darts import signatures
@@ -78,8 +79,9 @@ def test_the_threshold_is_exact_and_links_form_chains(documents):
     )
 
 
-def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(documents):
-    rng, base = random.Random(2), prose(2, 150)
+@pytest.mark.parametrize("seed", [2, 3])
+def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(documents, seed):
+    rng, base = random.Random(seed), prose(seed, 150)
     texts = [edited(base, rng.randrange(150)) for _ in range(40)]
     for _ in range(15):
         stray = edited(base, *rng.sample(range(150), 4))
@@ -89,14 +91,30 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(documents):
     assert bag(found.select("doc_id", "class_id")) == by_every_pair(rows)
 
 
-def test_texts_that_share_only_boilerplate_are_not_compared_across_blocks(documents, monkeypatch):
+@pytest.mark.parametrize("own_words", [15, 40])
+def test_texts_that_share_only_boilerplate_are_not_compared_across_blocks(
+    documents, monkeypatch, own_words
+):
     tiles, make = [], near_dedup._stray_tiles
     monkeypatch.setattr(near_dedup, "_stray_tiles", lambda *a: tiles.append(make(*a)) or tiles[0])
-    rows = [(at, f"{prose(-1, 100)} {prose(at + 10, 40)}") for at in range(100)]
+    rows = [(at, f"{prose(-1, 100)} {prose(at + 10, own_words)}") for at in range(100)]
     assert find_near_copies(documents(rows), block_shingles=4000).where("is_copy").isEmpty()
     assert tiles[0].isEmpty()
 
 
+def test_the_prefix_filter_alone_finds_every_link_of_one_huge_bucket(documents, monkeypatch):
+    def sign_alike(*arguments):
+        return sign_texts(*arguments).withColumn("buckets", F.array(F.lit(0)))
+
+    sign_texts, rng = near_dedup._sign, random.Random(4)
+    monkeypatch.setattr(near_dedup, "_sign", sign_alike)
+    bases = [f"{prose(seed, 40)} {prose(seed, 40)} {prose(9, 30)}" for seed in range(8)]
+    texts = [edited(rng.choice(bases), *rng.sample(range(110), at % 4)) for at in range(90)]
+    rows = [(at, text[: rng.randrange(500, 800)]) for at, text in enumerate(texts)]
+    found = find_near_copies(documents(rows), block_shingles=3000)
+    assert bag(found.select("doc_id", "class_id")) == by_every_pair(rows)
+
+
 def test_one_row_of_each_class_stays(documents):
     text, other = prose(3, 100), prose(4, 100)
     rows = [(2, text), (2, text), (3, edited(text, 9)), (None, text), (2, other)]
