@@ -15,6 +15,7 @@ matter.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -46,60 +47,75 @@ _MATRIX_CELLS = 1 << 22
 _SLACK = 1e-9
 
 
-def find_near_copies(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    bands: int = 25,
-    band_size: int = 5,
-    block_shingles: int = 500_000,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Search:
+    """What counts as a link, and how links are looked for.
+
+    No false link is made. One of similarity s is missed with chance (1 - s**band_size)**bands: by
+    default 1 in 20,000 at 0.8, and below 1 in 10**9 at 0.9. A task compares texts of about
+    `block_shingles` in all at a time.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 25
+    band_size: int = 5
+    block_shingles: int = 500_000
+
+
+def find_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Add `class_id`, the smallest `doc_id` that a chain of links reaches, and `is_copy`.
 
-    `is_copy` is false for the document that gives a class its id. No false link is made. A link of
-    similarity s is missed with chance (1 - s**band_size)**bands: by default 1 in 20,000 at 0.8,
-    and below 1 in 10**9 at 0.9.
+    `is_copy` is false for the document that gives a class its id.
 
     A text of fewer words than a shingle is one shingle. A text without words is linked only to
     equal texts, null being equal to empty. Repeated rows get the same answer. A null `doc_id`
     counts as larger than any other.
     """
-    rows = keyed_texts(docs)
-    signed = store(_sign(rows, shingle_words, bands, band_size))
+    class_id = F.nullif(F.coalesce("class_id", F.col("doc_id").cast("long")), F.lit(NO_ID))
+    return attach(docs, _copies(keyed_texts(docs), search)).withColumns(
+        {"class_id": class_id, "is_copy": F.col("class_id").isNotNull()}
+    )
+
+
+def drop_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
+    """Keep exactly one row of each class of `find_near_copies`, with the input's own columns."""
+    rows, own = set_aside(docs)
+    copies = hashed_side(_copies(keyed_texts(docs), search))
+    once = first_of(rows.withColumn("key", row_key()), "key")
+    return once.join(copies, "key", "left").where(F.isnull("class_id")).select(*own)
+
+
+def _copies(rows: DataFrame, search: Search) -> DataFrame:
+    """The `class_id` of each `key` that is not the first of its class."""
+    signed = store(_sign(rows, search))
     originals = store(first_of(signed, "digest"))
+    components = _components(rows, originals, search)
+    classes = _with_component(originals.select("key", "digest"), components).drop("key")
+    copies = signed.select("key", "digest").join(classes, "digest").where("key != component")
+    return store(copies.select("key", F.col("component.doc_id").alias("class_id")).distinct())
+
+
+def _components(rows: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
+    """The component of each distinct text that has a link."""
     banded = originals.where("size > 0").select("key", "size", F.explode("buckets").alias("bucket"))
     members = _neighbourhoods(banded)
     candidates = store(first_of(rows.join(hashed_side(members), "key", "left_semi"), "key"))
-    blocks = _blocks_for(F.lit(True), block_shingles).alias("blocks")
-    members = store(join_summary(members, members.groupBy("anchor").agg(blocks), ["anchor"]))
+    blocks = _blocks_for(F.lit(True), search).alias("blocks")
+    crowded = store(members.groupBy("anchor").agg(blocks).where("blocks > 1"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        compare = partial(_spanning_links, threshold=threshold, width=shingle_words)
+        compare = partial(_spanning_links, search=search)
         schema = f"node {KEY_TYPE}, component {KEY_TYPE}"
         return map_groups(tiles.join(candidates, "key"), ["anchor", "tile"], compare, schema)
 
-    components = connected_components(links_in(_anchored_blocks(members)))
-    crowd = members.where(F.col("blocks") > 1)
-    if not crowd.isEmpty():
-        crowd = _with_component(candidates.join(crowd, "key", "left_semi"), components)
-        still_open = _neighbourhoods(_prefix_buckets(crowd, threshold, shingle_words))
-        tiles = _stray_tiles(still_open, block_shingles)
-        components = connected_components(components.union(links_in(tiles)))
-
-    classes = _with_component(originals.select("key", "digest"), components).drop("key")
-    copies = signed.select("key", "digest").join(classes, "digest").where("key != component")
-    found = copies.select("key", F.col("component.doc_id").alias("class_id")).distinct()
-    class_id = F.nullif(F.coalesce("class_id", F.col("doc_id").cast("long")), F.lit(NO_ID))
-    return attach(docs, store(found)).withColumns(
-        {"class_id": class_id, "is_copy": F.col("class_id").isNotNull()}
-    )
-
-
-def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Keep exactly one row of each class of `find_near_copies`, with the input's own columns."""
-    rows, own = set_aside(docs)
-    firsts = find_near_copies(rows, **options).where(~F.col("is_copy"))
-    return first_of(firsts.withColumn("key", row_key()), "key").select(*own)
+    components = connected_components(links_in(_anchored_blocks(members, crowded)))
+    if crowded.isEmpty():
+        return components
+    in_crowds = members.join(crowded, "anchor", "left_semi")
+    crowd = _with_component(candidates.join(in_crowds, "key", "left_semi"), components)
+    tiles = _stray_tiles(_neighbourhoods(_prefix_buckets(crowd, search)), search)
+    return connected_components(components.union(links_in(tiles)))
 
 
 def _weighted_shingles(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,10 +123,13 @@ def _weighted_shingles(batch: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return texts.tally(*texts.shingles(*texts.spaced_words(batch), width, pad=True))
 
 
-def _sign(rows: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
+def _sign(rows: DataFrame, search: Search) -> DataFrame:
+    """Give each `key` the `digest` of its text, its `size` in shingles, and its `buckets`."""
+    bands, band_size = search.bands, search.band_size
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
-            text, shingle, weight = _weighted_shingles(batch["text"], width)
+            text, shingle, weight = _weighted_shingles(batch["text"], search.shingle_words)
             signatures = darts.signatures(text, shingle, weight, len(batch), bands * band_size)
             buckets = signatures.reshape(-1, band_size).sum(axis=1).view(np.int64)
             yield pa.record_batch(
@@ -126,29 +145,31 @@ def _sign(rows: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
     return rows.withColumn("digest", digest("text")).mapInArrow(run, schema)
 
 
-def _blocks_for(is_counted: Column, block_shingles: int) -> Column:
+def _blocks_for(is_counted: Column, search: Search) -> Column:
     """The number of blocks that some of a group's texts need."""
-    cost = F.least(F.col("size") + _TEXT_COST, F.lit(block_shingles))
-    return F.ceil(F.sum(F.when(is_counted, cost).otherwise(0)) / block_shingles)
+    cost = F.least(F.col("size") + _TEXT_COST, F.lit(search.block_shingles))
+    return F.ceil(F.sum(F.when(is_counted, cost).otherwise(0)) / search.block_shingles)
 
 
 def _neighbourhoods(in_buckets: DataFrame) -> DataFrame:
     """Replace each `bucket` of two or more members by its `anchor`, and merge equal rows."""
-    anchors = store(
+    anchors = (
         in_buckets.groupBy("bucket")
         .agg(F.min(F.xxhash64("key")).alias("anchor"), F.count("*").alias("members"))
         .where("members > 1")
         .drop("members")
     )
-    return store(in_buckets.join(hashed_side(anchors), "bucket").drop("bucket").distinct())
+    anchored = join_summary(in_buckets, hashed_side(anchors), ["bucket"])
+    return store(anchored.drop("bucket").distinct())
 
 
-def _anchored_blocks(members: DataFrame) -> DataFrame:
+def _anchored_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Put every member in one block of its neighbourhood, and the anchor in all."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("key", "anchor"), "blocks"))
     blocks = F.when(F.xxhash64("key") == F.col("anchor"), every_block).otherwise(own_block)
-    return members.select("anchor", "key", F.explode(blocks).alias("tile"))
+    sized = members.join(crowded, "anchor", "left").fillna({"blocks": 1})
+    return sized.select("anchor", "key", F.explode(blocks).alias("tile"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,7 +177,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return linked.withColumn("component", F.coalesce("component", "key"))
 
 
-def _prefix_buckets(crowd: DataFrame, threshold: float, width: int) -> DataFrame:
+def _prefix_buckets(crowd: DataFrame, search: Search) -> DataFrame:
     """Put a text into a `bucket` for each shingle that may be the rarest one it shares in a link.
 
     That shingle and the commoner ones of a text bound the overlap, which must reach the threshold
@@ -167,16 +188,16 @@ def _prefix_buckets(crowd: DataFrame, threshold: float, width: int) -> DataFrame
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
-            text, shingle, weight = _weighted_shingles(batch["text"], width)
+            text, shingle, weight = _weighted_shingles(batch["text"], search.shingle_words)
             owner = {name: batch[name].take(text) for name in ("key", "component")}
-            yield pa.record_batch(owner | {"bucket": shingle.view(np.int64), "weight": weight})
+            yield pa.record_batch(owner | {"shingle": shingle.view(np.int64), "weight": weight})
 
-    schema = f"key {KEY_TYPE}, component {KEY_TYPE}, bucket bigint, weight bigint"
+    schema = f"key {KEY_TYPE}, component {KEY_TYPE}, shingle bigint, weight bigint"
     shingles = store(crowd.mapInArrow(spell_out, schema))
-    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "bucket")
-    least, size, reach = threshold - _SLACK, F.col("size"), F.col("reach")
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "shingle")
+    least, size, reach = search.threshold - _SLACK, F.col("size"), F.col("reach")
     prefixes = store(
-        join_summary(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+        join_summary(shingles, shingles.groupBy("shingle").count(), ["shingle"])
         .withColumn("reach", F.sum("weight").over(commonest_first))
         .withColumn("size", F.sum("weight").over(Window.partitionBy("key")))
         .where((F.col("count") > 1) & (reach >= least * size))
@@ -184,13 +205,13 @@ def _prefix_buckets(crowd: DataFrame, threshold: float, width: int) -> DataFrame
     label = F.xxhash64("component")
     shortest = F.when(F.min(label) < F.max(label), F.min(size)).alias("shortest")
     return (
-        join_summary(prefixes, prefixes.groupBy("bucket").agg(shortest), ["bucket"])
+        prefixes.join(store(prefixes.groupBy("shingle").agg(shortest).dropna()), "shingle")
         .where(reach * (1 + least) >= least * (size + F.col("shortest")))
-        .select("key", "size", "component", "bucket")
+        .select("key", "size", "component", F.col("shingle").alias("bucket"))
     )
 
 
-def _stray_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
+def _stray_tiles(crowd: DataFrame, search: Search) -> DataFrame:
     """Pair each block of members outside their neighbourhood's main component with every block.
 
     The main component's members are not compared with each other, so a large group of near copies
@@ -201,8 +222,8 @@ def _stray_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
     is_stray = F.col("component") != F.col("main.component")
     members = store(join_summary(crowd, main, ["anchor"]))
     layout = members.groupBy("anchor").agg(
-        _blocks_for(is_stray, block_shingles).alias("strays"),
-        _blocks_for(~is_stray, block_shingles).alias("mains"),
+        _blocks_for(is_stray, search).alias("strays"),
+        _blocks_for(~is_stray, search).alias("mains"),
     )
     strays, mains, draw = F.col("strays"), F.col("mains"), F.xxhash64("anchor", "key")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
@@ -215,11 +236,11 @@ def _stray_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _spanning_links(tile: pa.RecordBatch, threshold: float, width: int) -> pa.RecordBatch:
+def _spanning_links(tile: pa.RecordBatch, search: Search) -> pa.RecordBatch:
     """Tie each text of a tile to the first one that a chain of links within the tile reaches."""
     tile = tile.take(np.lexsort([field.to_numpy() for field in tile["key"].flatten()[::-1]]))
-    overlap, sizes = _overlaps(tile["text"], width)
-    is_linked = overlap >= (threshold - _SLACK) * (sizes[:, None] + sizes - overlap)
+    overlap, sizes = _overlaps(tile["text"], search.shingle_words)
+    is_linked = overlap >= (search.threshold - _SLACK) * (sizes[:, None] + sizes - overlap)
     own = first = np.arange(len(tile))
     while True:
         lowest = np.where(is_linked, first, first[:, None]).min(axis=1)

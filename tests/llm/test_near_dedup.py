@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, near_dedup
 from feedmill.llm.darts import signatures
-from feedmill.llm.near_dedup import drop_near_copies, find_near_copies
+from feedmill.llm.near_dedup import Search, drop_near_copies, find_near_copies
 from feedmill.llm.queries import near_copy_classes
+from tests.comparing import final_plan
 from tests.llm.corpus import bag, edited, prose, rank, read_documents
 
 
@@ -87,7 +88,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowded_bucket(documents, seed)
         stray = edited(base, *rng.sample(range(150), 4))
         texts += [stray, edited(stray, rng.randrange(150))]
     rows = list(enumerate(rng.sample(texts, len(texts))))
-    found = find_near_copies(documents(rows), block_shingles=4000)
+    found = find_near_copies(documents(rows), Search(block_shingles=4000))
     assert bag(found.select("doc_id", "class_id")) == by_every_pair(rows)
 
 
@@ -98,8 +99,8 @@ def test_texts_that_share_only_boilerplate_are_not_compared_across_blocks(
     tiles, make = [], near_dedup._stray_tiles
     monkeypatch.setattr(near_dedup, "_stray_tiles", lambda *a: tiles.append(make(*a)) or tiles[0])
     rows = [(at, f"{prose(-1, 100)} {prose(at + 10, own_words)}") for at in range(100)]
-    assert find_near_copies(documents(rows), block_shingles=4000).where("is_copy").isEmpty()
-    assert tiles[0].isEmpty()
+    found = find_near_copies(documents(rows), Search(block_shingles=4000))
+    assert found.where("is_copy").isEmpty() and tiles[0].isEmpty()
 
 
 def test_the_prefix_filter_alone_finds_every_link_of_one_huge_bucket(documents, monkeypatch):
@@ -111,12 +112,15 @@ def test_the_prefix_filter_alone_finds_every_link_of_one_huge_bucket(documents,
     bases = [f"{prose(seed, 40)} {prose(seed, 40)} {prose(9, 30)}" for seed in range(8)]
     texts = [edited(rng.choice(bases), *rng.sample(range(110), at % 4)) for at in range(90)]
     rows = [(at, text[: rng.randrange(500, 800)]) for at, text in enumerate(texts)]
-    found = find_near_copies(documents(rows), block_shingles=3000)
+    found = find_near_copies(documents(rows), Search(block_shingles=3000))
     assert bag(found.select("doc_id", "class_id")) == by_every_pair(rows)
 
 
-def test_one_row_of_each_class_stays(documents):
+def test_one_row_of_each_class_stays_after_one_shuffle_of_each_side(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text, other = prose(3, 100), prose(4, 100)
     rows = [(2, text), (2, text), (3, edited(text, 9)), (None, text), (2, other)]
     rows += [(5, None), (6, "")]
-    assert bag(drop_near_copies(documents(rows))) == Counter([(2, text), (2, other), (5, None)])
+    kept = drop_near_copies(documents(rows))
+    assert bag(kept) == Counter([(2, text), (2, other), (5, None)])
+    assert final_plan(kept).count("Exchange") == 2
