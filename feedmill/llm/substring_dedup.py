@@ -9,7 +9,7 @@ minimiser of their first window; neighbours with the same one travel together as
 3. Adjacent suffixes are compared. Those that start with the same window share its first holder.
 4. A document loses the windows whose first holder is an earlier one.
 
-Hashes only route suffixes; windows are compared byte by byte.
+Equal texts are reduced to one beforehand. Minimisers only route; windows are compared byte by byte.
 """
 
 from collections.abc import Iterable, Iterator
@@ -65,28 +65,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 <
 
     shared = store(_shared_places(rows, originals, min_bytes))
     passages = store(_cut_passages(rows, originals.join(shared, "text_no"), min_bytes))
-    passages = _deal(passages, min_bytes, bucket_bytes)
-    distinct = passages.groupBy("bucket", "passage").agg(F.min("doc_id").alias("doc_id"))
-    holders = map_groups(
-        distinct.withColumn("passage_id", digest("passage")),
-        ["bucket"],
-        partial(_first_holders, width=min_bytes),
-        "passage_id binary, low int, high int, holder bigint",
-    )
-    repeats = (
-        passages.select("text_no", "doc_id", "start", digest("passage").alias("passage_id"))
-        .join(hashed_side(store(holders)), "passage_id")
-        .where(F.col("holder") < F.col("doc_id"))
-        .select("text_no", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
-    )
-    spans = _merge_spans(repeats.toDF("text_no", "start", "end"))
-
-    verdicts = originals.join(spans, "text_no", "left").select("digest", "key.doc_id", "spans")
-    everything = F.array(F.struct(F.lit(0), "size").cast(_SPAN))
-    lost = F.when(F.col("key.doc_id") > F.col("doc_id"), everything).otherwise(F.col("spans"))
-    losses = copies.distinct().join(verdicts, "digest").select("key", lost.alias("removed_spans"))
+    spans = _merge_spans(_repeated_ranges(_deal(passages, min_bytes, bucket_bytes), min_bytes))
+    losses = store(_losses(copies, originals.join(spans, "text_no", "left")))
     removed = F.coalesce("removed_spans", F.array())
-    return attach(docs, store(losses.dropna())).withColumns(
+    return attach(docs, losses).withColumns(
         {"removed_spans": removed, "kept_bytes": _without(whole_text().cast("binary"), removed)}
     )
 
@@ -200,6 +182,23 @@ def _deal(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     return dealt.join(crowded, "bucket", "left_anti").unionByName(windows.drop("shift"))
 
 
+def _repeated_ranges(passages: DataFrame, width: int) -> DataFrame:
+    """The `start` and `end` of every run of windows that an earlier document holds."""
+    distinct = passages.groupBy("bucket", "passage").agg(F.min("doc_id").alias("doc_id"))
+    holders = map_groups(
+        distinct.withColumn("passage_id", digest("passage")),
+        ["bucket"],
+        partial(_first_holders, width=width),
+        "passage_id binary, low int, high int, holder bigint",
+    )
+    return (
+        passages.select("text_no", "doc_id", "start", digest("passage").alias("passage_id"))
+        .join(hashed_side(store(holders)), "passage_id")
+        .where(F.col("holder") < F.col("doc_id"))
+        .selectExpr("text_no", "start + low AS start", "start + high AS end")
+    )
+
+
 def _first_holders(bucket: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Split each passage into byte ranges whose windows have the same first holder."""
     data, offsets = texts.utf8(bucket["passage"])
@@ -246,6 +245,18 @@ def _merge_spans(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _losses(copies: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `removed_spans` of each `key` that has any: an original's own, or a whole later copy."""
+    everything = F.array(F.struct(F.lit(0), "size").cast(_SPAN))
+    lost = F.when(F.col("key.doc_id") > F.col("doc_id"), everything).otherwise(F.col("spans"))
+    return (
+        copies.distinct()
+        .join(originals.select("digest", "key.doc_id", "spans"), "digest")
+        .select("key", lost.alias("removed_spans"))
+        .dropna()
+    )
+
+
 def _without(data: Column, spans: Column) -> Column:
     """The bytes that lie between sorted spans."""
 
