@@ -32,12 +32,6 @@ def fits_broadcast(schema: T.StructType, most_rows: int, text_bytes: int | None
     return 8 * words * most_rows + (text_bytes or 0) <= BROADCAST_BYTES
 
 
-def is_broadcast_anyway(rows: DataFrame) -> bool:
-    """Whether Spark's own measure of some rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _field_types(data_type: T.DataType) -> Iterator[T.DataType]:
     yield data_type
     for field in data_type if isinstance(data_type, T.StructType) else ():

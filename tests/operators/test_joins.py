@@ -28,11 +28,6 @@ def test_texts_are_broadcast_only_if_their_bytes_are_bounded(table):
     assert not joins.fits_broadcast(schema, 10, text_bytes=joins.BROADCAST_BYTES)
 
 
-def test_the_session_s_threshold_says_what_spark_broadcasts_by_itself(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    assert [joins.is_broadcast_anyway(spark.range(rows)) for rows in (10, 10**6)] == [True, False]
-
-
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, configure):
     configure(
         {
