@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, texts
-from feedmill.llm.frames import whole_text, with_text_columns
+from feedmill.llm.frames import store, whole_text, with_text_columns
 from feedmill.llm.suffix_automaton import FILLER, build_automaton, count_phrases
 from feedmill.operators.ranking import top_k
 
@@ -48,29 +48,22 @@ def fit_languages(
     Each language draws at most `sample_docs` texts by hash, and from their distinct lanes at most
     `reference_bytes`. With many languages that is lowered so that all together take 2 MiB.
     """
-    # The draw also depends on the id, so that one text with many copies cannot fill the sample.
-    rows = labelled.select(F.col("lang").cast("string"), whole_text(), F.xxhash64("text", "doc_id"))
-    rows = rows.toDF("lang", "text", "draw").where(F.col("lang").isNotNull())
-    count = rows.select("lang").distinct().count()
+    sample, count = _draw_sample(labelled, sample_docs)
     most_lanes = min(reference_bytes, _MODEL_TEXT_BYTES // max(count, 1)) // (LANE_BYTES + 1)
     if most_lanes < 1:
         raise ValueError(f"there is no room for a lane of each of {count} languages")
 
-    def learn(sample: pa.Table) -> pa.Table:
+    def learn(drawn: pa.Table) -> pa.Table:
         chosen = []
-        for batch in texts.slices(sample.to_batches()):
+        for batch in texts.slices(drawn.to_batches()):
             found = {lane.tobytes().rstrip(bytes([FILLER])) for lane in _lanes(batch["text"])[0]}
             chosen = sorted(found.union(chosen), key=lambda lane: (zlib.crc32(lane), lane))
             del chosen[most_lanes:]
         reference = bytes([FILLER]).join(chosen)
         edges = build_automaton(reference).tobytes()
-        return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
+        return pa.table({"lang": drawn["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
-    learned = (
-        top_k(rows.where(F.col("text").rlike(r"\p{L}")), sample_docs, ["draw"], per=["lang"])
-        .groupBy("lang")
-        .applyInArrow(learn, "lang string, size bigint, edges binary")
-    )
+    learned = sample.groupBy("lang").applyInArrow(learn, "lang string, size bigint, edges binary")
     return [
         Language(lang, size, np.frombuffer(edges, np.int32).reshape(-1, 3))
         for lang, size, edges in sorted(learned.where("size > 0").collect())
@@ -106,6 +99,21 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return with_text_columns(docs, identify, schema, _SLICE_BYTES)
 
 
+def _draw_sample(labelled: DataFrame, sample_docs: int) -> tuple[DataFrame, int]:
+    """The texts of lowest hash in each language, and the number of languages.
+
+    Languages are counted first, so that only about twice the sample is ever shuffled.
+    """
+    # The draw also depends on the id, so that one text with many copies cannot fill the sample.
+    draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(2**53)) / 2**53
+    rows = labelled.select(F.col("lang").cast("string"), whole_text(), draw)
+    rows = rows.toDF("lang", "text", "draw").dropna().where(F.col("text").rlike(r"\p{L}"))
+    limit = F.greatest(F.min("draw"), 2 * sample_docs / F.count("*")).alias("limit")
+    limits = store(rows.groupBy("lang").agg(limit))
+    likely = rows.join(limits, "lang").where(F.col("draw") <= F.col("limit"))
+    return top_k(likely, sample_docs, ["draw"], per=["lang"]), limits.count()
+
+
 def _letter_or_blank(character: str) -> int:
     return texts.fold(character) if unicodedata.category(character)[0] in "LM" else ord(" ")
 
