@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, texts
-from feedmill.llm.frames import row_key, shuffle_partitions, store, whole_text
+from feedmill.llm.frames import row_key, store, whole_text
 from feedmill.llm.hilbert import hilbert_keys
-from feedmill.llm.ranges import constants, split_ranges
+from feedmill.llm.ranges import constants, ranges_for, split_ranges
 from feedmill.llm.tokenizing import Encoder
 
 _ID_BYTES = 4
@@ -49,8 +49,9 @@ def pack_documents(
 
     order = F.col("curve_key"), F.col("tie_break")
     keys = encoded.select(*order, "doc_tokens").toDF("major", "minor", "weight")
-    ranges = split_ranges(keys, _RANGES_PER_PARTITION * shuffle_partitions(docs))
-    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = split_ranges(keys, ranges_for(docs, _RANGES_PER_PARTITION))
+    in_order = Window.partitionBy("range").orderBy(*order, "ids")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     before = constants(ranges.weights_before(), "bigint")[F.col("range")]
     placed = encoded.withColumn("range", ranges.index(*order)).withColumn(
         "doc_end", before + F.sum("doc_tokens").over(so_far)

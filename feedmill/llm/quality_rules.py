@@ -56,13 +56,13 @@ def apply_rules(
     alone, repeated or not. The cost of a text of n words grows as n log n.
     """
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         broken = [F.when(_is_broken(rule, counts), rule.name) for rule in rules]
         failed = F.array_compact(F.array(*broken).cast("array<string>"))
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
     # As a generator's output the counts are computed once: filters are not pushed into them.
-    verdict = F.inline(F.array(let(_counts(whole_text(), stop_words), judge)))
+    verdict = F.inline(F.array(let(_counts(whole_text(), stop_words), decide)))
     return docs.drop(*docs.select(verdict).columns).select("*", verdict)
 
 

@@ -11,8 +11,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm.frames import shuffle_partitions
+
 _LOWEST = -(2**63)
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_RANGE, _MOST_RANGES = 16, 1 << 16
 # A range of more than this many times the intended weight is subdivided.
 _OVERFULL = 2
 
@@ -53,6 +55,11 @@ def split_ranges(keys: DataFrame, count: int) -> Ranges:
     return Ranges(splitters, weights, rows)
 
 
+def ranges_for(rows: DataFrame, per_partition: int = 1) -> int:
+    """So many ranges for each shuffle partition, as far as their sample stays small."""
+    return min(per_partition * shuffle_partitions(rows), _MOST_RANGES)
+
+
 def constants(values: list, element_type: str) -> Column:
     """A literal array, sent to Spark as one value however long it is."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -5,8 +5,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.llm.frames import row_key, set_aside, shuffle_partitions, store, whole_text
-from feedmill.llm.ranges import constants, split_ranges
+from feedmill.llm.frames import row_key, set_aside, store, whole_text
+from feedmill.llm.ranges import constants, ranges_for, split_ranges
 from feedmill.sinks.files import write_files
 
 
@@ -31,7 +31,7 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 128) ->
     }
     rows, own = set_aside(docs.drop("size", "shard", "slot"))
     rows = rows.withColumns(keys)
-    count = max(shards * ranges_per_shard, shuffle_partitions(docs))
+    count = max(shards * ranges_per_shard, ranges_for(docs))
     ranges = split_ranges(store(rows.select(*keys)), count)
 
     total, filled, shard_of, first_slot = sum(ranges.weights), Counter(), [], []

@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmill.llm import texts
-from feedmill.llm.frames import NO_ID, hashed_side, shuffle_partitions, store
-from feedmill.llm.ranges import split_ranges
+from feedmill.llm.frames import NO_ID, hashed_side, store
+from feedmill.llm.ranges import ranges_for, split_ranges
 from feedmill.llm.tool_arguments import (
     canonical_json,
     check_schema,
@@ -209,7 +209,7 @@ def _number(messages: DataFrame) -> DataFrame:
     counted = with_preceding(
         messages.withColumn("one", F.lit(1)),
         keys=["conv"],
-        block=split_ranges(keys, shuffle_partitions(messages)).index(*key),
+        block=split_ranges(keys, ranges_for(messages)).index(*key),
         order=F.col("place"),
         columns={"position": "one"},
     )
