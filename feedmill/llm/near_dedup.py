@@ -107,7 +107,8 @@ def _components(rows: DataFrame, originals: DataFrame, search: Search) -> DataFr
     def links_in(tiles: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, search=search)
         schema = f"node {KEY_TYPE}, component {KEY_TYPE}"
-        return map_groups(tiles.join(candidates, "key"), ["anchor", "tile"], compare, schema)
+        with_texts = candidates.join(hashed_side(tiles), "key")
+        return map_groups(with_texts, ["anchor", "tile"], compare, schema)
 
     components = connected_components(links_in(_anchored_blocks(members, crowded)))
     if crowded.isEmpty():
