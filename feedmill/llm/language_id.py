@@ -4,8 +4,8 @@ Each language is a suffix automaton of labelled text. A document is cut into the
 that an automaton knows, and the language that describes it in the fewest bits wins. A phrase costs
 a pointer into the reference and a length, which keeps languages with little text comparable.
 
-Texts are reduced to lower-case words and parsed whole, in lanes of 512 bytes; a phrase ends where
-its lane does.
+Texts are reduced to lower-case words and parsed whole. They are laid out in lanes of 512 bytes so
+that many advance at once; a phrase runs on from one lane into the next.
 """
 
 import unicodedata
@@ -82,10 +82,11 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
         cut = [_lanes(part["text"]) for part in texts.slices([pa.record_batch({"text": batch})])]
         lanes, sizes = map(np.concatenate, zip(*cut))
         steps, offsets = np.ascontiguousarray(lanes.T), arrays.offsets_of(-(-sizes // LANE_BYTES))
+        continues = arrays.spans(0, np.diff(offsets)) > 0
         # The first row stands for `und`, which wins only if no language takes part.
         bits = np.full((len(model.value) + 1, len(batch)), np.finfo(float).max)
         for row, (_, reference_bytes, edges) in zip(bits[1:], model.value):
-            phrases = arrays.sums(count_phrases(edges, steps), offsets)
+            phrases = arrays.sums(count_phrases(edges, steps, continues), offsets)
             np.copyto(row, phrases * (np.log2(reference_bytes) + _LENGTH_BITS), where=sizes > 0)
 
         best, fewest = bits.argmin(axis=0), bits.min(axis=0)

@@ -7,6 +7,8 @@ import numpy as np
 
 # Fills a lane after its text has ended. A reference may hold it only between its own parts.
 FILLER = 0
+# Two parses of the same prose nearly always fall into step within this many bytes.
+_RUN_UP_BYTES = 48
 
 
 def build_automaton(reference: bytes) -> np.ndarray:
@@ -37,11 +39,45 @@ def build_automaton(reference: bytes) -> np.ndarray:
     return np.array(edges, np.int32).reshape(-1, 3)
 
 
-def count_phrases(edges: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Cut each column of bytes into the longest phrases that the reference has, and count them.
+def count_phrases(edges: np.ndarray, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """Cut texts into the longest phrases that the reference has; count those begun in each lane.
 
-    A byte that the reference lacks is a phrase of its own. All lanes advance together.
+    A lane is a column of bytes, and `continues` marks those that go on with the text of the lane
+    before. A byte that the reference lacks is a phrase of its own.
+
+    All lanes advance together, each from the state that a short run-up predicts. The few wrong
+    predictions are then parsed again in order, so the counts are those of one unbroken parse.
     """
+    table, symbol_of, fresh = _parse_table(edges)
+
+    def advance(places: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(places), np.uint32)
+        for step in steps:
+            entries = table.take(places + symbol_of.take(step))
+            phrases += entries & 1
+            places = entries >> 1
+        return places, phrases
+
+    def advance_alone(place: int, lane: np.ndarray) -> tuple[int, int]:
+        entries, phrases = memoryview(table), 0
+        for symbol in symbol_of[lane].tolist():
+            place, is_new = divmod(entries[place + symbol], 2)
+            phrases += is_new
+        return place, phrases
+
+    predicted, _ = advance(np.full(len(continues), fresh, np.uint32), lanes[-_RUN_UP_BYTES:])
+    starts = np.where(continues, np.roll(predicted, 1), fresh)
+    ends, counts = advance(starts, lanes)
+    for at in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+        while at < len(starts) and continues[at] and starts[at] != ends[at - 1]:
+            starts[at] = ends[at - 1]
+            ends[at], counts[at] = advance_alone(int(starts[at]), lanes[:, at])
+            at += 1
+    return counts
+
+
+def _parse_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """A flat table by state and symbol, each byte's symbol, and the place where a text starts."""
     alphabet = np.setdiff1d(np.flatnonzero(np.bincount(edges[:, 1], minlength=1)), [FILLER])
     width = len(alphabet) + 2
     symbol_of = np.ones(256, np.uint32)
@@ -56,11 +92,4 @@ def count_phrases(edges: np.ndarray, lanes: np.ndarray) -> np.ndarray:
     table = np.tile(restart, (stuck + 1, 1))
     table[state, symbol] = entry
     table[:, 0] = 2 * width * stuck
-
-    places = np.full(lanes.shape[1], width * stuck, np.uint32)
-    phrases = np.zeros(lanes.shape[1], np.uint32)
-    for step in lanes:
-        entries = table.take(places + symbol_of.take(step))
-        phrases += entries & 1
-        places = entries >> 1
-    return phrases
+    return table.ravel(), symbol_of, width * stuck

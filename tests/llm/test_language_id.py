@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedmill.llm import arrays
 from feedmill.llm.language_id import fit_languages, identify_languages
 from feedmill.llm.queries import languages
 from feedmill.llm.suffix_automaton import build_automaton, count_phrases
@@ -19,17 +20,35 @@ RUSSIAN = "это обычный текст на русском языке и о
 def plain_phrases(reference: str, text: str) -> int:
     phrases = 0
     while text:
-        longest = max(size for size in range(len(text) + 1) if text[:size] in reference)
+        sizes = range(min(len(text), len(reference)) + 1)
+        longest = max(size for size in sizes if text[:size] in reference)
         text, phrases = text[max(longest, 1) :], phrases + 1
     return phrases
 
 
+def laned_phrases(reference: str, texts: list[str], lane_bytes: int) -> list[int]:
+    counts = np.array([-(-len(text) // lane_bytes) for text in texts])
+    filled = "".join(text.ljust(count * lane_bytes, "\0") for text, count in zip(texts, counts))
+    lanes = np.frombuffer(filled.encode(), np.uint8).reshape(-1, lane_bytes)
+    found = count_phrases(build_automaton(reference.encode()), lanes.T, arrays.spans(0, counts) > 0)
+    return arrays.sums(found, arrays.offsets_of(counts)).tolist()
+
+
 @settings(max_examples=300)
-@given(st.text("ab\0c", max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1))
-def test_phrases_are_the_longest_matches(reference, texts):
-    lanes = np.array([list(text.encode().ljust(30, b"\0")) for text in texts], np.uint8)
-    found = count_phrases(build_automaton(reference.encode()), lanes.T)
-    assert found.tolist() == [plain_phrases(reference, text) for text in texts]
+@given(
+    st.text("ab\0c", max_size=40),
+    st.lists(st.text("abcd", max_size=30), min_size=1),
+    st.integers(1, 30),
+)
+def test_phrases_are_the_longest_matches_wherever_lanes_end(reference, texts, lane_bytes):
+    expected = [plain_phrases(reference, text) for text in texts]
+    assert laned_phrases(reference, texts, lane_bytes) == expected
+
+
+def test_periodic_texts_whose_parses_never_fall_into_step_are_counted_exactly():
+    reference, texts = "ha " * 35, ["ha " * 3000, "a ha" + " ha" * 700]
+    expected = [plain_phrases(reference, text) for text in texts]
+    assert laned_phrases(reference, texts, 512) == expected
 
 
 def test_held_out_documents_get_their_language(spark, sample):
