@@ -4,7 +4,10 @@ An argument of the form {"$ref": ID} stands for the result of another call, and
 """
 
 import json
+import operator
+import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from typing import Any
 
 _TYPES = {
@@ -16,9 +19,21 @@ _TYPES = {
     "array": (list,),
     "object": (dict,),
 }
-# The JSON Schema keywords that are checked, and those that only describe.
-_CHECKED = "type enum minimum maximum items properties required additionalProperties"
-_KEYWORDS = {*_CHECKED.split(), "title", "description", "default"}
+# The JSON Schema keywords that bound a number, bound a size, and combine schemas.
+_BOUNDS = {
+    "minimum": operator.ge,
+    "maximum": operator.le,
+    "exclusiveMinimum": operator.gt,
+    "exclusiveMaximum": operator.lt,
+}
+_SIZES = {str: ("minLength", "maxLength"), list: ("minItems", "maxItems")}
+_COMBINERS = ("allOf", "anyOf", "oneOf")
+# The other keywords that are checked, and those that only describe.
+_CHECKED = """
+type enum const multipleOf pattern items uniqueItems properties required additionalProperties not
+""".split()
+_DESCRIBING = "$schema $comment title description default examples format deprecated".split()
+_KEYWORDS = {*_BOUNDS, *_SIZES[str], *_SIZES[list], *_COMBINERS, *_CHECKED, *_DESCRIBING}
 
 
 def canonical_json(value: Any) -> str:
@@ -61,7 +76,9 @@ def check_schema(schema: Mapping | bool) -> None:
         return
     if unknown := (schema.keys() - _KEYWORDS) | (set(_type_names(schema)) - _TYPES.keys()):
         raise ValueError(f"a tool's schema uses {', '.join(sorted(unknown))}, which is not checked")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True)]
+    re.compile(schema.get("pattern", ""))
+    inner = [schema.get(name, True) for name in ("items", "additionalProperties", "not")]
+    inner += [option for name in _COMBINERS for option in schema.get(name, ())]
     for each in (*inner, *schema.get("properties", {}).values()):
         check_schema(each)
 
@@ -72,14 +89,12 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         yield f"{path} unexpected"
     if isinstance(schema, bool) or (_is_reference(value) and path != "$"):
         return
-    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
-        yield f"{path} type"
-    elif "enum" in schema and not any(_is_same(value, option) for option in schema["enum"]):
-        yield f"{path} enum"
-    elif type(value) in _TYPES["number"]:
-        if not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-            yield f"{path} range"
-    elif isinstance(value, list):
+    if fault := _own_fault(value, schema) or _failed_choice(value, schema, path):
+        yield f"{path} {fault}"
+        return
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path)
+    if isinstance(value, list):
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     elif isinstance(value, dict):
@@ -90,13 +105,58 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             yield from violations(item, known.get(key, others), f"{path}.{key}")
 
 
+def _own_fault(value: Any, schema: Mapping) -> str | None:
+    """The first kind of fault that a value has apart from its members and from other schemas."""
+    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
+        return "type"
+    if "enum" in schema and not any(_is_same(value, option) for option in schema["enum"]):
+        return "enum"
+    if "const" in schema and not _is_same(value, schema["const"]):
+        return "const"
+    if type(value) in _TYPES["number"]:
+        if not all(holds(value, schema[name]) for name, holds in _BOUNDS.items() if name in schema):
+            return "range"
+        # Numbers count as the decimals that they are written as, so 0.3 is a multiple of 0.1.
+        if "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+            return "multiple"
+    if type(value) in _SIZES:
+        least, most = (schema.get(name, len(value)) for name in _SIZES[type(value)])
+        if not least <= len(value) <= most:
+            return "size"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return "pattern"
+    if isinstance(value, list) and schema.get("uniqueItems"):
+        return "repeated" if len(set(map(canonical_json, value))) < len(value) else None
+    return None
+
+
+def _failed_choice(value: Any, schema: Mapping, path: str) -> str | None:
+    """The keyword, if any, too few or too many of whose alternatives the value fits."""
+
+    def fits(option: Mapping | bool) -> bool:
+        return not any(violations(value, option, path))
+
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
+        return "anyOf"
+    if "oneOf" in schema and sum(map(fits, schema["oneOf"])) != 1:
+        return "oneOf"
+    return "not" if "not" in schema and fits(schema["not"]) else None
+
+
 def _type_names(schema: Mapping) -> list[str]:
     names = schema.get("type", list(_TYPES))
     return [names] if isinstance(names, str) else names
 
 
 def _is_same(one: Any, other: Any) -> bool:
-    return one == other and isinstance(one, bool) == isinstance(other, bool)
+    """Equality in JSON, where true is not 1 at any depth."""
+    if one != other:
+        return False
+    if isinstance(one, dict):
+        return all(_is_same(one[key], other[key]) for key in one)
+    if isinstance(one, list):
+        return all(map(_is_same, one, other))
+    return isinstance(one, bool) == isinstance(other, bool)
 
 
 def _is_reference(value: Any) -> bool:

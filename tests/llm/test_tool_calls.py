@@ -136,5 +136,30 @@ def test_arguments_without_a_canonical_form_are_malformed():
 
 
 def test_a_schema_that_would_not_be_enforced_is_refused():
-    with pytest.raises(ValueError, match="pattern"):
-        check_schema({"properties": {"q": {"type": "string", "pattern": "^a"}}})
+    unchecked = {"type": "object", "patternProperties": {"^a": False}}
+    for schema in ({"properties": {"q": unchecked}}, {"anyOf": [True, {"not": unchecked}]}):
+        with pytest.raises(ValueError, match="patternProperties"):
+            check_schema(schema)
+
+
+@pytest.mark.parametrize(
+    ("schema", "good", "bad", "fault"),
+    [
+        ({"const": [1]}, [1], [True], "const"),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 0.5, 1, "range"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "multiple"),
+        ({"minLength": 2, "maxLength": 2}, "é😀", "abc", "size"),
+        ({"minItems": 1}, [None], [], "size"),
+        ({"pattern": "^[A-Z]{3}$", "format": "currency"}, "EUR", "euro", "pattern"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "repeated"),
+        ({"anyOf": [{"type": "string"}, {"type": "null"}]}, None, 3, "anyOf"),
+        ({"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}, 4, 6, "oneOf"),
+        ({"allOf": [{"minimum": 1}, {"maximum": 2}]}, 2, 3, "range"),
+        ({"not": {"const": ""}}, "a", "", "not"),
+    ],
+)
+def test_each_keyword_passes_a_good_value_and_names_its_fault(schema, good, bad, fault):
+    tool = {"properties": {"x": schema}}
+    check_schema(tool)
+    found = [list(violations({"x": value}, tool)) for value in (good, {"$ref": "a"}, bad)]
+    assert found == [[], [], [f"$.x {fault}"]]
