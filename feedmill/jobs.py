@@ -97,9 +97,12 @@ JOBS = (
     # Snapshots
     loads.snapshot_tables,
     loads.snapshot_database_table,
+    loads.restore_version,
+    loads.expire_versions,
     loads.reconcile_tables,
     extracts.snapshot_first_load,
     extracts.snapshot_refresh,
+    extracts.snapshot_restore_and_expire,
     extracts.snapshot_in_each_format,
     extracts.snapshot_partitioned,
     incremental.incremental_table_load,

@@ -23,6 +23,12 @@ ALL_VERSIONS = """
         extract_no = max(extract_no) OVER () AS is_published, * EXCLUDE extract_no
     FROM account_extracts"""
 
+_EXTRACT_COUNT = "(SELECT count(DISTINCT extract_no) FROM account_extracts)"
+
+RESTORED_AND_NEWEST = f"""
+    SELECT {_EXTRACT_COUNT}::VARCHAR AS table_version, true AS is_published, * FROM {OLDEST_EXTRACT}
+    UNION ALL SELECT ({_EXTRACT_COUNT} - 1)::VARCHAR, false, * FROM {NEWEST_EXTRACT}"""
+
 _EMPTY_TEXT_AS_NULL = ", ".join(
     f"nullif({name}, '') AS {name}"
     for name in ("holder", "plan_name", "remark", "fax", "legacy_code", "referral_code")

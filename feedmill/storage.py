@@ -95,6 +95,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_work_area(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A new folder in the work area. All in it is this run's own, so parts may be removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._path = spark, absolute(spark, work_folder(spark, purpose))
+        make_folder(spark, self._path)
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._path
+
+    def remove(self, inner: str) -> None:
+        """Delete a folder inside this one. Any other is refused."""
+        if not absolute(self._spark, inner).startswith(f"{self._path}/"):
+            raise ValueError(f"{inner} was not made by this run")
+        file_system, location = _resolve(self._spark, inner)
+        if not file_system.delete(location, True):
+            raise OSError(f"could not remove {inner}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them under `spark.checkpoint.dir`, cutting their lineage."""
     _work_area(rows.sparkSession)

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from feedmill import storage
 from feedmill.plans.snapshots import drills, extracts, history, incremental, listing, loads, sql
 from feedmill.sinks.keyed_table import KeyedTable
 from tests.comparing import assert_matches_sql, query, rows_of, tuples_of
@@ -137,3 +138,21 @@ def test_each_fault_of_a_copy_is_named(spark, table, tmp_path):
         ("lake_d", "unfinished load"),
         ("lake_e", "no source"),
     ]
+
+
+def test_a_bad_refresh_is_undone_and_its_folder_listed(spark, database, tmp_path):
+    create_views(spark, database, src_a="SELECT 1 AS id")
+    loads.snapshot_tables(spark, database, str(tmp_path))
+    spark.sql(f"ALTER VIEW {database}.src_a AS SELECT -1 AS id")
+    loads.snapshot_tables(spark, database, str(tmp_path))
+
+    where = (database, "lake_a", str(tmp_path))
+    assert tuples_of(loads.restore_version(spark, *where, version=0)) == [(1, "2")]
+    ((free,),) = tuples_of(loads.expire_versions(spark, *where, keep=1))
+    assert free.endswith("/lake_a/version_1") and (tmp_path / "lake_a" / "version_1").exists()
+
+
+def test_the_files_of_expired_versions_go_from_a_copy_that_the_run_made(spark, sample):
+    rows = extracts.snapshot_restore_and_expire(spark, sample, restore=1, keep=1)
+    (folder,) = {file.rpartition("/version_")[0] for file in rows.inputFiles()}
+    assert storage.children(spark, folder) == ["version_1"]
