@@ -71,7 +71,10 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
-    """Add `lang_pred`, its `bits_per_byte`, and `score`, its share of the likelihood from 0 to 1.
+    """Add `lang_pred`, its `bits_per_byte`, and `score`: the likely part of the text that is in it.
+
+    The score is the language's share of each lane's likelihood, averaged over the bytes. It is low
+    for a text that is too short to tell, and for one that mixes languages.
 
     A text that is null or has no letter gets `und`, null and 0, as does every text if no language
     was learned. A tie goes to the first language. Each row is judged alone, repeated or not.
@@ -81,19 +84,28 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     def identify(batch: pa.Array) -> dict:
         cut = [_lanes(part["text"]) for part in texts.slices([pa.record_batch({"text": batch})])]
         lanes, sizes = map(np.concatenate, zip(*cut))
-        steps, offsets = np.ascontiguousarray(lanes.T), arrays.offsets_of(-(-sizes // LANE_BYTES))
-        continues = arrays.spans(0, np.diff(offsets)) > 0
-        # The first row stands for `und`, which wins only if no language takes part.
-        bits = np.full((len(model.value) + 1, len(batch)), np.finfo(float).max)
-        for row, (_, reference_bytes, edges) in zip(bits[1:], model.value):
-            phrases = arrays.sums(count_phrases(edges, steps, continues), offsets)
-            np.copyto(row, phrases * (np.log2(reference_bytes) + _LENGTH_BITS), where=sizes > 0)
-
-        best, fewest = bits.argmin(axis=0), bits.min(axis=0)
+        counts = -(-sizes // LANE_BYTES)
+        text, lane_no = arrays.owners(counts), arrays.spans(0, counts)
+        lane_sizes = np.minimum(sizes[text] - lane_no * LANE_BYTES, LANE_BYTES)
+        steps = np.ascontiguousarray(lanes.T)
+
+        # Number 0 stands for `und`, which stays only if no language takes part.
+        best, fewest = np.zeros(len(batch), int), np.full(len(batch), np.inf)
+        best_bits, evidence = np.zeros(len(lanes)), np.full(len(lanes), -np.inf)
+        for number, (_, reference_bytes, edges) in enumerate(model.value, start=1):
+            phrase_bits = np.log2(reference_bytes) + _LENGTH_BITS
+            phrases = count_phrases(edges, steps, lane_no > 0)
+            bits = np.bincount(text, phrases, len(batch)) * phrase_bits
+            wins = (bits < fewest) & (sizes > 0)
+            best[wins], fewest[wins] = number, bits[wins]
+            best_bits = np.where(wins[text], phrases * phrase_bits, best_bits)
+            evidence = np.logaddexp2(evidence, phrases * -phrase_bits)
+
+        shares = np.where(best[text] > 0, np.exp2(-best_bits - evidence), 0)
         return {
             "lang_pred": pa.array([UNDETERMINED, *(each[0] for each in model.value)]).take(best),
             "bits_per_byte": pa.array(fewest / np.maximum(sizes, 1), mask=best == 0),
-            "score": (best > 0) / np.exp2(fewest - bits).sum(axis=0),
+            "score": np.bincount(text, shares * lane_sizes, len(batch)) / np.maximum(sizes, 1),
         }
 
     schema = "lang_pred string, bits_per_byte double, score double"

@@ -83,3 +83,16 @@ def test_a_tie_goes_to_the_first_language_and_no_model_gives_none(table, documen
     docs = documents([(1, RUSSIAN)])
     assert bag(identify_languages(docs, twins).select("lang_pred", "score")) == {("a", 0.5): 1}
     assert bag(identify_languages(docs, []).select("lang_pred", "score")) == {("und", 0): 1}
+
+
+def test_a_mixed_text_scores_the_part_that_is_in_its_main_language(table, documents):
+    def greek(seed: int, words: int) -> str:
+        return prose(seed, words).translate(str.maketrans("aeioukl", "αειουκλ"))
+
+    model = fit_languages(table([(1, prose(1, 2000), "xa"), (2, greek(2, 2000), "xb")], LABELLED))
+    main, rest = prose(3, 1500), greek(4, 400)
+    found = identify_languages(documents([(1, main), (2, f"{main} {rest}")]), model)
+    pure, mixed = found.orderBy("doc_id").collect()
+    part = len(main.encode()) / len(mixed.text.encode())
+    assert (pure.lang_pred, mixed.lang_pred) == ("xa", "xa")
+    assert pure.score > 0.99 and abs(mixed.score - part) < 0.05
