@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedmill.llm import texts
-from feedmill.llm.frames import NO_ID, hashed_side, store
+from feedmill.llm.frames import NO_ID, first_of, hashed_side, store
 from feedmill.llm.ranges import ranges_for, split_ranges
 from feedmill.llm.tool_arguments import (
     canonical_json,
@@ -53,36 +53,15 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     """
     for schema in tools.values():
         check_schema(schema)
-    messages = store(_format(_distinct_turns(turns), tools))
-    calls = messages.select("conv", "place", F.posexplode("calls").alias("step", "call")).select(
-        "conv", "place", "call.*", F.col("place").withField("step", F.col("step") + 1).alias("at")
-    )
-    is_result = F.col("role").eqNullSafe("tool")
-    first_calls = calls.groupBy("conv", "id").agg(F.min("at").alias("call_at"))
-    results = messages.where(is_result).groupBy("conv", "id").agg(F.min("place").alias("result_at"))
-    links = hashed_side(store(first_calls.join(hashed_side(results), ["conv", "id"], "left")))
-
-    is_linked = F.col("place") == F.col("result_at")
-    stray = F.when(F.col("call_at").isNull(), "orphan_result").when(~is_linked, "duplicate_result")
-    answers = messages.where(is_result).join(links, ["conv", "id"], "left")
-    answers = answers.withColumns(
-        {
-            "place": F.when(is_linked, F.col("call_at")).otherwise(F.col("place")),
-            "found": F.array(stray),
-        }
-    )
-    others = messages.where(~is_result).join(_unlinked(calls, links), ["conv", "place"], "left")
-    problems = F.array_union("problems", F.array_compact(F.coalesce("found", F.array())))
-    placed = others.unionByName(answers.select(others.columns)).select(
-        "conv",
-        "place",
-        "turn",
-        "role",
-        "message",
-        F.size("calls").alias("n_calls"),
-        F.sort_array(problems).alias("problems"),
+    formatted = store(_format(_placed_turns(turns), tools), compression="zstd")
+    # Linking and ordering go on without the texts, which are shuffled once to meet the outcome.
+    outline = _number(store(_link(store(formatted.drop("message").distinct()))))
+    key = F.struct("conv", "turn", "tie").alias("key")
+    return (
+        first_of(formatted.select(key, "message"), "key")
+        .join(hashed_side(outline.select(key, "*")), "key")
+        .select("conv.conv_id", "position", "turn", "role", "message", "n_calls", "problems")
     )
-    return _number(store(placed))
 
 
 def format_conversations(
@@ -108,8 +87,8 @@ def format_conversations(
     )
 
 
-def _distinct_turns(turns: DataFrame) -> DataFrame:
-    """Each turn once, with a `conv` that joins even if null, and its `place` in the order."""
+def _placed_turns(turns: DataFrame) -> DataFrame:
+    """Give turns a `conv` that joins even if null, a hash as `tie`, and a `place` in the order."""
     optional = {"tool_calls": _CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - turns.columns}
     calls = F.transform("tool_calls", lambda c: F.struct(c["id"], c["name"], c["arguments"]))
@@ -121,12 +100,8 @@ def _distinct_turns(turns: DataFrame) -> DataFrame:
         F.col("text").cast("string"),
         calls.cast(_CALLS).alias("tool_calls"),
     )
-    place = F.struct(
-        F.coalesce("turn", F.lit(NO_ID)).alias("turn"),
-        F.xxhash64(F.to_json(F.struct("*"))).alias("tie"),
-        F.lit(0).alias("step"),
-    )
-    return rows.distinct().withColumn("place", place)
+    place = F.struct(F.coalesce("turn", F.lit(NO_ID)).alias("turn"), "tie", F.lit(0).alias("step"))
+    return rows.withColumn("tie", F.xxhash64(F.to_json(F.struct("*")))).withColumn("place", place)
 
 
 def _format(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -186,6 +161,38 @@ def _topological_order(ids: list[str], needs: list[list[str]]) -> list[int]:
     return order
 
 
+def _link(messages: DataFrame) -> DataFrame:
+    """Move each result to the `place` of its call, and add the problems that linking shows."""
+    calls = messages.select("conv", "place", F.posexplode("calls").alias("step", "call")).select(
+        "conv", "place", "call.*", F.col("place").withField("step", F.col("step") + 1).alias("at")
+    )
+    is_result = F.col("role").eqNullSafe("tool")
+    first_calls = calls.groupBy("conv", "id").agg(F.min("at").alias("call_at"))
+    results = messages.where(is_result).groupBy("conv", "id").agg(F.min("place").alias("result_at"))
+    links = hashed_side(store(first_calls.join(hashed_side(results), ["conv", "id"], "left")))
+
+    is_linked = F.col("place") == F.col("result_at")
+    stray = F.when(F.col("call_at").isNull(), "orphan_result").when(~is_linked, "duplicate_result")
+    answers = messages.where(is_result).join(links, ["conv", "id"], "left")
+    answers = answers.withColumns(
+        {
+            "place": F.when(is_linked, F.col("call_at")).otherwise(F.col("place")),
+            "found": F.array(stray),
+        }
+    )
+    others = messages.where(~is_result).join(_unlinked(calls, links), ["conv", "place"], "left")
+    problems = F.array_union("problems", F.array_compact(F.coalesce("found", F.array())))
+    return others.unionByName(answers.select(others.columns)).select(
+        "conv",
+        "place",
+        "turn",
+        "tie",
+        "role",
+        F.size("calls").alias("n_calls"),
+        F.sort_array(problems).alias("problems"),
+    )
+
+
 def _unlinked(calls: DataFrame, links: DataFrame) -> DataFrame:
     """The problems `found` for each turn by looking up its calls and what they need."""
     is_unanswered = F.col("result_at").isNull()
@@ -213,5 +220,4 @@ def _number(messages: DataFrame) -> DataFrame:
         order=F.col("place"),
         columns={"position": "one"},
     )
-    rest = messages.drop("conv", "place").columns
-    return counted.select("conv.conv_id", F.zeroifnull("position").alias("position"), *rest)
+    return counted.select(*messages.columns, F.zeroifnull("position").alias("position"))
