@@ -37,10 +37,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the dataset's `benchmark`."""
+    """Drop the documents that hold half, 13 words or a whole line of an item of `benchmark`.
+
+    Line dedup strips a repeated item down to the lines that run into a document's own text. Those
+    can be a smaller share of the item than a chance match is, so they are searched for as lines.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
+    is_clean = ~F.col("contaminated")
     return keeping_columns(
-        docs, lambda rows: find_contamination(rows, benchmark).where(~F.col("contaminated"))
+        docs, lambda rows: find_contamination(rows, benchmark, whole_lines=True).where(is_clean)
     )
 
 

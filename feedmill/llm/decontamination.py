@@ -29,37 +29,49 @@ _SLACK = 1e-9
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = 0.5,
+    min_match: int = 4,
+    enough_words: int = 13,
+    whole_lines: bool = False,
 ) -> DataFrame:
-    """Add `contaminated`: whether a document covers `min_coverage` of some item's words.
+    """Add `contaminated`: whether a document covers `min_coverage`, or `enough_words`, of an item.
 
     `benchmark` has `item_id` and `text`, and may be of any size. Also added, for the best covered
-    item, the smallest id winning a tie: `item_id`, `coverage`, and the `tiles` as word positions.
-    A clean document has null, 0 and no tiles.
+    such item, the smallest id winning a tie: `item_id`, `coverage`, and the `tiles` as word
+    positions. A clean document has null, 0 and no tiles.
+
+    `whole_lines` is for documents that have lost lines, where any share of an item may be left.
+    A whole line that no other item has is then enough too. If nothing but such a line is found,
+    `coverage` and `tiles` are those of the line.
 
     A null or empty text is clean, and an item of fewer than `min_match` words matches nothing.
     Repeated rows get the same answer, and repeated items count once.
     """
-    if not 0 < min_coverage <= 1 or min_match < 1:
+    if not 0 < min_coverage <= 1 or min(min_match, enough_words) < 1:
         raise ValueError("coverage must lie above 0 and up to 1, and a match have a word or more")
     rows = keyed_texts(docs)
-    items = store(
+    items = (
         benchmark.groupBy(whole_text().alias("text"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("is_line", F.lit(False))
     )
-    index = store(_index(items, min_coverage, min_match))
+    if whole_lines:
+        items = items.unionByName(_own_lines(items, min_match))
+    items = store(items.withColumn("item", F.monotonically_increasing_id()))
+    index = store(_index(items, min_coverage, enough_words, min_match))
     suspects = (
         _sieved_seeds(rows, _sieve(index), min_match)
         .join(index, "seed")
-        .groupBy("key", "item", "missing")
+        .groupBy("key", "item", "needed", "missing")
         .agg(F.count_distinct("word").alias("reached"))
         .where("reached >= missing")
     )
-    tiled = _tile(rows, suspects.join(items, "item"), min_match)
-    leaks = tiled.where(F.col("coverage") >= min_coverage - _SLACK)
-    best = top_k(leaks, 1, [F.desc("coverage"), F.asc_nulls_last("item_id"), "tiles"], per=["key"])
-    return attach(docs, store(best.drop("place"))).withColumns(
+    leaks = _tile(rows, suspects.join(items, "item"), min_match).where("is_leak")
+    order = ["is_line", F.desc("coverage"), F.asc_nulls_last("item_id"), "tiles"]
+    best = top_k(leaks, 1, order, per=["key"])
+    return attach(docs, store(best.drop("place", "is_line", "is_leak"))).withColumns(
         {
             "coverage": F.zeroifnull("coverage"),
             "tiles": F.coalesce("tiles", F.array()),
@@ -68,8 +80,43 @@ def find_contamination(
     )
 
 
-def _index(items: DataFrame, min_coverage: float, width: int) -> DataFrame:
-    """Rows of a `seed`, its `item`, a `word` that it covers, and how many words are `missing`.
+def _own_lines(items: DataFrame, width: int) -> DataFrame:
+    """The lines that only one item has, as items. A shared line, such as a prompt, tells of none.
+
+    A line of fewer than `width` words takes in the lines after it until it has as many.
+    """
+
+    def lines_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            found = []
+            for at, text in enumerate(batch["text"].to_pylist()):
+                lines = text.split("\n")
+                hashes, offsets = texts.words(pa.array(lines))
+                source = hash(tuple(hashes.tolist()))
+                ends = np.searchsorted(offsets, offsets[:-1] + width)
+                for start, end in enumerate(ends[ends <= len(lines)]):
+                    words = hashes[offsets[start] : offsets[end]].tobytes()
+                    found.append((at, source, words, "\n".join(lines[start:end])))
+            if found:
+                owners, *columns = map(pa.array, zip(*found))
+                names = ["item_id", "source", "words", "text"]
+                yield pa.record_batch([batch["item_id"].take(owners), *columns], names)
+
+    return (
+        items.mapInArrow(lines_of, "item_id long, source long, words binary, text string")
+        .groupBy("words")
+        .agg(
+            F.min("text").alias("text"),
+            F.min("item_id").alias("item_id"),
+            (F.min("source") == F.max("source")).alias("is_own"),
+        )
+        .where("is_own")
+        .select("text", "item_id", F.lit(True).alias("is_line"))
+    )
+
+
+def _index(items: DataFrame, min_coverage: float, enough_words: int, width: int) -> DataFrame:
+    """Rows of a `seed`, its `item`, a `word` that it covers, and the words `needed` and `missing`.
 
     An item's most commonplace words, those in seeds that other items have too, are taken as covered
     so long as they fall short of the threshold alone. A template that many items share therefore
@@ -80,18 +127,21 @@ def _index(items: DataFrame, min_coverage: float, width: int) -> DataFrame:
         for batch in texts.slices(batches):
             seeds, counts = texts.shingles(*texts.words(batch["text"]), width)
             item = arrays.owners(counts)
-            needed = np.ceil((counts + width - 1) * (min_coverage - _SLACK)).astype(np.int64)
+            share = np.where(batch["is_line"].to_numpy(zero_copy_only=False), 1, min_coverage)
+            needed = np.ceil((counts + width - 1) * (share - _SLACK)).astype(np.int64)
             yield pa.record_batch(
                 {
                     "item": batch["item"].take(item),
-                    "needed": needed[item],
+                    "is_line": batch["is_line"].take(item),
+                    "needed": np.minimum(needed, enough_words)[item],
                     "seed": (seeds >> 16).view(np.int64),
                     "start": arrays.spans(0, counts),
                 }
             )
 
-    seeds = store(items.mapInArrow(seeds_of, "item long, needed long, seed long, start long"))
-    uses = seeds.groupBy("seed").agg(F.count("*").alias("uses"))
+    schema = "item long, is_line boolean, needed long, seed long, start long"
+    seeds = store(items.mapInArrow(seeds_of, schema))
+    uses = seeds.groupBy("seed").agg(F.count_if(~F.col("is_line")).alias("uses"))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("word_uses"), "word")
     is_granted = (F.col("place") < F.col("needed")) & (F.col("word_uses") > 1)
     granted = F.max(F.when(is_granted, F.col("place"))).over(Window.partitionBy("item"))
@@ -103,7 +153,7 @@ def _index(items: DataFrame, min_coverage: float, width: int) -> DataFrame:
         .withColumn("place", F.dense_rank().over(commonest_first))
         .withColumn("missing", F.col("needed") - F.zeroifnull(granted))
         .where(~is_granted)
-        .select("seed", "item", "word", "missing")
+        .select("seed", "item", "word", "needed", "missing")
     )
 
 
@@ -150,6 +200,8 @@ def _tile(rows: DataFrame, suspects: DataFrame, min_match: int) -> DataFrame:
                         "item_id": items.field("item_id"),
                         "coverage": np.divide(covered, list(map(len, patterns))),
                         "tiles": pa.array(tilings, pa.list_(_TILE)),
+                        "is_line": items.field("is_line"),
+                        "is_leak": items.field("needed").to_numpy() <= covered,
                     }
                 )
 
@@ -157,9 +209,12 @@ def _tile(rows: DataFrame, suspects: DataFrame, min_match: int) -> DataFrame:
     packed = (
         suspects.withColumn("pack", F.floor(nth / _ITEMS_PER_ROW))
         .groupBy("key", "pack")
-        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", "text", "is_line", "needed")).alias("items"))
+    )
+    schema = (
+        f"key {KEY_TYPE}, item_id bigint, coverage double, tiles {_TILES},"
+        " is_line boolean, is_leak boolean"
     )
-    schema = f"key {KEY_TYPE}, item_id bigint, coverage double, tiles {_TILES}"
     return rows.join(hashed_side(store(packed)), "key").mapInArrow(run, schema)
 
 

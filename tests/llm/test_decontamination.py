@@ -93,6 +93,26 @@ def test_a_template_of_all_items_joins_nothing_but_still_counts(table, documents
     assert suspects[0].count() == 1
 
 
+def test_thirteen_words_are_enough_however_long_the_item(table, documents):
+    words = prose(1, 200).split()
+    parts = [words[50:63], words[50:62], [*words[90:97], "filler", *words[20:26]], words[:90]]
+    docs = documents([(at, " ".join(part)) for at, part in enumerate(parts)])
+    found = find_contamination(docs, table([(7, " ".join(words))], ITEMS)).where("contaminated")
+    assert dict(found.select("doc_id", "coverage").collect()) == {0: 0.065, 2: 0.065, 3: 0.45}
+
+
+def test_a_whole_line_counts_unless_other_items_have_it(table, documents):
+    # The items and documents are made up for the test.
+    prompt = "Pick the right answer below"
+    first = f"{prompt}\na b c d e\n{prose(1, 30)}\nf g\n\nh i j"
+    items = [(1, first), (2, first.upper()), (3, f"{prompt}\n{prose(2, 30)}"), (4, None)]
+    held = ["x A, b c d e y", "x a b c d y", "x f g\nh i j", "h i j", prompt, items[2][1]]
+    docs = documents(list(enumerate(held)))
+    found = find_contamination(docs, table(items, ITEMS), whole_lines=True).where("contaminated")
+    lengths = {row.doc_id: (row.item_id, row.tiles[0].length) for row in found.collect()}
+    assert lengths == {0: (1, 5), 2: (1, 5), 5: (3, 35)}
+
+
 def test_items_and_texts_of_few_words(table, documents):
     rng = random.Random(1)
     rows, items = (

@@ -28,6 +28,18 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, documents, odd_cor
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, odd_corpus).collect()} == {0, 1, 2}
 
 
+def test_an_item_is_found_after_line_dedup_has_cut_it_up(spark, table, documents, tmp_path):
+    # The leaks are made up for the test. Document 3 shares four words with an item, as by chance.
+    item, short = "\n".join([prose(20, 5), prose(21, 50), prose(22, 3)]), prose(23, 15)
+    rows = [(at, f"{prose(at, 60)} {item} {prose(at + 10, 60)}") for at in range(3)]
+    rows += [(3, f"{prose(3, 80)} {prose(23, 4)}"), (4, prose(4, 80))]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark = table([(1, item), (2, short)], "item_id bigint, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert STAGES[0][1](spark, documents(rows), str(tmp_path)).count() == len(rows)
+    assert {row.doc_id for row in run(spark, str(tmp_path)).collect()} == {3, 4}
+
+
 def test_odd_rows_get_through_and_no_rows_give_no_pieces(spark, odd_corpus, empty_corpus):
     packed = run(spark, odd_corpus).where("start = 0").select("doc_id")
     assert bag(packed) == {(-11,): 1, (1,): 1, (4,): 1, (None,): 1}
