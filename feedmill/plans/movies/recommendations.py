@@ -1,19 +1,26 @@
 """Sort users into audiences of like taste, and recommend what a user's audiences like most.
 
-An audience needs only one ranking of all movies, so the work grows with the number of ratings and
-never with users times movies.
+Movies are scored in blocks, the most appealing first. A user goes on to the next block only while a
+movie further down could still enter their list, so the lists are exact without scoring every pair.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.bipartite import bipartite
 from feedmill.operators.mixtures import Mixture, fit_mixture
-from feedmill.operators.ranking import first_unused, number_descending, top_k
+from feedmill.operators.ranking import number_descending
 from feedmill.plans.movies.feed import is_held_out, read_latest_ratings
 
 _DAMPING_STARS = 70.0
+_FIRST_BLOCK, _BLOCK_GROWTH, _LARGEST_BLOCK = 512, 16, 1 << 16
+_SCORES_AT_ONCE = 1 << 17
 
 
 def movie_recommendations(
@@ -39,29 +46,66 @@ def recommend(ratings: DataFrame, tastes: Mixture, k: int) -> DataFrame:
     """Give each user the `k` best movies, by their whole mix of tastes, that they have not rated.
 
     A movie's `appeal` to an audience is its share of that audience's stars, pulled toward its share
-    of everyone's to steady small audiences. Each of a user's audiences proposes its `k` most
-    appealing. The `score` is their appeal over the user's mix, as a part of all the user's stars.
+    of everyone's to steady small audiences. The `score` is its appeal over the user's mix, as a
+    part of all the user's stars. The smallest `movie_id` wins a tie.
     """
-    groups = len(tastes.average_mix)
+    groups = range(len(tastes.average_mix))
     appeal = (3 * F.col("share") + F.col("overall_share")) / 4
-    movies = tastes.items.select("group", "movie_id", appeal.alias("appeal"))
-    ranking = storage.materialize(number_descending(movies, "appeal", "movie_id", per=["group"]))
-    by_group = F.sort_array(F.collect_list(F.struct("group", "appeal")))["appeal"]
-    appeals = storage.materialize(movies.groupBy("movie_id").agg(by_group.alias("appeals")))
-
-    # A user belongs to the audiences that have at least half an even part of the mix.
-    parts = tastes.users.select("user_id", F.posexplode("mix").alias("group", "part"))
-    audiences = parts.where(F.col("part") >= 0.5 / groups)
-    rated = ratings.join(audiences, "user_id").join(ranking, ["group", "movie_id"])
-    proposed = first_unused(rated, ["user_id", "group"], k).join(ranking, ["group", "number"])
-
-    mixed = F.expr(" + ".join(f"mix[{n}] * appeals[{n}]" for n in range(groups)))
-    scored = (
-        proposed.select("user_id", "movie_id")
-        .distinct()
-        .join(appeals, "movie_id")
-        .join(tastes.users, "user_id")
-        .select("user_id", "movie_id", (mixed * F.col("total_weight")).alias("score"))
+    by_group = F.sort_array(F.collect_list(F.struct("group", appeal.alias("appeal"))))["appeal"]
+    movies = storage.materialize(
+        tastes.items.groupBy("movie_id").agg(by_group.alias("appeals"), F.max(appeal).alias("peak"))
     )
-    best = top_k(scored, k, [F.desc("score"), "movie_id"], per=["user_id"])
-    return best.select("user_id", "place", "movie_id", "score")
+    ranking = storage.materialize(number_descending(movies, "peak", "movie_id"))
+    rated = ratings.groupBy("user_id").agg(F.collect_list("movie_id").alias("rated"))
+    users = tastes.users.join(rated, "user_id").withColumn("best", F.array())
+
+    settled, scored, size = [], 0, _FIRST_BLOCK
+    while not settled or not users.isEmpty():
+        block = ranking.where(F.col("number").between(scored + 1, scored + size)).toArrow()
+        scored, size = scored + size, min(size * _BLOCK_GROWTH, _LARGEST_BLOCK)
+        rest = ranking.where(F.col("number") > scored)
+        left, *peaks = rest.agg(F.count("*"), *(F.max(rest.appeals[n]) for n in groups)).first()
+        is_settled = F.lit(True)
+        if left:
+            ceiling = sum(F.col("mix")[n] * peaks[n] for n in groups) * F.col("total_weight")
+            is_settled = F.coalesce(-F.get("best", k - 1)["negated"] > ceiling, F.lit(False))
+        best = F.slice(F.sort_array(F.concat("best", _best_unrated(block, k))), 1, k)
+        users = storage.materialize(users.withColumn("best", best))
+        settled.append(users.where(is_settled))
+        users = users.where(~is_settled)
+
+    listed = reduce(DataFrame.union, settled).select("user_id", F.posexplode("best"))
+    place, score = F.col("pos") + 1, -F.col("col.negated")
+    return listed.select("user_id", place.alias("place"), "col.movie_id", score.alias("score"))
+
+
+def _best_unrated(block: pa.Table, k: int) -> Column:
+    """A user's `k` best movies of a block. Scores are negated so that the best sort first."""
+    block = block.sort_by("movie_id")
+    ids = block["movie_id"].to_numpy().astype(np.int64)
+    appeals = np.array(block["appeals"].to_pylist()).T.copy()
+
+    def best_of(mix: pa.Array, weight: pa.Array, rated: pa.Array) -> pa.Array:
+        parts = mix.flatten().to_numpy().reshape(len(mix), -1).T
+        # Added up in the order of the audiences, as the ceiling is, so that both round alike.
+        negated = sum(map(np.outer, parts, appeals)) * -weight.to_numpy()[:, None]
+        seen = rated.flatten().to_numpy()
+        raters = np.repeat(np.arange(len(mix)), pc.list_value_length(rated).to_numpy())
+        at = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
+        is_here = ids[at] == seen
+        negated[raters[is_here], at[is_here]] = np.inf
+
+        order = np.argsort(negated, axis=1, kind="stable")[:, :k]
+        lowest = np.take_along_axis(negated, order, axis=1)
+        unrated = np.isfinite(lowest)
+        entries = pa.record_batch({"negated": lowest[unrated], "movie_id": ids[order[unrated]]})
+        offsets = np.append(0, unrated.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(offsets, entries.to_struct_array())
+
+    @F.arrow_udf("array<struct<negated: double, movie_id: bigint>>")
+    def best(mix: pa.Array, weight: pa.Array, rated: pa.Array) -> pa.Array:
+        step = _SCORES_AT_ONCE // len(ids)
+        packs = (slice(start, start + step) for start in range(0, len(mix), step))
+        return pa.concat_arrays([best_of(mix[pack], weight[pack], rated[pack]) for pack in packs])
+
+    return best("mix", "total_weight", "rated")

@@ -141,6 +141,40 @@ def test_a_user_of_two_tastes_is_offered_the_best_of_both(table):
     assert tuples_of(listed) == [(7, 1, 4), (7, 2, 1), (8, 1, 1), (8, 2, 2)]
 
 
+def recommend_by_shares(table, shares, mixes, rated, k) -> list[tuple]:
+    """The (user, place, movie) rows, given each movie's shares and each user's mix and movies."""
+    items = [(m, g, share, 0.0) for m, row in enumerate(shares) for g, share in enumerate(row)]
+    users = [(user, 8, mix) for user, mix in enumerate(mixes)]
+    tastes = Mixture(
+        table(users, "user_id bigint, total_weight bigint, mix array<double>"),
+        table(items, "movie_id bigint, group int, share double, overall_share double"),
+        np.mean(mixes, axis=0),
+    )
+    pairs = [(user, movie) for user, movies in enumerate(rated) for movie in movies]
+    ratings = table(pairs, "user_id bigint, movie_id bigint")
+    return tuples_of(recommendations.recommend(ratings, tastes, k).drop("score"))
+
+
+def test_a_movie_that_leads_no_audience_can_be_the_best_of_a_mix(table):
+    shares = [[0.5, 0.0], [0.0, 0.5], [0.4, 0.4], [0.1, 0.1]]
+    assert recommend_by_shares(table, shares, [[0.5, 0.5]], [[3]], k=1) == [(0, 1, 2)]
+
+
+def test_recommendations_are_those_of_scoring_every_movie(table):
+    rng = np.random.default_rng(1)
+    # The last movies tie, rank low in every audience, and yet suit an even mix best.
+    shares = np.eye(3)[np.arange(900) % 3] * rng.uniform(0.5, 1, (900, 1))
+    shares = np.vstack([shares, np.full((9, 3), 0.4)])
+    mixes = np.vstack([np.eye(3), rng.dirichlet([1, 1, 1], 30), np.full(3, 1 / 3)])
+    rated = [rng.permutation(909)[:count].tolist() for count in [909, 906, 880, *[40] * 31]]
+    expected = []
+    for user, mix in enumerate(mixes):
+        ranked = np.argsort(-(shares * mix).sum(axis=1), kind="stable").tolist()
+        unrated = [movie for movie in ranked if movie not in rated[user]]
+        expected += [(user, place, movie) for place, movie in enumerate(unrated[:5], 1)]
+    assert recommend_by_shares(table, shares.tolist(), mixes.tolist(), rated, k=5) == expected
+
+
 def test_category_prediction(spark, dataset, sample):
     videos = query(dataset, VIDEO_CATEGORIES)
     wanted = {v["video_id"]: v for v in videos if v["is_held_out"] or v["category_id"] is None}
