@@ -1,10 +1,15 @@
 """Compare the columns of a tall sparse matrix over the rows that they share.
 
-Joining the cells to themselves by row would emit a pair for every two cells of a row. Instead the
-columns are dealt to as many blocks as the data needs, and a block receives the rows in which its
-columns occur. It then has all that a column meets, so the column's sums are final in that task and
-only the wanted ones leave it. A column too long for one block is sharded by row; only its sums are
-added up afterwards. A row has at most one cell per column, which bounds it.
+Joining the cells to themselves by row would emit a pair for every two cells of a row. Instead a
+column is summed in one of two ways, by how many cells it *meets* in its rows:
+
+- Short columns are dealt to blocks, and a block receives the rows in which its columns occur. It
+  then has all that a column meets, so the sums are final there and only the wanted ones leave.
+- Long columns meet the same others again and again, so their sums are smaller than their rows. Each
+  row goes to one shard, once for all its long columns, and the shards' sums are then added up.
+
+More rows make more columns long, so the copies of rows sent to blocks have a bound that depends
+only on the number of columns. A row has at most one cell per column, which bounds it too.
 """
 
 import math
@@ -19,12 +24,18 @@ from feedmill import storage
 from feedmill.operators.joins import join_summary
 
 _SUMS = ("shared", "product", "one_squares", "other_squares")
-_BLOCK_SCHEMA = (
-    "one bigint, other bigint, shared bigint, product double, one_squares double,"
-    " other_squares double"
+_PACKED_SCHEMA = (
+    "one bigint, part bigint, other array<bigint>, shared array<bigint>, product array<double>,"
+    " one_squares array<double>, other_squares array<double>"
 )
+# A column is long once it meets each other column more often than this, on average.
+_MEETINGS = 32
+# The block of a long column, which has none.
+_NO_BLOCK = -1
 # Cosines this close may count as a tie, so none of them is left out.
 _TIE = 1e-8
+# An odd multiplier that scatters ids of any pattern over the high bits.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def column_products(
@@ -39,16 +50,21 @@ def column_products(
     """
     return (
         block_products(cells, min_shared, nearest, block_cells)
-        .groupBy("one", "other")
+        .groupBy("one", "part", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("shared") >= min_shared)
+        .drop("part")
     )
 
 
 def block_products(
     cells: DataFrame, min_shared: int, nearest: int | None, block_cells: int
 ) -> DataFrame:
-    """What the tasks of `column_products` emit: final sums, and partial ones of long columns."""
+    """What the tasks of `column_products` emit: final sums, and partial ones of long columns.
+
+    The sums travel packed in arrays and arrive partitioned by `one` and `part`. The part follows
+    from `other`; it spreads a column that has too many sums for one task.
+    """
     lengths = cells.groupBy("row").agg(F.count("*").alias("length"))
     columns = storage.materialize(
         join_summary(cells, lengths, ["row"])
@@ -56,38 +72,62 @@ def block_products(
         .agg(F.count("*").alias("cells"), F.sum("length").alias("met"))
         .where(F.col("cells") >= min_shared)
     )
-    needed = math.ceil(columns.agg(F.zeroifnull(F.sum("met"))).first()[0] / block_cells)
-    blocks = max(needed, cells.sparkSession.sparkContext.defaultParallelism)
+    width, met = columns.count(), F.col("met")
+    is_short = met <= min(block_cells, _MEETINGS * width)
+    in_blocks, in_shards, most_met = columns.agg(
+        F.sum(F.when(is_short, met)),
+        F.least(F.sum("cells"), F.sum(F.when(is_short, 0).otherwise(met))),
+        F.zeroifnull(F.max(met)),
+    ).first()
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    blocks, shards = (max(math.ceil((n or 0) / block_cells), cores) for n in (in_blocks, in_shards))
+    parts = min(most_met, shards * width) // block_cells + 1
 
     # Spark streams a group only to a function annotated with these generics from `typing`.
     def multiply(
         key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)["cells"].combine_chunks()
-        return _multiply(rows, key[0].as_py(), min_shared, nearest)
+        rows, is_final = pa.Table.from_batches(batches), key[0].as_py() >= shards
+        found = _multiply(rows, min_shared, nearest) if is_final else _multiply(rows, 1, None)
+        return (_pack(one, others, sums, parts) for one, others, sums in found)
+
+    block = F.when(is_short, F.pmod(F.hash("column"), F.lit(blocks))).otherwise(_NO_BLOCK)
+    placed = cells.join(columns.select("column", block.alias("_block")), "column")
+    return (
+        _rows_of_tasks(placed, shards)
+        .repartitionById(shards + blocks, "task")
+        .groupBy("task")
+        .applyInArrow(multiply, _PACKED_SCHEMA)
+        .repartition("one", "part")
+        .select("one", "part", F.inline(F.arrays_zip("other", *_SUMS)))
+    )
+
 
-    shards = F.ceil(F.col("met") / block_cells)
-    block = F.pmod(F.hash("column") + F.pmod(F.xxhash64("row"), shards), F.lit(blocks))
-    value, is_whole = F.col("value").cast("double"), (shards == 1).alias("is_whole")
-    cell = F.struct("column", value, block.cast("int").alias("block"), is_whole)
+def _rows_of_tasks(cells: DataFrame, shards: int) -> DataFrame:
+    """Give each row once per `task` that owns any of its cells; shards come first, then blocks."""
+    cell = F.struct("column", F.col("value").cast("double").alias("value"), "_block")
+    block, shard = F.col("block"), F.pmod(F.xxhash64("row"), F.lit(shards))
     return (
-        cells.join(columns, "column")
-        .groupBy("row")
+        cells.groupBy("row")
         .agg(F.collect_list(cell).alias("cells"))
-        .select(F.explode(F.array_distinct("cells.block")).alias("block"), "cells")
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(multiply, _BLOCK_SCHEMA)
+        .select("row", "cells", F.explode(F.array_distinct("cells._block")).alias("block"))
+        .select(
+            F.when(block == _NO_BLOCK, shard).otherwise(shards + block).cast("int").alias("task"),
+            "cells.column",
+            "cells.value",
+            F.transform("cells._block", lambda owner: owner == block).alias("is_own"),
+        )
     )
 
 
 def _multiply(
-    rows: pa.ListArray, block: int, min_shared: int, nearest: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Take a block's own columns one at a time, so that memory stays linear in the block."""
-    columns, values, blocks, is_whole = (f.to_numpy(False) for f in rows.flatten().flatten())
-    row_lengths = rows.value_lengths().to_numpy()
-    own = np.flatnonzero(blocks == block)
+    rows: pa.Table, min_shared: int, nearest: int | None
+) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Take a task's own columns one at a time, so that memory stays linear in its rows."""
+    lists = [rows[name].combine_chunks() for name in ("column", "value", "is_own")]
+    columns, values, is_own = (each.flatten().to_numpy(False) for each in lists)
+    row_lengths = lists[0].value_lengths().to_numpy()
+    own = np.flatnonzero(is_own)
     own = own[np.argsort(columns[own], kind="stable")]
     row_of = np.searchsorted(row_lengths.cumsum(), own, "right")
     lengths, ends = row_lengths[row_of], row_lengths.cumsum()[row_of]
@@ -103,11 +143,20 @@ def _multiply(
             partners, slot = others, slots[met]
         a, b = np.repeat(values[own[at]], spans), values[met]
         sums = [np.bincount(slot, terms, len(partners)) for terms in (None, a * b, a * a, b * b)]
-        is_final = is_whole[own[at[0]]]
-        wanted = np.flatnonzero((sums[0] >= max(1, min_shared * is_final)) & (partners != one))
-        if is_final and nearest and len(wanted) > nearest:
+        wanted = np.flatnonzero((sums[0] >= max(1, min_shared)) & (partners != one))
+        if nearest and len(wanted) > nearest:
             cosines = sums[1][wanted] / np.sqrt(sums[2][wanted] * sums[3][wanted])
             wanted = wanted[cosines >= np.partition(cosines, -nearest)[-nearest] - _TIE]
         if len(wanted):
-            found = [column[wanted] for column in (np.full_like(partners, one), partners, *sums)]
-            yield pa.record_batch(found, names=["one", "other", *_SUMS])
+            yield one, partners[wanted], [each[wanted] for each in sums]
+
+
+def _pack(one: int, others: np.ndarray, sums: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Put a column's sums into one row of arrays per part."""
+    part = (others.astype(np.uint64) * _SCATTER >> 32).astype(np.int64) % parts
+    order = np.argsort(part, kind="stable")
+    used, firsts = np.unique(part[order], return_index=True)
+    bounds = pa.array(np.append(firsts, len(order)), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, each[order]) for each in (others, *sums)]
+    packed = [np.full_like(used, one), used, *lists]
+    return pa.record_batch(packed, names=["one", "part", "other", *_SUMS])

@@ -53,6 +53,20 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a DataFrame and give the size of all that its plan shuffled, before compression."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def watch_stored_plans(monkeypatch) -> list[str]:
     """A list that gets the final plan of each step that is written to the work area from now on."""
     plans, materialize = [], storage.materialize

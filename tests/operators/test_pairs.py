@@ -9,7 +9,7 @@ import pytest
 from feedmill.operators.column_products import block_products, column_products
 from feedmill.operators.components import connected_components
 from feedmill.operators.set_overlap import overlapping_sets, spanning_overlaps
-from tests.comparing import tuples_of
+from tests.comparing import shuffled_bytes, tuples_of
 
 
 @pytest.mark.parametrize("block_cells", [10**6, 150])
@@ -41,6 +41,27 @@ def test_small_blocks_still_send_on_only_the_nearest_columns(table):
     assert tuples_of(sent.select("one", "other")) == sorted(nearest)
 
 
+def test_the_shuffle_of_column_products_grows_no_faster_than_the_rows(table):
+    def shuffled(rows: int) -> int:
+        rng = random.Random(8)
+        cells = [(row, c, 1) for row in range(rows) for c in rng.sample(range(60), 30)]
+        cells = table(cells, "row bigint, column bigint, value int")
+        return shuffled_bytes(column_products(cells, 5, block_cells=20_000))
+
+    assert 0 < shuffled(2000) <= 10 * shuffled(200)
+
+
+def test_the_sums_of_a_column_in_every_row_are_spread_and_still_complete(table):
+    others = range(-50 * 2**40, 50 * 2**40, 2**40)
+    cells = [cell for row in range(500) for cell in [(row, 1, 2), (row, others[row // 5], 3)]]
+    cells = table(cells, "row bigint, column bigint, value int")
+    expected = [(1, c, 5, 30, 20, 45) for c in others] + [(c, 1, 5, 30, 45, 20) for c in others]
+    assert tuples_of(column_products(cells, 5, nearest=3, block_cells=100)) == sorted(expected)
+
+    sent = block_products(cells, min_shared=5, nearest=3, block_cells=100)
+    assert max(size for *_, size in tuples_of(sent.groupBy("one", "part").count())) <= 100
+
+
 def test_equal_sets_give_a_linear_number_of_links(table):
     members = [(n, video) for n in range(5000) for video in "ab"] + [(-1, v) for v in "abc"]
     links = spanning_overlaps(table(members, "set int, element string"), Fraction(1, 4))
