op7 (remove_repeats): shuffle texts and passages only once

Symptom: Removing repeated passages shuffled 9.6 times its input, 4,872 MB written and 4,872 MB read for 0.51 GB.
Evidence: The same rows were moved again for each join: the texts three times (1,700 MB), and the passages through an aggregate, their buckets and a join back (1,655 MB).
Fix: Keep the documents in the work area partitioned by row key, and send each passage to its bucket together with its place; overfull buckets are still reduced first.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1144 -> 1164 s, shuffle 6.69 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 250 -> 250 MB; at 6 GB of input CPU 9736 -> 8600 s, shuffle 82.73 -> 44.69 GB, spill 0.00 -> 0.00 GB, read 65.47 -> 11.51 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 570 -> 478 MB; with hot keys, at 0.6 GB of input CPU 545 -> 501 s, shuffle 1.79 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.35 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 271 -> 187 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from feedmill import storage
 from feedmill.llm import arrays, texts
 from feedmill.operators.ranking import top_k
-from feedmill.session import defaulting_to
+from feedmill.session import defaulting_to, overriding
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # Stands in a key for a null `doc_id`, which therefore sorts after all others.
@@ -54,6 +54,15 @@ def store(rows: DataFrame, **options: str) -> DataFrame:
         return storage.materialize(rows, **options)
 
 
+def store_by_key(docs: DataFrame) -> DataFrame:
+    """Keep documents in the work area, partitioned so that no join on `row_key` moves them."""
+    spark = docs.sparkSession
+    # The checkpoint of an adaptive plan would forget how its rows are partitioned.
+    fixed_plan = overriding(spark, "spark.sql.adaptive.enabled", "false")
+    with fixed_plan, defaulting_to(spark, _FREE_SHUFFLES):
+        return storage.checkpoint(docs.repartition(shuffle_partitions(docs), row_key()))
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has each `key` once; null where it lacks a row's key.
 
@@ -118,6 +127,7 @@ def map_groups(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    tasks_per_partition: int = 1,
 ) -> DataFrame:
     """Apply `work` to each group of whole-numbered keys. The caller bounds the groups' size.
 
@@ -139,7 +149,7 @@ def map_groups(
                 yield result
 
     # Groups with consecutive keys go to consecutive tasks, which is more even than hashing.
-    tasks = F.lit(shuffle_partitions(rows))
+    tasks = tasks_per_partition * shuffle_partitions(rows)
     task = F.pmod(sum(F.pmod(key, tasks) for key in keys), tasks).cast("int")
-    dealt = rows.repartitionById(shuffle_partitions(rows), task)
+    dealt = rows.repartitionById(tasks, task)
     return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -10,6 +10,7 @@ minimiser of their first window; neighbours with the same one travel together as
 4. A document loses the windows whose first holder is an earlier one.
 
 Equal texts are reduced to one beforehand. Minimisers only route; windows are compared byte by byte.
+The texts are shuffled once. All that is found out about them then comes to their partitions.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, texts
 from feedmill.llm.frames import (
+    NO_ID,
     attach,
     digest,
     first_of,
@@ -32,6 +34,7 @@ from feedmill.llm.frames import (
     map_groups,
     shuffle_partitions,
     store,
+    store_by_key,
     whole_text,
 )
 from feedmill.llm.suffix_array import sort_suffixes
@@ -41,7 +44,7 @@ _PASSAGE = np.dtype([("minimiser", "<i4"), ("text_no", "<i8"), ("start", "<i4"),
 _MOST_WINDOWS = np.iinfo(_PASSAGE["windows"]).max
 # The text whose minimisers are sorted together by a sender, and by a receiver.
 _SENT_BYTES, _RECEIVED_BYTES = 1 << 23, 1 << 22
-# A bucket of this many times the intended size is dealt out anew.
+# A bucket of this many times the intended size is reduced first, or dealt out anew.
 _CROWDED = 8
 
 
@@ -50,22 +53,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 <
 
     Adds `removed_spans`, the maximal runs of such bytes as `start` and `end` offsets into the UTF-8
     text, and `kept_bytes`, the rest. A cut may fall inside a character. Strings are judged on the
-    input and never cross documents. A task sorts about `bucket_bytes` at a time.
+    input and never cross documents. A task sorts about `bucket_bytes` at a time. All columns of
+    `docs` are copied to the work area, so leave out wide ones that are not needed.
 
     A null or empty text keeps no bytes and has no spans. Repeats within a document, or among rows
     that share a `doc_id`, stay. A null `doc_id` counts as larger than any other.
     """
     if min_bytes < 1:
         raise ValueError(f"a repeat must have a positive length, not {min_bytes}")
+    docs = store_by_key(docs)
     rows = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
     size = F.octet_length("text").alias("size")
     copies = store(rows.select("key", digest("text").alias("digest"), size))
     numbered = first_of(copies, "digest").withColumn("text_no", F.monotonically_increasing_id())
     originals = store(numbered)
 
-    shared = store(_shared_places(rows, originals, min_bytes))
-    passages = store(_cut_passages(rows, originals.join(shared, "text_no"), min_bytes))
-    spans = _merge_spans(_repeated_ranges(_deal(passages, min_bytes, bucket_bytes), min_bytes))
+    text_bytes = originals.agg(F.sum("size")).first()[0] or 0
+    places = store(_shared_places(rows, originals, min_bytes, text_bytes), compression="zstd")
+    windows = places.select(F.explode("windows").alias("windows"))
+    passage_bytes = windows.agg(F.sum(F.col("windows") + min_bytes - 1)).first()[0] or 0
+    buckets = passage_bytes // bucket_bytes + 1
+    passages = _deal(_cut_passages(rows, places, min_bytes), places, min_bytes, buckets)
+    # Passages overlap, so they may need more tasks than the texts to be of no greater size.
+    tasks_per_partition = passage_bytes // max(text_bytes, 1) + 1
+    spans = _merge_spans(_repeated_ranges(passages, min_bytes, tasks_per_partition))
     losses = store(_losses(copies, originals.join(spans, "text_no", "left")))
     removed = F.coalesce("removed_spans", F.array())
     return attach(docs, losses).withColumns(
@@ -73,21 +84,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 <
     )
 
 
-def _shared_places(rows: DataFrame, originals: DataFrame, width: int) -> DataFrame:
-    """For each `text_no`, the `places` of its passages whose minimiser may occur elsewhere.
+def _shared_places(rows: DataFrame, originals: DataFrame, width: int, text_bytes: int) -> DataFrame:
+    """For each text, arrays that describe its passages whose minimiser may occur elsewhere.
 
     There is a passage for about every tenth byte of the corpus, so they are shuffled in packs.
     """
-    total_bytes = originals.agg(F.sum("size")).first()[0] or 0
-    slots = max(total_bytes // _RECEIVED_BYTES, shuffle_partitions(rows))
+    slots = max(text_bytes // _RECEIVED_BYTES, shuffle_partitions(rows))
     numbered = rows.join(hashed_side(originals), "key").select("text_no", "text")
     pack = partial(_pack, width=width, slots=slots)
     # Sorted, so that a task which is run again after a lost executor makes the very same packs.
     packs = numbered.sortWithinPartitions("text_no").mapInArrow(pack, "slot bigint, pack binary")
     schema = "minimiser int, text_no bigint, start int, windows int"
     shared = map_groups(packs, ["slot"], _keep_shared, schema).repartition("text_no")
-    places = F.collect_list(F.struct("start", "windows", "minimiser"))
-    return shared.groupBy("text_no").agg(places.alias("places"))
+    places = F.sort_array(F.collect_list(F.struct("start", "windows", "minimiser")))
+    return (
+        shared.groupBy("text_no")
+        .agg(places.alias("places"))
+        .join(hashed_side(originals), "text_no")
+        .select("key", "text_no", "places.start", "places.windows", "places.minimiser")
+    )
 
 
 def _find_passages(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,61 +164,100 @@ def _keep_shared(packs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _cut_passages(rows: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    place = F.inline(F.arrays_zip("start", "windows", "minimiser"))
     passage = F.substring("bytes", F.col("start") + 1, F.col("windows") + width - 1)
     return (
-        rows.join(hashed_side(places.select("key", "text_no", "places")), "key")
-        .select("key.doc_id", "text_no", "places", F.col("text").cast("binary").alias("bytes"))
-        .select("doc_id", "text_no", "bytes", F.inline(F.sort_array("places")))
+        rows.join(hashed_side(places), "key")
+        .withColumns({"doc_id": F.col("key.doc_id"), "bytes": F.col("text").cast("binary")})
+        .select("doc_id", "text_no", "bytes", place)
         .select("doc_id", "text_no", "start", "minimiser", passage.alias("passage"))
     )
 
 
-def _deal(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _deal(passages: DataFrame, places: DataFrame, width: int, buckets: int) -> DataFrame:
     """Give every passage a `bucket`, so that all copies of a window are in the same one.
 
-    A phrase that many texts use in different surroundings crowds its minimiser's bucket. Such a
-    bucket's passages are cut into single windows, which go by the hash of all their bytes.
+    `is_crowded` marks those of buckets with too many rows for one task, as counted in `places`.
     """
-    count, total_bytes = passages.agg(F.count("*"), F.sum(F.length("passage"))).first()
-    buckets = F.lit((total_bytes or 0) // bucket_bytes + 1)
-    dealt = passages.withColumn("bucket", F.pmod(F.col("minimiser").cast("long"), buckets))
-    load = dealt.groupBy("bucket").agg(F.approx_count_distinct("passage", 0.2).alias("load"))
-    crowded = store(load.where(F.col("load") > _CROWDED * count / buckets))
+    bucket = F.pmod(F.col("minimiser").cast("long"), F.lit(buckets))
+    minimisers = places.select(F.explode("minimiser").alias("minimiser"))
+    loads = store(minimisers.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("load")))
+    most = _CROWDED * (loads.agg(F.sum("load")).first()[0] or 0) / buckets
+    crowded = store(loads.where(F.col("load") > most))
+    dealt = passages.withColumns({"bucket": bucket, "is_crowded": F.lit(False)})
     if crowded.isEmpty():
         return dealt
+    crowd = _spread(store(dealt.join(crowded, "bucket", "left_semi")), width, buckets, most)
+    usual = dealt.join(crowded, "bucket", "left_anti")
+    return usual.unionByName(crowd.withColumn("is_crowded", F.lit(True)))
+
+
+def _spread(passages: DataFrame, width: int, buckets: int, most: float) -> DataFrame:
+    """Deal out anew the buckets that have more than `most` distinct passages.
+
+    A phrase that many texts use in different surroundings crowds its minimiser's bucket. Such a
+    bucket's passages are cut into single windows, which go by the hash of all their bytes.
+    """
+    load = passages.groupBy("bucket").agg(F.approx_count_distinct("passage", 0.2).alias("load"))
+    varied = store(load.where(F.col("load") > most))
+    if varied.isEmpty():
+        return passages
     shift = F.explode(F.sequence(F.lit(0), F.length("passage") - width))
     window = F.substring("passage", F.col("shift") + 1, width)
     windows = (
-        dealt.join(crowded, "bucket", "left_semi")
+        passages.join(varied, "bucket", "left_semi")
         .withColumn("shift", shift)
         .withColumns({"start": F.col("start") + F.col("shift"), "passage": window})
-        .withColumn("bucket", F.pmod(F.xxhash64("passage"), buckets * _CROWDED) + buckets)
+        .withColumn("bucket", F.pmod(F.xxhash64("passage"), F.lit(buckets * _CROWDED)) + buckets)
     )
-    return dealt.join(crowded, "bucket", "left_anti").unionByName(windows.drop("shift"))
+    return passages.join(varied, "bucket", "left_anti").unionByName(windows.drop("shift"))
+
 
+def _repeated_ranges(passages: DataFrame, width: int, tasks_per_partition: int) -> DataFrame:
+    """The `start` and `end` of every run of windows that an earlier document holds.
 
-def _repeated_ranges(passages: DataFrame, width: int) -> DataFrame:
-    """The `start` and `end` of every run of windows that an earlier document holds."""
-    distinct = passages.groupBy("bucket", "passage").agg(F.min("doc_id").alias("doc_id"))
+    A passage takes its place along to its bucket, so it is shuffled only once. One of a crowded
+    bucket may have any number of copies: just one goes, and its holders are joined to them all.
+    """
+    find, found = partial(_first_holders, width=width), "low int, high int, holder bigint"
+    place = ("doc_id", "text_no", "start")
+    direct = map_groups(
+        passages.where(~F.col("is_crowded")).select("bucket", "passage", *place),
+        ["bucket"],
+        find,
+        f"doc_id bigint, text_no bigint, start int, {found}",
+        tasks_per_partition,
+    )
+
+    crowd = passages.where("is_crowded")
+    distinct = crowd.groupBy("bucket", "passage").agg(F.min("doc_id").alias("doc_id"))
     holders = map_groups(
         distinct.withColumn("passage_id", digest("passage")),
         ["bucket"],
-        partial(_first_holders, width=width),
-        "passage_id binary, low int, high int, holder bigint",
+        find,
+        f"doc_id bigint, passage_id binary, {found}",
     )
+    copies = crowd.select(*place, digest("passage").alias("passage_id"))
+    joined = copies.join(hashed_side(store(holders.drop("doc_id"))), "passage_id")
     return (
-        passages.select("text_no", "doc_id", "start", digest("passage").alias("passage_id"))
-        .join(hashed_side(store(holders)), "passage_id")
+        direct.unionByName(joined.drop("passage_id"))
         .where(F.col("holder") < F.col("doc_id"))
         .selectExpr("text_no", "start + low AS start", "start + high AS end")
     )
 
 
 def _first_holders(bucket: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Split each passage into byte ranges whose windows have the same first holder."""
-    data, offsets = texts.utf8(bucket["passage"])
+    """Split each row's passage into byte ranges whose windows have the same first holder.
+
+    A range keeps the columns of its row, other than `bucket` and `passage`.
+    """
+    encoded = bucket["passage"].dictionary_encode()
+    passage_of = encoded.indices.to_numpy()
+    data, offsets = texts.utf8(encoded.dictionary)
     windows = np.diff(offsets) - width + 1
     passage, starts = arrays.owners(windows), arrays.spans(offsets[:-1], windows)
+    earliest = np.full(len(windows), NO_ID)
+    np.minimum.at(earliest, passage_of, bucket["doc_id"].to_numpy())
 
     # Each passage ends in a symbol of its own, so no match runs on into the next.
     separators = 257 + np.arange(len(windows))
@@ -215,18 +269,20 @@ def _first_holders(bucket: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
     prefixes = sliding_window_view(data, width)[starts[in_order]].view(f"S{width}").ravel()
     firsts, counts = arrays.runs(arrays.changes(prefixes))
-    holders = bucket["doc_id"].to_numpy()[passage]
+    holders = earliest[passage]
     holders[in_order] = np.repeat(np.minimum.reduceat(holders[in_order], firsts), counts)
 
     firsts, counts = arrays.runs(arrays.changes(passage) | arrays.changes(holders))
     low = starts[firsts] - offsets[passage[firsts]]
-    return pa.record_batch(
-        {
-            "passage_id": bucket["passage_id"].take(passage[firsts]),
-            "low": low.astype(np.int32),
-            "high": (low + counts + width - 1).astype(np.int32),
-            "holder": holders[firsts],
-        }
+    high = low + counts + width - 1
+    ranges = np.bincount(passage[firsts])
+    at = arrays.spans(arrays.offsets_of(ranges)[passage_of], ranges[passage_of])
+    return (
+        bucket.drop_columns(["bucket", "passage"])
+        .take(arrays.owners(ranges[passage_of]))
+        .append_column("low", pa.array(low[at], pa.int32()))
+        .append_column("high", pa.array(high[at], pa.int32()))
+        .append_column("holder", pa.array(holders[firsts[at]]))
     )
 
 

@@ -41,6 +41,20 @@ def defaulting_to(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for a step that needs it, and put it back as it was afterwards."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 @contextmanager
 def described_as(spark: SparkSession, description: str) -> Iterator[None]:
     """Label the Spark jobs started inside, so that they can be found in the event log."""

@@ -55,16 +55,26 @@ def final_plan(result: DataFrame) -> str:
 
 def shuffled_bytes(result: DataFrame) -> int:
     """Run a DataFrame and give the size of all that its plan shuffled, before compression."""
+    return sum(node.metrics().apply("dataSize").value() for node in _shuffles(result))
 
-    def below(node) -> int:
+
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """Run a DataFrame and name each column once for every shuffle that it went through."""
+    return [name for node in _shuffles(result) for name in node.schema().fieldNames()]
+
+
+def _shuffles(result: DataFrame) -> list:
+    def below(node) -> list:
         kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
+        own = [node] if kind == "ShuffleExchangeExec" else []
+        return own + [each for n in range(children.size()) for each in below(children.apply(n))]
 
     result.collect()
-    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+    return below(result._jdf.queryExecution().executedPlan())
 
 
 def watch_stored_plans(monkeypatch) -> list[str]:

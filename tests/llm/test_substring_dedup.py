@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedmill import storage
 from feedmill.llm import substring_dedup
 from feedmill.llm.queries import repeated_passages
 from feedmill.llm.substring_dedup import remove_repeats
 from feedmill.llm.suffix_array import sort_suffixes
+from tests.comparing import final_plan, shuffled_columns
 from tests.llm.corpus import bag, prose, rank, read_documents
 
 
@@ -87,3 +89,43 @@ def test_a_text_that_repeats_itself_meets_a_partner_sent_apart(documents, config
     line = prose(1, 12)
     rows = [(1, line), (2, f"{line} {prose(2, 12)} {line}"), (3, "a" * 60), (4, "a" * 2000)]
     assert_removes_the_same(documents(rows), rows, 50)
+
+
+@pytest.mark.parametrize("session", [{}, {"spark.sql.adaptive.enabled": "true"}])
+def test_texts_and_passages_are_shuffled_once(documents, configure, monkeypatch, session):
+    configure(session)
+    moved = []
+
+    def noting(keep):
+        return lambda rows, **options: moved.extend(shuffled_columns(rows)) or keep(rows, **options)
+
+    for name in ("materialize", "checkpoint"):
+        monkeypatch.setattr(storage, name, noting(getattr(storage, name)))
+    result = remove_repeats(documents([(at, prose(at, 20) + prose(-1, 20)) for at in range(20)]))
+    moved.extend(shuffled_columns(result))
+    assert [moved.count(name) for name in ("text", "passage", "passage_id")] == [1, 1, 0]
+    assert "AdaptiveSparkPlan" in final_plan(result) and "Broadcast" not in final_plan(result)
+
+
+@pytest.mark.parametrize("bucket_bytes", [200, 1 << 18])
+def test_odd_rows_around_a_common_passage(documents, bucket_bytes):
+    common = prose(-1, 12)
+    ids = [*range(-5, 25), *[-9] * 10, *[None] * 10]
+    rows = [(doc_id, f"{common} {prose(at // 2, 40)} {at}") for at, doc_id in enumerate(ids)]
+    rows += [*rows[::7], (30, rows[0][1]), (31, None), (None, None), (32, ""), (33, common[:49])]
+    assert_removes_the_same(documents(rows), rows, 50, bucket_bytes=bucket_bytes)
+
+
+def test_the_copies_of_a_common_passage_do_not_fill_its_bucket(documents, monkeypatch):
+    loads, map_groups = [], substring_dedup.map_groups
+
+    def note(rows, keys, *rest):
+        if keys == ["bucket"]:
+            loads.extend(row["count"] for row in rows.groupBy(keys).count().collect())
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", note)
+    common = prose(-1, 16)
+    rows = [(at % 2 or None, f"{common} {prose(at // 2, 12)} {at}") for at in range(400)]
+    assert_removes_the_same(documents(rows), rows, 50, bucket_bytes=500)
+    assert max(loads) < 100
