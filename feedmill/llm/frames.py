@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from feedmill import storage
 from feedmill.llm import arrays, texts
 from feedmill.operators.ranking import top_k
-from feedmill.session import defaulting_to, overriding
+from feedmill.session import defaulting_to
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # Stands in a key for a null `doc_id`, which therefore sorts after all others.
@@ -56,11 +56,8 @@ def store(rows: DataFrame, **options: str) -> DataFrame:
 
 def store_by_key(docs: DataFrame) -> DataFrame:
     """Keep documents in the work area, partitioned so that no join on `row_key` moves them."""
-    spark = docs.sparkSession
-    # The checkpoint of an adaptive plan would forget how its rows are partitioned.
-    fixed_plan = overriding(spark, "spark.sql.adaptive.enabled", "false")
-    with fixed_plan, defaulting_to(spark, _FREE_SHUFFLES):
-        return storage.checkpoint(docs.repartition(shuffle_partitions(docs), row_key()))
+    with defaulting_to(docs.sparkSession, _FREE_SHUFFLES):
+        return storage.checkpoint_by(docs, row_key())
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:

similar_movies: move less of each user's ratings

Symptom: Finding similar movies shuffled about ten times its input, 350 MB written and 350 MB read for 3 million rating lines.
Evidence: Ratings were shuffled by user twice (74 MB), and each user's whole list was then copied to every block of movies it touches, as 64-bit ids and doubles (190 MB).
Fix: Partition the ratings by user once, send the lists in the narrowest types that hold them, and leave much-rated movies out of the copies, as their sums now serve both movies of a pair.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 584 s, shuffle 3.30 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 244 -> 235 MB; at 6 GB of input CPU 2179 -> 2191 s, shuffle 16.85 -> 10.35 GB, spill 1.94 -> 0.00 GB, read 4.44 -> 2.96 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 632 -> 600 s, shuffle 3.30 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.47 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 244 -> 235 MB.

@@ -3,10 +3,11 @@
 Joining the cells to themselves by row would emit a pair for every two cells of a row. Instead a
 column is summed in one of two ways, by how many cells it *meets* in its rows:
 
-- Short columns are dealt to blocks, and a block receives the rows in which its columns occur. It
-  then has all that a column meets, so the sums are final there and only the wanted ones leave.
+- Short columns are dealt to blocks, and a block receives the short columns' cells of the rows in
+  which its own occur. The sums of two short columns are final there and only the wanted ones leave.
 - Long columns meet the same others again and again, so their sums are smaller than their rows. Each
   row goes to one shard, once for all its long columns, and the shards' sums are then added up.
+  A pair with a long column is summed only there and only once, and then serves both its columns.
 
 More rows make more columns long, so the copies of rows sent to blocks have a bound that depends
 only on the number of columns. A row has at most one cell per column, which bounds it too.
@@ -17,7 +18,7 @@ from typing import Iterator, Tuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
@@ -25,8 +26,8 @@ from feedmill.operators.joins import join_summary
 
 _SUMS = ("shared", "product", "one_squares", "other_squares")
 _PACKED_SCHEMA = (
-    "one bigint, part bigint, other array<bigint>, shared array<bigint>, product array<double>,"
-    " one_squares array<double>, other_squares array<double>"
+    "one bigint, part bigint, is_long boolean, other array<bigint>, shared array<bigint>,"
+    " product array<double>, one_squares array<double>, other_squares array<double>"
 )
 # A column is long once it meets each other column more often than this, on average.
 _MEETINGS = 32
@@ -36,6 +37,8 @@ _NO_BLOCK = -1
 _TIE = 1e-8
 # An odd multiplier that scatters ids of any pattern over the high bits.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# Spark's whole-numbered types, each with the least number that is too large for it.
+_WHOLE_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
 
 
 def column_products(
@@ -43,17 +46,27 @@ def column_products(
 ) -> DataFrame:
     """Give each column, `one`, with each `other` that has at least `min_shared` rows in common.
 
-    `cells` has bigint `row` and `column`, together unique, and a positive `value`; it is read
-    several times. The result has the number of `shared` rows and, summed over those, the `product`
+    `cells` has bigint `row` and `column`, together unique, and a positive `value`; it is copied to
+    the work area. The result has the number of `shared` rows and, summed over those, the `product`
     of the two values and each side's squares (`one_squares`, `other_squares`). With `nearest`,
     others may be left out if that many have a higher cosine.
     """
+    pair = F.struct("one", "other", *_SUMS)
+    mirrored = F.struct(
+        F.col("other").alias("one"),
+        F.col("one").alias("other"),
+        "shared",
+        "product",
+        F.col("other_squares").alias("one_squares"),
+        F.col("one_squares").alias("other_squares"),
+    )
+    served = F.when(F.col("is_long"), F.array(pair, mirrored)).otherwise(F.array(pair))
     return (
         block_products(cells, min_shared, nearest, block_cells)
-        .groupBy("one", "part", "other")
+        .groupBy("one", "part", "is_long", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("shared") >= min_shared)
-        .drop("part")
+        .select(F.inline(served))
     )
 
 
@@ -63,8 +76,10 @@ def block_products(
     """What the tasks of `column_products` emit: final sums, and partial ones of long columns.
 
     The sums travel packed in arrays and arrive partitioned by `one` and `part`. The part follows
-    from `other`; it spreads a column that has too many sums for one task.
+    from `other`; it spreads a column that has too many sums for one task. Where `one` `is_long`,
+    the pair is not given the other way round.
     """
+    cells = storage.checkpoint_by(cells.select("row", "column", "value"), "row")
     lengths = cells.groupBy("row").agg(F.count("*").alias("length"))
     columns = storage.materialize(
         join_summary(cells, lengths, ["row"])
@@ -87,30 +102,43 @@ def block_products(
     def multiply(
         key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        rows, is_final = pa.Table.from_batches(batches), key[0].as_py() >= shards
-        found = _multiply(rows, min_shared, nearest) if is_final else _multiply(rows, 1, None)
-        return (_pack(one, others, sums, parts) for one, others, sums in found)
+        rows, is_long = pa.Table.from_batches(batches), key[0].as_py() < shards
+        found = _multiply(rows, once=True) if is_long else _multiply(rows, min_shared, nearest)
+        return (_pack(one, is_long, others, sums, parts) for one, others, sums in found)
 
     block = F.when(is_short, F.pmod(F.hash("column"), F.lit(blocks))).otherwise(_NO_BLOCK)
-    placed = cells.join(columns.select("column", block.alias("_block")), "column")
+    placed = cells.join(columns.select("column", block.alias("_block")), "column").select(
+        "row", _narrowed(columns, "column"), _narrowed(cells, "value"), "_block"
+    )
     return (
         _rows_of_tasks(placed, shards)
         .repartitionById(shards + blocks, "task")
         .groupBy("task")
         .applyInArrow(multiply, _PACKED_SCHEMA)
         .repartition("one", "part")
-        .select("one", "part", F.inline(F.arrays_zip("other", *_SUMS)))
+        .select("one", "part", "is_long", F.inline(F.arrays_zip("other", *_SUMS)))
     )
 
 
+def _narrowed(rows: DataFrame, name: str) -> Column:
+    """A column in the narrowest type that holds its values in `rows`, to keep arrays small."""
+    if dict(rows.dtypes)[name] not in _WHOLE_TYPES:
+        return F.col(name).cast("double")
+    low, high = (bound or 0 for bound in rows.agg(F.min(name), F.max(name)).first())
+    fitting = (kind for kind, limit in _WHOLE_TYPES.items() if -limit <= low and high < limit)
+    return F.col(name).cast(next(fitting))
+
+
 def _rows_of_tasks(cells: DataFrame, shards: int) -> DataFrame:
     """Give each row once per `task` that owns any of its cells; shards come first, then blocks."""
-    cell = F.struct("column", F.col("value").cast("double").alias("value"), "_block")
     block, shard = F.col("block"), F.pmod(F.xxhash64("row"), F.lit(shards))
     return (
         cells.groupBy("row")
-        .agg(F.collect_list(cell).alias("cells"))
-        .select("row", "cells", F.explode(F.array_distinct("cells._block")).alias("block"))
+        .agg(F.collect_list(F.struct("column", "value", "_block")).alias("cells"))
+        .withColumn("short", F.filter("cells", lambda cell: cell["_block"] != _NO_BLOCK))
+        .withColumn("block", F.explode(F.array_distinct("cells._block")))
+        .withColumn("cells", F.when(block == _NO_BLOCK, F.col("cells")).otherwise(F.col("short")))
+        .where(F.size("cells") > 1)
         .select(
             F.when(block == _NO_BLOCK, shard).otherwise(shards + block).cast("int").alias("task"),
             "cells.column",
@@ -121,11 +149,15 @@ def _rows_of_tasks(cells: DataFrame, shards: int) -> DataFrame:
 
 
 def _multiply(
-    rows: pa.Table, min_shared: int, nearest: int | None
+    rows: pa.Table, min_shared: int = 1, nearest: int | None = None, once: bool = False
 ) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """Take a task's own columns one at a time, so that memory stays linear in its rows."""
+    """Take a task's own columns one at a time, so that memory stays linear in its rows.
+
+    With `once`, a pair of two own columns is given only for the lower one.
+    """
     lists = [rows[name].combine_chunks() for name in ("column", "value", "is_own")]
     columns, values, is_own = (each.flatten().to_numpy(False) for each in lists)
+    values = values.astype(np.float64, copy=False)
     row_lengths = lists[0].value_lengths().to_numpy()
     own = np.flatnonzero(is_own)
     own = own[np.argsort(columns[own], kind="stable")]
@@ -144,19 +176,24 @@ def _multiply(
         a, b = np.repeat(values[own[at]], spans), values[met]
         sums = [np.bincount(slot, terms, len(partners)) for terms in (None, a * b, a * a, b * b)]
         wanted = np.flatnonzero((sums[0] >= max(1, min_shared)) & (partners != one))
+        if once:
+            also_own = ones.take(np.searchsorted(ones, partners), mode="clip") == partners
+            wanted = wanted[(~also_own | (partners > one))[wanted]]
         if nearest and len(wanted) > nearest:
             cosines = sums[1][wanted] / np.sqrt(sums[2][wanted] * sums[3][wanted])
             wanted = wanted[cosines >= np.partition(cosines, -nearest)[-nearest] - _TIE]
         if len(wanted):
-            yield one, partners[wanted], [each[wanted] for each in sums]
+            yield one, partners[wanted].astype(np.int64), [each[wanted] for each in sums]
 
 
-def _pack(one: int, others: np.ndarray, sums: list[np.ndarray], parts: int) -> pa.RecordBatch:
+def _pack(
+    one: int, is_long: bool, others: np.ndarray, sums: list[np.ndarray], parts: int
+) -> pa.RecordBatch:
     """Put a column's sums into one row of arrays per part."""
     part = (others.astype(np.uint64) * _SCATTER >> 32).astype(np.int64) % parts
     order = np.argsort(part, kind="stable")
     used, firsts = np.unique(part[order], return_index=True)
     bounds = pa.array(np.append(firsts, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, each[order]) for each in (others, *sums)]
-    packed = [np.full_like(used, one), used, *lists]
-    return pa.record_batch(packed, names=["one", "part", "other", *_SUMS])
+    packed = [np.full_like(used, one), used, np.full(len(used), is_long), *lists]
+    return pa.record_batch(packed, names=["one", "part", "is_long", "other", *_SUMS])

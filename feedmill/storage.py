@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from feedmill.session import overriding
 
 _REPLACED = "_replaced"
 
@@ -122,6 +124,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_by(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Like `checkpoint`, but partitioned, so that no join or grouping on `key` moves the rows."""
+    # The checkpoint of an adaptive plan would forget how its rows are partitioned.
+    with overriding(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows.repartition(key))
+
+
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table: later plans know its size and can skip columns."""
     folder = work_folder(rows.sparkSession, "step")

@@ -9,7 +9,7 @@ import pytest
 from feedmill.operators.column_products import block_products, column_products
 from feedmill.operators.components import connected_components
 from feedmill.operators.set_overlap import overlapping_sets, spanning_overlaps
-from tests.comparing import shuffled_bytes, tuples_of
+from tests.comparing import final_plan, shuffled_bytes, tuples_of
 
 
 @pytest.mark.parametrize("block_cells", [10**6, 150])
@@ -62,6 +62,32 @@ def test_the_sums_of_a_column_in_every_row_are_spread_and_still_complete(table):
     assert max(size for *_, size in tuples_of(sent.groupBy("one", "part").count())) <= 100
 
 
+def test_rows_are_grouped_in_place_and_sent_in_few_bytes(spark, table):
+    rng = random.Random(9)
+    cells = [(row, c, 1 + c % 5) for row in range(150) for c in rng.sample(range(1000), 100)]
+    products = column_products(table(cells, "row bigint, column bigint, value int"), 10)
+    assert "Exchange hashpartitioning(row" not in final_plan(products)
+    assert shuffled_bytes(products) < 8 * len(cells) * spark.sparkContext.defaultParallelism
+
+
+def test_a_pair_with_a_long_column_is_summed_once(table):
+    cells = [(row, c, 1) for row in range(100) for c in (-1, 99, row % 10)]
+    cells = table(cells, "row bigint, column bigint, value int")
+    sent = block_products(cells, min_shared=5, nearest=None, block_cells=100)
+    expected = [(-1, 99), *((one, other) for one in (-1, 99) for other in range(10))]
+    assert tuples_of(sent.select("one", "other").distinct()) == sorted(expected)
+
+
+@pytest.mark.parametrize("edge", [127, 128, -129, 2**15, 2**31, -(2**63)])
+def test_ids_and_values_at_the_edges_of_their_types_and_odd_rows(table, edge):
+    value = min(abs(edge), 2**31)
+    cells = [cell for row in (None, 1, 2) for cell in [(row, edge, 1), (row, 0, value)]]
+    cells += [(1, None, 1), (2, None, 1), (3, 0, 1), (4, 5, 1)]
+    cells = table(cells, "row bigint, column bigint, value bigint")
+    expected = [(edge, 0, 3, 3 * value, 3, 3 * value**2), (0, edge, 3, 3 * value, 3 * value**2, 3)]
+    assert tuples_of(column_products(cells, 2, block_cells=6)) == sorted(expected)
+
+
 def test_equal_sets_give_a_linear_number_of_links(table):
     members = [(n, video) for n in range(5000) for video in "ab"] + [(-1, v) for v in "abc"]
     links = spanning_overlaps(table(members, "set int, element string"), Fraction(1, 4))
