@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,12 +50,18 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, strict: bool = Fals
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    on: Column | None = None,
 ) -> DataFrame:
     """Join rows to an aggregate over the same `keys`, splitting a hot key over many tasks.
 
     A plain join would run in the aggregate's own partitions, which adaptive execution can neither
     measure nor split. Moved out of those, the summary is broadcast if it turns out small, and is
     otherwise shuffled by the join, whose oversized partitions are then split.
+
+    Rows from which the keys can be worked out need not carry them, given a condition to join `on`.
     """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys) if on is None else on, how)

@@ -33,17 +33,22 @@ def word_pair_counts(spark: SparkSession, path: str) -> DataFrame:
     line_words = F.col("words")
     pair_count = F.greatest(F.size(line_words) - 1, F.lit(0))
     neighbours = F.arrays_zip(*(F.slice(line_words, start, pair_count) for start in (1, 2)))
+    # No word holds a blank, so a pair can travel as one text, which is smaller than two.
     pairs = (
         read_lines(spark, path, TEXT_FEED)
         .select(words(F.col("line")).alias("words"))
         .select(F.inline(neighbours).alias("first_word", "second_word"))
-        .groupBy("first_word", "second_word")
+        .groupBy(F.concat_ws(" ", "first_word", "second_word").alias("pair"))
         .agg(F.count("*").alias("occurrences"))
     )
+    first, second = (F.substring_index("pair", " ", side) for side in (1, -1))
     # A join, unlike a window, can split the followers of a very common word over several tasks.
-    totals = pairs.groupBy("first_word").agg(F.sum("occurrences").alias("followers"))
-    return join_summary(pairs, totals, ["first_word"]).select(
-        *pairs.columns, (F.col("occurrences") / F.col("followers")).alias("follow_share")
+    totals = pairs.groupBy(first.alias("first_word")).agg(F.sum("occurrences").alias("followers"))
+    return join_summary(pairs, totals, ["first_word"], on=first == F.col("first_word")).select(
+        "first_word",
+        second.alias("second_word"),
+        "occurrences",
+        (F.col("occurrences") / F.col("followers")).alias("follow_share"),
     )
 
 
